@@ -3,7 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tabstat.frames import derive, in_parallel, local_frame, project
-from tabstat.operators.comparisons import anova, group_summaries, mean_tests, pair_up, pairwise_box_m, pairwise_levene
+from tabstat.operators.comparisons import (
+    anova,
+    group_summaries,
+    levene,
+    mean_tests,
+    pair_up,
+    pairwise_box_m,
+    pairwise_levene,
+)
 from tabstat.operators.normality import multivariate_shapiro_wilk, shapiro_wilk
 from tabstat.operators.rank_comparisons import kruskal_posthoc, kruskal_wallis, mann_whitney
 from tabstat.plans.market.inputs import district_unit_prices, enriched_listings
@@ -69,6 +77,12 @@ def district_anova(spark: SparkSession, input_dir: str) -> DataFrame:
     return _for_both_scopes(results, ["ss_between", "ss_within"])
 
 
+def district_spread_test(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Test whether unit price is equally spread in the selected districts, and in all, as the F test assumes."""
+    results = levene(_in_scopes(spark, input_dir), "unit_price", "comuna", ["scope"])
+    return _for_both_scopes(results.drop("ss_between", "ss_within"), [])
+
+
 def district_kruskal_wallis(spark: SparkSession, input_dir: str) -> DataFrame:
     """Test by rank whether unit price differs among the selected districts, and among all of them."""
     return _for_both_scopes(kruskal_wallis(_in_scopes(spark, input_dir), "unit_price", "comuna", ["scope"]), [])

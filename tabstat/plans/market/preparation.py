@@ -1,18 +1,22 @@
 """From raw workbook rows to clean listings, and to what a square metre costs in each district."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tabstat.frames import in_parallel
-from tabstat.operators.ordering import drop_rows_at
+from tabstat.frames import aggregate, derive, in_parallel, project
+from tabstat.operators.cleaning import exchange
+from tabstat.operators.ordering import drop_rows_at, with_positions
 from tabstat.operators.sampling import sample_rows
 from tabstat.operators.summaries import summarize
-from tabstat.plans.market.inputs import MEASURES, SEED, clean_listings, distinct_listings, enriched_listings
+from tabstat.plans.market.inputs import MEASURES, PLAUSIBLE, SEED, clean_listings, distinct_listings, enriched_listings
 from tabstat.sources.delimited import write_csv
 from tabstat.sources.outputs import Outputs
 from tabstat.sources.tables import read_table
 
 REPORTED_VARIABLES = (*MEASURES, "standard_area", "unit_price", "list_price_m2")
+AUDITED_VARIABLES = ("surface_covered", "rooms", "bedrooms", "bathrooms", "price")
 SAMPLE_SIZE = 500
+EXPENSIVE_FROM = 400_000
 
 # Positions in id order of the listings rejected by eye: the first, and the 304th of those left.
 REJECTED_POSITIONS = (1, 305)
@@ -57,3 +61,25 @@ def listings_drop_by_position(spark: SparkSession, input_dir: str) -> DataFrame:
     """Remove the listings that were rejected by their position in id order, and renumber the rest."""
     kept = drop_rows_at(distinct_listings(spark, input_dir, ["l3", "price"]), REJECTED_POSITIONS, ["id"])
     return kept.select("id", "old_position", "new_position", "l3", "price")
+
+
+def listing_cleaning_audit(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Count the workbook rows that each cleaning step drops or repairs, to notice when a delivery gets worse."""
+    workbook = exchange(read_table(spark, input_dir, "ph_listings"), "lat", "lon")
+    listings = derive(aggregate(workbook, ["id", *MEASURES], copies="count(*)"), kept=f"({PLAUSIBLE}) IS TRUE")
+    findings = {
+        "delivered": "coalesce(sum(copies), 0)",
+        "repeated": "coalesce(sum(copies - 1), 0)",
+        "implausible": "count_if(NOT kept)",
+        "kept": "count_if(kept)",
+        "exchanged_areas": "count_if(kept AND surface_covered > surface_total)",
+        **{f"missing_{name}": f"count_if(kept AND {name} IS NULL)" for name in AUDITED_VARIABLES},
+    }
+    return aggregate(listings, [], **findings).unpivot([], list(findings), "finding", "listings")
+
+
+def expensive_listings(spark: SparkSession, input_dir: str) -> DataFrame:
+    """List the cleaned listings priced at 400,000 dollars or more, ranked from the dearest, for checking by eye."""
+    expensive = enriched_listings(spark, input_dir).where(f"price >= {EXPENSIVE_FROM}")
+    shown = project(expensive, ["id", "l3", "comuna", "rooms", "surface_total", "price", "unit_price"])
+    return with_positions(shown, [F.desc("price"), "id"]).drop("group_size")

@@ -18,6 +18,7 @@ from tabstat.operators.moments import moments
 from tabstat.operators.normality import shapiro_wilk
 from tabstat.operators.reshaping import union_tagged
 from tabstat.operators.sampling import with_split
+from tabstat.operators.summaries import qq_points
 from tabstat.plans.market.inputs import PLAUSIBLE_AREA, SEED, distinct_listings, enriched_listings
 from tabstat.scratch import materialize
 from tabstat.sources.outputs import Outputs
@@ -66,6 +67,12 @@ def price_ols_diagnostics(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
+def price_residual_qq_points(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Set every listing's standardized residual against its normal quantile, to judge the regression's tests."""
+    listings = _with_list_price(spark, input_dir)
+    return qq_points(with_diagnostics(listings, fit_linear(listings, "price", PREDICTORS)), "standardized", "id")
+
+
 def price_regression_report(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fit four linear price models on 80% of the cleaned listings and compare them on the rest.
 

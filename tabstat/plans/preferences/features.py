@@ -16,7 +16,8 @@ from tabstat.operators.encoding import LabelCounts, OneHot, with_label_counts
 from tabstat.operators.joins import attach
 from tabstat.operators.profiles import Measure, Profile
 from tabstat.operators.reshaping import level_names, numeric_columns
-from tabstat.plans.preferences.inputs import BOOK, LABEL, READER, opinions_enriched
+from tabstat.plans.preferences.inputs import BOOK, LABEL, READER
+from tabstat.plans.preferences.preparation import opinions_enriched
 from tabstat.scratch import materialize
 from tabstat.sources.outputs import Outputs
 from tabstat.sources.tables import VOTE_COLUMNS

@@ -102,11 +102,6 @@ def clean_readers(readers: DataFrame) -> DataFrame:
     return fit_medians(known, ["birth_year"]).transform(known)
 
 
-def books_clean(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Turn the scraped catalogue into one typed, filled and recoded row per book, with its edition-year decile."""
-    return clean_books(read_table(spark, input_dir, "books"), read_table(spark, input_dir, "genre_recodes"))
-
-
 def usable_opinions(spark: SparkSession, input_dir: str) -> DataFrame:
     """``both_subsets``, with the labelled opinions of only those readers who are asked about."""
     asked = read_table(spark, input_dir, "opinions_to_predict")
@@ -116,13 +111,7 @@ def usable_opinions(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def enrich_opinions(spark: SparkSession, input_dir: str, opinions: DataFrame) -> DataFrame:
     """Add the cleaned reader and book. An unknown reader or book leaves its columns null."""
-    readers, books = in_parallel(
-        spark, [lambda: clean_readers(read_table(spark, input_dir, "readers")), lambda: books_clean(spark, input_dir)]
-    )
+    people, lines, recodes = (read_table(spark, input_dir, name) for name in ("readers", "books", "genre_recodes"))
+    readers, books = in_parallel(spark, [lambda: clean_readers(people), lambda: clean_books(lines, recodes)])
     joined = attach_all(opinions, [(readers, [READER]), (books, [BOOK])])
     return project(joined, [*opinions.columns, *readers.columns[1:], *books.columns[1:]])
-
-
-def opinions_enriched(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Join the asked pairs, and the labelled opinions of the readers asked about, to the cleaned readers and books."""
-    return enrich_opinions(spark, input_dir, usable_opinions(spark, input_dir))

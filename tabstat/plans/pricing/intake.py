@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tabstat.frames import derive, project
 from tabstat.operators.cleaning import patch_cells
+from tabstat.plans.pricing.inputs import PATCHED_COLUMNS
 from tabstat.sources.keyed_table import KeyedTable
 from tabstat.sources.outputs import Outputs
 from tabstat.sources.tables import SCHEMAS, read_table
@@ -13,8 +14,6 @@ from tabstat.sources.uploads import Loaded, load_archives, load_workbooks
 
 logger = logging.getLogger(__name__)
 
-PATCHED_COLUMNS = ("l3", "property_type", "surface_covered")
-
 
 def _store(loaded: Loaded, outputs: Outputs) -> DataFrame:
     stored = outputs.tables(rows=loaded.rows, unreadable_files=loaded.unreadable)

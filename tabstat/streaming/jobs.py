@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tabstat.plans.preferences.inputs import book_attributes
-from tabstat.plans.pricing.features import list_prices
+from tabstat.plans.pricing.inputs import list_prices
 from tabstat.sources.tables import FILES_PER_BATCH, read_table, stream_table
 from tabstat.streaming.affinity import track_genre_affinity
 from tabstat.streaming.listings import track_district_prices, track_monthly_counts

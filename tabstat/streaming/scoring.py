@@ -5,8 +5,7 @@ from pyspark.sql import DataFrame
 from tabstat.frames import derive, project
 from tabstat.models.linear import fit_linear, load_prediction, save_coefficients
 from tabstat.operators.cleaning import keep_segment
-from tabstat.plans.pricing.adverts import CITY, DOLLAR_SALES
-from tabstat.plans.pricing.features import DEFAULT_LIST_PRICE, believable
+from tabstat.plans.pricing.inputs import CITY, DEFAULT_LIST_PRICE, DOLLAR_SALES, believable
 from tabstat.streaming.runner import catch_up, read_written
 
 PREDICTORS = ("log_area", "log_list_price")
