@@ -7,7 +7,6 @@ from tabstat.functions.expressions import listed, number, quote, text
 # Text formats that count as a value of each type. Spark's own casts also take '1f', 'NaN' or a bare year.
 PLAIN_NUMBER = r"[0-9]+(\.[0-9]+)?"
 PLAIN_COUNT = r"[0-9]{1,18}"
-WHOLE_NUMBER = r"[+-]?[0-9]+(\.0*)?"
 REAL_NUMBER = r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?"
 TIMESTAMP = r"[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?"
 
@@ -32,7 +31,8 @@ def parse(value: str, sql_type: str) -> str:
     if sql_type == "string":
         return f"nullif({value}, '')"
     if sql_type in ("tinyint", "smallint", "int", "bigint"):
-        return f"try_cast(substring_index({matching(value, WHOLE_NUMBER)}, '.', 1) AS {sql_type})"
+        exact = f"try_cast({matching(value, REAL_NUMBER)} AS decimal(38, 18))"
+        return f"coalesce(try_cast({value} AS {sql_type}), try_cast(IF({exact} % 1 = 0, {exact}, NULL) AS {sql_type}))"
     if sql_type in ("float", "double"):
         parsed = f"{sql_type}({matching(value, REAL_NUMBER)})"
         return f"IF(abs(try_cast({value} AS {sql_type})) < double('inf'), {parsed}, NULL)"

@@ -43,7 +43,7 @@ def level_names(prefix: str, levels: Iterable) -> list[str]:
     names: dict[str, None] = {}
     for level in levels:
         plain = unicodedata.normalize("NFKD", str(level)).encode("ascii", "ignore").decode().lower()
-        name = stem = "_".join([prefix, *re.findall(r"[a-z0-9]+", plain)])
+        name = stem = "_".join([prefix, *(re.findall(r"[a-z0-9]+", plain) or ["level"])])
         repeat = 1
         while name in names:
             repeat += 1

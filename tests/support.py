@@ -49,6 +49,11 @@ def to_pandas(df: DataFrame, *order: str) -> pd.DataFrame:
     return frame.sort_values(list(order), ignore_index=True) if order else frame
 
 
+def plan_of(df: DataFrame) -> str:
+    """The physical plan as text."""
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
 def rows_of(df: DataFrame) -> list[tuple]:
     """A result as tuples in sorted order, nulls first."""
     return sorted(map(tuple, df.collect()), key=lambda row: [(value is not None, value) for value in row])
@@ -138,6 +143,7 @@ def start_session(scratch: Path) -> SparkSession:
         "spark.checkpoint.dir": str(scratch),
         "spark.driver.memory": "6g",
         "spark.sql.shuffle.partitions": "8",
+        "spark.sql.execution.arrow.pyspark.enabled": "true",
         "spark.ui.showConsoleProgress": "false",
     }
     spark = build_session("local[*]", settings)
