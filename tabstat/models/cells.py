@@ -15,9 +15,11 @@ from pyspark.sql import DataFrame
 from tabstat.frames import aggregate, collect_bounded, derive, project
 from tabstat.functions.expressions import all_present, array, number, quote
 
-# Widths are tried in factors of 16, and then in sixteen finer steps. Width 0 stands for no grid.
-_COARSE_WIDTHS = (0.0, *(16.0**power for power in range(-7, 11)))
-_FINE_FACTORS = tuple(2 ** (-step / 4) for step in range(16))
+MAX_GROUPS = 100
+
+# Widths are tried in factors of 16, and then in twelve finer steps. Width 0 stands for no grid.
+_COARSE_WIDTHS = (0.0, *(16.0**power for power in range(-5, 10)))
+_FINE_FACTORS = tuple(2 ** (-step / 3) for step in range(12))
 
 
 @dataclass(frozen=True)
@@ -82,15 +84,16 @@ def _cell_id(columns: Sequence[str], width: str) -> str:
 
 
 def _with_widths(points: DataFrame, widths: Mapping[int, float], factors: Sequence[float]) -> DataFrame:
-    options = (f"{index}, {array(map(number, {width * factor for factor in factors}))}" for index, width in widths.items())
-    return derive(points, _width=f"explode(map({', '.join(options)})[_group])")
+    options = (array(map(number, {width * factor for factor in factors})) for width in widths.values())
+    return derive(points, _width=f"explode(map_from_arrays({array(map(str, widths))}, {array(options)})[_group])")
 
 
 def _finest_widths(trials: DataFrame, columns: Sequence[str], cells: int) -> dict[int, float]:
-    occupied = f"hll_sketch_estimate(hll_sketch_agg({_cell_id(columns, '_width')}))"
-    counts = collect_bounded(aggregate(trials, ["_group", "_width"], occupied=occupied), 10_000, "grids")
+    # Sketches interpret their argument. As a generator's output, the cell id is computed by compiled code instead.
+    placed = derive(trials, _cell=f"explode(array({_cell_id(columns, '_width')}))")
+    counts = aggregate(placed, ["_group", "_width"], occupied="hll_sketch_estimate(hll_sketch_agg(_cell))")
     widths = {}
-    for index, width, count in sorted(counts, reverse=True):
+    for index, width, count in sorted(collect_bounded(counts, MAX_GROUPS * len(_COARSE_WIDTHS), "grids"), reverse=True):
         if count <= cells or index not in widths:
             widths[index] = width
     return widths

@@ -86,7 +86,8 @@ class Discriminant:
                 scores[label] = f"({number(base)} + {linear(self.predictors, weights, self.centre)})"
             else:
                 base = np.log(prior) - np.linalg.slogdet(one.covariance).logabsdet / 2
-                scores[label] = f"({number(base)} - {squared_mahalanobis(self.predictors, one.mean, one.covariance)} / 2)"
+                distance = squared_mahalanobis(self.predictors, one.mean, one.covariance)
+                scores[label] = f"({number(base)} - {distance} / 2)"
         return scores
 
 

@@ -26,6 +26,7 @@ from tabstat.operators.moments import Moments, is_singular, moments_by, pooled_c
 from tabstat.operators.ordering import first_rows
 from tabstat.operators.quantiles import quantiles
 from tabstat.operators.summaries import basic_statistics
+from tabstat.scratch import materialize
 
 MAX_PAIRED_GROUPS = 200
 
@@ -97,9 +98,9 @@ def mean_tests(
 
 def anova(df: DataFrame, value: str, group: str, by: Sequence[str] = ()) -> DataFrame:
     """One-way analysis of variance over all groups of each segment."""
-    groups = attach_aggregates(group_summaries(df, value, group, by), by, grand_mean="sum(n * mean) / sum(n)")
+    groups = materialize(group_summaries(df, value, group, by))
     squares = aggregate(
-        groups,
+        attach_aggregates(groups, by, grand_mean="sum(n * mean) / sum(n)"),
         by,
         n="coalesce(sum(n), 0)",
         groups="int(count(*))",

@@ -12,7 +12,7 @@ from tabstat.frames import aggregate, collect_bounded, derive, project
 from tabstat.functions.distributions import beta_quantile, chi_square_p
 from tabstat.functions.expressions import all_present, array, count_passed, number
 from tabstat.operators.moments import Moments
-from tabstat.operators.ordering import with_running_totals
+from tabstat.operators.ordering import with_running_counts
 
 MAX_THRESHOLDS = 10_000
 CONFUSION_COUNTS = ("tp", "fp", "fn", "tn")
@@ -22,11 +22,16 @@ _RECALL = "try_divide(tp, tp + fn)"
 _SPECIFICITY = "try_divide(tn, tn + fp)"
 _PRECISION = "try_divide(tp, tp + fp)"
 
-# Statistics of a confusion matrix. The limits of accuracy are exact (Clopper-Pearson) at 95%.
+
+def _lower_limit(hits: str, misses: str) -> str:
+    """The lower end of the exact (Clopper-Pearson) 95% interval for a share."""
+    return f"IF({hits} > 0, {beta_quantile('0.025D', hits, f'{misses} + 1')}, try_divide(0, {misses}))"
+
+
 CONFUSION_STATISTICS = {
     "accuracy": f"try_divide(tp + tn, {_ROWS})",
-    "accuracy_low": f"IF(tp + tn > 0, {beta_quantile('0.025D', 'tp + tn', 'fp + fn + 1')}, try_divide(0, {_ROWS}))",
-    "accuracy_high": f"1 - IF(fp + fn > 0, {beta_quantile('0.025D', 'fp + fn', 'tp + tn + 1')}, try_divide(0, {_ROWS}))",
+    "accuracy_low": _lower_limit("tp + tn", "fp + fn"),
+    "accuracy_high": "1 - " + _lower_limit("fp + fn", "tp + tn"),
     "error_rate": f"try_divide(fp + fn, {_ROWS})",
     "no_information_rate": f"try_divide(greatest(tp + fn, fp + tn), {_ROWS})",
     "kappa": """try_divide(2 * (double(tp) * tn - double(fp) * fn),
@@ -97,7 +102,7 @@ def _class_counts(df: DataFrame, truth: str, score: str, by: Sequence[str]) -> D
 
 
 def _running_class_counts(df: DataFrame, truth: str, score: str, by: Sequence[str]) -> DataFrame:
-    return with_running_totals(_class_counts(df, truth, score, by), ["positives", "negatives"], ["score"], by)
+    return with_running_counts(_class_counts(df, truth, score, by), ["positives", "negatives"], "score", by)
 
 
 def roc_curve(df: DataFrame, truth: str, score: str, by: Sequence[str] = ()) -> DataFrame:

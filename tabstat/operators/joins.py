@@ -4,20 +4,15 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.group_ops import PandasCogroupedOps
 
 from tabstat.frames import aggregate, derive, project, shuffle_partitions, type_of
 from tabstat.functions.expressions import listed, quote
-from tabstat.scratch import materialize
+from tabstat.scratch import check_small
 
 HOT_KEY_SHARE = 0.001
 
 
-def fits_broadcast(df: DataFrame) -> bool:
-    """Whether Spark's statistics put ``df`` within ``spark.sql.autoBroadcastJoinThreshold``."""
-    size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return size <= df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-
-
 def attach(facts: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
     """Look up every row of ``facts`` in ``table``, which has few rows per key.
 
@@ -36,8 +31,8 @@ def attach_all(facts: DataFrame, lookups: Iterable[tuple[DataFrame, Sequence[str
             single_row = table.selectExpr("struct(*)").scalar()
             joined = joined.withColumn("_single", single_row).selectExpr("* EXCEPT (_single)", "_single.*")
             continue
-        # The size of a join or an aggregate is only a guess until it has been stored.
-        if fits_broadcast(table) or fits_broadcast(table := materialize(table)):
+        table, is_small = check_small(table)
+        if is_small:
             joined = joined.join(F.broadcast(table), list(on), how)
         else:
             joined = _salted_join(joined, table, on, how, _hot_keys(facts, on))
@@ -53,10 +48,8 @@ def _hot_keys(facts: DataFrame, on: Sequence[str]) -> list[int]:
 def _salted_join(facts: DataFrame, table: DataFrame, on: Sequence[str], how: str, hot: Sequence[int]) -> DataFrame:
     def is_hot(side: DataFrame) -> str:
         # Equal keys have equal hashes only if they have the same type.
-        keys = [
-            quote(key) if type_of(side, key) == type_of(facts, key) else f"try_cast({quote(key)} AS {type_of(facts, key)})"
-            for key in on
-        ]
+        casts = {key: f"try_cast({quote(key)} AS {type_of(facts, key)})" for key in on}
+        keys = [quote(key) if type_of(side, key) == type_of(facts, key) else casts[key] for key in on]
         return f"xxhash64({', '.join(keys)}) IN ({', '.join(f'{value}L' for value in hot) or 'NULL'})"
 
     # The partition a row comes from separates even identical rows, and is the same when a task is retried.
@@ -92,3 +85,10 @@ def slice_groups(
     rows = derive(attach(rows, sizes, keys, "inner"), _slice=f"int(pmod(xxhash64({row_key}), _slices))")
     partners = derive(attach(partners, sizes, keys, "inner"), _slice="explode(sequence(0, _slices - 1))")
     return rows.drop("_slices"), partners.drop("_slices")
+
+
+def cogroup(left: DataFrame, right: DataFrame, keys: Sequence[str], min_tasks: int = 1) -> PandasCogroupedOps:
+    """Cogroup for work that is heavy for its size. The explicit shuffle keeps Spark from merging small partitions."""
+    tasks = max(shuffle_partitions(left), min_tasks)
+    left_groups, right_groups = (side.repartition(tasks, *keys).groupBy(*keys) for side in (left, right))
+    return left_groups.cogroup(right_groups)

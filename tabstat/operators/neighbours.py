@@ -64,8 +64,8 @@ def close_pairs(
     Crowded cells and large groups of copies are sliced over many tasks. Suited to few columns.
     """
     axes = axis_names(len(columns))
-    rows = project(df, by, _key=quote(key), _point=f"struct({', '.join(f'{sql} AS {axis}' for axis, sql in _coordinates(columns).items())})")
-    rows = rows.where(all_present(by) + "".join(f" AND _point.{axis} IS NOT NULL" for axis in axes))
+    rows = project(df.where(all_present([*by, *columns])), by, _key=quote(key), **_coordinates(columns))
+    rows = project(rows, [*by, "_key"], _point=f"struct({listed(axes)})")
     points = materialize(project(rows, [*by, "_point"]).distinct())
 
     width, reach = number(_CELL_RADII * radius or 1), number(radius * (1 + 1e-9))

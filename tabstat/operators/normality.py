@@ -52,9 +52,8 @@ def _statistic(df: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
     scored = with_normal_quantile(
         with_positions(values, ["value"], by), "(position - 0.375D) / (group_size + 0.25D)", "score"
     )
-    scored = derive(scored, depth="least(position, group_size + 1 - position)", plain="depth > IF(group_size > 5, 2, 1)")
     sums = aggregate(
-        scored,
+        derive(scored, depth="least(position, group_size + 1 - position)", plain="depth > IF(group_size > 5, 2, 1)"),
         by,
         n="count(*)",
         squares="IF(count(*) >= 3 AND min(value) < max(value), var_pop(value) * count(*), NULL)",
@@ -68,7 +67,8 @@ def _statistic(df: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
         sums,
         weight1=f"IF(n = 3, sqrt(0.5D), score1 / norm + {polynomial(_OUTERMOST_WEIGHT, 'pow(n, -0.5D)')})",
         weight2=f"IF(n > 5, score2 / norm + {polynomial(_SECOND_WEIGHT, 'pow(n, -0.5D)')}, 0)",
-        middle="IF(n > 3, sqrt(1 - 2 * (weight1 * weight1 + weight2 * weight2)) * try_divide(plain_sum, plain_norm), 0)",
+        plain_weight="sqrt(1 - 2 * (weight1 * weight1 + weight2 * weight2))",
+        middle="IF(n > 3, plain_weight * try_divide(plain_sum, plain_norm), 0)",
         ratio="try_divide(pow(weight1 * range1 + weight2 * range2 + middle, 2), squares)",
     )
     return project(weighted, [*by, "n"], w="IF(ratio > 1, 1, ratio)")

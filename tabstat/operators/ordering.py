@@ -12,10 +12,15 @@ from pyspark.sql import functions as F
 from tabstat.frames import aggregate, derive, project
 from tabstat.functions.expressions import all_present, listed, quote
 from tabstat.operators.joins import attach
-from tabstat.scratch import materialize
+from tabstat.scratch import check_small, materialize
 
 Order = Sequence[str | Column]
 
+# Below this size, Spark would merge all ranges into one task anyway.
+SMALL_COUNTS_BYTES = 2**20
+
+_RANGE_SO_FAR = "(PARTITION BY _range ORDER BY _serial ROWS UNBOUNDED PRECEDING)"
+
 # These windows see one row per range, so at most as many as there are shuffle partitions.
 _EARLIER_RANGES = "(PARTITION BY _range.owner ORDER BY _range.part ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
 _ALL_RANGES = "(PARTITION BY _range.owner)"
@@ -48,34 +53,57 @@ def with_positions(df: DataFrame, order_by: Order, by: Sequence[str] = ()) -> Da
     return project(shifted, df.columns, position="_serial + _shift", group_size="group_size")
 
 
-def with_running_totals(df: DataFrame, columns: Sequence[str], order_by: Order, by: Sequence[str] = ()) -> DataFrame:
-    """Add ``running_<column>``, the sum up to and including each row, and the group's ``total_<column>``."""
+def with_running_totals(
+    df: DataFrame, columns: Sequence[str], order_by: Order, by: Sequence[str] = (), wanted_ranges: str = "true"
+) -> DataFrame:
+    """Add ``running_<column>``, the sum up to and including each row, and the group's ``total_<column>``.
+
+    A caller that needs only some rows can skip whole ranges. The condition ``wanted_ranges`` sees a range's
+    ``before_<column>``, ``within_<column>`` and ``total_<column>``.
+    """
     ranged = _cut_into_ranges(df, order_by, by)
     sums, shifts, results = {}, {}, {}
-    for i, name in enumerate(columns):
-        sums[f"_sum{i}"] = f"sum(coalesce({quote(name)}, 0))"
-        shifts[f"_before{i}"] = f"coalesce(sum(_sum{i}) OVER {_EARLIER_RANGES}, 0)"
-        shifts[f"_total{i}"] = f"sum(_sum{i}) OVER {_ALL_RANGES}"
-        results[f"running_{name}"] = (
-            f"_before{i} + {sums[f'_sum{i}']} OVER (PARTITION BY _range ORDER BY _serial ROWS UNBOUNDED PRECEDING)"
-        )
-        results[f"total_{name}"] = f"_total{i}"
-    offsets = project(aggregate(ranged, ["_range"], **sums), ["_range"], **shifts)
+    for name in columns:
+        within, before, total = (f"{part}_{name}" for part in ("within", "before", "total"))
+        sums[within] = f"sum(coalesce({quote(name)}, 0))"
+        shifts[before] = f"coalesce(sum({quote(within)}) OVER {_EARLIER_RANGES}, 0)"
+        shifts[total] = f"sum({quote(within)}) OVER {_ALL_RANGES}"
+        results[f"running_{name}"] = f"{quote(before)} + {sums[within]} OVER {_RANGE_SO_FAR}"
+        results[total] = quote(total)
+    offsets = derive(aggregate(ranged, ["_range"], **sums), **shifts).where(wanted_ranges)
     return project(attach(ranged, offsets, ["_range"], "inner"), df.columns, **results)
 
 
+def with_running_counts(
+    counts: DataFrame, columns: Sequence[str], value: str, by: Sequence[str] = (), wanted_ranges: str = "true"
+) -> DataFrame:
+    """``with_running_totals`` for an aggregate with one row per group and distinct ``value``.
+
+    Years, ratings and room counts have few distinct values however many rows there are. Counts that turn out to
+    be that small need no ranges.
+    """
+    counts, is_small = check_small(counts, SMALL_COUNTS_BYTES)
+    if not is_small:
+        return with_running_totals(counts, columns, [quote(value)], by, wanted_ranges)
+    frame = f"PARTITION BY {listed(by) or 'true'} ORDER BY {quote(value)} ROWS BETWEEN UNBOUNDED PRECEDING AND"
+    ends = {"running": "CURRENT ROW", "total": "UNBOUNDED FOLLOWING"}
+    sums = {f"{part}_{name}": f"sum({quote(name)}) OVER ({frame} {ends[part]})" for name in columns for part in ends}
+    return derive(counts, **sums)
+
+
 def mid_ranks(df: DataFrame, column: str, by: Sequence[str] = (), weight: str = "1") -> DataFrame:
-    """Every distinct value with the number of rows that are ``tied`` at it and the ``mid_rank`` they share."""
+    """Every distinct value with the rows ``tied`` at it, the ``mid_rank`` they share, and the ``group_size``."""
     counts = aggregate(df.where(all_present([column])), [*by, column], tied=f"sum({weight})")
-    running = with_running_totals(counts, ["tied"], [quote(column)], by)
-    return project(running, [*by, column, "tied"], mid_rank="running_tied - (tied - 1) / 2")
+    running = with_running_counts(counts, ["tied"], column, by)
+    return project(running, [*by, column, "tied"], mid_rank="running_tied - (tied - 1) / 2", group_size="total_tied")
 
 
 def with_cumulative_share(df: DataFrame, value: str, order_by: Order, by: Sequence[str] = ()) -> DataFrame:
     """Add ``position`` and the ``cumulative_share`` of a non-negative value, which ends at exactly 1."""
     running = with_running_totals(derive(df, _row="1", _value=value), ["_row", "_value"], order_by, by)
     reached = "IF(running__row = total__row, total__value, least(running__value, total__value))"
-    return project(running, df.columns, position="running__row", cumulative_share=f"try_divide({reached}, total__value)")
+    share = f"try_divide({reached}, total__value)"
+    return project(running, df.columns, position="running__row", cumulative_share=share)
 
 
 def first_rows(df: DataFrame, n: int, order_by: Order, by: Sequence[str] = (), rank: str = "rank") -> DataFrame:

@@ -7,11 +7,12 @@ widened for categories with few levels.
 from collections.abc import Sequence
 from dataclasses import dataclass
 from enum import Enum
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabstat.frames import aggregate, project
+from tabstat.frames import aggregate, derive, project
 from tabstat.functions.expressions import all_present, quote
 from tabstat.operators.encoding import label_counts
 from tabstat.operators.joins import attach
@@ -33,34 +34,42 @@ class Measure(Enum):
 
 @dataclass(frozen=True)
 class Profile:
-    """``cells`` has the ``value`` of each rated level, and ``activity`` one row per entity with any rating."""
+    """``counts`` has the ratings of each profiled level, and ``activity`` one row per entity with any rating."""
 
     entity: str
     category: str
-    cells: DataFrame
+    measure: Measure
+    counts: DataFrame
     activity: DataFrame
 
     @classmethod
     def fit(
         cls, train: DataFrame, entity: str, category: str, label: str, measure: Measure, top: int | None = None
     ) -> "Profile":
-        """Profile all non-null levels, or the ``top`` most rated, in which case ``cells`` also has their ``rank``.
+        """Profile all non-null levels, or the ``top`` most rated, which then also have their ``rank``.
 
         Activity always includes the ratings of null and dropped levels.
         """
         counts = materialize(label_counts(train.where(all_present([entity, label])), [entity, category], label))
         activity = aggregate(counts, [entity], activity="sum(positives + negatives)")
-        cells, keep = counts.where(all_present([category])), [entity, category]
         if top is not None:
-            leaders = materialize(top_levels(counts, category, top, "positives + negatives"))
-            cells, keep = attach(cells, leaders, [category], "inner"), [*keep, "rank"]
-        if measure is Measure.AFFINITY:
-            cells = attach(cells, activity, [entity], "inner")
-        return cls(entity, category, project(cells, keep, value=measure.value), activity)
+            leaders = materialize(top_levels(counts, category, top, "positives + negatives").drop("frequency"))
+            counts = attach(counts, leaders, [category], "inner")
+        return cls(entity, category, measure, counts.where(all_present([category])), activity)
+
+    @cached_property
+    def weighted_cells(self) -> DataFrame:
+        """One row per entity and rated level, with its ``value`` and the entity's ``activity``."""
+        return derive(attach(self.counts, self.activity, [self.entity], "inner"), value=self.measure.value)
+
+    @property
+    def cells(self) -> DataFrame:
+        """One row per entity and rated level, with its ``value``. Shares need no join with the activity."""
+        return derive(self.counts, value=self.measure.value) if self.measure is Measure.SHARE else self.weighted_cells
 
     def levels(self) -> list:
         """The sorted levels, for a category that has few."""
-        return levels_of(self.cells, self.category)
+        return levels_of(self.counts, self.category)
 
     def with_own_value(self, df: DataFrame, name: str) -> DataFrame:
         """Add the value of each row's entity for that row's own level; null if it never rated that level."""
@@ -79,7 +88,7 @@ class Profile:
         slotted = with_slot(self._with_idle_entities(), self.category, levels)
         values = "map_from_entries(collect_list(IF(_slot >= 0, struct(_slot, value), NULL)))"
         joined = attach(df, aggregate(slotted, [self.entity], _values=values), [self.entity])
-        each_level = F.posexplode(level_array(self.cells, self.category, levels)).alias("_slot", self.category)
+        each_level = F.posexplode(level_array(self.counts, self.category, levels)).alias("_slot", self.category)
         value = "nvl2(_values, coalesce(try_element_at(_values, _slot), 0), NULL)"
         return project(joined.select("*", each_level), [*df.columns, self.category], **{name: value})
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from tabstat.frames import aggregate, derive, project
 from tabstat.functions.expressions import all_present, array, number, text
-from tabstat.operators.ordering import with_running_totals
+from tabstat.operators.ordering import with_running_counts
 from tabstat.operators.reshaping import pivot_long
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
@@ -22,31 +22,45 @@ def value_counts(df: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame
     return aggregate(values, [*by, "value"], frequency="count(*)")
 
 
+def values_at(counts: DataFrame, positions: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """The rows of ``value_counts`` at zero-based positions, or on both sides of fractional ones.
+
+    Positions may depend on the group's ``total_frequency``. A value fills those from ``_first`` to ``_last``.
+    """
+
+    def holds_a_position(first: str, last: str) -> str:
+        return " OR ".join(f"({first} <= ceil({position}) AND {last} >= floor({position}))" for position in positions)
+
+    wanted_ranges = holds_a_position("before_frequency", "before_frequency + within_frequency - 1")
+    running = with_running_counts(counts, ["frequency"], "value", by, wanted_ranges)
+    spans = derive(running, _first="running_frequency - frequency", _last="running_frequency - 1")
+    return spans.where(holds_a_position("_first", "_last"))
+
+
 def quantiles_of_counts(counts: DataFrame, probabilities: Mapping[str, float], by: Sequence[str] = ()) -> DataFrame:
     """One row per group of a table of ``value`` and ``frequency``, with its size ``n`` and the named quantiles."""
-    running = with_running_totals(counts, ["frequency"], ["value"], by)
-    spans = derive(running, _first="running_frequency - frequency", _last="running_frequency - 1", _n="total_frequency")
-    return _pick(spans, probabilities, by)
+    return _interpolate(values_at(counts, list(map(_position, probabilities.values())), by), probabilities, by)
 
 
 def quantiles_of_positions(
     ordered: DataFrame, value: str, probabilities: Mapping[str, float], by: Sequence[str] = ()
 ) -> DataFrame:
     """The quantiles of rows that ``with_positions`` has already put in the order of ``value``."""
-    spans = project(ordered, by, value=f"double({value})", _first="position - 1", _last="position - 1", _n="group_size")
-    return _pick(spans, probabilities, by)
+    spans = {"_first": "position - 1", "_last": "position - 1", "total_frequency": "group_size"}
+    return _interpolate(project(ordered, by, value=f"double({value})", **spans), probabilities, by)
+
+
+def _position(probability: float) -> str:
+    """In decimal arithmetic, so that 70% of ninety steps is position 63 and not 62.99999999999999."""
+    return f"((total_frequency - 1) * {probability:.15f}BD)"
 
 
-def _pick(spans: DataFrame, probabilities: Mapping[str, float], by: Sequence[str]) -> DataFrame:
-    """Interpolate between values that fill the zero-based positions ``_first`` to ``_last`` among ``_n``."""
-    wanted, picks = [], {}
-    for name, probability in probabilities.items():
-        # Decimal arithmetic, so that 30% of ten steps is position 3 and not 2.9999999999999996.
-        position = f"((_n - 1) * {probability:.15f}BD)"
+def _interpolate(spans: DataFrame, probabilities: Mapping[str, float], by: Sequence[str]) -> DataFrame:
+    picks = {}
+    for name, position in zip(probabilities, map(_position, probabilities.values())):
         low, high = (f"max(IF({side}({position}) BETWEEN _first AND _last, value, NULL))" for side in ("floor", "ceil"))
-        wanted.append(f"(_first <= ceil({position}) AND _last >= floor({position}))")
         picks[name] = f"{low} + double(max({position} % 1)) * ({high} - {low})"
-    return aggregate(spans.where(" OR ".join(wanted)), by, n="coalesce(max(_n), 0)", **picks)
+    return aggregate(spans, by, n="coalesce(max(total_frequency), 0)", **picks)
 
 
 def quantiles(df: DataFrame, value: str, probabilities: Mapping[str, float], by: Sequence[str] = ()) -> DataFrame:
@@ -65,6 +79,7 @@ def approximate_quantiles(
     df: DataFrame, value: str, probabilities: Mapping[str, float], by: Sequence[str] = (), rank_error: float = 0.001
 ) -> DataFrame:
     """Like ``quantiles``, from one small sketch per group, with positions off by at most ``rank_error * n``."""
-    sketch = f"percentile_approx(double({value}), {array(map(number, probabilities.values()))}, {round(1 / rank_error)})"
+    shares = array(map(number, probabilities.values()))
+    sketch = f"percentile_approx(double({value}), {shares}, {round(1 / rank_error)})"
     estimates = {name: f"{sketch}[{i}]" for i, name in enumerate(probabilities)}
     return aggregate(df.where(all_present(by)), by, n=f"count({value})", **estimates)

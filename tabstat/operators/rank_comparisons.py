@@ -18,7 +18,7 @@ from tabstat.functions.distributions import (
 from tabstat.functions.expressions import array, number
 from tabstat.operators.comparisons import MAX_PAIRED_GROUPS, pair_up
 from tabstat.operators.joins import attach_aggregates
-from tabstat.operators.ordering import with_running_totals
+from tabstat.operators.ordering import mid_ranks, with_running_counts
 from tabstat.operators.quantiles import value_counts
 from tabstat.operators.reshaping import level_at, levels_of, with_slot
 from tabstat.scratch import materialize
@@ -41,8 +41,8 @@ def mann_whitney(df: DataFrame, value: str, group: str, by: Sequence[str] = ())
         [*by, "value"],
         **{slot: f"sum(IF(_slot = {i}, frequency, 0))" for i, slot in enumerate(slots)},
     )
-    occurrences = with_running_totals(per_value, slots, ["value"], by)
-    occurrences = occurrences.selectExpr("*", f"posexplode({array(f'double({slot})' for slot in slots)}) AS (_slot, own)")
+    running = with_running_counts(per_value, slots, "value", by)
+    occurrences = running.selectExpr("*", f"posexplode({array(f'double({slot})' for slot in slots)}) AS (_slot, own)")
     groups = aggregate(
         occurrences.where("own > 0"),
         [*by, "_slot"],
@@ -86,15 +86,14 @@ def _exact_p(w: int, n_a: int, n_b: int) -> float:
 def _mean_ranks(df: DataFrame, value: str, group: str, by: Sequence[str]) -> DataFrame:
     """Per group: its size, its mean rank within the segment, and its part of the segment's tie term."""
     counts = materialize(value_counts(df, value, [*by, group]))
-    pooled = with_running_totals(aggregate(counts, [*by, "value"], tied="sum(frequency)"), ["tied"], ["value"], by)
     return aggregate(
-        counts.join(pooled, [*by, "value"]),
+        counts.join(mid_ranks(counts, "value", by, weight="frequency"), [*by, "value"]),
         [*by, group],
         n="sum(frequency)",
-        total="max(total_tied)",
-        mean_rank="sum(frequency * (running_tied - (tied - 1) / 2)) / sum(frequency)",
+        total="max(group_size)",
+        mean_rank="sum(frequency * mid_rank) / sum(frequency)",
         ties="sum(frequency * (pow(tied, 2) - 1))",
-        varies="bool_or(tied < total_tied)",
+        varies="bool_or(tied < group_size)",
     )
 
 

@@ -46,7 +46,8 @@ _ENRICHED = f"""{_CLEAN_BOOKS}, clean_readers AS (
 _DESCRIBED = f"""{_FIRST_LINES}, described AS (
     SELECT subset, id_lector, id_libro, label, lower(titulo) AS title, lower(autor) AS author,
         lower(editorial) AS publisher, coalesce(genre, genero) AS genre,
-        coalesce(genero, 'generolit_desconocido') AS genre_label, {_number("rating_value", "DECIMAL(38, 20)")} AS rating,
+        coalesce(genero, 'generolit_desconocido') AS genre_label,
+        {_number("rating_value", "DECIMAL(38, 20)")} AS rating,
         count(label) OVER (PARTITION BY id_lector) AS activity
     FROM (SELECT 'train' AS subset, * FROM opinions UNION ALL SELECT 'test', *, NULL FROM opinions_to_predict)
     LEFT JOIN first_lines USING (id_libro) LEFT JOIN genre_recodes ON genero = spelling
@@ -128,7 +129,8 @@ def _per_reader_and_genre(opinions: str, name: str, measure: str) -> str:
     return f"""cells AS (
     SELECT id_lector, genre, sum(label) AS likes, count(*) AS total FROM {opinions} WHERE subset = 'train' GROUP BY ALL
 ), grid AS (
-    SELECT id_lector, nullif(count(label), 0) AS activity, unnest((SELECT list_distinct(list(genre)) FROM cells)) AS genre
+    SELECT id_lector, nullif(count(label), 0) AS activity,
+        unnest((SELECT list_distinct(list(genre)) FROM cells)) AS genre
     FROM {opinions} GROUP BY id_lector
 )
 SELECT id_lector, genre, CASE WHEN activity > 0 THEN coalesce({measure}, 0) END AS {name}
@@ -209,10 +211,11 @@ FROM ranked GROUP BY genre_label
 RATING_THRESHOLD_SWEEP_SQL = f"""
 WITH {_DESCRIBED}, judged AS (
     SELECT label = 1 AS liked, threshold_pct, rating * 10 >= threshold_pct AS predicted
-    FROM (SELECT *, unnest(range(10, 96))::INTEGER AS threshold_pct FROM rated)
+    FROM (SELECT range::INTEGER AS threshold_pct FROM range(10, 96)) LEFT JOIN rated ON true
 )
 SELECT threshold_pct, count(*) FILTER (liked AND predicted) AS tp, count(*) FILTER (predicted AND NOT liked) AS fp,
     count(*) FILTER (liked AND NOT predicted) AS fn, count(*) FILTER (NOT liked AND NOT predicted) AS tn,
-    (tp + tn) / count(*) AS accuracy, tp / nullif(tp + fp, 0) AS precision, tp / nullif(tp + fn, 0) AS recall
+    (tp + tn) / nullif(count(liked), 0) AS accuracy,
+    tp / nullif(tp + fp, 0) AS precision, tp / nullif(tp + fn, 0) AS recall
 FROM judged GROUP BY threshold_pct
 """

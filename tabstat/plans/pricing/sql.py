@@ -98,7 +98,8 @@ WITH {_SOURCES} SELECT DISTINCT source, coalesce(l3, 'nan') AS name FROM adverts
 
 PROPERTY_TYPE_FREQUENCIES_SQL = f"""
 WITH {_SOURCES}
-SELECT source, property_type, count(*) AS frequency, 100 * count(*) / sum(count(*)) OVER (PARTITION BY source) AS percent
+SELECT source, property_type, count(*) AS frequency,
+    100 * count(*) / sum(count(*)) OVER (PARTITION BY source) AS percent
 FROM adverts WHERE property_type IS NOT NULL GROUP BY source, property_type
 """
 

@@ -4,9 +4,11 @@ A result that is read more than once is written there as Parquet. That cuts its
 of any executor, and tells the optimizer its true size, which decides whether it may be broadcast.
 """
 
+import math
 import tempfile
 import threading
 import uuid
+import weakref
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,6 +16,7 @@ from tabstat.sources.files import make_temporary_folder
 
 _lock = threading.RLock()
 _scratch_folders: dict[tuple[str, str], str] = {}
+_stored: weakref.WeakSet[DataFrame] = weakref.WeakSet()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -41,7 +44,27 @@ def scratch_path(spark: SparkSession) -> str:
 
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and return a scan of the stored rows."""
+    if df in _stored:
+        return df
     spark = df.sparkSession
     path = scratch_path(spark)
     df.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    stored = spark.read.schema(df.schema).parquet(path)
+    _stored.add(stored)
+    return stored
+
+
+def check_small(df: DataFrame, max_bytes: float = math.inf) -> tuple[DataFrame, bool]:
+    """The rows of ``df``, and whether they are within ``spark.sql.autoBroadcastJoinThreshold`` and ``max_bytes``.
+
+    Spark overestimates joins and aggregates, so a table that seems too large is stored and measured.
+    """
+    limit = min(df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold(), max_bytes)
+    if _size_in_bytes(df) <= limit:
+        return df, True
+    stored = materialize(df)
+    return stored, _size_in_bytes(stored) <= limit
+
+
+def _size_in_bytes(df: DataFrame) -> int:
+    return df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()

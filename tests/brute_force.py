@@ -240,12 +240,12 @@ def agglomerate(points: np.ndarray, linkage: str) -> tuple[list[float], dict[int
 
 def ward_squares(points: np.ndarray) -> np.ndarray:
     """The within-cluster sum of squares of the exact Ward tree cut into 1, 2, 3, ... clusters."""
-    means, sizes, costs, chain = points.copy(), np.ones(len(points)), [], []
+    means, sizes, costs, chain = points.copy(order="F"), np.ones(len(points)), [], []
     while len(costs) < len(points) - 1:
         chain = chain or [int(sizes.argmax())]
         a = chain[-1]
-        cost = np.where(sizes > 0, sizes[a] * sizes / (sizes[a] + sizes) * ((means - means[a]) ** 2).sum(axis=1), np.inf)
-        cost[a] = np.inf
+        cost = sizes[a] * sizes / (sizes[a] + sizes) * distances_from(means, means[a]) ** 2
+        cost[a] = cost[sizes == 0] = np.inf
         if len(chain) > 1 and cost[chain[-2]] <= cost.min():
             b, chain = chain[-2], chain[:-2]
             means[a] = np.average(means[[a, b]], axis=0, weights=sizes[[a, b]])

@@ -7,7 +7,7 @@ import pandas as pd
 import pytest
 
 from tabstat.models import trees
-from tabstat.models.forest import ForestSettings, cross_validate_forest, fit_forest
+from tabstat.models.forest import ForestSettings, Layout, cross_validate_forest, fit_forest
 from tabstat.operators.evaluation import root_mean_squared_error
 from tests.support import to_pandas
 
@@ -37,7 +37,7 @@ def test_every_split_is_the_best_one(min_leaf):
     def remaining_error(node, rows, depth):
         assert nodes.value[node] == pytest.approx(y[rows].mean())
         sides = [(rows[x[rows, f] <= v], rows[x[rows, f] > v]) for f in range(3) for v in range(9)]
-        allowed = [error(left) + error(right) for left, right in sides if min(len(set(left)), len(set(right))) >= min_leaf]
+        allowed = [error(a) + error(b) for a, b in sides if min(len(set(a)), len(set(b))) >= min_leaf]
         if nodes.left[node] == node:
             assert depth == 4 or not allowed
             return error(rows)
@@ -53,10 +53,10 @@ def test_every_split_is_the_best_one(min_leaf):
     [
         ({}, False),
         ({"rows_per_tree": 400}, False),
-        ({"trees": 3, "rows_per_tree": None, "task_rows": 1500}, True),
-        ({"trees": 2, "depth": 6, "rows_per_tree": 100, "task_rows": 300}, True),
+        ({"trees": 3, "rows_per_tree": None, "task_rows": 1500, "task_nodes": 100}, True),
+        ({"trees": 2, "depth": 6, "rows_per_tree": 100, "task_rows": 300}, False),
     ],
-    ids=["all rows in a task", "rows dealt to groves", "all rows below trunks", "copies that fit in no task"],
+    ids=["all rows in a task", "rows dealt to groves", "trees that fit in no task", "copies that fit in no task"],
 )
 def test_held_out_accuracy(spark, changes, has_trunks):
     forest = fit_forest(spark.createDataFrame(sample(3000, 0)), "y", FEATURES, ["id"], replace(SETTINGS, **changes))
@@ -77,15 +77,23 @@ def test_the_forest_does_not_depend_on_the_layout_of_the_rows(spark, cluster):
     assert predictions(spark.createDataFrame(rows)) == predictions(cluster.createDataFrame(rows[::-1]).repartition(5))
 
 
+@pytest.mark.parametrize("n", [10, 10**5, 10**6, 10**8, 10**12])
+def test_shuffles_grow_no_faster_than_the_rows(n):
+    settings = ForestSettings(trees=1000, depth=15, min_leaf=10)
+    layout = Layout.of(n, settings, forests=1)
+    assert layout.copies >= 1 and n * layout.copies <= max(n, 10**6) and layout.parts <= 24
+    assert layout.rows_fit_task == (n * layout.copies / layout.groves < settings.task_rows)
+
+
 def test_weights_shift_the_prediction(spark):
     rows = spark.range(1000).selectExpr("id", "1 AS a", "int(id < 100) AS y")
     forest = fit_forest(rows, "y", ["a"], ["id"], SETTINGS, weight="IF(y = 1, 9, 1)")
     assert forest.transform(rows).first().prediction == pytest.approx(0.5, abs=0.03)
 
 
-@pytest.mark.parametrize("task_rows", [250_000, 700], ids=["crowns only", "cut within the trunk"])
-def test_cross_validation_reads_every_setting_off_one_forest(spark, task_rows):
-    rows, settings = sample(3000, 0), replace(SETTINGS, rows_per_tree=None, task_rows=task_rows)
+@pytest.mark.parametrize("task_size", [250_000, 700], ids=["crowns only", "cut within the trunk"])
+def test_cross_validation_reads_every_setting_off_one_forest(spark, task_size):
+    rows, settings = sample(3000, 0), replace(SETTINGS, rows_per_tree=None, task_rows=task_size, task_nodes=task_size)
     scores = cross_validate_forest(
         spark.createDataFrame(rows), "y", FEATURES, ["id"], settings, [1, 4], [0, 1, 12], 2, root_mean_squared_error
     )

@@ -32,7 +32,7 @@ def uploads_of(spark, suffix, contents):
 
 
 def test_csv_keeps_every_character_and_a_rerun_replaces_it(spark, tmp_path):
-    texts = [" spaces ", 'a "quote", a comma', "ends in \\", '\\"', "two\nlines", "cr\r\nlf", "cr\ronly", "#1", "ñ🏠", '"']
+    texts = [" spaces ", 'a "quote", a comma', "ends in \\", '\\"', '"', "#1", "ñ🏠", "lf\n.", "crlf\r\n.", "cr\r."]
     write_csv(local_frame(spark, [("stale", 0)], "words string, id int"), str(tmp_path))
     rows = [(words, i) for i, words in enumerate([*texts, None])]
     write_csv(local_frame(spark, [*rows, ("", 99)], "words string, id int"), str(tmp_path))
@@ -46,10 +46,11 @@ def test_csv_with_junk_numbers_and_windows_line_ends(spark, tmp_path):
 
 
 def test_archives(spark):
-    adverts = '﻿extra,title,rooms,id,created_on\r\nx," a, ""b""\r\nc\\",2.5,7,2022-03-09 14:05:00\r\n\r\ny,"",3,8\r\n'
+    header = "\ufeffid,title,rooms,extra,created_on\r\n"
+    adverts = header + '7," a, ""b""\r\nc\\",2.5,x,2022-03-09 14:05:00\r\n\r\n8,"",3,y\r\n'
     good, long = zipped({"a.csv": adverts}), "x" * 200_000
-    damaged_at_the_end = zipped({"a.csv": b"id\n" + b"1\n" * 20_000 + b"\xff"})
-    contents = [good, good[:-30], zipped({"a.csv": "id\n"}), damaged_at_the_end, zipped({"a.csv": f"title\n{long}"}), b""]
+    header_only, bad_ending = zipped({"a.csv": "id\n"}), zipped({"a.csv": b"id\n" + b"1\n" * 20_000 + b"\xff"})
+    contents = [good, good[:-30], header_only, bad_ending, zipped({"a.csv": f"title\n{long}"}), b""]
     schema = "id bigint, title string, rooms int, price double, created_on timestamp_ntz"
     loaded = load_archives(uploads_of(spark, ".zip", contents).union(uploads_of(spark, ".txt", [good])), schema)
     assert rows_of(loaded.rows) == [
@@ -75,7 +76,8 @@ def test_workbooks_from_a_folder(spark, tmp_path):
             <Relationship Id="notes" Type="{LINKS}/worksheet" Target="worksheets/sheet1.xml"/>
             <Relationship Id="first" Type="{LINKS}/worksheet" Target="/xl/worksheets/sheet2.xml"/>
             <Relationship Id="words" Type="{LINKS}/sharedStrings" Target="sharedStrings.xml"/></Relationships>""",
-        "xl/sharedStrings.xml": f"<sst {SPREADSHEET}><si><t>l3</t></si><si><r><t> Añ</t></r><r><t>il </t></r></si></sst>",
+        "xl/sharedStrings.xml": f"""<sst {SPREADSHEET}>
+            <si><t>l3</t></si><si><r><t> Añ</t></r><r><t>il </t></r></si></sst>""",
         "xl/worksheets/sheet1.xml": f"<worksheet {SPREADSHEET}/>",
         "xl/worksheets/sheet2.xml": f"<worksheet {SPREADSHEET}><sheetData>{sheet}</sheetData></worksheet>",
     }
@@ -106,14 +108,19 @@ def stored_listings(spark, tmp_path):
 
 
 def patches_of(spark):
-    rows = [(1, 1, "first", None, 5.0), (2, 1, "second", None, None), (3, 99, "x", None, None), (4, 2, None, None, None)]
+    rows = [
+        (1, 1, "first", None, 5.0),
+        (2, 1, "second", None, None),
+        (3, 99, "unknown advert", None, None),
+        (4, 2, None, None, None),
+    ]
     return local_frame(spark, rows, SCHEMAS["listing_patches"])
 
 
 def assert_patched(table):
     found = rows_of(table.read().select("id", "l3", "surface_covered", "last_patch_no", "title"))
-    assert found[:3] == [(0, "old", None, None, "advert 0"), (1, "second", 5, 2, "advert 1"), (2, "old", None, 4, "advert 2")]
-    assert len(found) == 20
+    changed = {1: ("second", 5, 2), 2: ("old", None, 4)}
+    assert found == [(i, *changed.get(i, ("old", None, None)), f"advert {i}") for i in range(20)]
 
 
 def test_patches_in_batches_and_delivered_again(spark, stored_listings):

@@ -128,7 +128,8 @@ def test_chi_square_with_and_without_correction(spark):
 
 
 def test_confusion_statistics_at_the_extremes(spark):
-    counts = local_frame(spark, [(0, 0, 0, 0), (5, 0, 0, 5), (0, 10, 0, 0)], "tp bigint, fp bigint, fn bigint, tn bigint")
+    matrices = [(0, 0, 0, 0), (5, 0, 0, 5), (0, 10, 0, 0)]
+    counts = local_frame(spark, matrices, "tp bigint, fp bigint, fn bigint, tn bigint")
     empty, perfect, wrong = evaluation.with_statistics(counts, *evaluation.CONFUSION_STATISTICS).collect()
     assert set(empty[4:]) == {None}
     assert_fields(perfect, kappa=1, accuracy_low=0.025**0.1, accuracy_high=1, mcnemar_p=None)
