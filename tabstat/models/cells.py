@@ -17,9 +17,9 @@ from tabstat.functions.expressions import all_present, array, number, quote
 
 MAX_GROUPS = 100
 
-# Widths are tried in factors of 16, and then in twelve finer steps. Width 0 stands for no grid.
-_COARSE_WIDTHS = (0.0, *(16.0**power for power in range(-5, 10)))
-_FINE_FACTORS = tuple(2 ** (-step / 3) for step in range(12))
+# The search for a width starts from these, closest together around 1 for standardized data. 0 stands for no grid.
+_FIRST_WIDTHS = (0.0, *(2.0**power for power in (-24, -8, -3, -1.5, 0, 1.5, 3, 8, 48)))
+_CLOSE_ENOUGH = 1.25
 
 
 @dataclass(frozen=True)
@@ -55,15 +55,14 @@ class Cells:
 def summarize_cells(df: DataFrame, columns: Sequence[str], key: str, cells: int, group: str = "0") -> dict[int, Cells]:
     """Summarize each of a few groups, numbered by the expression ``group``, on the finest grid of about ``cells``."""
     points = project(df.where(all_present(columns)), columns, _key=quote(key), _group=f"int({group})")
-    widths = _finest_widths(derive(points, _width=f"explode({array(map(number, _COARSE_WIDTHS))})"), columns, cells)
+    widths = _finest_widths(points, columns, cells)
     if not widths:
         return {}
-    if any(widths.values()):
-        widths = _finest_widths(_with_widths(points, widths, _FINE_FACTORS), columns, cells)
 
     values = [f"double({quote(name)})" for name in columns]
+    gridded = _with_widths(points, {index: [width] for index, width in widths.items()})
     summary = aggregate(
-        derive(_with_widths(points, widths, [1]), _cell=_cell_id(columns, "_width")),
+        derive(gridded, _cell=_cell_id(columns, "_width")),
         ["_group", "_cell"],
         size="count(*)",
         mean=array(f"avg({value})" for value in values),
@@ -83,17 +82,29 @@ def _cell_id(columns: Sequence[str], width: str) -> str:
     return f"xxhash64({', '.join(steps)})"
 
 
-def _with_widths(points: DataFrame, widths: Mapping[int, float], factors: Sequence[float]) -> DataFrame:
-    options = (array(map(number, {width * factor for factor in factors})) for width in widths.values())
-    return derive(points, _width=f"explode(map_from_arrays({array(map(str, widths))}, {array(options)})[_group])")
-
-
-def _finest_widths(trials: DataFrame, columns: Sequence[str], cells: int) -> dict[int, float]:
-    # Sketches interpret their argument. As a generator's output, the cell id is computed by compiled code instead.
-    placed = derive(trials, _cell=f"explode(array({_cell_id(columns, '_width')}))")
-    counts = aggregate(placed, ["_group", "_width"], occupied="hll_sketch_estimate(hll_sketch_agg(_cell))")
-    widths = {}
-    for index, width, count in sorted(collect_bounded(counts, MAX_GROUPS * len(_COARSE_WIDTHS), "grids"), reverse=True):
-        if count <= cells or index not in widths:
-            widths[index] = width
-    return widths
+def _with_widths(points: DataFrame, widths: Mapping[int, Sequence[float]]) -> DataFrame:
+    options = array(array(map(number, of_group)) for of_group in widths.values())
+    by_group = f"map_from_arrays({array(map(str, widths))}, {options})"
+    return derive(points, _width=f"explode(try_element_at({by_group}, _group))")
+
+
+def _finest_widths(points: DataFrame, columns: Sequence[str], cells: int) -> dict[int, float]:
+    """Narrow down each group's width between one that gives too many cells and one that doesn't."""
+    trials, too_fine, fitting = derive(points, _width=f"explode({array(map(number, _FIRST_WIDTHS))})"), {}, {}
+    while True:
+        # Sketches interpret their argument. As a generator's output, the cell id comes from compiled code instead.
+        placed = derive(trials, _cell=f"explode(array({_cell_id(columns, '_width')}))")
+        counts = aggregate(placed, ["_group", "_width"], occupied="hll_sketch_estimate(hll_sketch_agg(_cell))")
+        for index, width, occupied in collect_bounded(counts, MAX_GROUPS * len(_FIRST_WIDTHS), "grids"):
+            if occupied > cells and width < _FIRST_WIDTHS[-1]:
+                too_fine[index] = max(width, too_fine.get(index, width))
+            else:
+                fitting[index] = min(width, fitting.get(index, width))
+        between = {
+            index: np.geomspace(width, fitting[index], 6)[1:-1]
+            for index, width in too_fine.items()
+            if 0 < width * _CLOSE_ENOUGH < fitting[index]
+        }
+        if not between:
+            return fitting
+        trials = _with_widths(points, between)

@@ -115,7 +115,8 @@ SELECT DISTINCT subset, id_lector, id_libro, {_FILLED_COUNTS} FROM (SELECT *, {_
 
 PREFERENCE_DUMMIES_SQL = f"""
 WITH {_ENRICHED}, levels AS (
-    SELECT list_sort(list_distinct(list(gender)))[2:] AS genders, list_sort(list_distinct(list(genre))) AS genres
+    SELECT list_sort(list_distinct(coalesce(list(gender), [])))[2:] AS genders,
+        list_sort(list_distinct(coalesce(list(genre), []))) AS genres
     FROM enriched WHERE subset = 'train'
 )
 SELECT DISTINCT subset, id_lector, id_libro,

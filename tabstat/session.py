@@ -9,6 +9,8 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The JVM doesn't compile longer methods, and rows of a hundred features generate them.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Streams remember every key they have seen, which is more than an executor's heap holds.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
