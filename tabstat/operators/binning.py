@@ -6,8 +6,9 @@ from itertools import combinations
 
 from pyspark.sql import DataFrame
 
-from tabstat.frames import aggregate, derive, local_frame
+from tabstat.frames import aggregate, derive, local_frame, project
 from tabstat.functions.expressions import all_present, count_passed, number, quote, text
+from tabstat.operators.joins import attach
 from tabstat.operators.quantiles import quantiles
 from tabstat.operators.reshaping import pivot_long
 
@@ -65,17 +66,19 @@ def with_quantile_bin(df: DataFrame, column: str, count: int, name: str) -> Data
     return derive(df, **{name: count_passed(quote(column), ">", sorted(set(inner) - {lowest}))})
 
 
-def histograms(df: DataFrame, columns: Sequence[str], count: int | None = None) -> DataFrame:
-    """The limits and frequency of every bin of each column, empty bins included."""
+def histograms(df: DataFrame, columns: Sequence[str], count: int | None = None, by: Sequence[str] = ()) -> DataFrame:
+    """The limits and frequency of every bin of each column, empty bins included. All groups share the same bins."""
     bins = fit_equal_bins(df, columns, count)
     layout = local_frame(
         df.sparkSession,
         [(name, i, cut.edge(i), cut.edge(i + 1)) for name, cut in bins.items() for i in range(cut.count)],
         "variable string, bin int, lower_edge double, upper_edge double",
     )
-    binned = derive(pivot_long(to_bins(df, bins), [], columns), bin="int(value)")
-    counts = aggregate(binned, ["variable", "bin"], frequency="count(*)")
-    return derive(layout.join(counts, ["variable", "bin"], "left"), frequency="coalesce(frequency, 0)")
+    binned = pivot_long(to_bins(df, bins), by, columns).where("value IS NOT NULL")
+    counts = aggregate(binned, [*by, "variable", "value"], n="count(*)")
+    gathered = aggregate(counts, [*by, "variable"], counts="map_from_entries(collect_list(struct(int(value), n)))")
+    frequency = "coalesce(try_element_at(counts, bin), 0)"
+    return project(attach(gathered, layout, ["variable"], "inner"), [*by, *layout.columns], frequency=frequency)
 
 
 def pair_densities(df: DataFrame, columns: Sequence[str], count: int, by: Sequence[str] = ()) -> DataFrame:

@@ -71,15 +71,16 @@ def distinct_listings(spark: SparkSession, input_dir: str, columns: Sequence[str
 
 
 def advertised_unit_prices(workbook: DataFrame, neighbourhoods: DataFrame) -> DataFrame:
-    """District, price and unit price of the listings that state both areas. ``workbook`` may be a stream."""
+    """District, price and unit price of the rows that state both areas. ``workbook`` may be a stream."""
     priced = derive(workbook, barrio="l3", unit_price=unit_price("2 * price", "surface_total + surface_covered"))
     placed = priced.where("unit_price IS NOT NULL").join(neighbourhoods, "barrio")
-    return project(placed, ["id", "comuna", "unit_price", "price"]).distinct()
+    return project(placed, ["id", "comuna", "unit_price", "price"])
 
 
 def district_unit_prices(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The ``advertised_unit_prices`` of the stored tables."""
-    return advertised_unit_prices(*(read_table(spark, input_dir, name) for name in ("ph_listings", "neighbourhoods")))
+    """The ``advertised_unit_prices`` of the stored tables, each listing once."""
+    tables = (read_table(spark, input_dir, name) for name in ("ph_listings", "neighbourhoods"))
+    return advertised_unit_prices(*tables).distinct()
 
 
 def complete_listings(

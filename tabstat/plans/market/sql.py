@@ -168,6 +168,22 @@ SELECT variable, bin, lower_edge, upper_edge, count(*) FILTER (
 FROM layout JOIN long USING (variable) GROUP BY ALL
 """
 
+DISTRICT_PRICE_HISTOGRAMS_SQL = f"""
+WITH {_UNIT_PRICES}, long AS (
+    SELECT * FROM unit_prices UNPIVOT (value FOR variable IN (unit_price, price))
+), layout AS (
+    SELECT variable, bin::INTEGER AS bin, low + bin * span / 50 AS lower_edge, low + (bin + 1) * span / 50 AS upper_edge
+    FROM (
+        SELECT *, unnest(range(50)) AS bin
+        FROM (SELECT variable, min(value) AS low, max(value) - low AS span FROM long GROUP BY variable)
+    )
+)
+SELECT comuna, variable, bin, lower_edge, upper_edge, count(*) FILTER (
+        (bin = 0 OR value - lower_edge > 1e-9) AND (bin = 49 OR value - upper_edge <= 1e-9)
+    ) AS frequency
+FROM layout JOIN long USING (variable) GROUP BY ALL
+"""
+
 DISTRICT_BOX_STATS_SQL = f"""
 WITH {_UNIT_PRICES}, boxes AS (
     SELECT comuna, count(*) AS n, quantile_cont(unit_price, 0.25) AS q1, median(unit_price) AS median,

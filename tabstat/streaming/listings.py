@@ -10,12 +10,12 @@ from tabstat.frames import aggregate, project
 from tabstat.functions.hashing import fingerprint
 from tabstat.operators.summaries import basic_statistics
 from tabstat.plans.market.inputs import advertised_unit_prices
-from tabstat.streaming.runner import keep_summary
+from tabstat.streaming.runner import first_arrivals, keep_summary
 
 
 def track_district_prices(workbook: DataFrame, neighbourhoods: DataFrame, folder: str) -> DataFrame:
     """Keep the count, range, mean and spread of unit price per district. A repeated listing counts once."""
-    listings = advertised_unit_prices(workbook, neighbourhoods)
+    listings = first_arrivals(advertised_unit_prices(workbook, neighbourhoods), "id")
     return keep_summary(aggregate(listings, ["comuna"], **basic_statistics("unit_price")), folder)
 
 
@@ -28,6 +28,6 @@ def track_monthly_counts(listings: DataFrame, folder: str) -> DataFrame:
         month="trunc(date(created_on), 'month')",
         property_type="coalesce(property_type, 'unknown')",
         has_price="price IS NOT NULL",
-    ).dropDuplicates(["advert"])
-    counts = aggregate(adverts, ["month", "property_type"], adverts="count(*)", priced="count_if(has_price)")
-    return keep_summary(counts, folder)
+    )
+    counts = {"adverts": "count(*)", "priced": "count_if(has_price)"}
+    return keep_summary(aggregate(first_arrivals(adverts, "advert"), ["month", "property_type"], **counts), folder)

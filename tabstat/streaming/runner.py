@@ -1,11 +1,27 @@
-"""Running a stream until it has caught up."""
+"""What the streaming jobs share: dropping repeats, storing results, and running until caught up."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from tabstat.sources.files import exists
 
 
+def first_arrivals(stream: DataFrame, key: str) -> DataFrame:
+    """The first row of each key, whichever batch its copies come in.
+
+    Spark would send every copy to the one task that holds the key's state, so each task thins out its own first.
+    """
+
+    def thin_out(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (chunk.take(pc.index_in(chunk[key].unique(), chunk[key])) for chunk in chunks)
+
+    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates([key])
+
+
 def catch_up(writer: DataStreamWriter, folder: str) -> None:
     """Process everything that has arrived since the checkpoint in ``folder``, then stop."""
     writer.option("checkpointLocation", f"{folder}/checkpoint").trigger(availableNow=True).start().awaitTermination()

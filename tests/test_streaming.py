@@ -32,7 +32,7 @@ def test_district_prices_count_a_repeat_once(spark, tmp_path, folders, arrive):
     assert jobs.stream_district_price_stats(spark, input_dir, **folders).count() == 0
     arrive("ph_listings", listing(1, 100.0), listing(2, None), listing(3, 5.0, "North"))
     assert rows_of(jobs.stream_district_price_stats(spark, input_dir, **folders)) == [(3, 1, 10, 10, 10, None, None)]
-    arrive("ph_listings", listing(1, 100.0), listing(4, 200.0))
+    arrive("ph_listings", listing(1, 100.0), listing(4, 200.0), listing(4, 200.0))
     arrive("ph_listings", listing(5, 300.0))
     assert rows_of(jobs.stream_district_price_stats(spark, input_dir, **folders)) == [(3, 3, 10, 30, 20, 100, 10)]
 
