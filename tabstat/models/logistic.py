@@ -1,7 +1,8 @@
 """Unpenalized logistic regression by Newton's method.
 
 Each step is one aggregate of the gradient and the information matrix. The models of all cross-validation folds
-take their steps in the same aggregate, so a hundred folds cost as many passes over the rows as one model.
+start from the model of all rows and take their steps in the same aggregate, so a hundred folds cost a few passes.
+Unlike MLlib's, the fit notices when the classes are separable and no finite model exists.
 """
 
 import math
@@ -75,7 +76,8 @@ def cross_validate_logistic(df: DataFrame, truth: str, predictors: Sequence[str]
     """
     rows = _rows(df, truth, predictors, fold)
     folds = levels_of(rows, "_fold")
-    models = _fit_without(rows, predictors, folds)
+    overall = _fit_without(rows, predictors, [_NO_FOLD]).get(_NO_FOLD)
+    models = _fit_without(rows, predictors, folds, start=overall)
     coefficients = {left_out: models[left_out].coefficients if left_out in models else None for left_out in folds}
     judged = derive(_with_log_odds(rows, predictors, coefficients), _wrong="double((_log_odds >= 0) != _truth)")
     return aggregate(
@@ -121,7 +123,9 @@ def _derivatives(rows: DataFrame, predictors: Sequence[str], trials: Mapping[int
     ).collect()
 
 
-def _fit_without(rows: DataFrame, predictors: Sequence[str], folds: Sequence[int]) -> dict[int, LogisticModel]:
+def _fit_without(
+    rows: DataFrame, predictors: Sequence[str], folds: Sequence[int], start: LogisticModel | None = None
+) -> dict[int, LogisticModel]:
     """For each fold, the model of all other rows. Folds without a finite, unique fit are missing."""
     scale = moments(rows, predictors)
     if is_singular(scale.covariance):
@@ -131,7 +135,7 @@ def _fit_without(rows: DataFrame, predictors: Sequence[str], folds: Sequence[int
     unscale[0, 1:] = -scale.mean / scale.sd
     standardized = scale.standardize(rows)
 
-    trials = {fold: np.zeros(len(predictors) + 1) for fold in folds}
+    trials = dict.fromkeys(folds, np.linalg.solve(unscale, start.coefficients) if start else np.zeros(len(unscale)))
     accepted = {fold: (beta, math.inf) for fold, beta in trials.items()}
     models = {}
     for _ in range(MAX_STEPS):

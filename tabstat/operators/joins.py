@@ -25,24 +25,25 @@ def attach(facts: DataFrame, table: DataFrame, on: Sequence[str], how: str = "le
 
 def attach_all(facts: DataFrame, lookups: Iterable[tuple[DataFrame, Sequence[str]]], how: str = "left") -> DataFrame:
     """``attach`` several tables whose keys are all columns of ``facts``."""
-    joined = facts
-    for table, on in lookups:
+    checked = [(*check_small(table), tuple(on)) if on else (table, True, ()) for table, on in lookups]
+    hot = _hot_keys(facts, {on for _, is_small, on in checked if not is_small})
+    for table, is_small, on in checked:
         if not on:
             single_row = table.selectExpr("struct(*)").scalar()
-            joined = joined.withColumn("_single", single_row).selectExpr("* EXCEPT (_single)", "_single.*")
-            continue
-        table, is_small = check_small(table)
-        if is_small:
-            joined = joined.join(F.broadcast(table), list(on), how)
+            facts = facts.withColumn("_single", single_row).selectExpr("* EXCEPT (_single)", "_single.*")
+        elif is_small:
+            facts = facts.join(F.broadcast(table), list(on), how)
         else:
-            joined = _salted_join(joined, table, on, how, _hot_keys(facts, on))
-    return joined
+            facts = _salted_join(facts, table, on, how, hot[on])
+    return facts
 
 
-def _hot_keys(facts: DataFrame, on: Sequence[str]) -> list[int]:
-    """Hashes of all keys above ``HOT_KEY_SHARE`` and of some others, at most its inverse in number."""
-    ((hashes,),) = project(facts, [], key=f"xxhash64({listed(on)})").freqItems(["key"], HOT_KEY_SHARE).collect()
-    return hashes
+def _hot_keys(facts: DataFrame, keys: set[tuple[str, ...]]) -> dict[tuple[str, ...], list[int]]:
+    """Per key, the hashes of all values above ``HOT_KEY_SHARE`` and of some others, at most its inverse in number."""
+    if not keys:
+        return {}
+    hashes = project(facts, [], **{f"key{i}": f"xxhash64({listed(on)})" for i, on in enumerate(keys)})
+    return dict(zip(keys, hashes.freqItems(hashes.columns, HOT_KEY_SHARE).collect()[0]))
 
 
 def _salted_join(facts: DataFrame, table: DataFrame, on: Sequence[str], how: str, hot: Sequence[int]) -> DataFrame:

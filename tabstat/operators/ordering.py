@@ -26,7 +26,7 @@ _EARLIER_RANGES = "(PARTITION BY _range.owner ORDER BY _range.part ROWS BETWEEN
 _ALL_RANGES = "(PARTITION BY _range.owner)"
 
 
-def _cut_into_ranges(df: DataFrame, order_by: Order, by: Sequence[str]) -> DataFrame:
+def _cut_into_ranges(df: DataFrame, order_by: Order, by: Sequence[str], drop: Sequence[str] = ()) -> DataFrame:
     """Add ``_range`` and a consecutive ``_serial`` within it. The cuts are sampled, so they are stored."""
     # Ending the order with the source partition lets a long run of equal rows be cut as well.
     order = [*map(quote, by), *order_by, "_source"]
@@ -37,12 +37,15 @@ def _cut_into_ranges(df: DataFrame, order_by: Order, by: Sequence[str]) -> DataF
         _range=f"named_struct('owner', {owner}, 'part', spark_partition_id())",
         _serial="monotonically_increasing_id()",
     )
-    return materialize(numbered.drop("_source"))
+    return materialize(numbered.drop("_source", *drop))
 
 
-def with_positions(df: DataFrame, order_by: Order, by: Sequence[str] = ()) -> DataFrame:
-    """Add ``position``, which numbers each group's rows from 1, and ``group_size``."""
-    ranged = _cut_into_ranges(df, order_by, by)
+def with_positions(df: DataFrame, order_by: Order, by: Sequence[str] = (), drop: Sequence[str] = ()) -> DataFrame:
+    """Add ``position``, which numbers each group's rows from 1, and ``group_size``.
+
+    Columns in ``drop`` serve only the order, and go before the sorted rows are stored.
+    """
+    ranged = _cut_into_ranges(df, order_by, by, drop)
     shifts = project(
         aggregate(ranged, ["_range"], size="count(*)", start="min(_serial)"),
         ["_range"],
@@ -50,7 +53,7 @@ def with_positions(df: DataFrame, order_by: Order, by: Sequence[str] = ()) -> Da
         group_size=f"sum(size) OVER {_ALL_RANGES}",
     )
     shifted = attach(ranged, shifts, ["_range"], "inner")
-    return project(shifted, df.columns, position="_serial + _shift", group_size="group_size")
+    return project(shifted, df.drop(*drop).columns, position="_serial + _shift", group_size="group_size")
 
 
 def with_running_totals(
@@ -108,9 +111,11 @@ def with_cumulative_share(df: DataFrame, value: str, order_by: Order, by: Sequen
 
 def first_rows(df: DataFrame, n: int, order_by: Order, by: Sequence[str] = (), rank: str = "rank") -> DataFrame:
     """The first ``n`` rows of each group, ranked from 1. Every task cuts its own rows down before the shuffle."""
-    candidates = df if by else df.orderBy(*order_by).limit(n)
+    if not by:
+        # The result of a limit is one sorted partition, whose row ids count from 0.
+        return derive(df.orderBy(*order_by).limit(n).coalesce(1), **{rank: "int(monotonically_increasing_id() + 1)"})
     place = F.row_number().over(Window.partitionBy(*map(quote, by)).orderBy(*order_by))
-    return candidates.withColumn(rank, place).where(f"{quote(rank)} <= {n:d}")
+    return df.withColumn(rank, place).where(f"{quote(rank)} <= {n:d}")
 
 
 def rows_at(df: DataFrame, positions: Sequence[int], order_by: Order) -> DataFrame:

@@ -15,7 +15,7 @@ from tabstat.operators.ordering import first_rows, with_positions
 
 
 def _shuffled(df: DataFrame, keys: Sequence[str], seed: int, strata: Sequence[str]) -> DataFrame:
-    return with_positions(derive(df, _lot=shuffle_key(seed, keys)), ["_lot", *map(quote, keys)], strata)
+    return with_positions(derive(df, _lot=shuffle_key(seed, keys)), ["_lot", *map(quote, keys)], strata, drop=["_lot"])
 
 
 def sample_rows(df: DataFrame, n: int, keys: Sequence[str], seed: int) -> DataFrame:

@@ -185,10 +185,10 @@ def within_squares(points: np.ndarray, labels) -> float:
 
 
 def best_kmeans(points: np.ndarray, k: int, starts: int = 25) -> float:
-    """The lowest within-cluster sum of squares of Lloyd's method from random rows."""
-    generator, best = np.random.default_rng(0), math.inf
+    """The lowest within-cluster sum of squares of Lloyd's method from k distinct random points."""
+    generator, best, distinct = np.random.default_rng(0), math.inf, np.unique(points, axis=0)
     for _ in range(starts):
-        centres, labels = generator.choice(points, k, replace=False), None
+        centres, labels = generator.choice(distinct, k, replace=False), None
         while not np.array_equal(labels, labels := ((centres**2).sum(axis=1) - 2 * points @ centres.T).argmin(axis=1)):
             centres = np.array([points[labels == label].mean(axis=0) for label in np.unique(labels)])
         best = min(best, within_squares(points, labels))

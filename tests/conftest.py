@@ -6,7 +6,7 @@ from tests.support import start_session
 
 
 def pytest_addoption(parser):
-    parser.addoption("--tables", default="sf0.001", help="the folder in TEST_DATA_DIR that the job tests read")
+    parser.addoption("--tables", help="run all job tests on this folder of TEST_DATA_DIR, or on the 'built' tables")
 
 
 @pytest.fixture(scope="session")

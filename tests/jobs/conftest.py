@@ -1,16 +1,23 @@
-"""Jobs run on the shared tables. Those that a module lists as ``JOBS`` start ahead of its tests, side by side."""
+"""Jobs run on the module's ``TABLES`` from TEST_DATA_DIR, or else on small tables that are built for the tests.
+
+Those that a module lists as ``JOBS`` start ahead of its tests, side by side.
+"""
 
 import os
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
+from tests.jobs.odd_tables import build_tables
 from tests.support import JobRuns
 
 
-@pytest.fixture(scope="session")
-def input_dir(request):
-    return os.path.join(os.environ["TEST_DATA_DIR"], request.config.getoption("--tables"))
+@pytest.fixture(scope="module")
+def input_dir(request, spark, tmp_path_factory):
+    tables = request.config.getoption("--tables") or getattr(request.module, "TABLES", "built")
+    if tables == "built":
+        return build_tables(tmp_path_factory.mktemp("tables"))
+    return os.path.join(os.environ["TEST_DATA_DIR"], tables)
 
 
 @pytest.fixture(scope="module")
