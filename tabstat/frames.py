@@ -85,3 +85,10 @@ def in_parallel(spark: SparkSession, steps: Iterable[Callable[[], Any]]) -> list
     with ThreadPoolExecutor(max_workers=8) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
         return [step.result() for step in running]
+
+
+def on_executors(spark: SparkSession, compute: Callable[[Any], Any], cases: Sequence, result_type: str) -> list:
+    """Spread independent computations on model-sized data over the cluster, and return their results in order."""
+    tasks = spark.range(len(cases), numPartitions=max(min(len(cases), spark.sparkContext.defaultParallelism), 1))
+    result = F.pandas_udf(lambda numbers: numbers.map(lambda i: compute(cases[i])), result_type)
+    return [row[0] for row in tasks.select(result("id")).collect()]

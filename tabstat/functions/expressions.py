@@ -3,6 +3,7 @@
 import math
 import re
 from collections.abc import Iterable, Sequence
+from fractions import Fraction
 
 
 def quote(name: str) -> str:
@@ -22,6 +23,12 @@ def number(value: float | None) -> str:
     return f"({float(value)!r}D)" if math.isfinite(value) else f"double('{float(value)}')"
 
 
+def share_of(count: str, share: float) -> str:
+    """A share of a count, as a fraction: 70% of 90 is then 63, where ``90 * 0.7`` is 62.99999999999999."""
+    fraction = Fraction(share).limit_denominator()
+    return f"(double({count}) * {fraction.numerator} / {fraction.denominator})"
+
+
 def text(value: str) -> str:
     """A string literal. Braces are escaped too, or Spark would substitute ``${...}``."""
     return "'" + re.sub(r"([\\'{])", r"\\\1", value) + "'"

@@ -1,5 +1,6 @@
 """Operators on DataFrames that know nothing about any particular table.
 
 Arguments named ``by``, ``keys`` or ``columns`` hold column names. Arguments that describe a single quantity,
-such as ``value``, ``score`` or ``truth``, may be any SQL expression.
+such as ``value``, ``score`` or ``truth``, may be any SQL expression. Input columns must not start with an
+underscore or be named like the columns that an operator returns.
 """

@@ -9,10 +9,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from tabstat.frames import aggregate, derive, project, shuffle_partitions
-from tabstat.functions.expressions import all_present, listed, number, quote
+from tabstat.functions.expressions import all_present, listed, number, quote, sum_of_squares
 from tabstat.operators.joins import attach, slice_groups
 from tabstat.operators.ordering import first_rows, with_positions
-from tabstat.operators.spatial_index import BLOCK_ROWS, SpatialIndex, axis_names
+from tabstat.operators.spatial_index import BLOCK_ROWS, SpatialIndex, coordinates
 from tabstat.scratch import materialize
 
 PARTNERS_PER_SLICE = 1000
@@ -21,10 +21,6 @@ PARTNERS_PER_SLICE = 1000
 _CELL_RADII = 4
 
 
-def _coordinates(columns: Sequence[str]) -> dict[str, str]:
-    return {axis: f"double({quote(name)})" for axis, name in zip(axis_names(len(columns)), columns)}
-
-
 def with_nearest_neighbours(
     df: DataFrame, columns: Sequence[str], keys: Sequence[str], k: int, block_rows: int = BLOCK_ROWS
 ) -> DataFrame:
@@ -32,15 +28,15 @@ def with_nearest_neighbours(
 
     ``keys`` identify a row and decide between equal distances. Rows with a null coordinate take no part.
     """
-    axes = axis_names(len(columns))
-    rows = derive(df, **_coordinates(columns), _key=f"struct({listed(keys)})")
+    axes = list(coordinates(columns))
+    rows = derive(df, **coordinates(columns), _key=f"struct({listed(keys)})")
     # Of the rows at one point, only the first k + 1 can be anybody's neighbours.
     leaders = first_rows(project(rows.where(all_present(axes)), [*axes, "_key"]), k + 1, ["_key"], axes)
     grouped = aggregate(leaders, axes, _members="sort_array(collect_list(_key))", _first="min(_key)")
     points = materialize(project(with_positions(grouped, ["_first"]), [*axes, "_members"], point="position"))
 
     index = SpatialIndex.build(points.drop("_members"), axes, block_rows)
-    found = index.search(index.search_own_block(index.points, k + 1), index.points, k + 1)
+    found = index.search(materialize(index.search_own_block(index.points, k + 1)), index.points, k + 1)
     nearest = materialize(first_rows(found, k + 1, ["distance", "neighbour"], ["point"]))
     candidates = attach(nearest, project(points, ["_members"], neighbour="point"), ["neighbour"], "inner")
     ranking = "sort_array(flatten(collect_list(transform(_members, member -> struct(distance, member)))))"
@@ -63,26 +59,30 @@ def close_pairs(
     Each point visits the grid cells that its ball touches, so the work grows with the rows and the pairs found.
     Crowded cells and large groups of copies are sliced over many tasks. Suited to few columns.
     """
-    axes = axis_names(len(columns))
-    rows = project(df.where(all_present([*by, *columns])), by, _key=quote(key), **_coordinates(columns))
+    axes = list(coordinates(columns))
+    rows = project(df.where(all_present([*by, *columns])), by, _key=quote(key), **coordinates(columns))
     rows = project(rows, [*by, "_key"], _point=f"struct({listed(axes)})")
-    points = materialize(project(rows, [*by, "_point"]).distinct())
+    near = _close_points(materialize(rows.drop("_key").distinct()), axes, radius, by, slice_rows)
+    for end in ("_a", "_b"):
+        members = project(rows, by, **{end: "_point", f"_key{end}": "_key"})
+        near = _sliced_join(members, materialize(near), [*by, end], f"_key{end}", slice_rows)
+    ends = {f"{key}_a": "least(_key_a, _key_b)", f"{key}_b": "greatest(_key_a, _key_b)"}
+    return project(derive(near.where("_a != _b OR _key_a < _key_b"), **ends), [*ends, *by, "distance"])
+
 
+def _close_points(
+    points: DataFrame, axes: Sequence[str], radius: float, by: Sequence[str], slice_rows: int
+) -> DataFrame:
+    """The pairs ``_a`` <= ``_b`` of distinct points within the radius, which pairs every point with itself too."""
     width, reach = number(_CELL_RADII * radius or 1), number(radius * (1 + 1e-9))
     cells = {f"_cell_{axis}": f"floor(_point.{axis} / {width})" for axis in axes}
     residents, visitors = project(points, by, _b="_point", **cells), project(points, by, _a="_point")
     for cell, axis in zip(cells, axes):
         touched = f"sequence(floor((_a.{axis} - {reach}) / {width}), floor((_a.{axis} + {reach}) / {width}))"
         visitors = derive(visitors, **{cell: f"explode({touched})"})
-    distance = "sqrt(" + " + ".join(f"pow(_a.{axis} - _b.{axis}, 2)" for axis in axes) + ")"
+    distance = "sqrt" + sum_of_squares(f"_a.{axis} - _b.{axis}" for axis in axes)
     met = _sliced_join(residents, visitors, [*by, *cells], "_b", slice_rows)
-    near = project(met.where(f"_a <= _b AND {distance} <= {number(radius)}"), [*by, "_a", "_b"], distance=distance)
-
-    for end in ("_a", "_b"):
-        members = project(rows, by, **{end: "_point", f"_key{end}": "_key"})
-        near = _sliced_join(members, materialize(near), [*by, end], f"_key{end}", slice_rows)
-    ends = {f"{key}_a": "least(_key_a, _key_b)", f"{key}_b": "greatest(_key_a, _key_b)"}
-    return project(derive(near.where("_a != _b OR _key_a < _key_b"), **ends), [*ends, *by, "distance"])
+    return project(met.where(f"_a <= _b AND {distance} <= {number(radius)}"), [*by, "_a", "_b"], distance=distance)
 
 
 def _sliced_join(rows: DataFrame, partners: DataFrame, keys: Sequence[str], row_key: str, slice_rows: int) -> DataFrame:

@@ -9,7 +9,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from tabstat.frames import aggregate, derive, project
-from tabstat.functions.expressions import all_present, array, number, text
+from tabstat.functions.expressions import all_present, array, number, share_of, text
 from tabstat.operators.ordering import with_running_counts
 from tabstat.operators.reshaping import pivot_long
 
@@ -51,15 +51,14 @@ def quantiles_of_positions(
 
 
 def _position(probability: float) -> str:
-    """In decimal arithmetic, so that 70% of ninety steps is position 63 and not 62.99999999999999."""
-    return f"((total_frequency - 1) * {probability:.15f}BD)"
+    return share_of("total_frequency - 1", probability)
 
 
 def _interpolate(spans: DataFrame, probabilities: Mapping[str, float], by: Sequence[str]) -> DataFrame:
     picks = {}
     for name, position in zip(probabilities, map(_position, probabilities.values())):
         low, high = (f"max(IF({side}({position}) BETWEEN _first AND _last, value, NULL))" for side in ("floor", "ceil"))
-        picks[name] = f"{low} + double(max({position} % 1)) * ({high} - {low})"
+        picks[name] = f"{low} + max({position} % 1) * ({high} - {low})"
     return aggregate(spans, by, n="coalesce(max(total_frequency), 0)", **picks)
 
 

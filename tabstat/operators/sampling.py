@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from tabstat.frames import derive, project
-from tabstat.functions.expressions import quote
+from tabstat.functions.expressions import quote, share_of
 from tabstat.functions.hashing import shuffle_key
 from tabstat.operators.ordering import first_rows, with_positions
 
@@ -26,7 +26,7 @@ def sample_rows(df: DataFrame, n: int, keys: Sequence[str], seed: int) -> DataFr
 
 def with_split(df: DataFrame, share: float, keys: Sequence[str], seed: int, strata: Sequence[str] = ()) -> DataFrame:
     """Add ``subset``: 'train' for ``share`` of each stratum's rows, rounded down, and 'test' for the others."""
-    subset = f"IF(position <= group_size * {share:.15f}BD, 'train', 'test')"
+    subset = f"IF(position <= {share_of('group_size', share)}, 'train', 'test')"
     return project(_shuffled(df, keys, seed, strata), df.columns, subset=subset)
 
 

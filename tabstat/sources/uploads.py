@@ -10,7 +10,7 @@ import posixpath
 import re
 import zipfile
 import zlib
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import islice
 from xml.etree import ElementTree
@@ -18,7 +18,7 @@ from xml.etree import ElementTree
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import NumericType, StructType
 
 from tabstat.frames import project
 from tabstat.functions.scalars import parse
@@ -42,6 +42,10 @@ _DAMAGE = (
 _RECORDS_PER_BATCH = 4096
 
 
+class _Text(str):
+    """A workbook cell that is stored as text, and so is no number whatever it looks like."""
+
+
 @dataclass(frozen=True)
 class Loaded:
     """The records of all readable files, and one row with the reason for each unreadable file."""
@@ -68,7 +72,7 @@ def load_workbooks(uploads: DataFrame, schema: str) -> Loaded:
 
 def _load(uploads: DataFrame, schema: str, records_of: Callable[[zipfile.ZipFile], Records]) -> Loaded:
     fields = StructType.fromDDL(schema)
-    names = fields.fieldNames()
+    numeric = {field.name: isinstance(field.dataType, NumericType) for field in fields}
     layout = StructType.fromDDL("file_id bigint, file_name string, row_no int, cells array<string>, problem string")
     arrow_layout = to_arrow_schema(layout)
 
@@ -77,7 +81,7 @@ def _load(uploads: DataFrame, schema: str, records_of: Callable[[zipfile.ZipFile
             (file_id.as_py(), file_name.as_py(), *record)
             for batch in batches
             for file_id, file_name, content in zip(*batch.columns)
-            for record in _named_cells(content.as_py(), names, records_of)
+            for record in _named_cells(content.as_py(), numeric, records_of)
         )
         while chunk := list(islice(rows, _RECORDS_PER_BATCH)):
             yield pa.record_batch([list(column) for column in zip(*chunk)], schema=arrow_layout)
@@ -90,14 +94,15 @@ def _load(uploads: DataFrame, schema: str, records_of: Callable[[zipfile.ZipFile
     return Loaded(project(intact, ["file_id", "row_no"], **typed), unreadable)
 
 
-def _named_cells(content: bytes, names: Sequence[str], records_of: Callable) -> Iterator[tuple]:
+def _named_cells(content: bytes, numeric: Mapping[str, bool], records_of: Callable) -> Iterator[tuple]:
     try:
         with zipfile.ZipFile(io.BytesIO(content)) as archive:
             records = records_of(archive)
             _, header = next(records, (0, {}))
             position = {name: column for column, name in reversed(header.items())}
             for row_no, cells in records:
-                yield row_no, [cells.get(position.get(name)) for name in names], None
+                wanted = ((name, cells.get(position.get(name))) for name in numeric)
+                yield row_no, [None if numeric[name] and type(cell) is _Text else cell for name, cell in wanted], None
     except _DAMAGE as error:
         yield None, None, f"{type(error).__name__}: {error}"
 
@@ -152,11 +157,11 @@ def _column_number(address: str) -> int:
 def _cell_text(cell: ElementTree.Element, shared_strings: Sequence[str]) -> str | None:
     kind = cell.get("t")
     if kind == "inlineStr":
-        return "".join(map(_rich_text, cell.findall("{*}is")))
+        return _Text("".join(map(_rich_text, cell.findall("{*}is"))))
     value = cell.findtext("{*}v")
     if not value or kind == "e":
         return None
-    return shared_strings[int(value)] if kind == "s" else value
+    return _Text(shared_strings[int(value)]) if kind == "s" else value
 
 
 def _rich_text(item: ElementTree.Element) -> str:

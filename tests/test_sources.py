@@ -68,7 +68,7 @@ def test_workbooks_from_a_folder(spark, tmp_path):
     sheet = f"""<row r="1">{inline("A1", "rooms")}<c r="B1" t="s"><v>0</v></c>{inline("AB1", "id")}</row>
         <row r="2"><c r="B2" t="s"><v>1</v></c><c r="AB2"><v>8000000001</v></c></row>
         <row r="5"><c><v>2.5</v></c><c t="e"><v>#N/A</v></c><c r="AB5"><v>8.000000002E9</v></c></row>
-        <row><c r="A6"><v>3</v></c>{inline("B6", "")}{inline("AB6", "none")}</row>"""
+        <row><c r="A6"><v>3</v></c>{inline("B6", "")}{inline("AB6", "12")}</row>"""
     members = {
         "xl/workbook.xml": f"""<workbook {SPREADSHEET} xmlns:r="{LINKS}">
             <sheets><sheet r:id="first"/><sheet r:id="notes"/></sheets></workbook>""",
