@@ -4,5 +4,6 @@ import sys
 
 from pyspark import cloudpickle
 
-# Task functions travel with the job, so executors need no installed copy of this package.
+# Task functions travel with the job, so executors need no installed copy of this package. They must
+# therefore refer to nothing that holds a DataFrame or a session.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
