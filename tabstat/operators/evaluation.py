@@ -1,7 +1,7 @@
 """Measuring predictions against the truth.
 
 For classifiers, ``truth`` and ``predicted`` are conditions that hold for the positive class. Rows in which an
-input is null are skipped, and a zero denominator gives null.
+input is null are skipped, and a zero denominator gives null. A ``weight`` is the number of cases that a row stands for.
 """
 
 from collections.abc import Sequence
@@ -96,19 +96,20 @@ def with_statistics(counts: DataFrame, *names: str) -> DataFrame:
     return derive(counts, **{name: CONFUSION_STATISTICS[name] for name in names})
 
 
-def _class_counts(df: DataFrame, truth: str, score: str, by: Sequence[str]) -> DataFrame:
-    scored = _known(df, by, _truth=truth, score=score)
-    return aggregate(scored, [*by, "score"], positives="count_if(_truth)", negatives="count_if(NOT _truth)")
+def _class_counts(df: DataFrame, truth: str, score: str, by: Sequence[str], weight: str) -> DataFrame:
+    scored = _known(df, by, _truth=truth, score=score, _rows=weight)
+    sums = {"positives": "sum(IF(_truth, _rows, 0))", "negatives": "sum(IF(_truth, 0, _rows))"}
+    return aggregate(scored, [*by, "score"], **sums)
 
 
-def _running_class_counts(df: DataFrame, truth: str, score: str, by: Sequence[str]) -> DataFrame:
-    return with_running_counts(_class_counts(df, truth, score, by), ["positives", "negatives"], "score", by)
+def _running_class_counts(df: DataFrame, truth: str, score: str, by: Sequence[str], weight: str) -> DataFrame:
+    return with_running_counts(_class_counts(df, truth, score, by, weight), ["positives", "negatives"], "score", by)
 
 
-def roc_curve(df: DataFrame, truth: str, score: str, by: Sequence[str] = ()) -> DataFrame:
+def roc_curve(df: DataFrame, truth: str, score: str, by: Sequence[str] = (), weight: str = "1") -> DataFrame:
     """One point per distinct score, as the ``threshold`` from which on rows are predicted positive."""
     return project(
-        _running_class_counts(df, truth, score, by),
+        _running_class_counts(df, truth, score, by, weight),
         by,
         threshold="score",
         tp="total_positives - running_positives + positives",
@@ -119,10 +120,10 @@ def roc_curve(df: DataFrame, truth: str, score: str, by: Sequence[str] = ()) ->
     )
 
 
-def area_under_roc(df: DataFrame, truth: str, score: str, by: Sequence[str] = ()) -> DataFrame:
+def area_under_roc(df: DataFrame, truth: str, score: str, by: Sequence[str] = (), weight: str = "1") -> DataFrame:
     """Class sizes and the exact ``auc``: the share of positive-negative pairs in the right order, ties half."""
     return aggregate(
-        _running_class_counts(df, truth, score, by),
+        _running_class_counts(df, truth, score, by, weight),
         by,
         positives="sum(positives)",
         negatives="sum(negatives)",
@@ -131,15 +132,15 @@ def area_under_roc(df: DataFrame, truth: str, score: str, by: Sequence[str] = ()
 
 
 def threshold_sweep(
-    df: DataFrame, truth: str, score: str, thresholds: Sequence[float], by: Sequence[str] = ()
+    df: DataFrame, truth: str, score: str, thresholds: Sequence[float], by: Sequence[str] = (), weight: str = "1"
 ) -> DataFrame:
     """Confusion counts at every ``threshold``, predicting positive where the score reaches it.
 
     One pass counts the rows by how many thresholds they reach, which leaves one row per threshold to add up.
     """
     thresholds = sorted(thresholds)
-    scored = project(df, by, _truth=truth, _score=score)
-    steps = _class_counts(scored, "_truth", count_passed("_score", ">=", thresholds), by)
+    scored = project(df, by, _truth=truth, _score=score, _rows=weight)
+    steps = _class_counts(scored, "_truth", count_passed("_score", ">=", thresholds), by, "_rows")
     gathered = aggregate(steps, by, _steps="collect_list(struct(score AS reached, positives, negatives))")
     grid = gathered.selectExpr("*", f"posexplode({array(map(number, thresholds))}) AS (_index, threshold)")
 

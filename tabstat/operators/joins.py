@@ -13,20 +13,30 @@ from tabstat.scratch import check_small
 HOT_KEY_SHARE = 0.001
 
 
-def attach(facts: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
+def attach(
+    facts: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left", skewed_like: DataFrame | None = None
+) -> DataFrame:
     """Look up every row of ``facts`` in ``table``, which has few rows per key.
 
     A table within the session's broadcast limit is broadcast, and the facts aren't shuffled. Otherwise both
     sides are shuffled, with the rows of every hot key spread over all tasks. Without keys, ``table`` has at most
     one row and becomes a scalar subquery. ``how`` is 'left', 'inner', 'left_semi' or 'left_anti'.
+
+    Finding hot keys takes a pass over the facts. If they are costly to compute, ``skewed_like`` names a cheaper
+    table with the same hot keys; the result doesn't depend on it.
     """
-    return attach_all(facts, [(table, on)], how)
+    return attach_all(facts, [(table, on)], how, skewed_like)
 
 
-def attach_all(facts: DataFrame, lookups: Iterable[tuple[DataFrame, Sequence[str]]], how: str = "left") -> DataFrame:
+def attach_all(
+    facts: DataFrame,
+    lookups: Iterable[tuple[DataFrame, Sequence[str]]],
+    how: str = "left",
+    skewed_like: DataFrame | None = None,
+) -> DataFrame:
     """``attach`` several tables whose keys are all columns of ``facts``."""
     checked = [(*check_small(table), tuple(on)) if on else (table, True, ()) for table, on in lookups]
-    hot = _hot_keys(facts, {on for _, is_small, on in checked if not is_small})
+    hot = _hot_keys(facts if skewed_like is None else skewed_like, {on for _, is_small, on in checked if not is_small})
     for table, is_small, on in checked:
         if not on:
             single_row = table.selectExpr("struct(*)").scalar()

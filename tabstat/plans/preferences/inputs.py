@@ -10,7 +10,7 @@ from tabstat.functions.scalars import plain_count, plain_number
 from tabstat.operators.binning import with_quantile_bin
 from tabstat.operators.cleaning import copy_from_donor, first_per_key, recode
 from tabstat.operators.imputation import fit_means, fit_medians
-from tabstat.operators.joins import attach, attach_all
+from tabstat.operators.joins import attach
 from tabstat.operators.reshaping import union_tagged
 from tabstat.scratch import materialize
 from tabstat.sources.delimited import read_csv
@@ -64,9 +64,15 @@ def opinions_with(spark: SparkSession, input_dir: str, *names: str) -> DataFrame
     return attach(read_table(spark, input_dir, "opinions"), book_attributes(spark, input_dir, names), [BOOK])
 
 
-def both_subsets(opinions: DataFrame, asked: DataFrame) -> DataFrame:
-    """Labelled opinions as subset 'train', and the asked pairs as 'test' with a null label."""
-    return project(union_tagged({"train": opinions, "test": asked}, "subset"), ["subset", READER, BOOK, LABEL])
+def all_opinions(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The labelled opinions as subset 'train', and the asked pairs as 'test' with a null label."""
+    tables = {"train": "opinions", "test": "opinions_to_predict"}
+    return union_tagged({subset: read_table(spark, input_dir, name) for subset, name in tables.items()}, "subset")
+
+
+def asked_readers(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The readers for whom a prediction is wanted. The model learns from their opinions only."""
+    return read_table(spark, input_dir, "opinions_to_predict").select(READER).distinct()
 
 
 def clean_books(lines: DataFrame, genre_recodes: DataFrame) -> DataFrame:
@@ -102,16 +108,10 @@ def clean_readers(readers: DataFrame) -> DataFrame:
     return fit_medians(known, ["birth_year"]).transform(known)
 
 
-def usable_opinions(spark: SparkSession, input_dir: str) -> DataFrame:
-    """``both_subsets``, with the labelled opinions of only those readers who are asked about."""
-    asked = read_table(spark, input_dir, "opinions_to_predict")
-    labelled = attach(read_table(spark, input_dir, "opinions"), asked.select(READER).distinct(), [READER], "left_semi")
-    return both_subsets(labelled, asked)
-
-
 def enrich_opinions(spark: SparkSession, input_dir: str, opinions: DataFrame) -> DataFrame:
-    """Add the cleaned reader and book. An unknown reader or book leaves its columns null."""
+    """The opinions of the ``asked_readers`` with the cleaned reader and book, whose columns are null if unknown."""
     people, lines, recodes = (read_table(spark, input_dir, name) for name in ("readers", "books", "genre_recodes"))
     readers, books = in_parallel(spark, [lambda: clean_readers(people), lambda: clean_books(lines, recodes)])
-    joined = attach_all(opinions, [(readers, [READER]), (books, [BOOK])])
+    usable = attach(opinions, asked_readers(spark, input_dir).join(readers, READER, "left"), [READER], "inner")
+    joined = attach(usable, books, [BOOK], skewed_like=opinions)
     return project(joined, [*opinions.columns, *readers.columns[1:], *books.columns[1:]])

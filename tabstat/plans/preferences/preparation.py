@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tabstat.plans.preferences.inputs import clean_books, enrich_opinions, usable_opinions
+from tabstat.plans.preferences.inputs import all_opinions, clean_books, enrich_opinions
 from tabstat.sources.tables import read_table
 
 
@@ -13,4 +13,4 @@ def books_clean(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def opinions_enriched(spark: SparkSession, input_dir: str) -> DataFrame:
     """Join the asked pairs, and the labelled opinions of the readers asked about, to the cleaned readers and books."""
-    return enrich_opinions(spark, input_dir, usable_opinions(spark, input_dir))
+    return enrich_opinions(spark, input_dir, all_opinions(spark, input_dir))

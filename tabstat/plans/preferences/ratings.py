@@ -4,10 +4,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tabstat.frames import derive, project
+from tabstat.frames import aggregate, derive, project
 from tabstat.functions.scalars import PLAIN_NUMBER, matching, plain_number
 from tabstat.operators.evaluation import CONFUSION_COUNTS, area_under_roc, roc_curve, threshold_sweep, with_statistics
-from tabstat.operators.joins import attach
 from tabstat.plans.preferences.inputs import BOOK, LABEL, book_attributes
 from tabstat.sources.tables import read_table
 
@@ -18,7 +17,10 @@ _IS_LIKE = f"{LABEL} = 1"
 
 
 def _rated_opinions(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Opinions with their book's ``rating``, and its score in whole ``percent``, cut from the exact digits."""
+    """The ``opinions`` per book and label, with its ``rating`` and its score in whole ``percent``.
+
+    The percentage is cut from the exact digits. Counting before the join leaves no hot book in it.
+    """
     tenths = rf"regexp_extract({matching('rating_value', PLAIN_NUMBER)}, r'^[0-9]+(\.[0-9])?', 0)"
     books = project(
         book_attributes(spark, input_dir, ["genre_label", "rating_value"]),
@@ -27,11 +29,12 @@ def _rated_opinions(spark: SparkSession, input_dir: str) -> DataFrame:
         rating=plain_number("rating_value"),
         percent=f"rint(10 * double({tenths}))",
     )
-    return attach(read_table(spark, input_dir, "opinions"), books.where("rating IS NOT NULL"), [BOOK], "inner")
+    counts = aggregate(read_table(spark, input_dir, "opinions"), [BOOK, LABEL], opinions="count(*)")
+    return counts.join(books.where("rating IS NOT NULL"), BOOK)
 
 
 def _confusion_at(spark: SparkSession, input_dir: str, percents: Sequence[int]) -> DataFrame:
-    counts = threshold_sweep(_rated_opinions(spark, input_dir), _IS_LIKE, "percent", percents)
+    counts = threshold_sweep(_rated_opinions(spark, input_dir), _IS_LIKE, "percent", percents, weight="opinions")
     return project(derive(counts, threshold_pct="int(threshold)"), ["threshold_pct", *CONFUSION_COUNTS])
 
 
@@ -52,11 +55,11 @@ def rating_threshold_sweep(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def rating_roc_curve(spark: SparkSession, input_dir: str) -> DataFrame:
     """Compute the exact ROC curve of the catalogue rating as a predictor of likes."""
-    curve = roc_curve(_rated_opinions(spark, input_dir), _IS_LIKE, "rating")
+    curve = roc_curve(_rated_opinions(spark, input_dir), _IS_LIKE, "rating", weight="opinions")
     return project(derive(curve, threshold="threshold / 10", rating="threshold"), ["rating", *curve.columns])
 
 
 def rating_auc_by_genre(spark: SparkSession, input_dir: str) -> DataFrame:
     """Measure per genre how well the catalogue rating ranks likes above dislikes."""
-    areas = area_under_roc(_rated_opinions(spark, input_dir), _IS_LIKE, "rating", ["genre"])
+    areas = area_under_roc(_rated_opinions(spark, input_dir), _IS_LIKE, "rating", ["genre"], weight="opinions")
     return areas.withColumnsRenamed({"positives": "likes", "negatives": "dislikes"})

@@ -1,6 +1,7 @@
 """Building small tables and comparing results."""
 
 import inspect
+import re
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
@@ -109,9 +110,14 @@ class JobRuns:
         if job not in self.started:
             writes = "output_dir" in inspect.signature(job).parameters
             options = {"output_dir": str(self.folder(job))} if writes else {}
-            self.started[job] = self.pool.submit(lambda: job(self.spark, self.input_dir, **options).toArrow())
+            self.started[job] = self.pool.submit(self._run, job, options)
         return self.started[job]
 
+    def _run(self, job: Callable, options: dict) -> pa.Table:
+        result = job(self.spark, self.input_dir, **options)
+        assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(result))
+        return result.toArrow()
+
     def table(self, job: Callable) -> pa.Table:
         return self.start(job).result()
 
