@@ -10,6 +10,7 @@ from tabstat.frames import aggregate, derive, project, shuffle_partitions, type_
 from tabstat.functions.expressions import listed, quote
 from tabstat.scratch import check_small
 
+# Keys with a larger share of the rows are salted. Milder skew is left to adaptive execution.
 HOT_KEY_SHARE = 0.001
 
 
