@@ -9,14 +9,18 @@ import tempfile
 import threading
 import uuid
 import weakref
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tabstat.sources.files import make_temporary_folder
+from tabstat.sources.files import TemporaryFolder
 
 _lock = threading.RLock()
-_scratch_folders: dict[tuple[str, str], str] = {}
-_stored: weakref.WeakSet[DataFrame] = weakref.WeakSet()
+_scratch_folders: dict[tuple[str, str], TemporaryFolder] = {}
+_stored: weakref.WeakKeyDictionary[DataFrame, tuple[TemporaryFolder, uuid.UUID]] = weakref.WeakKeyDictionary()
+
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -32,14 +36,18 @@ def shared_folder(spark: SparkSession) -> str:
         return context.getCheckpointDir()
 
 
-def scratch_path(spark: SparkSession) -> str:
-    """An unused path inside this application's own scratch folder, which lasts until the application ends."""
+def _scratch_folder(spark: SparkSession) -> TemporaryFolder:
     parent = shared_folder(spark)
     owner = (spark.sparkContext.applicationId, parent)
     with _lock:
         if owner not in _scratch_folders:
-            _scratch_folders[owner] = make_temporary_folder(spark, parent)
-        return f"{_scratch_folders[owner]}/{uuid.uuid4().hex}"
+            _scratch_folders[owner] = TemporaryFolder(spark, parent)
+        return _scratch_folders[owner]
+
+
+def scratch_path(spark: SparkSession) -> str:
+    """An unused path inside this application's own scratch folder, which lasts until the application ends."""
+    return _scratch_folder(spark).path_of(uuid.uuid4())
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -47,13 +55,43 @@ def materialize(df: DataFrame) -> DataFrame:
     if df in _stored:
         return df
     spark = df.sparkSession
-    path = scratch_path(spark)
-    df.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(path)
-    stored = spark.read.schema(df.schema).parquet(path)
-    _stored.add(stored)
+    folder, entry = _scratch_folder(spark), uuid.uuid4()
+    df.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(folder.path_of(entry))
+    stored = spark.read.schema(df.schema).parquet(folder.path_of(entry))
+    _stored[stored] = (folder, entry)
+    return stored
+
+
+def release(*tables: DataFrame) -> None:
+    """Free tables that ``materialize`` stored and that nothing will read again. Other frames are left alone."""
+    for table in tables:
+        if table in _stored:
+            folder, entry = _stored.pop(table)
+            folder.remove(entry)
+
+
+def supersede(old: DataFrame | None, new: DataFrame) -> DataFrame:
+    """Store the next state of a loop, and free the state that it was computed from."""
+    stored = materialize(new)
+    if old is not None and old is not stored:
+        release(old)
     return stored
 
 
+@contextmanager
+def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop the shuffle files of each query when it ends, rather than at some later garbage collection.
+
+    A chain of stored steps then needs the disk of its largest step, not of all of them.
+    """
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
 def check_small(df: DataFrame, max_bytes: float = math.inf) -> tuple[DataFrame, bool]:
     """The rows of ``df``, and whether they are within ``spark.sql.autoBroadcastJoinThreshold`` and ``max_bytes``.
 

@@ -10,13 +10,24 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
-def make_temporary_folder(spark: SparkSession, parent: str) -> str:
-    """Create a uniquely named folder inside ``parent``. Only that new folder goes when the application ends."""
-    folder = f"{parent}/tabstat-scratch-{uuid.uuid4().hex}"
-    file_system, location = _locate(spark, folder)
-    file_system.mkdirs(location)
-    file_system.deleteOnExit(location)
-    return folder
+class TemporaryFolder:
+    """A new, uniquely named folder inside ``parent``. Only that new folder goes when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        self._spark = spark
+        self._path = f"{parent}/tabstat-scratch-{uuid.uuid4().hex}"
+        file_system, location = _locate(spark, self._path)
+        file_system.mkdirs(location)
+        file_system.deleteOnExit(location)
+
+    def path_of(self, entry: uuid.UUID) -> str:
+        """Where an entry of this folder lies."""
+        return f"{self._path}/{entry.hex}"
+
+    def remove(self, entry: uuid.UUID) -> None:
+        """Free an entry before the application ends."""
+        file_system, location = _locate(self._spark, self.path_of(entry))
+        file_system.delete(location, True)
 
 
 def exists(spark: SparkSession, path: str) -> bool:
