@@ -33,8 +33,8 @@ def decode(parents: np.ndarray, is_run: np.ndarray, odds: np.ndarray) -> list[bo
     content = np.where(is_run, 0, -np.inf).tolist()
     for node in reversed(range(len(parents))):
         worth[node] += content[node]
-        others = content[parents[node]]
-        content[parents[node]] = max(others, worth[node], others + worth[node])
+        if (parent := parents[node]) != node:
+            content[parent] = max(content[parent], worth[node], content[parent] + worth[node])
     kept = [False] * len(parents)
     for node, parent in enumerate(parents):
         if parent == node:
