@@ -5,6 +5,7 @@ centroids, for its scripts and registers. A text takes the language of the centr
 rejected if it lies much farther from it than that language's own texts of its size do.
 """
 
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field, replace
 
 import numpy as np
@@ -28,6 +29,9 @@ NGRAM_LENGTH = 3
 # Bounds the model, which travels to every task: a centroid takes 256 kB.
 MAX_LANGUAGES = 256
 
+# A lesser centroid with a higher cosine to another language's main one holds texts of that language.
+_SAME_LANGUAGE = 0.8
+
 _MIXER = np.uint32(0x9E3779B1)
 _LETTER = regex.compile(r"\p{L}")
 _LETTER_OR_MARK = regex.compile(r"[\p{L}\p{M}]")
@@ -133,8 +137,7 @@ def fit_language_model(docs: DataFrame, settings: LanguageSettings = LanguageSet
     idf, total = np.ones(2**FEATURE_BITS, np.float32), examples.count()
     model = LanguageModel(idf, np.zeros((len(idf), 1), np.float32), (UNDETERMINED,))
     if total:
-        model = _cluster(examples, _inverse_frequencies(examples, total), settings)
-        model = _without_misleading_centroids(model, examples)
+        model = _without_misleading_centroids(_cluster(examples, _inverse_frequencies(examples, total), settings))
         model = replace(model, floors=_floors(model, examples, settings.rejection_share))
     release(examples)
     return model
@@ -152,7 +155,7 @@ def _sample(docs: DataFrame, limit: int) -> DataFrame:
 
 
 def _inverse_frequencies(examples: DataFrame, total: int) -> np.ndarray:
-    def count(batches):
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = np.zeros(2**FEATURE_BITS, np.int64)
         for batch in batches:
             for part in text_slices(batch["text"]):
@@ -192,12 +195,12 @@ def _cluster(examples: DataFrame, idf: np.ndarray, settings: LanguageSettings) -
     return LanguageModel(idf, np.hstack(centroids), languages)
 
 
-def _without_misleading_centroids(model: LanguageModel, examples: DataFrame) -> LanguageModel:
+def _without_misleading_centroids(model: LanguageModel) -> LanguageModel:
     """Mislabelled texts form clusters of their own, which would then claim the language they are really in."""
-    judged = examples.select("lang", model.verdict("text")).select("lang", "verdict.*")
-    purity = aggregate(judged, ["centroid"], purity="avg(int(lang = lang_pred))")
-    largest = {model.languages.index(language) for language in model.languages}
-    kept = sorted(largest | {row.centroid for row in purity.where("purity > 0.5").collect()})
+    languages, largest = np.unique(model.languages, return_index=True)
+    cosines = model.centroids.T @ model.centroids[:, largest]
+    misleads = (languages[cosines.argmax(axis=1)] != model.languages) & (cosines.max(axis=1) > _SAME_LANGUAGE)
+    kept = np.union1d(largest, np.flatnonzero(~misleads))
     return replace(model, centroids=model.centroids.take(kept, 1), languages=tuple(model.languages[i] for i in kept))
 
 
