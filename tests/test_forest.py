@@ -7,8 +7,11 @@ import pandas as pd
 import pytest
 
 from tabstat.models import trees
+from tabstat.models.draws import bootstrap_counts
 from tabstat.models.forest import ForestSettings, Layout, cross_validate_forest, fit_forest
 from tabstat.operators.evaluation import root_mean_squared_error
+from tabstat.plans.preferences.prediction import PREFERENCE_FOREST
+from tabstat.plans.pricing.prediction import PRICE_FOREST
 from tests.support import to_pandas
 
 FEATURES = ["a", "b", "noise", "constant"]
@@ -28,8 +31,9 @@ def sample(n, seed):
 def test_every_split_is_the_best_one(min_leaf):
     generator = np.random.default_rng(0)
     x, y = generator.integers(0, 9, (200, 3)).astype(np.float32), generator.normal(size=200)
-    nodes, gains = trees.grow(trees.Block.of(x.T, y, np.ones(200)), 1, 4, 3, min_leaf, np.random.default_rng(5))
-    drawn = np.random.default_rng(5).integers(200, size=200)
+    lots, tree = generator.integers(2**62, size=200), np.array([7])
+    nodes, gains = trees.grow(trees.Block.of(x.T, y, np.ones(200), lots), tree, 1, trees.Rules(3, 3, 4, min_leaf, 5))
+    drawn = np.arange(200).repeat(bootstrap_counts(lots, tree))
 
     def error(rows):
         return y[rows].var() * len(rows)
@@ -79,12 +83,37 @@ def test_the_forest_does_not_depend_on_the_layout_of_the_rows(spark, cluster):
 
 @pytest.mark.parametrize("n", [10, 10**5, 10**6, 10**8, 10**12])
 def test_shuffles_grow_no_faster_than_the_rows(n):
-    settings = ForestSettings(trees=1000, depth=15, min_leaf=10)
+    settings = PREFERENCE_FOREST
     layout = Layout.of(n, settings, forests=1)
     assert layout.copies >= 1 and n * layout.copies <= max(n, 10**6) and layout.parts <= 24
     assert layout.rows_fit_task == (n * layout.copies / layout.groves < settings.task_rows)
 
 
+@pytest.mark.parametrize("forests", [1, 10])
+@pytest.mark.parametrize("n", [10**5, 2 * 10**5, 10**6, 10**10])
+def test_price_trees_draw_from_all_rows_and_move_only_while_they_are_small(n, forests):
+    layout = Layout.of(n, PRICE_FOREST, forests)
+    assert layout.copies == layout.groves and layout.parts <= PRICE_FOREST.trees
+    assert layout.tree_is_small == (n <= PRICE_FOREST.task_rows)
+
+
+def test_bootstrap_counts_are_poisson_and_independent_between_trees():
+    counts = bootstrap_counts(np.random.default_rng(0).integers(-(2**63), 2**63, 100_000), np.arange(3)[:, None])
+    np.testing.assert_allclose(np.bincount(counts[0])[:4] / 100_000, np.exp(-1) / np.array([1, 1, 2, 6]), atol=0.005)
+    np.testing.assert_allclose(np.cov(counts), np.eye(3), atol=0.02)
+
+
+def test_the_forest_is_the_same_whether_spark_or_a_task_splits_a_node(spark):
+    train, asked = spark.createDataFrame(sample(1500, 0)), spark.createDataFrame(sample(600, 1))
+    settings = replace(SETTINGS, trees=6, features_per_split=2)
+    in_tasks, with_trunks = (
+        fit_forest(train, "y", FEATURES, ["id"], replace(settings, task_rows=size)) for size in (10_000, 600)
+    )
+    assert not in_tasks.trunks and to_pandas(with_trunks.trunks[0])["mean"].nunique() == 6
+    predictions = (to_pandas(forest.transform(asked), "id").prediction for forest in (in_tasks, with_trunks))
+    np.testing.assert_allclose(*predictions, atol=1e-9)
+
+
 def test_weights_shift_the_prediction(spark):
     rows = spark.range(1000).selectExpr("id", "1 AS a", "int(id < 100) AS y")
     forest = fit_forest(rows, "y", ["a"], ["id"], SETTINGS, weight="IF(y = 1, 9, 1)")
