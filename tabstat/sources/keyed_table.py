@@ -1,80 +1,107 @@
-"""Merging changes into a stored Parquet table.
+"""Merging changes into a stored Parquet table, at the cost of the changes.
 
-The table is partitioned by a hash bucket of its key, and a merge rewrites only the buckets it touches. Parquet
-has no transactions, so the new buckets are staged first and then copied in. If a run stops during the copy,
-the next one finishes it before it reads anything. One job writes to a table at a time.
+The table is a stack of layers, and a key's rows are those in the newest layer that has it. A merge writes one more
+layer with just the keys it changes. When the stack gets high, the newest layers of like size are folded into one, so a
+row is rewritten only a logarithmic number of times.
+
+Parquet has no transactions. A layer is written where no current one lies, and counts once a manifest lists it. The two
+latest manifests are kept, so a run may stop at any moment. One job writes to a table at a time.
 """
 
-from collections.abc import Callable
+import json
+from collections.abc import Callable, Sequence
+from contextlib import suppress
 from dataclasses import dataclass
+from functools import reduce
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tabstat.frames import derive
+from tabstat.frames import aggregate, derive, project
 from tabstat.functions.expressions import quote
-from tabstat.scratch import materialize
+from tabstat.operators.joins import attach
+from tabstat.scratch import materialize, release
 from tabstat.sources.files import read_note, write_note
 
-_COPYING, _SETTLED = "copying", "settled"
+MAX_LAYERS = 8
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """The table with columns ``schema`` in ``<folder>/rows``, bucketed by the column ``key``."""
+    """The table with columns ``schema`` in ``folder``, bucketed by the column ``key``, which is never null."""
 
     spark: SparkSession
     folder: str
     schema: str
     key: str
+    max_layers: int = MAX_LAYERS
 
     def exists(self) -> bool:
         """Whether the table has been created completely."""
-        return bool(read_note(self.spark, f"{self.folder}/buckets"))
+        return bool(self._manifest()["layers"])
 
     def create(self, rows: DataFrame, buckets: int | None = None) -> None:
         """Store ``rows`` as the whole table, by default in one bucket per core of the cluster."""
-        buckets = buckets or self.spark.sparkContext.defaultParallelism
-        write_note(self.spark, f"{self.folder}/buckets", "")
-        write_note(self.spark, f"{self.folder}/phase", _SETTLED)
-        self._write(self._bucketed(rows, buckets).hint("rebalance", "bucket"), "rows", "static")
-        write_note(self.spark, f"{self.folder}/buckets", str(buckets))
+        self._add_layer(self._manifest() | {"buckets": buckets or self.spark.sparkContext.defaultParallelism}, 0, rows)
 
     def read(self) -> DataFrame:
-        """The current rows."""
-        self._finish_stopped_merge()
-        return self._scan("rows").drop("bucket")
+        """The current rows, valid until the next merge."""
+        return self._resolve(self._manifest()["layers"])
+
+    def layer_sizes(self) -> list[int]:
+        """The number of rows in each layer, oldest first."""
+        return [layer["rows"] for layer in self._manifest()["layers"]]
 
     def merge(self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
-        """Replace the buckets that ``changes`` fall in by ``combine(their rows, changes)``.
+        """Replace the rows of the keys in ``changes`` by ``combine(those rows, changes)``.
 
         ``combine`` may update and insert rows but not remove them. It must recognise changes that it has
         already applied, because a stopped merge is run again.
         """
-        self._finish_stopped_merge()
-        buckets = int(read_note(self.spark, f"{self.folder}/buckets"))
-        changes = materialize(changes)
-        touched = [str(row.bucket) for row in self._bucketed(changes, buckets).select("bucket").distinct().collect()]
-        if not touched:
-            return
-        stored = self._scan("rows").where(f"bucket IN ({', '.join(touched)})").drop("bucket")
-        self._write(self._bucketed(combine(stored, changes), buckets).hint("rebalance", "bucket"), "staged", "static")
-        write_note(self.spark, f"{self.folder}/phase", _COPYING)
-        self._copy_staged()
-
-    def _finish_stopped_merge(self) -> None:
-        if read_note(self.spark, f"{self.folder}/phase") == _COPYING:
-            self._copy_staged()
-
-    def _copy_staged(self) -> None:
-        self._write(self._scan("staged"), "rows", "dynamic")
-        write_note(self.spark, f"{self.folder}/phase", _SETTLED)
+        manifest, batch = self._manifest(), materialize(changes.select("*"))
+        keys = materialize(self._bucketed(project(batch, [self.key]).distinct(), manifest["buckets"]))
+        if touched := [str(row.bucket) for row in keys.select("bucket").distinct().collect()]:
+            current = self._resolve(manifest["layers"], f"bucket IN ({', '.join(touched)})", keys)
+            self._add_layer(manifest, len(manifest["layers"]), combine(current, batch))
+            self._fold_if_high()
+        release(batch, keys)
+
+    def _fold_if_high(self) -> None:
+        manifest, sizes = self._manifest(), self.layer_sizes()
+        if len(sizes) > self.max_layers:
+            kept = len(sizes) - 2
+            while kept and sizes[kept - 1] <= 2 * sum(sizes[kept:]):
+                kept -= 1
+            self._add_layer(manifest, kept, self._resolve(manifest["layers"][kept:]))
+
+    def _resolve(self, layers: Sequence[dict], buckets: str = "true", keys: DataFrame | None = None) -> DataFrame:
+        scans = [derive(self._scan(layer["slot"]).where(buckets), _age=str(age)) for age, layer in enumerate(layers)]
+        rows = reduce(DataFrame.union, scans)
+        if keys is not None:
+            rows = attach(rows, keys, [self.key], "left_semi", skewed_like=keys)
+        if len(layers) > 1:
+            newest = aggregate(rows.where("_age > 0"), [self.key], _newest="max(_age)")
+            rows = rows.join(newest, self.key, "left").where("_age = coalesce(_newest, 0)")
+        return project(rows, scans[0].drop("bucket", "_age").columns)
+
+    def _add_layer(self, manifest: dict, kept: int, rows: DataFrame) -> None:
+        """Make the table its oldest ``kept`` layers and ``rows``."""
+        slot = next(slot for slot in count() if all(layer["slot"] != slot for layer in manifest["layers"]))
+        writer = self._bucketed(rows, manifest["buckets"]).hint("rebalance", "bucket").write.partitionBy("bucket")
+        writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(f"{self.folder}/layer-{slot}")
+        layers = [*manifest["layers"][:kept], {"slot": slot, "rows": self._scan(slot).count()}]
+        updated = manifest | {"version": manifest["version"] + 1, "layers": layers}
+        write_note(self.spark, f"{self.folder}/manifest-{updated['version'] % 2}", json.dumps(updated))
+
+    def _manifest(self) -> dict:
+        manifests = [{"version": 0, "layers": []}]
+        for copy in range(2):
+            with suppress(json.JSONDecodeError):
+                manifests.append(json.loads(read_note(self.spark, f"{self.folder}/manifest-{copy}") or ""))
+        return max(manifests, key=lambda manifest: manifest["version"])
 
     def _bucketed(self, rows: DataFrame, buckets: int) -> DataFrame:
         return derive(rows, bucket=f"int(pmod(xxhash64({quote(self.key)}), {buckets}))")
 
-    def _scan(self, part: str) -> DataFrame:
-        return self.spark.read.schema(f"{self.schema}, bucket int").parquet(f"{self.folder}/{part}")
-
-    def _write(self, rows: DataFrame, part: str, overwrite_mode: str) -> None:
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", overwrite_mode)
-        writer.partitionBy("bucket").parquet(f"{self.folder}/{part}")
+    def _scan(self, slot: int) -> DataFrame:
+        return self.spark.read.schema(f"{self.schema}, bucket int").parquet(f"{self.folder}/layer-{slot}")
