@@ -21,10 +21,14 @@ FOLDS = 10
 SEED = 42
 
 
+def strictly_within(value: str, limits: tuple[int, int]) -> str:
+    """The condition that a value lies between two exclusive limits."""
+    return f"{value} > {limits[0]} AND {value} < {limits[1]}"
+
+
 def believable(area: str) -> str:
     """The condition that an advert's area and price are no placeholders or typing errors."""
-    limits = {area: AREA_LIMITS, "price": PRICE_LIMITS}
-    return " AND ".join(f"{value} > {low} AND {value} < {high}" for value, (low, high) in limits.items())
+    return f"{strictly_within(area, AREA_LIMITS)} AND {strictly_within('price', PRICE_LIMITS)}"
 
 
 def list_prices(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -117,3 +117,30 @@ SELECT source, n, q1, median, q3,
     count(*) FILTER (area < low) AS outliers_low, count(*) FILTER (area > high) AS outliers_high
 FROM areas JOIN boxes USING (source) GROUP BY ALL
 """
+
+ADVERT_QUARANTINE_SQL = """
+WITH originals AS (SELECT min(id) AS id, * EXCLUDE (id) FROM listings GROUP BY ALL), repaired AS (
+    SELECT *, greatest(surface_total, surface_covered) AS total, least(surface_total, surface_covered) AS covered
+    FROM listings
+), judged AS (
+    SELECT *, CASE
+        WHEN id NOT IN (SELECT id FROM originals) THEN 'repost'
+        WHEN (ad_type = 'Propiedad' AND currency = 'USD' AND l2 = 'Capital Federal' AND operation_type = 'Venta'
+            AND property_type IN ('Casa', 'Departamento', 'Cochera')) IS NOT TRUE THEN 'segment'
+        WHEN l3 IS NULL THEN 'no_neighbourhood'
+        WHEN l3 NOT IN (SELECT l3 FROM listings_to_price WHERE l3 IS NOT NULL) THEN 'excluded_neighbourhood'
+        WHEN price IS NULL THEN 'no_price'
+        WHEN 0 IN (total, covered) THEN 'zero_area'
+        WHEN total IS NULL OR total <= 5 OR total >= 1400 THEN 'area_range'
+        WHEN price <= 1 OR price >= 30000000 THEN 'price_range'
+        WHEN price / covered > 15000 THEN 'unit_price'
+    END AS reason FROM repaired
+)
+SELECT id, reason, l3, property_type, surface_total, surface_covered, price FROM judged WHERE reason IS NOT NULL
+"""
+
+PH_LISTINGS_EXTRACT_SQL = f"""
+SELECT id, l3, lat, lon, rooms, bedrooms, bathrooms, surface_total, surface_covered, price,
+    {", ".join(f"contains(lower(description), '{word}')::INT AS {word}" for word in KEYWORDS)}, currency
+FROM listings WHERE l1 = 'Argentina' AND l2 = 'Capital Federal' AND property_type = 'PH' AND operation_type = 'Venta'
+"""
