@@ -52,6 +52,16 @@ class Cells:
         return float(total)
 
 
+def mean_distance(centre_squares: np.ndarray, spreads: np.ndarray, dimensions: int) -> np.ndarray:
+    """The mean distance between two clouds, from the squared distance of their means and their summed spreads.
+
+    It is the root of the exact mean squared distance, less a second-order term for taking the root.
+    """
+    squares = np.maximum(centre_squares, 0) + spreads
+    blur = spreads / np.maximum(squares, 1e-300)
+    return np.sqrt(squares) * (1 - blur * (2 - blur) / (4 * dimensions))
+
+
 def summarize_cells(df: DataFrame, columns: Sequence[str], key: str, cells: int, group: str = "0") -> dict[int, Cells]:
     """Summarize each of a few groups, numbered by the expression ``group``, on the finest grid of about ``cells``."""
     points = project(df.where(all_present(columns)), columns, _key=quote(key), _group=f"int({group})")

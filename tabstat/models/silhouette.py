@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from tabstat.frames import derive, shuffle_partitions
 from tabstat.functions.expressions import all_present, quote
-from tabstat.models.cells import Cells, summarize_cells
+from tabstat.models.cells import Cells, mean_distance, summarize_cells
 from tabstat.models.matrices import to_matrix
 
 CELLS_PER_CLUSTER = 2048
@@ -45,13 +45,10 @@ def with_silhouette(
 
 
 def _total_distances(points: np.ndarray, cells: Cells) -> np.ndarray:
-    """A cell's mean distance is the root of its mean squared distance, less a second-order term for the root."""
     origin = cells.means.mean(axis=0)
     means, totals = cells.means - origin, []
-    constant = np.square(means).sum(axis=1) + cells.spreads
+    constant = np.square(means).sum(axis=1)
     for chunk in np.array_split(points - origin, 1 + len(points) * len(means) // _DISTANCES_AT_ONCE):
         squares = np.square(chunk).sum(axis=1)[:, None] + constant - 2 * chunk @ means.T
-        squares = np.maximum(squares, cells.spreads + 1e-300)
-        blur = cells.spreads / squares
-        totals.append((np.sqrt(squares) * (1 - blur * (2 - blur) / (4 * points.shape[1]))) @ cells.sizes)
+        totals.append(mean_distance(squares, cells.spreads, points.shape[1]) @ cells.sizes)
     return np.concatenate(totals)
