@@ -80,6 +80,12 @@ def student_two_sided_p(t: str, df: str) -> str:
     return f_p(f"pow({t}, 2)", "1", df)
 
 
+def binomial_upper_p(successes: str, trials: str, chance: str) -> str:
+    """The probability of at least so many successes."""
+    tail = _special("Beta", "regularizedBeta", chance, successes, f"({trials}) - ({successes}) + 1")
+    return f"IF(({successes}) = 0, nvl2({chance}, 1D, NULL), {reported(tail)})"
+
+
 def beta_quantile(probability: str, a: str, b: str) -> str:
     """The quantile of the beta distribution with shapes ``a`` and ``b``."""
     return _invert(_special("Beta", "regularizedBeta", "guess", a, b), probability)

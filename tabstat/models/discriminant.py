@@ -4,7 +4,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabstat.frames import derive, local_frame
@@ -67,14 +67,18 @@ class Discriminant:
         own = scores.pop(label)
         return "(1 / (1" + "".join(f" + exp({other} - {own})" for other in scores.values()) + "))"
 
+    @property
+    def predicted(self) -> Column:
+        """The most probable label, and the lowest on ties."""
+        options = (f"struct(-{score} AS loss, {i} AS index)" for i, score in enumerate(self._log_scores().values()))
+        return F.get(F.lit(list(self.classes)), F.expr(f"array_min({array(options)}).index"))
+
     def transform(self, df: DataFrame) -> DataFrame:
-        """Add ``predicted``, the most probable label and the lowest on ties, and if linear ``ld1``, ``ld2``, ..."""
+        """Add ``predicted``, and if linear the scores ``ld1``, ``ld2``, ..."""
         if self.linear:
             axes = enumerate(self.axes().T, 1)
             df = derive(df, **{f"ld{i}": linear(self.predictors, axis, self.centre) for i, axis in axes})
-        scored = derive(df, _scores=array(self._log_scores().values()))
-        best = F.expr("int(array_position(_scores, array_max(_scores))) - 1")
-        return scored.withColumn("predicted", F.get(F.lit(list(self.classes)), best)).drop("_scores")
+        return df.withColumn("predicted", self.predicted)
 
     def _log_scores(self) -> dict[object, str]:
         """The logarithm of prior times density, up to a term that all classes share."""

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from tabstat.frames import aggregate, derive, local_frame, project
 from tabstat.functions.expressions import all_present, count_passed, number, quote, text
-from tabstat.operators.joins import attach
+from tabstat.operators.joins import attach, attach_aggregates
 from tabstat.operators.quantiles import quantiles
 from tabstat.operators.reshaping import pivot_long
 
@@ -53,6 +53,17 @@ def to_bins(df: DataFrame, bins: Mapping[str, EqualBins]) -> DataFrame:
     return derive(df, **{name: cut.bin_of(quote(name)) for name, cut in bins.items()})
 
 
+def bin_equal_width_by(df: DataFrame, columns: Sequence[str], count: int, by: Sequence[str]) -> DataFrame:
+    """Replace each column by the number of its bin among a few of equal width over its range in the row's group."""
+    ranges = {f"_range{i}": "struct(min({0}) AS low, max({0}) AS high)".format(quote(c)) for i, c in enumerate(columns)}
+    bins = {}
+    for name, own in zip(columns, ranges):
+        edges = (f"{own}.low + {i} * ({own}.high - {own}.low) / {count}" for i in range(1, count))
+        passed = (f"int({quote(name)} - ({edge}) > {EDGE_TOLERANCE})" for edge in edges)
+        bins[name] = " + ".join([f"nvl2({quote(name)}, 0, NULL)", *passed])
+    return project(derive(attach_aggregates(df, by, **ranges), **bins), df.columns)
+
+
 def bin_equal_width(df: DataFrame, columns: Sequence[str], count: int) -> DataFrame:
     """Replace each column by the number of its bin among ``count`` of equal width over its own range."""
     bins = fit_equal_bins(df, columns, count)

@@ -22,7 +22,7 @@ from tabstat.functions.distributions import (
 )
 from tabstat.functions.expressions import all_present, number, quote, text
 from tabstat.operators.joins import attach, attach_aggregates
-from tabstat.operators.moments import Moments, is_singular, moments_by, pooled_covariance
+from tabstat.operators.moments import Moments, is_singular, moments_by, moments_within, pooled_covariance
 from tabstat.operators.ordering import first_rows
 from tabstat.operators.quantiles import quantiles
 from tabstat.operators.summaries import basic_statistics
@@ -150,10 +150,12 @@ def _box_m(groups: Sequence[Moments]) -> tuple:
     return m, m * (1 - correction), p * (p + 1) * (g - 1) // 2
 
 
-def box_m(df: DataFrame, columns: Sequence[str], group: str) -> DataFrame:
-    """Box's test that all groups share one covariance matrix; null if any group's is singular."""
-    result = _box_m(list(moments_by(df, columns, group).values()))
-    table = local_frame(df.sparkSession, [result], "m double, statistic double, df int")
+def box_m(df: DataFrame, columns: Sequence[str], group: str, by: Sequence[str] = ()) -> DataFrame:
+    """Box's test that all groups of a segment share one covariance matrix; null if any group's is singular."""
+    segments = moments_within(df, columns, group, by) if by else {(): moments_by(df, columns, group)}
+    rows = [(*segment, *_box_m(list(groups.values()))) for segment, groups in segments.items()]
+    fields = [*(f"{quote(name)} {type_of(df, name)}" for name in by), "m double, statistic double, df int"]
+    table = local_frame(df.sparkSession, rows, ", ".join(fields))
     return derive(table, p_value=chi_square_p("statistic", "df"))
 
 

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tabstat.frames import aggregate, collect_bounded, derive, project
-from tabstat.functions.distributions import beta_quantile, chi_square_p
+from tabstat.functions.distributions import beta_quantile, binomial_upper_p, chi_square_p
 from tabstat.functions.expressions import all_present, array, count_passed, number
 from tabstat.operators.moments import Moments
 from tabstat.operators.ordering import with_running_counts
@@ -18,6 +18,7 @@ MAX_THRESHOLDS = 10_000
 CONFUSION_COUNTS = ("tp", "fp", "fn", "tn")
 
 _ROWS = "(tp + fp + fn + tn)"
+_COMMONER_SHARE = f"try_divide(greatest(tp + fn, fp + tn), {_ROWS})"
 _RECALL = "try_divide(tp, tp + fn)"
 _SPECIFICITY = "try_divide(tn, tn + fp)"
 _PRECISION = "try_divide(tp, tp + fp)"
@@ -33,7 +34,8 @@ CONFUSION_STATISTICS = {
     "accuracy_low": _lower_limit("tp + tn", "fp + fn"),
     "accuracy_high": "1 - " + _lower_limit("fp + fn", "tp + tn"),
     "error_rate": f"try_divide(fp + fn, {_ROWS})",
-    "no_information_rate": f"try_divide(greatest(tp + fn, fp + tn), {_ROWS})",
+    "no_information_rate": _COMMONER_SHARE,
+    "accuracy_p": binomial_upper_p("tp + tn", _ROWS, _COMMONER_SHARE),
     "kappa": """try_divide(2 * (double(tp) * tn - double(fp) * fn),
                            double(tp + fp) * (fp + tn) + double(tp + fn) * (fn + tn))""",
     "sensitivity": _RECALL,

@@ -58,8 +58,17 @@ def moments(df: DataFrame, columns: Sequence[str]) -> Moments:
 
 def moments_by(df: DataFrame, columns: Sequence[str], group: str, limit: int = MAX_GROUPS) -> dict:
     """The moments of every non-null level of ``group``, in sorted order."""
-    rows = collect_bounded(_moment_rows(df, columns, [group]), limit, f"levels of {group}")
-    return {row[0]: _from_row(row, columns) for row in sorted(rows, key=lambda row: row[0])}
+    return moments_within(df, columns, group, [], limit).get((), {})
+
+
+def moments_within(
+    df: DataFrame, columns: Sequence[str], group: str, by: Sequence[str], limit: int = MAX_GROUPS
+) -> dict[tuple, dict]:
+    """``moments_by`` for each segment, which is a tuple of non-null values of the columns ``by``."""
+    rows, segments = collect_bounded(_moment_rows(df, columns, [*by, group]), limit, f"levels of {group}"), {}
+    for row in sorted(rows, key=lambda row: row[: len(by) + 1]):
+        segments.setdefault(row[: len(by)], {})[row[len(by)]] = _from_row(row, columns)
+    return segments
 
 
 def _moment_rows(df: DataFrame, columns: Sequence[str], by: Sequence[str]) -> DataFrame:

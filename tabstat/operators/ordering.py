@@ -119,8 +119,9 @@ def first_rows(df: DataFrame, n: int, order_by: Order, by: Sequence[str] = (), r
 
 
 def rows_at(df: DataFrame, positions: Sequence[int], order_by: Order) -> DataFrame:
-    """The rows at the given positions, counted from 1."""
-    return with_positions(df, order_by).where(F.col("position").isin(*positions)).drop("group_size")
+    """The rows at the given positions, counted from 1. Only the rows up to the last of them are sorted."""
+    leading = first_rows(df, max(positions, default=0), order_by, rank="position")
+    return derive(leading, position="bigint(position)").where(F.col("position").isin(*positions))
 
 
 def drop_rows_at(df: DataFrame, positions: Sequence[int], order_by: Order) -> DataFrame:

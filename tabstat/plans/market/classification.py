@@ -113,6 +113,30 @@ def district_decision_grid(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
+def _stratified_listings(spark: SparkSession, input_dir: str) -> DataFrame:
+    usable = _of_both_districts(enriched_listings(spark, input_dir))
+    return materialize(with_split(usable, REPORT_TRAIN_SHARE, ["id"], SEED, strata=["comuna"]))
+
+
+def _confusion_by_model(listings: DataFrame) -> DataFrame:
+    predicts_dear = f"IF(model = 'logistic', probability >= {number(LOGISTIC_THRESHOLD)}, probability > 0.5D)"
+    scored = _per_model(listings, _fit_classifiers(listings.where("subset = 'train'")))
+    return confusion_counts(scored, f"comuna = {CHEAP}", f"NOT {predicts_dear}", ["model", "subset"])
+
+
+def district_confusion_stats(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Judge the three district classifiers by all statistics of their confusion matrices.
+
+    The cheap district is the positive class. ``accuracy_p`` tests whether a model beats always guessing the commoner.
+    """
+    return with_statistics(
+        _confusion_by_model(_stratified_listings(spark, input_dir)),
+        *("accuracy", "accuracy_low", "accuracy_high", "no_information_rate", "accuracy_p", "kappa", "mcnemar_p"),
+        *("sensitivity", "specificity", "ppv", "npv"),
+        *("prevalence", "detection_rate", "detection_prevalence", "balanced_accuracy"),
+    )
+
+
 def district_classifier_report(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Compare the confusion matrices of both discriminants and logistic regression on one stratified split.
 
@@ -120,14 +144,11 @@ def district_classifier_report(spark: SparkSession, input_dir: str, output_dir:
     covariances, are tested on the training rows and written too.
     """
     outputs = Outputs(spark, output_dir)
-    usable = _of_both_districts(enriched_listings(spark, input_dir))
-    listings = materialize(with_split(usable, REPORT_TRAIN_SHARE, ["id"], SEED, strata=["comuna"]))
+    listings = _stratified_listings(spark, input_dir)
     train = listings.where("subset = 'train'")
 
     def compare_classifiers() -> DataFrame:
-        predicts_dear = f"IF(model = 'logistic', probability >= {number(LOGISTIC_THRESHOLD)}, probability > 0.5D)"
-        scored = _per_model(listings, _fit_classifiers(train))
-        counts = confusion_counts(scored, f"comuna = {CHEAP}", f"NOT {predicts_dear}", ["model", "subset"])
+        counts = _confusion_by_model(listings)
         return outputs.table("confusion", with_statistics(counts, "accuracy", "sensitivity", "specificity", "kappa"))
 
     report, *_ = in_parallel(

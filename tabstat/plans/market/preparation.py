@@ -3,12 +3,21 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabstat.frames import aggregate, derive, in_parallel, project
-from tabstat.operators.cleaning import exchange
-from tabstat.operators.ordering import drop_rows_at, with_positions
+from tabstat.frames import aggregate, derive, in_parallel, local_frame, project
+from tabstat.functions.expressions import all_present
+from tabstat.operators.cleaning import exchange, exclude_values
+from tabstat.operators.ordering import drop_rows_at, rows_at, with_positions
 from tabstat.operators.sampling import sample_rows
 from tabstat.operators.summaries import summarize
-from tabstat.plans.market.inputs import MEASURES, PLAUSIBLE, SEED, clean_listings, distinct_listings, enriched_listings
+from tabstat.plans.market.inputs import (
+    CLUSTER_VARIABLES,
+    MEASURES,
+    PLAUSIBLE,
+    SEED,
+    clean_listings,
+    distinct_listings,
+    enriched_listings,
+)
 from tabstat.sources.delimited import write_csv
 from tabstat.sources.outputs import Outputs
 from tabstat.sources.tables import read_table
@@ -21,6 +30,14 @@ EXPENSIVE_FROM = 400_000
 # Positions in id order of the listings rejected by eye: the first, and the 304th of those left.
 REJECTED_POSITIONS = (1, 305)
 
+# The reviews by eye, in order: the columns that must be filled, the positions looked at, and those then rejected.
+REVIEWS = {
+    "building": ((), (1,), (1,)),
+    "duplicate": ((), (243, 304), (304,)),
+    "isolated": ((), (393, 261, 364), ()),
+    "isolated_complete": (CLUSTER_VARIABLES, (393, 261, 364), ()),
+}
+
 
 def ph_listings_clean(spark: SparkSession, input_dir: str) -> DataFrame:
     """Repair the workbook listings: repeats, exchanged coordinates, implausible rows, areas and room counts."""
@@ -63,6 +80,19 @@ def listings_drop_by_position(spark: SparkSession, input_dir: str) -> DataFrame:
     return kept.select("id", "old_position", "new_position", "l3", "price")
 
 
+def listing_review_sheet(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Pull out the cleaned listings that are inspected by eye, by their positions in id order at each review."""
+    listings = clean_listings(project(read_table(spark, input_dir, "ph_listings"), ["id", "l3", *MEASURES]))
+    sheet, rejected_ids = [], []
+    for review, (filled, positions, rejected) in REVIEWS.items():
+        remaining = exclude_values(listings, "id", rejected_ids).where(all_present(filled))
+        for row in rows_at(remaining, positions, ["id"]).collect():
+            sheet.append((review, positions.index(row.position) + 1, row.position, *row[:-1]))
+            if row.position in rejected:
+                rejected_ids.append(row.id)
+    return local_frame(spark, sheet, f"review string, pick int, position bigint, {listings.schema.toDDL()}")
+
+
 def listing_cleaning_audit(spark: SparkSession, input_dir: str) -> DataFrame:
     """Count the workbook rows that each cleaning step drops or repairs, to notice when a delivery gets worse."""
     workbook = exchange(read_table(spark, input_dir, "ph_listings"), "lat", "lon")

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tabstat.frames import derive, in_parallel, local_frame, project
+from tabstat.functions.distributions import with_normal_quantile
 from tabstat.functions.expressions import text
 from tabstat.models.linear import (
     SUMMARY_SCHEMA,
@@ -14,8 +15,9 @@ from tabstat.models.linear import (
 )
 from tabstat.operators.evaluation import regression_metrics
 from tabstat.operators.joins import attach
-from tabstat.operators.moments import moments
+from tabstat.operators.moments import Moments, moments
 from tabstat.operators.normality import shapiro_wilk
+from tabstat.operators.ordering import with_positions
 from tabstat.operators.reshaping import union_tagged
 from tabstat.operators.sampling import with_split
 from tabstat.operators.summaries import qq_points
@@ -35,6 +37,9 @@ MODELS = {
     "log_multiple": ("log_price", ("log_surface_total", "log_list_price_m2")),
 }
 
+_VARIABLES = ("price", "surface_total", "list_price_m2")
+_LOGARITHMS = {f"log_{name}": f"ln({name})" for name in _VARIABLES}
+
 
 def _priced_listings(spark: SparkSession, input_dir: str) -> DataFrame:
     listings = distinct_listings(spark, input_dir, ["l3", "surface_total", "price"])
@@ -59,11 +64,15 @@ def price_ols_coefficients(spark: SparkSession, input_dir: str) -> DataFrame:
 def price_ols_diagnostics(spark: SparkSession, input_dir: str) -> DataFrame:
     """Give every listing its fitted price, residuals, leverage and confidence band, and mark outliers."""
     listings = _with_list_price(spark, input_dir)
+    return _diagnostics(listings, fit_linear(listings, "price", PREDICTORS))
+
+
+def _diagnostics(listings: DataFrame, model: LinearModel | None) -> DataFrame:
     return project(
-        with_diagnostics(listings, fit_linear(listings, "price", PREDICTORS)),
+        with_diagnostics(listings, model),
         ["id", "fitted", "residual", "leverage", "standardized", "outlier", "band_low", "band_high"],
         partial_area="partial_residuals[0]",
-        partial_list_price="partial_residuals[1]",
+        partial_list_price="get(partial_residuals, 1)",
     )
 
 
@@ -73,20 +82,39 @@ def price_residual_qq_points(spark: SparkSession, input_dir: str) -> DataFrame:
     return qq_points(with_diagnostics(listings, fit_linear(listings, "price", PREDICTORS)), "standardized", "id")
 
 
+def _split_listings(spark: SparkSession, input_dir: str) -> list[DataFrame]:
+    """The training and the test listings of all ``MODELS``."""
+    positive = enriched_listings(spark, input_dir).where(" AND ".join(f"{name} > 0" for name in _VARIABLES))
+    listings = materialize(with_split(project(positive, ["id", *_VARIABLES]), TRAIN_SHARE, ["id"], SEED))
+    return [derive(listings, **_LOGARITHMS).where(f"subset = '{name}'") for name in ("train", "test")]
+
+
+def _fit_models(sums: Moments) -> dict[str, LinearModel | None]:
+    return {name: LinearModel.from_moments(sums, *terms) for name, terms in MODELS.items()}
+
+
+def price_model_residuals(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Check the assumptions of all four price models: residuals, leverage, band and Q-Q point of each training row.
+
+    Values are in each model's own scale. A model without a unique fit or without residuals gives no rows.
+    """
+    train, _ = _split_listings(spark, input_dir)
+    models = _fit_models(moments(train, [*_VARIABLES, *_LOGARITHMS]))
+    rows = {name: _diagnostics(train, model if model and model.sigma > 0 else None) for name, model in models.items()}
+    ordered = with_positions(union_tagged(rows, "model"), ["residual", "id"], ["model"])
+    points = with_normal_quantile(ordered, "(position - 0.5D) / group_size", "theoretical")
+    return project(points, ["model", *rows["simple"].columns, "theoretical"])
+
+
 def price_regression_report(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fit four linear price models on 80% of the cleaned listings and compare them on the rest.
 
     Fit statistics are in each model's own scale. Test errors are in dollars for all four, so logarithmic
     predictions are exponentiated first. Coefficients and the normality of the residuals are written too.
     """
-    outputs, variables = Outputs(spark, output_dir), ["price", "surface_total", "list_price_m2"]
-    positive = enriched_listings(spark, input_dir).where(" AND ".join(f"{name} > 0" for name in variables))
-    listings = materialize(with_split(project(positive, ["id", *variables]), TRAIN_SHARE, ["id"], SEED))
-    logarithms = {f"log_{name}": f"ln({name})" for name in variables}
-    train, test = (derive(listings, **logarithms).where(f"subset = '{name}'") for name in ("train", "test"))
-
-    sums, n_test = in_parallel(spark, [lambda: moments(train, [*variables, *logarithms]), test.count])
-    models = {name: LinearModel.from_moments(sums, *terms) for name, terms in MODELS.items()}
+    outputs, (train, test) = Outputs(spark, output_dir), _split_listings(spark, input_dir)
+    sums, n_test = in_parallel(spark, [lambda: moments(train, [*_VARIABLES, *_LOGARITHMS]), test.count])
+    models = _fit_models(sums)
     no_summary = [None] * len(SUMMARY_SCHEMA.split(","))
     fits = local_frame(
         spark,

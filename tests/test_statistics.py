@@ -6,7 +6,7 @@ from pyspark.errors import PySparkException
 
 from tabstat.frames import local_frame
 from tabstat.operators import binning, comparisons, evaluation, summaries
-from tabstat.operators.contingency import crosstab
+from tabstat.operators.contingency import chi_square_by, crosstab, expected_counts
 from tabstat.operators.moments import correlations
 from tabstat.operators.normality import shapiro_wilk
 from tabstat.operators.rank_comparisons import kruskal_wallis, mann_whitney
@@ -119,6 +119,16 @@ def test_shapiro_wilk_at_every_size(cluster):
     assert found["two"].w is found["flat"].w is found["flat"].p_value is None
 
 
+def test_chi_square_of_several_segments_by_hand(spark):
+    tables = {"square": [[10, 20], [30, 40]], "wide": [[10, 10, 20], [10, 30, 0]], "single": [[3, 4]]}
+    rows = [(name, *cell, n) for name, table in tables.items() for cell, n in np.ndenumerate(table) if n]
+    cells = expected_counts(local_frame(spark, rows, "name string, a int, b int, n bigint"), "a", "b", ["name"], "n")
+    single, square, wide = chi_square_by(cells, "a", "b", ["name"]).sort("name").collect()
+    assert_fields(single, statistic=0, df=0, p_value=None)
+    assert_fields(square, statistic=0.446429, min_expected=12, df=1)
+    assert_fields(wide, n=80, statistic=30, min_expected=10, df=2)
+
+
 def test_chi_square_with_and_without_correction(spark):
     cells = local_frame(spark, [("a", 0, 10), ("a", 1, 20), ("b", 0, 30), ("b", 1, 40)], "r string, c int, n int")
     table = crosstab(uncount(cells, "n"), "r", "c")
