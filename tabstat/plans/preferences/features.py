@@ -11,13 +11,21 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tabstat.frames import derive, in_parallel, local_frame, project
+from tabstat.functions.expressions import listed
 from tabstat.models.profile_components import ProfileComponents, fit_profile_components
-from tabstat.operators.encoding import LabelCounts, OneHot, with_label_counts
+from tabstat.operators.encoding import LabelCounts, OneHot, label_counts, with_label_counts
 from tabstat.operators.joins import attach
 from tabstat.operators.profiles import Measure, Profile
 from tabstat.operators.reshaping import level_names, numeric_columns
-from tabstat.plans.preferences.inputs import BOOK, LABEL, READER
-from tabstat.plans.preferences.preparation import opinions_enriched
+from tabstat.plans.preferences.inputs import (
+    BOOK,
+    BOOK_COLUMNS,
+    LABEL,
+    READER,
+    READER_COLUMNS,
+    all_opinions,
+    enrich_opinions,
+)
 from tabstat.scratch import materialize
 from tabstat.sources.outputs import Outputs
 from tabstat.sources.tables import VOTE_COLUMNS
@@ -45,6 +53,7 @@ COMPRESSED_PROFILES = {
 }
 
 _PAIR = ["subset", READER, BOOK]
+_COUNTS = [f"{name}_{label}" for name in COUNT_KEYS for label in (1, 0)]
 _NO_FEATURES = (READER, LABEL, "year", "year_bin", "copy", "fold")
 
 
@@ -104,7 +113,8 @@ class PreferenceFeatures:
 
 def _stored_opinions(spark: SparkSession, input_dir: str, columns: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """The enriched opinions with the given further columns, and the training rows among them."""
-    opinions = materialize(project(opinions_enriched(spark, input_dir), ["subset", READER, LABEL, *columns]))
+    enriched = enrich_opinions(spark, input_dir, all_opinions(spark, input_dir), columns)
+    opinions = materialize(project(enriched, ["subset", READER, LABEL, *columns]))
     return opinions, opinions.where("subset = 'train'")
 
 
@@ -123,7 +133,7 @@ def preference_label_counts(spark: SparkSession, input_dir: str) -> DataFrame:
     """Encode each opinion by fourteen counts of likes and dislikes, over keys of book attributes and the reader."""
     opinions, train = _stored_opinions(spark, input_dir, [BOOK, "title", "author", "publisher", "genre", "year_bin"])
     encoded = with_label_counts(opinions.drop(LABEL).distinct(), _fit_counts(train))
-    return project(encoded, [*_PAIR, *(f"{name}_{label}" for name in COUNT_KEYS for label in (1, 0))])
+    return project(encoded, [*_PAIR, *_COUNTS])
 
 
 def preference_dummies(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -153,3 +163,39 @@ def reader_top_affinity_components(spark: SparkSession, input_dir: str) -> DataF
     """Compress each reader's affinities for the most-rated titles and authors into three principal components."""
     opinions, train = _stored_opinions(spark, input_dir, ["title", "author"])
     return _with_components(opinions.select(READER).distinct(), _fit_components(train, ["title", "author"]))
+
+
+def preference_feature_table(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store all features of the preference model, in one layout for the labelled and the asked pairs.
+
+    Features of a kind form an array, and the table ``feature_names`` says what stands at each position.
+    """
+    opinions, train = _stored_opinions(spark, input_dir, [BOOK, *READER_COLUMNS, *BOOK_COLUMNS])
+    fitted = PreferenceFeatures.fit(train)
+    genders, genres = fitted.flags
+    readers = fitted.genres.with_columns(opinions.select(READER).distinct(), genres.levels)
+    tastes = _with_components(readers, fitted.components)
+    pairs = materialize(label_counts(opinions, opinions.drop(LABEL).columns, LABEL))
+    encoded = attach(with_label_counts(pairs, fitted.counts), tastes, [READER], skewed_like=pairs)
+
+    arrays = {
+        "label_counts": (_COUNTS, "bigint"),
+        "gender_flags": (genders.names, "int"),
+        "genre_flags": (genres.names, "int"),
+        "genre_affinities": (readers.columns[1:], "double"),
+    }
+    packed = derive(
+        genres.transform(genders.transform(encoded)),
+        likes="positives",
+        dislikes="negatives",
+        **{name: f"cast(array({listed(parts)}) AS array<{kind}>)" for name, (parts, kind) in arrays.items()},
+        products="zip_with(genre_affinities, genre_flags, (affinity, flag) -> nvl(affinity, 0) * flag)",
+        own_affinity="aggregate(products, 0D, (total, product) -> total + product)",
+    )
+    plain = [*_PAIR, "likes", "dislikes", "birth_year", "rating", "votes"]
+    members = {"votes": VOTE_COLUMNS} | {name: parts for name, (parts, _) in arrays.items()}
+    names = [(name, index, part) for name, parts in members.items() for index, part in enumerate(parts)]
+    return Outputs(spark, output_dir).tables(
+        features=project(packed, [*plain, *arrays, "own_affinity", *tastes.columns[len(readers.columns) :]]),
+        feature_names=local_frame(spark, names, "column string, index int, feature string"),
+    )["features"]

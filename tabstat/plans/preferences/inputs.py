@@ -9,7 +9,7 @@ from tabstat.functions.expressions import array, text
 from tabstat.functions.scalars import plain_count, plain_number
 from tabstat.operators.binning import with_quantile_bin
 from tabstat.operators.cleaning import copy_from_donor, first_per_key, recode
-from tabstat.operators.imputation import fit_means, fit_medians
+from tabstat.operators.imputation import Fill, fit_means, fit_medians
 from tabstat.operators.joins import attach
 from tabstat.operators.reshaping import union_tagged
 from tabstat.scratch import materialize
@@ -27,6 +27,9 @@ SECOND_EDITION = "-2"
 
 YEAR_BINS = 10
 
+READER_COLUMNS = ("gender", "birth_year")
+BOOK_COLUMNS = ("title", "author", "publisher", "genre", "rating", "votes", "year", "year_bin")
+
 # Attributes of a catalogue line as the light-weight jobs use them, with nothing filled in but the genre label.
 ATTRIBUTES = {
     "title": "lower(titulo)",
@@ -75,8 +78,11 @@ def asked_readers(spark: SparkSession, input_dir: str) -> DataFrame:
     return read_table(spark, input_dir, "opinions_to_predict").select(READER).distinct()
 
 
-def clean_books(lines: DataFrame, genre_recodes: DataFrame) -> DataFrame:
-    """One typed, filled and recoded row per book, from its first line. A stub borrows from its second edition."""
+def clean_books(lines: DataFrame, genre_recodes: DataFrame, wanted: Sequence[str] = BOOK_COLUMNS) -> DataFrame:
+    """One typed, filled and recoded row per book, from its first line. A stub borrows from its second edition.
+
+    Fills and bins each take a pass over the books, so they are fitted only for the ``wanted`` columns.
+    """
     typed = project(
         lines,
         [BOOK, "line_no", "titulo", "autor", "genero", "editorial"],
@@ -86,32 +92,41 @@ def clean_books(lines: DataFrame, genre_recodes: DataFrame) -> DataFrame:
     )
     books, ratings = in_parallel(
         lines.sparkSession,
-        [lambda: materialize(first_per_key(typed, [BOOK], "line_no")), lambda: fit_means(typed, ["rating"])],
+        [
+            lambda: materialize(first_per_key(typed.drop(*{"rating", "votes"}.difference(wanted)), [BOOK], "line_no")),
+            lambda: fit_means(typed, ["rating"]) if "rating" in wanted else Fill({}),
+        ],
     )
-    filled = fit_medians(books, ["year"]).transform(ratings.transform(books))
-    books = with_quantile_bin(filled, "year", YEAR_BINS, "year_bin")
+    filled = ratings.transform(books)
+    if "year" in wanted or "year_bin" in wanted:
+        filled = with_quantile_bin(fit_medians(books, ["year"]).transform(filled), "year", YEAR_BINS, "year_bin")
     second_edition = f"concat({BOOK}, {text(SECOND_EDITION)})"
     books = derive(
-        copy_from_donor(books, BOOK, second_edition, "titulo IS NULL", ["titulo", "autor", "genero"]),
+        copy_from_donor(filled, BOOK, second_edition, "titulo IS NULL", ["titulo", "autor", "genero"]),
         title=ATTRIBUTES["title"],
         author=f"coalesce({ATTRIBUTES['author']}, {text(UNKNOWN_AUTHOR)})",
         publisher=ATTRIBUTES["publisher"],
         genre=ATTRIBUTES["genre_label"],
     )
-    books = project(books, [BOOK, "title", "author", "publisher", "genre", "rating", "votes", "year", "year_bin"])
-    return recode(books, "genre", genre_recodes)
+    books = project(books, [BOOK, *(name for name in BOOK_COLUMNS if name in wanted)])
+    return recode(books, "genre", genre_recodes) if "genre" in wanted else books
 
 
-def clean_readers(readers: DataFrame) -> DataFrame:
-    """Every reader's gender and birth year; an unknown year takes the median."""
+def clean_readers(readers: DataFrame, wanted: Sequence[str] = READER_COLUMNS) -> DataFrame:
+    """Every reader's gender and birth year, as far as ``wanted``; an unknown year takes the median."""
     known = project(readers, [READER], gender="genero", birth_year=f"nullif(nacimiento, {UNKNOWN_BIRTH_YEAR})")
-    return fit_medians(known, ["birth_year"]).transform(known)
+    known = known.drop(*set(READER_COLUMNS).difference(wanted))
+    return fit_medians(known, ["birth_year"]).transform(known) if "birth_year" in wanted else known
 
 
-def enrich_opinions(spark: SparkSession, input_dir: str, opinions: DataFrame) -> DataFrame:
-    """The opinions of the ``asked_readers`` with the cleaned reader and book, whose columns are null if unknown."""
+def enrich_opinions(
+    spark: SparkSession, input_dir: str, opinions: DataFrame, wanted: Sequence[str] = READER_COLUMNS + BOOK_COLUMNS
+) -> DataFrame:
+    """The opinions of the ``asked_readers`` with the ``wanted`` columns of reader and book, null if unknown."""
     people, lines, recodes = (read_table(spark, input_dir, name) for name in ("readers", "books", "genre_recodes"))
-    readers, books = in_parallel(spark, [lambda: clean_readers(people), lambda: clean_books(lines, recodes)])
-    usable = attach(opinions, asked_readers(spark, input_dir).join(readers, READER, "left"), [READER], "inner")
+    steps = [lambda: clean_readers(people, wanted), lambda: clean_books(lines, recodes, wanted)]
+    readers, books = in_parallel(spark, steps)
+    asked = asked_readers(spark, input_dir)
+    usable = attach(opinions, asked.join(readers, READER, "left") if readers.columns[1:] else asked, [READER], "inner")
     joined = attach(usable, books, [BOOK], skewed_like=opinions)
     return project(joined, [*opinions.columns, *readers.columns[1:], *books.columns[1:]])
