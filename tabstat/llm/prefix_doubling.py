@@ -7,9 +7,7 @@ the wanted length is reached. Bytes and ranks are compared in full, so the resul
 A position's rank is the first position with the same prefix, which names its interval of the suffix array. It is kept
 as the distance back to there, the *shift*. Along a repeated passage the shift stays the same, so one row ``start``,
 ``end``, ``shift`` holds the ranks of a whole run of positions, and a position that is its own rank needs no row. The
-rounds therefore shuffle a few rows per repeat instead of one per byte.
-
-A position is a document's number followed by ``offset_bits`` bits for the place in it.
+rounds therefore sort a few rows per repeat instead of one per byte.
 """
 
 from collections.abc import Iterable, Iterator
@@ -21,49 +19,36 @@ from pyspark.sql import DataFrame
 from tabstat.frames import aggregate, derive, project
 from tabstat.llm.arrays import MIXER, binaries, bytes_and_offsets, offsets_of, ranges
 from tabstat.llm.minimizers import anchored_runs
+from tabstat.llm.runs import PACKED_RUNS, Addressing, map_documents, merge_runs
 from tabstat.llm.tasks import map_sorted_groups, numbers, text_slices
 from tabstat.operators.joins import attach, attach_aggregates
-from tabstat.scratch import materialize, release, supersede
+from tabstat.scratch import materialize, supersede
 
 SEED_BYTES = 32
 
-# An anchor with more segments than this is hot: its seeds are ranked by aggregates instead of in one task.
-HOT_SEGMENTS = 2**16
-
-# Pairs are reranked in blocks of this many ranks, which bounds the distinct runs in a group.
-RANK_BLOCK = 64
+# A group of a sort with more rows than this is hot, and is spread over tasks.
+HOT_ROWS = 2**16
 
-_RUNS = "start bigint, end bigint, shift bigint"
+# Hot groups are recognised in a sample that has about this many rows of the smallest of them.
+_SAMPLED_ROWS = 64
 
 
-def repeated_prefixes(passages: DataFrame, length: int, offset_bits: int, hot_segments: int) -> DataFrame:
-    """The runs of positions whose next ``length`` bytes also start ``shift`` positions earlier, and never before that.
+def repeated_prefixes(passages: DataFrame, length: int, addressing: Addressing, hot_rows: int) -> DataFrame:
+    """Packed runs of the positions whose next ``length`` bytes first occur ``shift`` positions earlier.
 
     ``passages`` is a stored table of ``bytes`` and the position of their ``start``.
     """
     known = min(SEED_BYTES, (length + 1) // 2)
-    runs, pairs = _rank_seeds(passages, known, hot_segments), None
+    runs, pairs = _rank_seeds(passages, known, addressing, hot_rows), None
     while known < length:
         offset = min(known, length - known)
-        pairs = supersede(pairs, _pair_ranks(runs, offset, offset_bits))
-        runs, known = _rerank(pairs), known + offset
+        pairs = supersede(pairs, _pair_ranks(runs, offset))
+        runs, known = _rerank(pairs, addressing, hot_rows), known + offset
         if pairs.isEmpty():
             break
     return runs
 
 
-def with_document(positions: DataFrame, offset_bits: int) -> DataFrame:
-    """Add the number of the ``document`` in which a row's ``start`` lies."""
-    return derive(positions, document=f"shiftright(start, {offset_bits})")
-
-
-def merge_runs(starts: np.ndarray, ends: np.ndarray, differs: np.ndarray | bool = False) -> tuple[np.ndarray, ...]:
-    """Join sorted runs that touch, unless one ``differs`` from the one before. Gives each first index and end."""
-    reach = np.maximum.accumulate(ends)
-    firsts = np.flatnonzero(np.concatenate([[True], (starts[1:] > reach[:-1]) | differs]))
-    return firsts, np.maximum.reduceat(ends, firsts)
-
-
 def _segments(passages: DataFrame, seed: int, one_in: int = 1) -> DataFrame:
     """The ``bytes`` under each run of seeds that share an anchor, or under a hashed share of the runs."""
 
@@ -81,57 +66,62 @@ def _segments(passages: DataFrame, seed: int, one_in: int = 1) -> DataFrame:
     return passages.mapInArrow(cut, "key int, start bigint, bytes binary")
 
 
-def _as_runs(positions: np.ndarray, ranks: np.ndarray) -> dict:
+def _first_positions(positions: np.ndarray, classes: np.ndarray) -> np.ndarray:
+    firsts = np.full(classes.max() + 1, np.iinfo(np.int64).max)
+    np.minimum.at(firsts, classes, positions)
+    return firsts[classes]
+
+
+def _as_runs(positions: np.ndarray, ranks: np.ndarray, addressing: Addressing) -> dict:
     repeated = ranks < positions
     positions, shifts = positions[repeated], (positions - ranks)[repeated]
     bounds = np.ones(len(positions) + 1, bool)
     bounds[1:-1] = (np.diff(positions) != 1) | (np.diff(shifts) != 0)
-    return {"start": positions[bounds[:-1]], "end": positions[bounds[1:]] + 1, "shift": shifts[bounds[:-1]]}
+    return addressing.pack(positions[bounds[:-1]], positions[bounds[1:]] + 1, shifts[bounds[:-1]])
 
 
-def _rank_seeds(passages: DataFrame, seed: int, hot_segments: int) -> DataFrame:
+def _rank_seeds(passages: DataFrame, seed: int, addressing: Addressing, hot_rows: int) -> DataFrame:
     def rank(segments: pa.RecordBatch) -> dict:
         data, offsets = bytes_and_offsets(segments["bytes"])
         counts = np.diff(offsets) - seed + 1
         positions = ranges(segments["start"].to_numpy(), counts)
         seeds = np.ndarray(len(data) - seed + 1, f"V{seed}", data, strides=1)[ranges(offsets[:-1], counts)]
         coded = pa.Array.from_buffers(pa.binary(seed), len(seeds), [None, pa.py_buffer(seeds)]).dictionary_encode()
-        firsts, codes = np.full(len(coded.dictionary), np.iinfo(np.int64).max), coded.indices.to_numpy()
-        np.minimum.at(firsts, codes, positions)
-        return _as_runs(positions, firsts[codes])
-
-    one_in = max(hot_segments // 64, 1)
-    counted = _segments(passages, seed, one_in).groupBy("key").count()
-    hot = materialize(counted.where(f"count * {one_in} > {hot_segments}").select("key"))
-    segments = _segments(passages, seed)
+        return _as_runs(positions, _first_positions(positions, coded.indices.to_numpy()), addressing)
+
+    one_in = max(hot_rows // _SAMPLED_ROWS, 1)
+    hot, segments = _hot_keys(_segments(passages, seed, one_in), hot_rows / one_in), _segments(passages, seed)
     if hot.isEmpty():
-        release(hot)
-        return map_sorted_groups(segments, "key", [], rank, _RUNS)
-    ordinary = map_sorted_groups(attach(segments, hot, ["key"], "left_anti"), "key", [], rank, _RUNS)
-    return ordinary.union(_rank_hot_seeds(materialize(attach(segments, hot, ["key"], "left_semi")), seed))
+        return map_sorted_groups(segments, "key", [], rank, PACKED_RUNS)
+    ordinary = map_sorted_groups(attach(segments, hot, ["key"], "left_anti"), "key", [], rank, PACKED_RUNS)
+    return ordinary.union(_rank_hot_seeds(materialize(attach(segments, hot, ["key"], "left_semi")), seed, addressing))
 
 
-def _rank_hot_seeds(segments: DataFrame, seed: int) -> DataFrame:
+def _hot_keys(sample: DataFrame, limit: float) -> DataFrame:
+    """Each ``key`` with more than ``limit`` rows in the sample, and the number of ``slices`` of that size it needs."""
+    return materialize(aggregate(sample, ["key"], slices=f"ceil(count(*) / {limit}D)").where("slices > 1"))
+
+
+def _rank_hot_seeds(segments: DataFrame, seed: int, addressing: Addressing) -> DataFrame:
     """Equal segments are merged before any shuffle, and the seeds of the distinct ones are spread one by one."""
 
     def as_runs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             positions = ranges(batch["start"].to_numpy(), batch["ranks"].value_lengths().to_numpy())
-            yield pa.record_batch(_as_runs(positions, batch["ranks"].flatten().to_numpy()))
+            yield pa.record_batch(_as_runs(positions, batch["ranks"].flatten().to_numpy(), addressing))
 
     distinct = aggregate(segments, ["bytes"], start="min(start)")
     places = derive(distinct, place=f"explode(sequence(0, length(bytes) - {seed}))")
     seeds = derive(places, seed=f"substring(bytes, place + 1, {seed})")
     ranked = attach_aggregates(seeds, ["seed"], rank="min(start + place)")
     ranks = aggregate(ranked, ["bytes"], ranks="sort_array(collect_list(struct(place, rank))).rank")
-    return attach(segments, ranks, ["bytes"], "inner").select("start", "ranks").mapInArrow(as_runs, _RUNS)
+    return attach(segments, ranks, ["bytes"], "inner").select("start", "ranks").mapInArrow(as_runs, PACKED_RUNS)
 
 
-def _pair_ranks(runs: DataFrame, offset: int, offset_bits: int) -> DataFrame:
+def _pair_ranks(runs: DataFrame, offset: int) -> DataFrame:
     """Runs of positions with one shift at the position itself, ``head``, and one ``offset`` further on, ``tail``."""
 
-    def pair(documents: pa.RecordBatch) -> dict:
-        starts, ends, shifts = numbers(documents, "start", "end", "shift")
+    def pair(starts: np.ndarray, ends: np.ndarray, shifts: np.ndarray) -> dict:
         firsts, ends = merge_runs(starts, ends, shifts[1:] != shifts[:-1])
         starts, shifts = starts[firsts], shifts[firsts]
 
@@ -144,37 +134,45 @@ def _pair_ranks(runs: DataFrame, offset: int, offset_bits: int) -> DataFrame:
         kept = (cuts[:-1] < cuts[1:]) & ((head > 0) | (tail > 0))
         return {"start": cuts[:-1][kept], "end": cuts[1:][kept], "head": head[kept], "tail": tail[kept]}
 
-    schema = "start bigint, end bigint, head bigint, tail bigint"
-    return map_sorted_groups(with_document(runs, offset_bits), "document", ["start"], pair, schema)
+    return map_documents(runs, pair, "start bigint, end bigint, head bigint, tail bigint")
 
 
-def _rerank(pairs: DataFrame) -> DataFrame:
-    """Give every pair of ranks the first position that has it.
+def _rerank(pairs: DataFrame, addressing: Addressing, hot_rows: int) -> DataFrame:
+    """Sort the pairs of ranks, and give each the first position that has it.
 
-    Where both shifts agree, the two halves first occur side by side, and that is the place. Other pairs are equal if
-    their heads have one rank and their shifts differ by one ``gap``. Each such group is sorted by position, and every
-    stretch of ranks goes to the first run that covers it. A run alone in its group has become unique and drops out.
+    Two pairs are equal if their heads have one ``rank`` and their shifts differ by one ``gap``, so runs of equal pairs
+    are neighbours in that order. Pairs with no gap need no sort: their halves first occur side by side already.
     """
-    settled = pairs.where("head = tail").selectExpr("start", "end", "head AS shift")
-    blocks = f"sequence((start - head) div {RANK_BLOCK}, (end - head - 1) div {RANK_BLOCK})"
+
+    def rerank(group: pa.RecordBatch) -> dict:
+        keys, gaps, ranks, starts, lengths = numbers(group, "key", "gap", "rank", "start", "length")
+        # Runs are laid out on one line, where they overlap exactly as far as their pairs are equal.
+        apart = (np.diff(keys) != 0) | (np.diff(gaps) != 0)
+        places = offsets_of(np.where(apart, lengths.max(), np.minimum(np.diff(ranks), lengths.max())))
+        positions = ranges(starts, lengths)
+        return _as_runs(positions, _first_positions(positions, ranges(places, lengths)), addressing)
+
     contested = project(
-        derive(pairs.where("head != tail"), block=f"explode({blocks})"),
-        ["block", "head"],
+        pairs.where("head != tail"),
+        ["start"],
+        length="end - start",
         gap="head - tail",
-        low=f"greatest(start - head, block * {RANK_BLOCK})",
-        high=f"least(end - head, (block + 1) * {RANK_BLOCK})",
-    )
-    claims = aggregate(contested, ["gap", "block", "low", "high"], head="min(head)", runs="count(*)")
-    in_order = "sort_array(collect_list(struct(head, low, high)))"
-    tied = aggregate(claims, ["gap", "block"], claims=in_order, runs="sum(runs)").where("runs > 1")
-    first = "get(filter(claims, claim -> claim.low <= cuts[i] AND cuts[i] < claim.high), 0).head"
-    stretches = project(
-        derive(tied, cuts="sort_array(array_union(claims.low, claims.high))"),
-        ["gap", "block"],
-        stretches=f"transform(sequence(0, size(cuts) - 2), i -> struct(cuts[i], cuts[i + 1], {first}))",
+        rank="start - head",
+        # A run may begin before the first byte of its document, so its last rank names the document.
+        key=f"xxhash64(gap, shiftright(rank + length - 1, {addressing.offset_bits}))",
     )
-    met = attach(contested.where("head > 0 AND head != gap"), stretches, ["gap", "block"], "inner")
-    reranked = met.selectExpr("low", "high", "head", "inline(stretches) AS (since, until, first)").selectExpr(
-        "greatest(low, since) + head AS start", "least(high, until) + head AS end", "head - first AS shift"
-    )
-    return settled.union(reranked.where("start < end AND shift > 0"))
+    reranked = map_sorted_groups(_spread_hot_pairs(contested, hot_rows), "key", ["gap", "rank"], rerank, PACKED_RUNS)
+    return reranked.union(addressing.pack_rows(pairs.where("head = tail").withColumnRenamed("head", "shift")))
+
+
+def _spread_hot_pairs(contested: DataFrame, hot_rows: int) -> DataFrame:
+    """Cut hot groups into slices. Each also gets the group's earliest run of every kind, which decide the ranks."""
+    one_in = max(hot_rows // _SAMPLED_ROWS, 1)
+    hot = _hot_keys(contested.where(f"xxhash64(start) % {one_in} = 0"), hot_rows / one_in)
+    if hot.isEmpty():
+        return contested
+    sized = attach(contested, hot, ["key"])
+    earliest = aggregate(sized.where("slices > 1"), ["key", "slices", "gap", "rank", "length"], start="min(start)")
+    sliced = derive(sized, slice="pmod(xxhash64(start), slices)")
+    both = sliced.unionByName(derive(earliest, slice="explode(sequence(0L, slices - 1))"))
+    return derive(both, key="xxhash64(key, slice)").select(*contested.columns)

@@ -16,21 +16,22 @@ from pyspark.sql import functions as F
 from tabstat.frames import aggregate
 from tabstat.llm.arrays import MIXER, binaries, bytes_and_offsets, run_bounds
 from tabstat.llm.minimizers import MAX_WINDOW, anchored_runs
-from tabstat.llm.prefix_doubling import HOT_SEGMENTS, merge_runs, repeated_prefixes, with_document
+from tabstat.llm.prefix_doubling import HOT_ROWS, repeated_prefixes
+from tabstat.llm.runs import PACKED_RUNS, Addressing, map_documents, merge_runs
 from tabstat.llm.tables import carried, document_key, text_or_empty
-from tabstat.llm.tasks import map_sorted_groups, numbers, text_slices
+from tabstat.llm.tasks import text_slices
 from tabstat.operators.ordering import with_positions
 from tabstat.scratch import materialize, release, short_lived_shuffles, supersede
 
 MIN_LENGTH = 100
 
-# Anchors are counted in one bucket for this much text.
+# Anchors and runs are gathered in one bucket for this much text.
 BUCKET_BYTES = 4 * 2**20
 
 _ANCHOR = np.dtype([("key", "<u8"), ("start", "<i8"), ("windows", "<u2"), ("repeated", "?")])
 
 
-def with_repeated_spans(docs: DataFrame, min_length: int = MIN_LENGTH, hot_segments: int = HOT_SEGMENTS) -> DataFrame:
+def with_repeated_spans(docs: DataFrame, min_length: int = MIN_LENGTH, hot_rows: int = HOT_ROWS) -> DataFrame:
     """Add ``spans``: the maximal runs of UTF-8 bytes, from ``start`` up to ``end``, that repeat earlier text.
 
     A byte is in a span if it is covered by a string of ``min_length`` bytes that also starts in a document with a
@@ -42,7 +43,7 @@ def with_repeated_spans(docs: DataFrame, min_length: int = MIN_LENGTH, hot_segme
         raise ValueError(f"min_length must lie between 1 and {MAX_WINDOW}.")
     texts = docs.select(document_key().alias("key"), text_or_empty().cast("binary").alias("bytes"))
     with short_lived_shuffles(docs.sparkSession):
-        found = _spans_of_originals(texts.where(F.length("bytes") >= min_length), min_length, hot_segments)
+        found = _spans_of_originals(texts.where(F.length("bytes") >= min_length), min_length, hot_rows)
     size = F.octet_length(text_or_empty()).alias("size")
     rows = docs.select(carried(docs, "spans"), document_key().alias("key"), size).join(found, "key", "left")
     of_a_copy = f"filter(array(named_struct('start', 0, 'end', size)), span -> span.end >= {min_length})"
@@ -77,7 +78,7 @@ def remove_repeats(docs: DataFrame, min_length: int = MIN_LENGTH) -> DataFrame:
     return remaining.select(F.col("row").withField("text", F.col("kept")).alias("row")).select("row.*")
 
 
-def _spans_of_originals(texts: DataFrame, min_length: int, hot_segments: int) -> DataFrame:
+def _spans_of_originals(texts: DataFrame, min_length: int, hot_rows: int) -> DataFrame:
     """The ``key`` and the ``spans`` of the first document with each text."""
     digested = texts.selectExpr("key", "unhex(sha2(bytes, 256)) AS digest", "length(bytes) AS size")
     originals = materialize(aggregate(digested, ["digest"], key="min(key)", size="max(size)").drop("digest"))
@@ -85,26 +86,26 @@ def _spans_of_originals(texts: DataFrame, min_length: int, hot_segments: int) ->
     offset_bits = (longest + min_length).bit_length()
     if (count + 1) << offset_bits >= 2**63:
         raise OverflowError(f"The positions of {count} documents of up to {longest} bytes don't fit into 63 bits.")
+    addressing = Addressing(offset_bits, max(math.ceil(total / BUCKET_BYTES), 1))
     numbered = with_positions(originals.select("key"), ["key"]).selectExpr("key", "position AS document")
     numbered = supersede(originals, numbered)
 
     # Both joins shuffle the same texts by the same key, so Spark shuffles them once.
     base = f"shiftleft(document, {offset_bits})"
     placed = texts.join(numbered, "key").selectExpr(f"{base} AS start", "bytes")
-    suspects = _covered_spans(_windows_with_repeated_anchors(placed, min_length, total), min_length, offset_bits)
+    suspects = _covered_spans(_windows_with_repeated_anchors(placed, min_length, addressing), min_length, offset_bits)
     suspected = texts.join(numbered.join(suspects, "document"), "key")
     passage = f"struct({base} + span.start, substring(bytes, span.start + 1, span.end - span.start))"
     passages = materialize(suspected.selectExpr(f"inline(transform(spans, span -> {passage})) AS (start, bytes)"))
 
-    spans = _covered_spans(repeated_prefixes(passages, min_length, offset_bits, hot_segments), min_length, offset_bits)
+    spans = _covered_spans(repeated_prefixes(passages, min_length, addressing, hot_rows), min_length, offset_bits)
     found = materialize(numbered.join(spans, "document", "left").selectExpr("key", "nvl(spans, array()) AS spans"))
     release(numbered, passages)
     return found
 
 
-def _windows_with_repeated_anchors(placed: DataFrame, window: int, total_bytes: int) -> DataFrame:
+def _windows_with_repeated_anchors(placed: DataFrame, window: int, addressing: Addressing) -> DataFrame:
     """Runs of window starts. Anchors are shuffled packed by bucket, at a fraction of the cost of a row each."""
-    buckets = max(math.ceil(total_bytes / BUCKET_BYTES), 1)
 
     def deal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
@@ -112,7 +113,7 @@ def _windows_with_repeated_anchors(placed: DataFrame, window: int, total_bytes:
             anchors, again = _mark_repeats(anchors)
             # Of the occurrences in one batch only the first has to meet the others, which spreads hot anchors.
             routes = np.where(again, anchors["start"].astype(np.uint64) * MIXER, anchors["key"])
-            routes = ((routes >> 32) % buckets).astype(np.int64)
+            routes = ((routes >> 32) % addressing.buckets).astype(np.int64)
             order = np.argsort(routes)
             bounds = run_bounds(routes[order])
             packed = binaries(anchors.take(order), bounds)
@@ -121,10 +122,10 @@ def _windows_with_repeated_anchors(placed: DataFrame, window: int, total_bytes:
     def find(bucket: pa.Table) -> pa.Table:
         anchors, _ = _mark_repeats(bytes_and_offsets(bucket["anchors"].combine_chunks())[0].view(_ANCHOR))
         starts, windows = (anchors[name][anchors["repeated"]] for name in ("start", "windows"))
-        return pa.table({"start": starts, "end": starts + windows})
+        return pa.table(addressing.pack(starts, starts + windows, np.zeros_like(starts)))
 
     dealt = placed.mapInArrow(deal, "bucket bigint, anchors binary")
-    return dealt.groupBy("bucket").applyInArrow(find, "start bigint, end bigint")
+    return dealt.groupBy("bucket").applyInArrow(find, PACKED_RUNS)
 
 
 def _anchors(texts: pa.RecordBatch, window: int) -> np.ndarray:
@@ -147,14 +148,12 @@ def _mark_repeats(anchors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def _covered_spans(window_starts: DataFrame, window: int, offset_bits: int) -> DataFrame:
     """For each ``document``, the ``spans`` of the bytes under the windows that start in the given runs."""
 
-    def cover(documents: pa.RecordBatch) -> dict:
-        owners, starts, ends = numbers(documents, "document", "start", "end")
+    def cover(starts: np.ndarray, ends: np.ndarray, _shifts: np.ndarray) -> dict:
         firsts, ends = merge_runs(starts, ends + window - 1)
-        owners = owners[firsts]
+        owners = starts[firsts] >> offset_bits
         places = {"start": starts[firsts] - (owners << offset_bits), "end": ends - (owners << offset_bits)}
         spans = pa.record_batch({name: place.astype(np.int32) for name, place in places.items()}).to_struct_array()
         bounds = run_bounds(owners)
         return {"document": owners[bounds[:-1]], "spans": pa.ListArray.from_arrays(bounds, spans)}
 
-    schema = "document bigint, spans array<struct<start: int, end: int>>"
-    return map_sorted_groups(with_document(window_starts, offset_bits), "document", ["start"], cover, schema)
+    return map_documents(window_starts, cover, "document bigint, spans array<struct<start: int, end: int>>")
