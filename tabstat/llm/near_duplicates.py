@@ -71,6 +71,7 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep exactly one row of each group, one with its smallest id, even if that row is repeated."""
     firsts = _groups(docs, shingle_words, max_distance, shard_rows).where("key = first").select("key")
-    rows = docs.select(carried(docs), document_key().alias("key")).join(firsts, "key", "left_semi")
+    # Every first key has a row. Taking the key from that side lets the window reuse the join's shuffle.
+    rows = docs.select(carried(docs), document_key().alias("key")).join(firsts, "key", "right")
     copy = F.row_number().over(Window.partitionBy("key").orderBy(tie_breaker(rows)))
     return rows.withColumn("copy", copy).where("copy = 1").select("row.*")
