@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tabstat.frames import aggregate, project
 from tabstat.llm.tables import carried, tie_breaker
+from tabstat.llm.tasks import return_free_memory
 from tabstat.llm.tokens import ID_TYPE
 
 OPEN_BINS = 2048
@@ -101,6 +102,7 @@ def pack_pieces(pieces: DataFrame, capacity: int, documents: int, open_bins: int
                 offsets.append(offset)
             placed = {"sequence_id": pa.array(sequences, pa.int64()), "offset": pa.array(offsets, pa.int64())}
             yield pa.record_batch({"row": batch["row"], **placed})
+        return_free_memory()
 
     schema = arrivals.selectExpr("row", "0L AS sequence_id", "0L AS offset").schema
     order = ["stream", "wave", F.desc("length"), tie_breaker(arrivals)]

@@ -23,6 +23,12 @@ def text_slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> list[slice]:
     return slices_of(pc.binary_length(texts).to_numpy() + ROW_BYTES, slice_bytes)
 
 
+def return_free_memory() -> None:
+    """Give back what the allocators hold in reserve. Workers outlive their tasks, and the JVM needs the room."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def text_function(
     compute: Callable[[pa.Array], pa.Array], result_type: str, slice_bytes: int = SLICE_BYTES
 ) -> Callable[[str | Column], Column]:
@@ -33,6 +39,7 @@ def text_function(
         for texts in batches:
             for part in text_slices(texts, slice_bytes):
                 yield compute(texts[part])
+            return_free_memory()
 
     return lambda text: by_slice(F.coalesce(text, F.lit("")))
 
@@ -61,6 +68,7 @@ def map_sorted_groups(
     def by_batch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for groups in _whole_groups(batches, key):
             yield pa.record_batch(compute(groups))
+        return_free_memory()
 
     return df.repartition(key).sortWithinPartitions(key, *order).mapInArrow(by_batch, schema)
 
