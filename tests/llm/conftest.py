@@ -1,8 +1,13 @@
-"""The supplied tables and vocabularies."""
+"""The supplied corpus, and the settings of the property tests."""
 
 import os
 
 import pytest
+from hypothesis import HealthCheck, settings
+
+# These tests share the machine with a JVM, so their speed says nothing.
+settings.register_profile("corpus", deadline=None, database=None, suppress_health_check=[HealthCheck.too_slow])
+settings.load_profile("corpus")
 
 
 @pytest.fixture(scope="session")

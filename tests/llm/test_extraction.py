@@ -40,7 +40,7 @@ def test_parser_finds_the_runs_of_text(markup, runs):
     assert [" ".join(text.split()) for text in Forest([markup]).texts if text] == runs
 
 
-@settings(deadline=None, max_examples=60)
+@settings(max_examples=60)
 @given(st.lists(st.sampled_from("<p> </p> <div> </div> <li> <h1> <nav> <a href=x> </a> <i hidden> </i> < ab.".split())))
 def test_features_of_a_page_do_not_depend_on_its_neighbours(parts):
     markup, other = " ".join(parts), page("named", 1)[0]

@@ -44,7 +44,7 @@ def test_unigram_paths_are_the_best_of_all(words):
         assert sum(score for _, score in pieces) == pytest.approx(best_score(word))
 
 
-@settings(deadline=None, max_examples=150)
+@settings(max_examples=150)
 @given(st.lists(st.text() | st.text("aeinrst .-=\n▁é語", max_size=200) | st.text(" a", max_size=60), min_size=1))
 def test_merge_model_gives_the_ids_of_its_library(model, texts):
     library, encoder, decoder = model
