@@ -1,0 +1,156 @@
+"""Ward's exact minimum-variance tree, by merging all reciprocal nearest neighbours at once (Murtagh 1983).
+
+A merge never brings a cluster closer to a third one, so two clusters that are each other's nearest stay so whatever
+else is merged. Ward's distance needs only sizes and centroids, which the spatial index searches without comparing all
+pairs. A pass removes about a quarter of the clusters. Once those left fit one block, that block's task takes the
+remaining passes by the same rule, so the tree doesn't depend on the size of a block.
+
+A cluster is named by its smallest key, ``lead``. The hash of that key is its ``point``, which breaks ties: in the order
+of the keys, evenly spaced points would form one chain with a single reciprocal pair.
+"""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tabstat.frames import aggregate, derive, local_frame, project
+from tabstat.functions.expressions import number, quote
+from tabstat.models.matrices import to_matrix
+from tabstat.models.spanning_tree import follow_to_roots
+from tabstat.operators.joins import attach
+from tabstat.operators.ordering import with_positions
+from tabstat.operators.spatial_index import SpatialIndex, coordinates, nearest_in_block
+from tabstat.scratch import materialize, release
+
+BLOCK_CLUSTERS = 4096
+
+# Merged clusters stay in their blocks until the blocks have thinned out by this factor.
+_THINNING = 4
+
+# Beyond this, weighted squares could overflow.
+_LARGEST_COORDINATE = 1e140
+
+
+@dataclass(frozen=True)
+class WardTree:
+    """The stored ``merges`` of ``rows`` rows, each with its ``step``, ``height`` and the ``size`` of the union.
+
+    ``a`` < ``b`` are the smallest keys of the two sides. Half a squared height is the rise in the sum of squares.
+    """
+
+    key: str
+    rows: int
+    merges: DataFrame
+
+    def merge_table(self) -> DataFrame:
+        """One row per merge. Copies of a point are merged first, at height 0."""
+        sides = {f"{self.key}_a": "a", f"{self.key}_b": "b"}
+        return project(self.merges, ["step"], **sides, height="height", size="size", exact="true")
+
+    def cut(self, df: DataFrame, **cuts: int) -> DataFrame:
+        """Give the rows that the tree was built from a column for each named number of clusters.
+
+        Clusters are numbered from 1 by their smallest key. Copies of a point are never parted.
+        """
+        is_undone = f"height > 0 AND step > {self.rows - max(cuts.values())}"
+        undone = self.merges.where(is_undone).orderBy(F.desc("step")).select("a", "b").collect()
+        if not undone:
+            return derive(df, **dict.fromkeys(cuts, "1"))
+        leads = [undone[0].a, *(merge.b for merge in undone)]
+        schema = ", ".join(["parent bigint", *(f"{quote(name)} int" for name in cuts)])
+        labels = local_frame(df.sparkSession, zip(leads, *(_labels(leads, undone, k) for k in cuts.values())), schema)
+        links = project(self.merges.where(f"NOT ({is_undone})"), [], source="b", target="a")
+        members, _ = follow_to_roots(materialize(links.union(labels.select("parent", "parent"))))
+        labelled = project(attach(members, labels, ["parent"], "inner"), list(cuts), **{self.key: "component"})
+        return project(attach(df, labelled, [self.key]), [*df.columns, *cuts])
+
+    def elbow_curve(self, ks: Sequence[int]) -> DataFrame:
+        """The within-cluster sum of squares of all rows, for each k up to the number of distinct points."""
+        sums = {f"wss{k}": f"nvl(sum(IF(step <= {self.rows - k}, height * height / 2, 0)), 0)" for k in ks}
+        apart, *squares = aggregate(self.merges, [], apart="count_if(height > 0)", **sums).first()
+        rows = [(k, wss, True) for k, wss in zip(ks, squares) if k <= min(apart + 1, self.rows)]
+        return local_frame(self.merges.sparkSession, rows, "k int, wss double, exact boolean")
+
+
+def _labels(leads: Sequence[int], undone: Sequence[tuple[int, int]], k: int) -> list[int]:
+    """The cluster of each of ``leads`` when only the highest ``k`` - 1 of the merges stay undone."""
+    numbers = {lead: number for number, lead in enumerate(sorted(leads[:k]), 1)}
+    for a, b in undone[k - 1 :]:
+        numbers[b] = numbers[a]
+    return [numbers[lead] for lead in leads]
+
+
+def ward_tree(df: DataFrame, columns: Sequence[str], key: str, block_rows: int = BLOCK_CLUSTERS) -> WardTree:
+    """The whole tree of rows whose ``key`` is a unique whole number.
+
+    A row takes no part if one of its coordinates is null, not finite or too large to be squared.
+    """
+    axes = list(coordinates(columns))
+    rows = project(df, [], member=f"bigint({quote(key)})", **coordinates(columns))
+    rows = rows.where(" AND ".join(f"abs({axis}) < {number(_LARGEST_COORDINATE)}" for axis in axes))
+    distinct = aggregate(rows, axes, lead="min(member)", size="double(count(*))")
+    clusters = materialize(derive(distinct, point="xxhash64(lead)", height="0D"))
+    copies = project(attach(rows, clusters, axes, "inner").where("member != lead"), [], a="lead", b="member")
+    merges = project(with_positions(copies, ["b"], ["a"]), ["a", "b"], height="0D", size="position + 1")
+
+    fields, stored, index, indexed = clusters.columns, [clusters], None, 0
+    while (remaining := clusters.count()) > block_rows:
+        if index is None or remaining * _THINNING < indexed:
+            index = SpatialIndex.build(clusters.select(fields), axes, block_rows, mass="size")
+            clusters, indexed = index.points, remaining
+            stored.append(clusters)
+        clusters = materialize(_merge_reciprocal(index, clusters.select(*fields, "block")))
+        stored.append(clusters)
+        merged = clusters.where("absorbed != lead")
+        merges = merges.union(merged.selectExpr("lead", "absorbed", "height", "bigint(size)"))
+
+    last_block = derive(clusters, block="0L").groupBy("block")
+    merges = merges.union(last_block.applyInArrow(lambda block: _merge_block(block, axes), merges.schema))
+    stored.append(materialize(merges))
+    numbered = with_positions(stored[-1], ["height", "size", "a", "b"])
+    steps = materialize(project(numbered, merges.columns, step="position"))
+    release(*stored)
+    return WardTree(key, steps.count() + 1 if remaining else 0, steps)
+
+
+def _merge_reciprocal(index: SpatialIndex, clusters: DataFrame) -> DataFrame:
+    """The clusters after one pass. Those that are each other's nearest name the same pair, and so share a group."""
+    found = index.search(index.search_own_block(clusters, 1, "lead"), clusters, 1, "lead")
+    nearest = aggregate(found, ["point"], edge="min(struct(distance, neighbour))").select("point", "edge.*")
+    paired = derive(clusters.join(nearest, "point"), low="least(point, neighbour)", high="greatest(point, neighbour)")
+    unions = aggregate(
+        paired,
+        ["low", "high"],
+        **{axis: f"IF(count(*) = 1, min({axis}), sum(size * {axis}) / sum(size))" for axis in index.axes},
+        block="max_by(block, struct(size, lead))",
+        absorbed="max(lead)",
+        lead="min(lead)",
+        height="greatest(max(height), IF(count(*) = 1, 0, sqrt(min(distance))))",
+        size="sum(size)",
+    )
+    return derive(unions.drop("low", "high"), point="xxhash64(lead)")
+
+
+def _merge_block(block: pa.Table, axes: Sequence[str]) -> pa.Table:
+    """All further merges of clusters that share one block."""
+    block = block.sort_by("point")
+    centres = to_matrix(block.select(axes))
+    leads, sizes, heights = (block[name].to_numpy().copy() for name in ("lead", "size", "height"))
+    merges = [(leads[:0], leads[:0], heights[:0], sizes[:0])]
+    while len(leads) > 1:
+        clusters = pa.table({"lead": leads, "size": sizes, **dict(zip(axes, centres.T))})
+        nearest, distances = (found[:, 0] for found in nearest_in_block(clusters, clusters, axes, 1, "lead", "size"))
+        a = np.flatnonzero((leads[nearest[nearest]] == leads) & (leads < leads[nearest]))
+        b = nearest[a]
+        sums = sizes[a, None] * centres[a] + sizes[b, None] * centres[b]
+        sizes[a] += sizes[b]
+        centres[a] = sums / sizes[a, None]
+        heights[a] = np.max([heights[a], heights[b], np.sqrt(distances[a])], axis=0)
+        merges.append((leads[a], leads[b], heights[a], sizes[a]))
+        leads, sizes, heights, centres = (np.delete(values, b, axis=0) for values in (leads, sizes, heights, centres))
+    a, b, heights, sizes = map(np.concatenate, zip(*merges))
+    return pa.table({"a": a, "b": b, "height": heights, "size": sizes.astype(np.int64)})

@@ -1,0 +1,60 @@
+"""The distributed Ward tree against its definition."""
+
+import numpy as np
+import pandas as pd
+import pytest
+
+from tabstat.frames import local_frame
+from tabstat.models.ward import ward_tree
+from tests import brute_force
+from tests.support import to_pandas
+
+XY = ["x", "y"]
+
+
+def table_of(spark, points):
+    return local_frame(spark, [(i, *point) for i, point in enumerate(points)], "id bigint, x double, y double")
+
+
+def test_heights_and_cuts_equal_the_definition(spark):
+    points = np.random.default_rng(1).normal(size=(30, 2))[[*range(30), 3, 3, 8]]
+    rows = table_of(spark, points)
+    tree = ward_tree(rows, XY, "id", block_rows=20)
+    heights, cuts, _ = brute_force.agglomerate(points, "ward")
+    merges = to_pandas(tree.merge_table(), "step")
+    np.testing.assert_allclose(merges.height, heights, atol=1e-12)
+    sizes = dict.fromkeys(range(33), 1)
+    for a, b, size in zip(merges.id_a, merges.id_b, merges["size"]):
+        sizes[a] += sizes.pop(b)
+        assert a < b and sizes[a] == size
+    found = to_pandas(tree.cut(rows, k1=1, k4=4, k25=25), "id")
+    for k in (1, 4, 25):
+        assert found[f"k{k}"].tolist() == cuts[k].tolist()
+
+
+def test_every_merge_of_many_points_with_hot_copies_is_exact(cluster):
+    points = np.random.default_rng(2).normal(size=(7500, 2)) * [1, 3]
+    points[::3] = 0.25
+    rows = table_of(cluster, points)
+    tree, squares = ward_tree(rows, XY, "id"), brute_force.ward_squares(points)
+    heights = to_pandas(tree.merges, "step").height
+    np.testing.assert_allclose((heights**2 / 2).cumsum()[::-1], squares, atol=1e-9)
+    np.testing.assert_allclose(to_pandas(tree.elbow_curve(range(1, 11)), "k").wss, squares[:10])
+
+
+def test_ties_are_broken_alike_at_any_block_size(spark):
+    rows = table_of(spark, [(x, y) for x in range(8) for y in range(5)])
+    spread, whole = (to_pandas(ward_tree(rows, XY, "id", block_rows).merges, "step") for block_rows in (24, 40))
+    pd.testing.assert_frame_equal(spread, whole, check_exact=True)
+
+
+@pytest.mark.parametrize(
+    ("points", "labels", "squares"),
+    [([], [], []), ([(1, 1)], [1], [0]), ([(3, 0), (0, 0), (3, 0), (None, 1), (np.inf, 1)], [1, 2, 1, 0, 0], [6, 0])],
+    ids=["no rows", "one row", "copies and unusable rows"],
+)
+def test_fewer_distinct_points_than_clusters(spark, points, labels, squares):
+    rows = table_of(spark, points)
+    tree = ward_tree(rows, XY, "id")
+    assert to_pandas(tree.cut(rows, cluster=5), "id").cluster.fillna(0).tolist() == labels
+    assert to_pandas(tree.elbow_curve(range(1, 6)), "k").wss.tolist() == pytest.approx(squares)
