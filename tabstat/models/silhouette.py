@@ -1,54 +1,85 @@
-"""Silhouette widths: how much closer a row is to its own cluster than to the next one."""
+"""Silhouette widths: how much closer a row is to its own cluster than to the next one.
 
-from collections.abc import Iterator, Sequence
+Mean distances are taken cell by cell from a grid summary of each cluster. A row's mean distance to the rows of a cell
+is at least its distance to their mean, and at most the root of its mean squared distance to them. These limits bound
+the error of every width, and the grid is refined until that bound is within the tolerance. How many cells this takes
+depends on the shape of the clusters, not on the number of their rows.
+"""
+
+from collections.abc import Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tabstat.frames import derive, shuffle_partitions
+from tabstat.frames import aggregate, derive, shuffle_partitions
 from tabstat.functions.expressions import all_present, quote
 from tabstat.models.cells import Cells, mean_distance, summarize_cells
 from tabstat.models.matrices import to_matrix
+from tabstat.scratch import supersede
 
-CELLS_PER_CLUSTER = 2048
-
+_REFINEMENT = 3
 _DISTANCES_AT_ONCE = 2**16
 
 
 def with_silhouette(
-    df: DataFrame, columns: Sequence[str], key: str, cluster: str = "cluster", cells: int = CELLS_PER_CLUSTER
+    df: DataFrame,
+    columns: Sequence[str],
+    key: str,
+    cluster: str = "cluster",
+    cells: int = 2048,
+    tolerance: float = 0.05,
+    mean_tolerance: float = 0.01,
 ) -> DataFrame:
     """Add every row's ``silhouette`` width under plain Euclidean distance; 0 for a row alone in its cluster.
 
-    The mean distance to all members of a cluster is taken cell by cell from its grid summary, corrected for the
-    spread within cells. That is exact for clusters of at most ``cells`` distinct points.
+    The true width is within ``error_bound`` of it. No bound exceeds ``tolerance``, and their mean doesn't exceed
+    ``mean_tolerance``. ``cells`` is only the size of the first grid that is tried for each cluster.
     """
-    df = df.where(all_present([*columns, cluster]))
-    summaries = summarize_cells(df, columns, key, cells, quote(cluster))
+    if min(tolerance, mean_tolerance) <= 0:
+        raise ValueError("Tolerances must be positive.")
+    df, measured = df.where(all_present([*columns, cluster])), None
+    spread = df.repartition(shuffle_partitions(df), quote(key))
+    while True:
+        summaries = summarize_cells(df, columns, key, cells, quote(cluster))
+        measured = supersede(measured, _with_widths(spread, columns, cluster, summaries))
+        bounds = aggregate(measured, [], worst="nvl(max(error_bound), 0)", mean="nvl(avg(error_bound), 0)").first()
+        if bounds.worst <= tolerance and bounds.mean <= mean_tolerance:
+            return measured
+        cells *= _REFINEMENT
+
 
+def _with_widths(df: DataFrame, columns: Sequence[str], cluster: str, summaries: Mapping[int, Cells]) -> DataFrame:
     def add_widths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sizes = np.array([summary.sizes.sum() for summary in summaries.values()])
         for batch in batches:
-            points, rows = to_matrix(batch.select(columns)), np.arange(len(batch))
-            own = np.searchsorted(list(summaries), batch[cluster].to_numpy())
-            totals = np.column_stack([_total_distances(points, summary) for summary in summaries.values()])
-            inside = totals[rows, own] / np.maximum(sizes[own] - 1, 1)
-            totals[rows, own] = np.inf
-            outside = (totals / sizes).min(axis=1)
-            larger = np.maximum(inside, outside)
-            defined = (sizes[own] > 1) & (larger > 0) & (larger < np.inf)
-            widths = np.divide(outside - inside, larger, out=np.zeros(len(batch)), where=defined)
-            yield batch.append_column("silhouette", pa.array(widths))
+            points = to_matrix(batch.select(columns))
+            own = batch[cluster].to_numpy()[:, None] == list(summaries)
+            low, likely, high = np.stack([_total_distances(points, cells) for cells in summaries.values()], axis=-1)
+            widths = _widths(likely, own, sizes)
+            least, most = _widths(np.where(own, high, low), own, sizes), _widths(np.where(own, low, high), own, sizes)
+            errors = np.maximum(widths - least, most - widths)
+            yield batch.append_column("silhouette", pa.array(widths)).append_column("error_bound", pa.array(errors))
+
+    return df.mapInArrow(add_widths, derive(df, silhouette="0D", error_bound="0D").schema)
+
 
-    return df.repartition(shuffle_partitions(df), quote(key)).mapInArrow(add_widths, derive(df, silhouette="0D").schema)
+def _widths(totals: np.ndarray, own: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """From each row's summed distances to every cluster, of which ``own`` marks one."""
+    others = own @ sizes - 1
+    inside, outside = totals[own] / np.maximum(others, 1), np.where(own, np.inf, totals / sizes).min(axis=1)
+    larger = np.maximum(inside, outside)
+    defined = (others > 0) & (larger > 0) & (larger < np.inf)
+    return np.divide(outside - inside, larger, out=np.zeros(len(totals)), where=defined)
 
 
 def _total_distances(points: np.ndarray, cells: Cells) -> np.ndarray:
+    """A lower limit, an estimate and an upper limit of each point's summed distances to all rows of the cells."""
     origin = cells.means.mean(axis=0)
     means, totals = cells.means - origin, []
     constant = np.square(means).sum(axis=1)
     for chunk in np.array_split(points - origin, 1 + len(points) * len(means) // _DISTANCES_AT_ONCE):
-        squares = np.square(chunk).sum(axis=1)[:, None] + constant - 2 * chunk @ means.T
-        totals.append(mean_distance(squares, cells.spreads, points.shape[1]) @ cells.sizes)
-    return np.concatenate(totals)
+        squares = np.maximum(np.square(chunk).sum(axis=1)[:, None] + constant - 2 * chunk @ means.T, 0)
+        likely = mean_distance(squares, cells.spreads, points.shape[1])
+        totals.append([each @ cells.sizes for each in (np.sqrt(squares), likely, np.sqrt(squares + cells.spreads))])
+    return np.concatenate(totals, axis=1)
