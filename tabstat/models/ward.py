@@ -2,8 +2,8 @@
 
 A merge never brings a cluster closer to a third one, so two clusters that are each other's nearest stay so whatever
 else is merged. Ward's distance needs only sizes and centroids, which the spatial index searches without comparing all
-pairs. A pass removes about a quarter of the clusters. Once those left fit one block, that block's task takes the
-remaining passes by the same rule, so the tree doesn't depend on the size of a block.
+pairs. A pass removes about a quarter of the clusters. Once at most ``task_rows`` are left, they form one block whose task
+takes the remaining passes by the same rule, so that number decides only where the work is done.
 
 A cluster is named by its smallest key, ``lead``. The hash of that key is its ``point``, which breaks ties: in the order
 of the keys, evenly spaced points would form one chain with a single reciprocal pair.
@@ -23,13 +23,13 @@ from tabstat.models.matrices import to_matrix
 from tabstat.models.spanning_tree import follow_to_roots
 from tabstat.operators.joins import attach
 from tabstat.operators.ordering import with_positions
-from tabstat.operators.spatial_index import SpatialIndex, coordinates, nearest_in_block
+from tabstat.operators.spatial_index import BLOCK_ROWS, SpatialIndex, coordinates, nearest_in_block
 from tabstat.scratch import materialize, release
 
-BLOCK_CLUSTERS = 4096
+TASK_CLUSTERS = 8192
 
 # Merged clusters stay in their blocks until the blocks have thinned out by this factor.
-_THINNING = 4
+_THINNING = 8
 
 # Beyond this, weighted squares could overflow.
 _LARGEST_COORDINATE = 1e140
@@ -84,7 +84,7 @@ def _labels(leads: Sequence[int], undone: Sequence[tuple[int, int]], k: int) ->
     return [numbers[lead] for lead in leads]
 
 
-def ward_tree(df: DataFrame, columns: Sequence[str], key: str, block_rows: int = BLOCK_CLUSTERS) -> WardTree:
+def ward_tree(df: DataFrame, columns: Sequence[str], key: str, task_rows: int = TASK_CLUSTERS) -> WardTree:
     """The whole tree of rows whose ``key`` is a unique whole number.
 
     A row takes no part if one of its coordinates is null, not finite or too large to be squared.
@@ -98,9 +98,9 @@ def ward_tree(df: DataFrame, columns: Sequence[str], key: str, block_rows: int =
     merges = project(with_positions(copies, ["b"], ["a"]), ["a", "b"], height="0D", size="position + 1")
 
     fields, stored, index, indexed = clusters.columns, [clusters], None, 0
-    while (remaining := clusters.count()) > block_rows:
+    while (remaining := clusters.count()) > task_rows:
         if index is None or remaining * _THINNING < indexed:
-            index = SpatialIndex.build(clusters.select(fields), axes, block_rows, mass="size")
+            index = SpatialIndex.build(clusters.select(fields), axes, min(task_rows, BLOCK_ROWS), mass="size")
             clusters, indexed = index.points, remaining
             stored.append(clusters)
         clusters = materialize(_merge_reciprocal(index, clusters.select(*fields, "block")))

@@ -19,7 +19,7 @@ def table_of(spark, points):
 def test_heights_and_cuts_equal_the_definition(spark):
     points = np.random.default_rng(1).normal(size=(30, 2))[[*range(30), 3, 3, 8]]
     rows = table_of(spark, points)
-    tree = ward_tree(rows, XY, "id", block_rows=20)
+    tree = ward_tree(rows, XY, "id", task_rows=20)
     heights, cuts, _ = brute_force.agglomerate(points, "ward")
     merges = to_pandas(tree.merge_table(), "step")
     np.testing.assert_allclose(merges.height, heights, atol=1e-12)
@@ -36,7 +36,7 @@ def test_every_merge_of_many_points_with_hot_copies_is_exact(cluster):
     points = np.random.default_rng(2).normal(size=(7500, 2)) * [1, 3]
     points[::3] = 0.25
     rows = table_of(cluster, points)
-    tree, squares = ward_tree(rows, XY, "id"), brute_force.ward_squares(points)
+    tree, squares = ward_tree(rows, XY, "id", task_rows=4096), brute_force.ward_squares(points)
     heights = to_pandas(tree.merges, "step").height
     np.testing.assert_allclose((heights**2 / 2).cumsum()[::-1], squares, atol=1e-9)
     np.testing.assert_allclose(to_pandas(tree.elbow_curve(range(1, 11)), "k").wss, squares[:10])
@@ -44,7 +44,7 @@ def test_every_merge_of_many_points_with_hot_copies_is_exact(cluster):
 
 def test_ties_are_broken_alike_at_any_block_size(spark):
     rows = table_of(spark, [(x, y) for x in range(8) for y in range(5)])
-    spread, whole = (to_pandas(ward_tree(rows, XY, "id", block_rows).merges, "step") for block_rows in (24, 40))
+    spread, whole = (to_pandas(ward_tree(rows, XY, "id", task_rows).merges, "step") for task_rows in (24, 40))
     pd.testing.assert_frame_equal(spread, whole, check_exact=True)
 
 
