@@ -10,6 +10,7 @@ from dataclasses import dataclass, field, replace
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,6 +33,9 @@ MAX_LANGUAGES = 256
 # A lesser centroid with a higher cosine to another language's main one holds texts of that language.
 _SAME_LANGUAGE = 0.8
 
+# Keys, digests and mail addresses are in no language. Only ASCII extends one, so scripts without spaces are safe.
+_IDENTIFIER = r"[!-~]*[0-9@][!-~]*"
+
 _MIXER = np.uint32(0x9E3779B1)
 _LETTER = regex.compile(r"\p{L}")
 _LETTER_OR_MARK = regex.compile(r"[\p{L}\p{M}]")
@@ -53,8 +57,8 @@ class LanguageSettings:
 
 
 def _spelling(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Lower-case code points with a zero for each run of other characters than letters, and each text's bounds."""
-    padded = [f" {text} " for text in texts.to_pylist()]
+    """The lower-case code points of all words, with a zero for whatever lies between two, and each text's bounds."""
+    padded = [f" {text} " for text in pc.replace_substring_regex(texts, _IDENTIFIER, " ").to_pylist()]
     offsets = offsets_of(list(map(len, padded)))
     points = np.frombuffer("".join(padded).encode("utf-32-le"), np.uint32).astype(np.intp)
     present = np.flatnonzero(np.bincount(points))
@@ -108,6 +112,8 @@ class LanguageModel:
 
         Ties go to the first language in sorted order. A null text or one without a letter is 'und', scores 0 and is
         rejected. A model that has seen no language calls all other texts 'und' too, but doesn't reject them.
+
+        Runs of ASCII with a digit or '@' count for no language. A text with no other letters scores 0 and is rejected.
         """
         judged = docs.select(carried(docs, "lang_pred", "score", "rejected"), self.verdict("text"))
         return judged.select("row.*", "verdict.lang_pred", "verdict.score", "verdict.rejected")
@@ -126,7 +132,7 @@ class LanguageModel:
         rejected = ~has_letter
         for language in self.floors.keys() & set(languages):
             own = languages == language
-            rejected[own] |= scores[own] < np.interp(sizes[own], *self.floors[language])
+            rejected[own] |= scores[own] <= np.interp(sizes[own], *self.floors[language])
         verdict = {"lang_pred": languages, "score": scores, "rejected": rejected, "centroid": nearest, "size": sizes}
         return pa.record_batch(verdict).to_struct_array()
 

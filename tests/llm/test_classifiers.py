@@ -1,5 +1,6 @@
 """Held-out accuracy of the quality classifier and of language identification, and their answers for odd rows."""
 
+import hashlib
 import math
 import zlib
 from collections import Counter
@@ -34,6 +35,12 @@ def test_character_ngrams_ignore_case_and_all_but_letters():
     assert sorted(ngram_counts(pa.array(["aBAb, 42 É!"])).values) == sorted(expected.values())
 
 
+def test_identifiers_are_left_out_but_not_the_script_around_them():
+    # The address is made up.
+    with_them, without = (ngram_counts(pa.array([text])) for text in ("ab x9z q@example.org 第3章", "ab 第 章"))
+    assert np.array_equal(with_them.columns, without.columns) and np.array_equal(with_them.values, without.values)
+
+
 def test_two_updates_by_hand():
     state, example = np.zeros((2, 2)), ((np.array([1]), np.array([1.0])), 1)
     follow_the_leader(state, [example, example], TrainingSettings(alpha=1, beta=1, l1=0.2, l2=0))
@@ -80,6 +87,9 @@ def test_languages_despite_wrong_labels_and_rejection_of_others(spark):
     cases += [(prose(0, 30, "en") + prose(0, 100_000, "es"), "es", False)]
     cases += [(text, "und", True) for text in (None, "", "12 + 3 ...")]
     cases += [(prose(1, 100, "ru"), None, True), ("qxv vvq xqq jjx " * 30, None, True)]
+    # A made-up digest, longer than the sentence beside it.
+    digest = hashlib.sha512(b"made up").hexdigest()
+    cases += [(f"{prose(5, 6, lang)} {digest}", lang, False) for lang in known] + [(digest, None, True)]
     found = model.transform(documents(spark, cases, "text string, lang string, foreign boolean")).collect()
     assert len(found) == len(cases) and keeps_extra_columns(found)
     for row in found:
