@@ -2,8 +2,8 @@
 
 A merge never brings a cluster closer to a third one, so two clusters that are each other's nearest stay so whatever
 else is merged. Ward's distance needs only sizes and centroids, which the spatial index searches without comparing all
-pairs. A pass removes about a quarter of the clusters. Once at most ``task_rows`` are left, they form one block whose task
-takes the remaining passes by the same rule, so that number decides only where the work is done.
+pairs. A pass removes about a quarter of the clusters. Once at most ``task_rows`` are left, they form one block whose
+task takes the remaining passes by the same rule, so that number decides only where the work is done.
 
 A cluster is named by its smallest key, ``lead``. The hash of that key is its ``point``, which breaks ties: in the order
 of the keys, evenly spaced points would form one chain with a single reciprocal pair.
