@@ -41,6 +41,7 @@ class Profile:
     measure: Measure
     counts: DataFrame
     activity: DataFrame
+    top: int | None
 
     @classmethod
     def fit(
@@ -55,7 +56,7 @@ class Profile:
         if top is not None:
             leaders = materialize(top_levels(counts, category, top, "positives + negatives").drop("frequency"))
             counts = attach(counts, leaders, [category], "inner")
-        return cls(entity, category, measure, counts.where(all_present([category])), activity)
+        return cls(entity, category, measure, counts.where(all_present([category])), activity, top)
 
     @cached_property
     def weighted_cells(self) -> DataFrame:

@@ -58,26 +58,40 @@ def test_a_reader_of_only_null_or_dropped_levels_is_known(spark):
     assert [row[-1] for row in rows_of(profile.with_rows(readers, profile.levels(), "value"))] == [0.5, 0, None, 0]
 
 
-@pytest.mark.parametrize("max_direct_levels", [100, 1], ids=["covariance", "iteration"])
-def test_components_weigh_readers_and_stop_at_the_rank(train, asked, max_direct_levels):
-    profile = Profile.fit(train, "reader", "genre", "label", Measure.AFFINITY)
-    model = fit_profile_components(profile, 3, max_direct_levels)
+@pytest.mark.parametrize(("top", "matrix_levels"), [(9, 9), (None, 9), (None, 1)], ids=["direct", "matrix", "joins"])
+def test_components_weigh_readers_and_stop_at_the_rank(train, asked, top, matrix_levels):
+    profile = Profile.fit(train, "reader", "genre", "label", Measure.AFFINITY, top)
+    model = fit_profile_components(profile, 3, matrix_levels)
     scores = to_pandas(model.transform(asked.select("reader").distinct(), "pc", 3), "reader")
     assert len(model.variances) == 2 and set(scores.pc3) == {0}
     np.testing.assert_allclose(scores.pc1, [-0.790569, 1.581139, 0, -0.316228], atol=1e-6)
 
 
-def test_iteration_finds_the_components_of_the_dense_matrix(spark):
+@pytest.mark.parametrize("matrix_levels", [150, 10], ids=["matrix", "joins"])
+def test_iteration_finds_the_components_of_the_dense_matrix(spark, matrix_levels):
     generator, n = np.random.default_rng(0), 3000
     readers, authors = generator.zipf(1.3, n) % 300, generator.zipf(1.2, n) % 150
     opinions = pd.DataFrame({"id_lector": readers, "author": authors, "label": generator.binomial(1, 0.7, n)})
     rows = spark.createDataFrame(opinions)
-    model = fit_profile_components(Profile.fit(rows, "id_lector", "author", "label", Measure.SHARE), 2, 10)
+    model = fit_profile_components(Profile.fit(rows, "id_lector", "author", "label", Measure.SHARE), 2, matrix_levels)
     found = to_pandas(model.transform(rows.select("id_lector").distinct(), "pc"), "id_lector")
     _, expected = brute_force.profile_scores(opinions, "author", False, 2)
     np.testing.assert_allclose(found[["pc1", "pc2"]], expected, atol=1e-6)
 
 
+@pytest.mark.parametrize("kept", ["false", "reader = 1"], ids=["no readers", "one reader"])
+def test_profiles_without_variance_have_no_components(train, asked, kept):
+    model = fit_profile_components(Profile.fit(train.where(kept), "reader", "genre", "label", Measure.AFFINITY), 2)
+    assert len(model.variances) == 0
+    assert [row.pc1 for row in model.transform(asked, "pc", 1).collect()] == [0] * 5
+
+
+def test_components_that_do_not_converge_are_an_error(spark):
+    rows = local_frame(spark, [(i % 47, str(i * i % 101), 1) for i in range(300)], SCHEMA)
+    with pytest.raises(ArithmeticError):
+        fit_profile_components(Profile.fit(rows, "reader", "genre", "label", Measure.SHARE), 1, max_iterations=2)
+
+
 def test_rebalancing_leaves_a_single_class_alone(train):
     likes = train.where("label = 1")
     assert {row.weight for row in with_balanced_weights(likes, "label").collect()} == {1}
