@@ -33,24 +33,6 @@ class Cells:
     means: np.ndarray
     spreads: np.ndarray
 
-    @property
-    def exact(self) -> bool:
-        """Whether all rows of a cell are equal."""
-        return self.width == 0
-
-    @property
-    def cell_of_row(self) -> str:
-        """A row's cell id as a SQL expression."""
-        return _cell_id(self.columns, number(self.width))
-
-    def within_squares(self, labels: np.ndarray) -> float:
-        """The exact sum of all rows' squared distances to their cluster's mean, given a cluster per cell."""
-        total = self.sizes @ self.spreads
-        for label in np.unique(labels):
-            sizes, means = self.sizes[labels == label], self.means[labels == label]
-            total += sizes @ np.square(means - np.average(means, axis=0, weights=sizes)).sum(axis=1)
-        return float(total)
-
 
 def mean_distance(centre_squares: np.ndarray, spreads: np.ndarray, dimensions: int) -> np.ndarray:
     """The mean distance between two clouds, from the squared distance of their means and their summed spreads.

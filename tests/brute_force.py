@@ -238,6 +238,20 @@ def agglomerate(points: np.ndarray, linkage: str) -> tuple[list[float], dict[int
     return heights, cuts, np.corrcoef(gaps[pairs], joined[pairs])[0, 1]
 
 
+def replay_merges(points: np.ndarray, merges: pd.DataFrame, measure) -> tuple[list[float], float]:
+    """``measure`` of all distances between the sides of each merge, and the tree's cophenetic correlation."""
+    labels, measured, products = np.arange(len(points)), [], np.zeros((3, 3))
+    for a, b, height in zip(merges.id_a, merges.id_b, merges.height):
+        few, many = sorted((points[labels == labels[a]], points[labels == labels[b]]), key=len)
+        gaps = np.concatenate([distances_from(many, point) for point in few])
+        terms = np.array([np.ones(len(gaps)), gaps, np.full(len(gaps), height)])
+        products += np.einsum("ik,jk->ij", terms, terms)
+        measured.append(measure(gaps))
+        labels[labels == labels[b]] = labels[a]
+    scatter = products[1:, 1:] - np.outer(products[0, 1:], products[0, 1:]) / products[0, 0]
+    return measured, scatter[0, 1] / math.sqrt(scatter[0, 0] * scatter[1, 1])
+
+
 def ward_squares(points: np.ndarray) -> np.ndarray:
     """The within-cluster sum of squares of the exact Ward tree cut into 1, 2, 3, ... clusters."""
     means, sizes, costs, chain = points.copy(order="F"), np.ones(len(points)), [], []
