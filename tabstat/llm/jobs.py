@@ -5,13 +5,17 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabstat.frames import derive, project
 from tabstat.llm.extraction import TRAINING_PAGES, fit_extractor
 from tabstat.llm.language import fit_language_model
 from tabstat.llm.layouts import composed_pages
 from tabstat.llm.near_duplicates import with_near_duplicate_groups
 from tabstat.llm.nearest import build_index
 from tabstat.llm.packing import cut_into_pieces, pack_pieces
+from tabstat.llm.periodic_runs import with_periodic_runs
+from tabstat.llm.personal_data import BASE_RECOGNIZERS, mask_personal_data, with_personal_data
 from tabstat.llm.pieces import PieceCodec
+from tabstat.llm.prefix_trie import build_prefix_trie
 from tabstat.llm.quality import fit_quality_model
 from tabstat.llm.repeats import kept_bytes, with_repeated_spans
 from tabstat.llm.sharding import assign_shards
@@ -136,3 +140,64 @@ def near_duplicate_groups(spark: SparkSession, input_dir: str) -> DataFrame:
     """Every document's fingerprint over three-word shingles, and its group when three bits may differ in a link."""
     grouped = with_near_duplicate_groups(read_corpus_table(spark, input_dir, "documents"))
     return grouped.select("doc_id", as_hex("fingerprint").alias("fingerprint"), "component_id")
+
+
+def conversation_prefixes(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Every distinct opening of the conversations, with how many share it and how much text they repeat below it."""
+    return build_prefix_trie(read_corpus_table(spark, input_dir, "conversations")).nodes()
+
+
+def personal_data_spans(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Where each document holds personal data, as 'kind:start:end', with the ``scores`` of these spans.
+
+    Mail and IPv4 addresses, card numbers and international phone numbers are also counted, and listed in a digest.
+    """
+    kinds = [recognizer.kind for recognizer in BASE_RECOGNIZERS]
+
+    def of_kinds(*wanted: str) -> Column:
+        return F.filter("spans", lambda span: span.kind.isin(*wanted))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    return with_personal_data(read_corpus_table(spark, input_dir, "documents")).select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("bigint").alias(f"n_{kind}") for kind in kinds),
+        F.sha2(listed(of_kinds(*kinds)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+        F.col("spans.score").alias("scores"),
+    )
+
+
+def masked_documents(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The documents with all personal data replaced by the name of its kind."""
+    masked = mask_personal_data(read_corpus_table(spark, input_dir, "documents"))
+    return derive(masked.drop("spans"), n_chars="bigint(length(text))")
+
+
+def run_report(docs: DataFrame) -> DataFrame:
+    """Per document, its periodic runs in number and digest, the most repetitive one, and a digest of the words kept.
+
+    That run has the greatest length over period, and comes first among equals. Without a run its figures are null.
+    """
+    higher = "IF(run.length * best.period > best.length * run.period, run, best)"
+    found = derive(
+        with_periodic_runs(docs.select("doc_id", "text")),
+        top=f"aggregate(runs, get(runs, 0), (best, run) -> {higher})",
+        lines=r"transform(runs, run -> concat(run.start, ',', run.length, ',', run.period, '\n'))",
+        words=r"trim(regexp_replace(collapsed, '[ \\t-\\r]{2,}+|[\\t-\\r]', ' '))",
+    )
+    return project(
+        found,
+        ["doc_id"],
+        n_runs="bigint(size(runs))",
+        **{name: f"top.{name}" for name in ("start", "length", "period")},
+        exponent_milli="1000 * top.length div top.period",
+        runs_sha256="sha2(array_join(lines, ''), 256)",
+        collapsed_sha256="sha2(words, 256)",
+    )
+
+
+def document_runs(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Which documents repeat the same words four times or more in a row, and where they do so most."""
+    return run_report(read_corpus_table(spark, input_dir, "documents"))

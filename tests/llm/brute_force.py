@@ -1,9 +1,12 @@
 """Plain, slow versions of what the corpus operators compute."""
 
+import hashlib
 import re
 import string
 from collections import Counter
 from collections.abc import Iterable, Sequence
+from fractions import Fraction
+from types import SimpleNamespace
 
 import numpy as np
 import xxhash
@@ -82,3 +85,93 @@ def nearest(vectors: dict[int, np.ndarray], query: int, count: int) -> list[tupl
     """The distances and ids of a query's nearest other vectors."""
     others = ((float(np.linalg.norm(vector - vectors[query])), key) for key, vector in vectors.items() if key != query)
     return sorted(others)[:count]
+
+
+def words_of(text: str | None) -> list[str]:
+    """What lies between ASCII white space."""
+    return re.findall(r"[^\x20\x09-\x0D]+", text or "")
+
+
+def periodic_runs(words: Sequence, min_words: int = 6, min_repeats: int = 4) -> list[tuple[int, int, int]]:
+    """The start, length and period of every run, by trying each period at each word."""
+    periods = {}
+    for period in range(1, len(words) // min_repeats + 1):
+        start = 0
+        for i in range(len(words) - period + 1):
+            if i + period == len(words) or words[i] != words[i + period]:
+                if i + period - start >= max(min_words, min_repeats * period):
+                    periods.setdefault((start, i + period - start), period)
+                start = i + 1
+    return sorted(((*stretch, period) for stretch, period in periods.items()), key=lambda run: (run[0], run[2]))
+
+
+def collapsed_words(words: Sequence[str], runs: Iterable[tuple[int, int, int]]) -> list[str]:
+    """The words that no run holds after its first period."""
+    dropped = {i for start, length, period in runs for i in range(start + period, start + length)}
+    return [word for i, word in enumerate(words) if i not in dropped]
+
+
+def sha256(text: str) -> str:
+    """The hexadecimal digest of a text."""
+    return hashlib.sha256(text.encode()).hexdigest()
+
+
+def run_report(words: Sequence[str]) -> tuple:
+    """The number of runs, the figures of the most repetitive one, and digests of the runs and of the words kept."""
+    runs = periodic_runs(words)
+    top = max(runs, key=lambda run: Fraction(run[1], run[2]), default=None)
+    figures = (*top, 1000 * top[1] // top[2]) if top else (None,) * 4
+    lines = "".join(f"{start},{length},{period}\n" for start, length, period in runs)
+    return len(runs), *figures, sha256(lines), sha256(" ".join(collapsed_words(words, runs)))
+
+
+def conversations_of(rows: Iterable[tuple]) -> dict[int, list[tuple[str, str]]]:
+    """The ordered (role, text) turns of each conversation, from rows of id, turn, role and text."""
+    filled = [(key, turn is not None, turn or 0, role or "", text or "") for key, turn, role, text in rows]
+    conversations = {}
+    for key, _, _, role, text in sorted(row for row in filled if row[0] is not None):
+        conversations.setdefault(key, []).append((role, text))
+    return conversations
+
+
+def trie_nodes(conversations: dict[int, list[tuple[str, str]]]) -> list[tuple]:
+    """The sorted rows of the prefix trie, by inserting one conversation after the other."""
+    nodes = {}
+    for key, turns in sorted(conversations.items()):
+        parent = None
+        for depth, turn in enumerate([("", ""), *turns]):
+            new = SimpleNamespace(depth=depth, parent=parent, chars=len(turn[1]), members=[], ends=[], below=[])
+            parent = nodes.setdefault((id(parent), turn), new)
+            parent.members.append(key)
+        parent.ends.append(str(key))
+    rows = []
+    for node in reversed(nodes.values()):
+        leaves = sum(leaves for leaves, _ in node.below) or 1
+        saved = (len(node.members) - 1) * node.chars + sum(saved for _, saved in node.below)
+        if node.parent:
+            node.parent.below.append((leaves, saved))
+        name = node.members[0], node.depth, node.parent and node.parent.members[0]
+        rows.append((*name, len(node.members), len(node.below), leaves, saved, sha256(",".join(node.ends))))
+    return sorted(rows)
+
+
+def passes_luhn(digits: str) -> bool:
+    """Whether the digits, every second one from the right doubled, have digit sums that add up to a multiple of ten."""
+    return sum(sum(divmod(int(digit) * (1 + i % 2), 10)) for i, digit in enumerate(reversed(digits))) % 10 == 0
+
+
+def certain_personal_data(text: str | None) -> list[tuple[str, int, int]]:
+    """The kind, start and end of mail and IPv4 addresses, cards and international phone numbers, by plain patterns."""
+    rules = {
+        "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda *_: True),
+        "ip": (r"[0-9]+(\.[0-9]+){3}", lambda match, _: max(map(float, match.split("."))) <= 255),
+        "card": (r"[0-9]([ -]?[0-9])+", lambda _, digits: 14 <= len(digits) <= 19 and passes_luhn(digits)),
+        "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda _, digits: 10 <= len(digits) <= 15),
+    }
+    found = [
+        (kind, *match.span())
+        for kind, (pattern, confirms) in rules.items()
+        for match in re.finditer(pattern, text or "")
+        if confirms(match[0], re.sub("[^0-9]", "", match[0]))
+    ]
+    return sorted(found, key=lambda span: span[1])
