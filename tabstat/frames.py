@@ -1,10 +1,11 @@
 """Shorthands for building DataFrames from SQL expressions and for moving model-sized results."""
 
 import json
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
+import numpy as np
 import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Row, SparkSession
@@ -14,6 +15,8 @@ from pyspark.sql.types import StructType
 
 from tabstat.functions.expressions import quote
 
+_NUMPY_TYPES = {"boolean": bool, "int": np.int32, "bigint": np.int64, "float": np.float32, "double": np.float64}
+
 
 class TooManyValuesError(ValueError):
     """A result that has to be small, such as the levels of a category, is not."""
@@ -67,6 +70,14 @@ def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     return spark.createDataFrame(pa.Table.from_arrays(arrays, schema=fields), struct)
 
 
+def stacked(parts: Iterable[Mapping[str, Any]], schema: str) -> pa.Table:
+    """Within a task, one table of numbers from any number of parts. A scalar stands for a constant column."""
+    types = {name: _NUMPY_TYPES[kind] for name, kind in map(str.split, schema.split(","))}
+    lines = [[np.empty(0, kind) for kind in types.values()]]
+    lines += [np.broadcast_arrays(*(part[name] for name in types)) for part in parts]
+    return pa.table({name: np.concatenate(pieces).astype(types[name]) for name, pieces in zip(types, zip(*lines))})
+
+
 def evaluate(spark: SparkSession, expression: str) -> Any:
     """The value of a SQL expression that reads no column."""
     return spark.sql(f"SELECT {expression} FROM VALUES (0)").collect()[0][0]
@@ -85,10 +96,3 @@ def in_parallel(spark: SparkSession, steps: Iterable[Callable[[], Any]]) -> list
     with ThreadPoolExecutor(max_workers=8) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
         return [step.result() for step in running]
-
-
-def on_executors(spark: SparkSession, compute: Callable[[Any], Any], cases: Sequence, result_type: str) -> list:
-    """Spread independent computations on model-sized data over the cluster, and return their results in order."""
-    tasks = spark.range(len(cases), numPartitions=max(min(len(cases), spark.sparkContext.defaultParallelism), 1))
-    result = F.pandas_udf(lambda numbers: numbers.map(lambda i: compute(cases[i])), result_type)
-    return [row[0] for row in tasks.select(result("id")).collect()]

@@ -1,4 +1,4 @@
-"""A forest's random draws. They are hashes of the row, the tree and the node, so any task makes the same ones."""
+"""Random draws within tasks. They are hashes of the row, tree or node they are for, so any task repeats them."""
 
 import math
 
@@ -21,9 +21,19 @@ def _below(hashes: np.ndarray, limit: int) -> np.ndarray:
     return ((hashes >> 32) * np.uint64(limit) >> 32).view(np.int64)
 
 
+def exponentials(lots: np.ndarray, stream: int) -> np.ndarray:
+    """A positive standard exponential number for each hashed key. Different streams are independent."""
+    return -np.log(((_hash(lots, stream) >> 12) + 0.5) / 2**52)
+
+
 def bootstrap_counts(lots: np.ndarray, trees: np.ndarray) -> np.ndarray:
     """How often a tree draws a row, given the hash of the row's key: a Poisson(1) number (Oza and Russell 2001)."""
-    return np.searchsorted(_POISSON_STEPS, _hash(lots, trees) >> 32, "right")
+    dice = _hash(lots, trees) >> 32
+    # Comparing with the first few steps is far quicker than a search, and settles all but one draw in fifty.
+    counts = sum((dice >= step).view(np.int8) for step in _POISSON_STEPS[:4])
+    rare = counts == 4
+    counts[rare] = np.searchsorted(_POISSON_STEPS, dice[rare], "right")
+    return counts
 
 
 def candidate_features(
