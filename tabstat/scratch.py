@@ -9,7 +9,8 @@ import tempfile
 import threading
 import uuid
 import weakref
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +22,8 @@ _scratch_folders: dict[tuple[str, str], TemporaryFolder] = {}
 _stored: weakref.WeakKeyDictionary[DataFrame, tuple[TemporaryFolder, uuid.UUID]] = weakref.WeakKeyDictionary()
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_cleaning: Counter[SparkSession] = Counter()
+_cleanup_before: dict[SparkSession, str] = {}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -82,14 +85,35 @@ def supersede(old: DataFrame | None, new: DataFrame) -> DataFrame:
 def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
     """Have Spark drop the shuffle files of each query when it ends, rather than at some later garbage collection.
 
-    A chain of stored steps then needs the disk of its largest step, not of all of them.
+    A chain of stored steps then needs the disk of its largest step, not of all of them. Threads may overlap in this.
     """
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    with _lock:
+        _cleanup_before.setdefault(spark, spark.conf.get(_SHUFFLE_CLEANUP))
+        _cleaning[spark] += 1
+        spark.conf.set(_SHUFFLE_CLEANUP, "true")
     try:
         yield
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
+        with _lock:
+            _cleaning[spark] -= 1
+            if not _cleaning[spark]:
+                del _cleaning[spark]
+                spark.conf.set(_SHUFFLE_CLEANUP, _cleanup_before.pop(spark))
+
+
+@contextmanager
+def pinned(stored: DataFrame, key: str, tasks: int, order: Sequence[str] = ()) -> Iterator[DataFrame]:
+    """Keep a stored table on the executors, partitioned and sorted by ``key``, for a loop that groups it by that key.
+
+    No step shuffles it again. A partition that is lost with its executor is rebuilt from the stored table.
+    """
+    kept = stored.repartition(tasks, key).sortWithinPartitions(key, *order).persist()
+    try:
+        # The planner trusts the layout of a cache only once it is filled.
+        kept.count()
+        yield kept
+    finally:
+        kept.unpersist()
 
 
 def check_small(df: DataFrame, max_bytes: float = math.inf) -> tuple[DataFrame, bool]:
@@ -97,12 +121,13 @@ def check_small(df: DataFrame, max_bytes: float = math.inf) -> tuple[DataFrame,
 
     Spark overestimates joins and aggregates, so a table that seems too large is stored and measured.
     """
-    limit = min(df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold(), max_bytes)
-    if _size_in_bytes(df) <= limit:
+    if is_surely_small(df, max_bytes):
         return df, True
     stored = materialize(df)
-    return stored, _size_in_bytes(stored) <= limit
+    return stored, is_surely_small(stored, max_bytes)
 
 
-def _size_in_bytes(df: DataFrame) -> int:
-    return df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+def is_surely_small(df: DataFrame, max_bytes: float = math.inf) -> bool:
+    """Whether even Spark's estimate of ``df`` is within those limits."""
+    limit = min(df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold(), max_bytes)
+    return df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
