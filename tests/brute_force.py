@@ -116,6 +116,17 @@ def shapiro_wilk(values: np.ndarray) -> tuple[float, float | None]:
     return w, floored(normal_tail((y - mean) / sd)) if n <= 5000 else None
 
 
+def joint_normality(x: np.ndarray) -> tuple[float | None, float | None]:
+    """The mean Shapiro-Wilk statistic of the symmetrically whitened columns, and its p-value."""
+    if len(x) < 12:
+        return None, None
+    left, _, right = np.linalg.svd(x - x.mean(axis=0), full_matrices=False)
+    w = np.mean([shapiro_wilk(axis)[0] for axis in (left @ right).T])
+    m, s = royston_moments(len(x))
+    v = math.log((x.shape[1] - 1 + math.exp(s * s)) / x.shape[1])
+    return w, normal_tail((math.log(1 - w) - m - s * s / 2 + v / 2) / math.sqrt(v)) if len(x) <= 5000 else None
+
+
 def with_intercept(x) -> np.ndarray:
     return np.column_stack([np.ones(len(x)), np.asarray(x, dtype=float)])
 
@@ -242,8 +253,11 @@ def matrix_merges(points: np.ndarray, linkage: str) -> pd.DataFrame:
     """The merges of a few thousand points at most, by updating the matrix of all their distances."""
     gaps, sizes, merges = np.array([distances_from(points, point) for point in points]), np.ones(len(points)), []
     np.fill_diagonal(gaps, np.inf)
+    lowest = gaps.min(axis=1)
     while len(merges) < len(points) - 1:
-        a, b = divmod(gaps.argmin(), len(points))
+        a = lowest.argmin()
+        b = gaps[a].argmin()
+        outdated = (lowest < np.inf) & ((gaps[a] == lowest) | (gaps[b] == lowest))
         merges.append((a, b, gaps[a, b]))
         if linkage == "ward":
             squares = (sizes[a] + sizes) * gaps[a] ** 2 + (sizes[b] + sizes) * gaps[b] ** 2 - sizes * gaps[a, b] ** 2
@@ -255,6 +269,9 @@ def matrix_merges(points: np.ndarray, linkage: str) -> pd.DataFrame:
         gaps[a] = gaps[:, a] = union
         gaps[b] = gaps[:, b] = gaps[a, a] = np.inf
         sizes[a] += sizes[b]
+        outdated &= gaps[a] > lowest
+        lowest = np.minimum(lowest, gaps[a])
+        lowest[outdated] = gaps[outdated].min(axis=1)
     return pd.DataFrame(merges, columns=["id_a", "id_b", "height"])
 
 
@@ -309,6 +326,18 @@ def nearest_rows(points: np.ndarray, k: int) -> list[list[int]]:
     return found
 
 
+def label_counts(train: pd.DataFrame, rows: pd.DataFrame, keys: dict) -> np.ndarray:
+    """For each row and key, the training rows with label 1 and with label 0 that share it, or what stands for none."""
+    found = []
+    for columns, zero_as_mean in keys.values():
+        for label in (1, 0):
+            counts = train[train.label == label].groupby(columns).size().rename("n").reset_index()
+            own = train[columns].merge(counts).n
+            fill = own.sum() // len(own) if zero_as_mean and len(own) else 0
+            found.append(rows[columns].merge(counts, how="left").n.fillna(fill))
+    return np.array(found, dtype=int).T
+
+
 def profile_scores(opinions: pd.DataFrame, category: str, affinity: bool, count: int, top: int | None = None):
     """Every reader's component scores, from the dense matrix of readers by levels."""
     train = opinions[opinions.label.notna()]
