@@ -9,10 +9,10 @@ from collections.abc import Sequence
 from itertools import combinations
 from statistics import NormalDist
 
-import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tabstat.frames import aggregate, derive, local_frame, project, type_of
+from tabstat.frames import aggregate, collect_bounded, derive, local_frame, project, type_of
 from tabstat.functions.distributions import (
     chi_square_p,
     f_p,
@@ -20,9 +20,9 @@ from tabstat.functions.distributions import (
     student_critical_value,
     student_two_sided_p,
 )
-from tabstat.functions.expressions import all_present, number, quote, text
+from tabstat.functions.expressions import all_present, array, number, quote, text
 from tabstat.operators.joins import attach, attach_aggregates
-from tabstat.operators.moments import Moments, is_singular, moments_by, moments_within, pooled_covariance
+from tabstat.operators.moments import covariance_table, decomposed
 from tabstat.operators.ordering import first_rows
 from tabstat.operators.quantiles import quantiles
 from tabstat.operators.summaries import basic_statistics
@@ -138,32 +138,39 @@ def pairwise_levene(df: DataFrame, value: str, group: str, by: Sequence[str] = (
     ).drop("a", "b")
 
 
-def _box_m(groups: Sequence[Moments]) -> tuple:
-    """M, its chi-square approximation (Box 1949) and the degrees of freedom."""
-    if len(groups) < 2 or any(is_singular(group.covariance) for group in groups):
-        return None, None, None
-    p, g = len(groups[0].columns), len(groups)
-    freedoms = np.array([group.n - 1 for group in groups], dtype=float)
-    own = np.array([np.linalg.slogdet(group.covariance).logabsdet for group in groups])
-    m = max(freedoms @ (np.linalg.slogdet(pooled_covariance(groups)).logabsdet - own), 0.0)
-    correction = (np.sum(1 / freedoms) - 1 / freedoms.sum()) * (2 * p**2 + 3 * p - 1) / (6 * (p + 1) * (g - 1))
-    return m, m * (1 - correction), p * (p + 1) * (g - 1) // 2
-
-
 def box_m(df: DataFrame, columns: Sequence[str], group: str, by: Sequence[str] = ()) -> DataFrame:
     """Box's test that all groups of a segment share one covariance matrix; null if any group's is singular."""
-    segments = moments_within(df, columns, group, by) if by else {(): moments_by(df, columns, group)}
-    rows = [(*segment, *_box_m(list(groups.values()))) for segment, groups in segments.items()]
-    fields = [*(f"{quote(name)} {type_of(df, name)}" for name in by), "m double, statistic double, df int"]
-    table = local_frame(df.sparkSession, rows, ", ".join(fields))
-    return derive(table, p_value=chi_square_p("statistic", "df"))
+    return box_m_of_groups(covariance_table(df, columns, [*by, group]), len(columns), by).drop("groups")
+
+
+def box_m_of_groups(groups: DataFrame, size: int, by: Sequence[str] = ()) -> DataFrame:
+    """From a ``covariance_table`` of ``size`` columns, each segment's M and its chi-square approximation (Box 1949)."""
+    entries = size * (size + 1) // 2
+    sums = aggregate(
+        groups,
+        by,
+        groups="int(count(*))",
+        own="IF(count(*) > 1 AND count(log_determinant) = count(*), sum((n - 1) * log_determinant), NULL)",
+        freedom="sum(n - 1)",
+        inverse_freedoms="sum(try_divide(1, n - 1))",
+        upper=array(f"try_divide(sum((n - 1) * upper[{i}]), sum(n - 1))" for i in range(entries)),
+    )
+    factor = number((2 * size**2 + 3 * size - 1) / (6 * (size + 1)))
+    tests = derive(
+        sums.withColumn("pooled", decomposed(F.col("upper"), size)),
+        excess="freedom * pooled.log_determinant - own",
+        m="IF(excess < 0, 0, excess)",
+        statistic=f"m * (1 - try_divide((inverse_freedoms - try_divide(1, freedom)) * {factor}, groups - 1))",
+        df=f"nvl2(m, {entries} * (groups - 1), NULL)",
+    )
+    return project(tests, [*by, "groups", "m", "statistic", "df"], p_value=chi_square_p("statistic", "df"))
 
 
 def pairwise_box_m(df: DataFrame, columns: Sequence[str], group: str) -> DataFrame:
     """Box's test for each pair of groups that have more rows than there are columns."""
-    groups = moments_by(df, columns, group, MAX_PAIRED_GROUPS)
-    usable = [level for level, found in groups.items() if found.n > len(columns)]
-    rows = [(a, b, groups[a].n, groups[b].n, *_box_m([groups[a], groups[b]])) for a, b in combinations(usable, 2)]
-    pair = ", ".join(f"{quote(f'{group}_{side}')} {type_of(df, group)}" for side in "ab")
-    table = local_frame(df.sparkSession, rows, f"{pair}, n_a bigint, n_b bigint, m double, statistic double, df int")
-    return derive(table, p_value=chi_square_p("statistic", "df"))
+    groups = materialize(covariance_table(df, columns, [group]).where(f"n > {len(columns)}"))
+    sizes = sorted(collect_bounded(project(groups, [group, "n"]), MAX_PAIRED_GROUPS, f"levels of {group}"))
+    rows = [(a, b, own, n_a, n_b) for (a, n_a), (b, n_b) in combinations(sizes, 2) for own in (a, b)]
+    levels = ", ".join(f"{quote(name)} {type_of(df, group)}" for name in (f"{group}_a", f"{group}_b", group))
+    pairs = local_frame(df.sparkSession, rows, f"{levels}, n_a bigint, n_b bigint")
+    return box_m_of_groups(attach(pairs, groups, [group], "inner"), len(columns), pairs.drop(group).columns)

@@ -4,9 +4,11 @@ from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame, Row
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import functions as F
 
-from tabstat.frames import aggregate, collect_bounded, derive, local_frame
+from tabstat.frames import aggregate, collect_bounded, derive, local_frame, project
 from tabstat.functions.expressions import all_present, array, linear, number, quote, sum_of_squares
 
 MAX_GROUPS = 10_000
@@ -14,6 +16,8 @@ MAX_GROUPS = 10_000
 # A correlation matrix with a smaller eigenvalue cannot be told from a singular one.
 _SMALLEST_EIGENVALUE = 1e-12
 
+_DECOMPOSITION = {"log_determinant": "double", "inverse_root": "array<double>"}
+
 
 @dataclass(frozen=True)
 class Moments:
@@ -71,6 +75,50 @@ def moments_within(
     return segments
 
 
+def covariance_table(df: DataFrame, columns: Sequence[str], by: Sequence[str], tolerance: float = 0.0) -> DataFrame:
+    """The moments of any number of groups, as a table that stays on the cluster.
+
+    It has ``n``, ``mean``, and the covariance's ``upper`` triangle, ``log_determinant`` and symmetric ``inverse_root``.
+    The last two are null if the covariance is singular. With a ``tolerance``, it counts as such as soon as a deviation
+    is below that share of its mean, or the determinant of the correlations is below it.
+    """
+    size = len(columns)
+    diagonal = np.flatnonzero(np.equal(*np.triu_indices(size)))
+    varies = (
+        f"minimum[{i}] < maximum[{i}] AND sqrt(upper[{at}]) >= {number(tolerance)} * abs(mean[{i}])"
+        for i, at in enumerate(diagonal)
+    )
+    usable = F.expr(f"IF(n > {size} AND {' AND '.join(varies)}, upper, NULL)")
+    groups = _moment_rows(df, columns, by).withColumn("found", decomposed(usable, size, tolerance))
+    return project(groups, [*by, "n", "mean", "upper"], **{name: f"found.{name}" for name in _DECOMPOSITION})
+
+
+def decomposed(upper: Column, size: int, tolerance: float = 0.0) -> Column:
+    """The ``log_determinant`` and ``inverse_root`` of covariances with these upper triangles, a batch at a time."""
+
+    @F.arrow_udf(f"struct<{', '.join(map(': '.join, _DECOMPOSITION.items()))}>")
+    def decompose(triangles: pa.Array) -> pa.Array:
+        first, second = np.triu_indices(size)
+        entries = triangles.flatten().to_numpy(zero_copy_only=False).reshape(-1, len(first))
+        matrices, usable = np.zeros((len(triangles), size, size)), triangles.is_valid().to_numpy(zero_copy_only=False)
+        given = np.flatnonzero(usable)[:, None]
+        matrices[given, first, second] = matrices[given, second, first] = entries
+        variances = matrices.diagonal(axis1=1, axis2=2)
+        usable &= np.isfinite(matrices).all(axis=(1, 2)) & (variances > 0).all(axis=1)
+        matrices[~usable] = np.eye(size)
+        # Correlations have no units, so their eigenvalues tell a singular matrix from a badly scaled one.
+        spectrum = np.linalg.eigvalsh(matrices / np.sqrt(variances[:, :, None] * variances[:, None, :]))
+        usable &= (spectrum[:, 0] >= _SMALLEST_EIGENVALUE) & (spectrum.prod(axis=1) >= tolerance)
+        matrices[~usable], spectrum[~usable] = np.eye(size), 1
+        directions, deviations, _ = np.linalg.svd(np.linalg.cholesky(matrices))
+        roots = (directions / deviations[:, None, :] @ directions.mT).ravel()
+        roots = pa.ListArray.from_arrays(np.arange(len(matrices) + 1) * size**2, roots)
+        found = [np.log(spectrum * variances).sum(axis=1), roots]
+        return pa.StructArray.from_arrays(found, list(_DECOMPOSITION), mask=pa.array(~usable))
+
+    return decompose(upper)
+
+
 def _moment_rows(df: DataFrame, columns: Sequence[str], by: Sequence[str]) -> DataFrame:
     values = [f"double({quote(name)})" for name in columns]
     return aggregate(

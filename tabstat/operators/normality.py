@@ -6,15 +6,15 @@ beyond that.
 
 from collections.abc import Sequence
 
-import numpy as np
 from pyspark.sql import DataFrame
 
-from tabstat.frames import aggregate, derive, local_frame, project, type_of
+from tabstat.frames import aggregate, derive, project
 from tabstat.functions.distributions import normal_upper_p, reported, with_normal_quantile
-from tabstat.functions.expressions import all_present, polynomial, quote
+from tabstat.functions.expressions import all_present, array, polynomial, quote
 from tabstat.operators.joins import attach
-from tabstat.operators.moments import is_singular, moments_by
+from tabstat.operators.moments import covariance_table
 from tabstat.operators.ordering import with_positions
+from tabstat.scratch import materialize
 
 MAX_SIZE_FOR_P = 5000
 
@@ -74,28 +74,31 @@ def _statistic(df: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
     return project(weighted, [*by, "n"], w="IF(ratio > 1, 1, ratio)")
 
 
-def multivariate_shapiro_wilk(df: DataFrame, columns: Sequence[str], group: str) -> DataFrame:
-    """The test of joint normality of Villaseñor-Alva and González-Estrada (2009), per group.
+def multivariate_shapiro_wilk(df: DataFrame, columns: Sequence[str], group: str, by: Sequence[str] = ()) -> DataFrame:
+    """The test of joint normality of Villaseñor-Alva and González-Estrada (2009), per group of each segment.
 
     ``w`` is the mean Shapiro-Wilk statistic of the symmetrically whitened columns. It is null for fewer than
     twelve rows or a singular covariance.
     """
-    spark, group_column = df.sparkSession, f"{quote(group)} {type_of(df, group)}"
-    groups = moments_by(df, columns, group)
-    axes = []
-    for level, found in groups.items():
-        if found.n >= _LARGE_FROM and not is_singular(found.covariance):
-            variances, directions = np.linalg.eigh(found.covariance)
-            root = directions / np.sqrt(variances) @ directions.T
-            axes += [(level, axis, found.mean, weights) for axis, weights in enumerate(root)]
-    axes = local_frame(spark, axes, f"{group_column}, _axis int, _mean array<double>, _weights array<double>")
-    whitened = " + ".join(f"({quote(name)} - _mean[{i}]) * _weights[{i}]" for i, name in enumerate(columns))
-    per_axis = _statistic(attach(df, axes, [group], "inner"), whitened, [group, "_axis"])
-    sizes = local_frame(spark, [(level, found.n) for level, found in groups.items()], f"{group_column}, n bigint")
+    return joint_normality(df, materialize(covariance_table(df, columns, [*by, group])), columns, [*by, group])
+
+
+def joint_normality(df: DataFrame, groups: DataFrame, columns: Sequence[str], by: Sequence[str]) -> DataFrame:
+    """The same test, given the stored ``covariance_table`` of the groups. There may be any number of them."""
+    size = len(columns)
+    testable = groups.where(f"n >= {_LARGE_FROM} AND inverse_root IS NOT NULL")
+    complete = project(df.where(all_present(columns)), [*by, *columns])
+    rows = attach(complete, project(testable, by, _mean="mean", _root="inverse_root"), by, "inner")
+    whitened = array(
+        " + ".join(f"({quote(name)} - _mean[{i}]) * _root[{axis * size + i}]" for i, name in enumerate(columns))
+        for axis in range(size)
+    )
+    values = rows.selectExpr(*map(quote, by), f"posexplode({whitened}) AS (_axis, _value)")
+    means = aggregate(_statistic(values, "_value", [*by, "_axis"]), by, w="avg(w)")
     averaged = derive(
-        sizes.join(aggregate(per_axis, [group], w="avg(w)"), group, "left"),
+        project(groups, [*by, "n"]).join(means, list(by), "left"),
         single_variance=f"exp(2 * {polynomial(_LARGE_LOG_SD, 'ln(n)')})",
         variance=f"ln(({len(columns) - 1} + exp(single_variance)) / {len(columns)})",
         z=f"(ln(1 - w) - {polynomial(_LARGE_MEAN, 'ln(n)')} - (single_variance - variance) / 2) / sqrt(variance)",
     )
-    return project(averaged, [group, "n", "w"], p_value=f"IF(n > {MAX_SIZE_FOR_P}, NULL, {normal_upper_p('z')})")
+    return project(averaged, [*by, "n", "w"], p_value=f"IF(n > {MAX_SIZE_FOR_P}, NULL, {normal_upper_p('z')})")
