@@ -4,15 +4,17 @@ Every encoder is fitted on training rows and applied by ``transform``, so traini
 columns. Labels are 0 or 1. What an encoder learns per key stays a table on the cluster.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from tabstat.frames import aggregate, project
+from tabstat.frames import aggregate, derive, project
 from tabstat.functions.expressions import all_present, array, quote
 from tabstat.functions.scalars import indicator
-from tabstat.operators.joins import attach, attach_all
+from tabstat.operators.folds import count_by_fit, fit_columns
+from tabstat.operators.joins import attach, attach_around
 from tabstat.operators.ordering import with_positions
 from tabstat.operators.reshaping import level_names, levels_of, with_slot
 from tabstat.scratch import materialize
@@ -54,41 +56,77 @@ class OneHot:
         return [indicator(f"_slot = {slot}") for slot in range(len(self.levels))]
 
 
-def label_counts(train: DataFrame, keys: Sequence[str], label: str) -> DataFrame:
-    """Per key, the numbers of ``positives`` and ``negatives``."""
-    return aggregate(train, keys, positives=f"count_if({quote(label)} = 1)", negatives=f"count_if({quote(label)} = 0)")
+def _labels(label: str) -> dict[str, str]:
+    return {"positives": f"{quote(label)} = 1", "negatives": f"{quote(label)} = 0"}
+
+
+def label_counts(train: DataFrame, keys: Sequence[str], label: str, folds: int = 0) -> DataFrame:
+    """Per key, the numbers of ``positives`` and ``negatives``; with ``folds``, those that each ``fit`` learns from."""
+    return count_by_fit(train.groupBy(*map(quote, keys)), _labels(label), folds)
+
+
+class CountKey(NamedTuple):
+    """With ``zero_as_mean``, no rows means no evidence, and is encoded as the training rows' mean count."""
+
+    columns: Sequence[str]
+    zero_as_mean: bool = False
 
 
 @dataclass(frozen=True)
 class LabelCounts:
-    """How many training rows with each label share a row's key, as ``<name>_1`` and ``<name>_0``."""
+    """For each named key, how many training rows with each label share a row's, as ``<name>_1`` and ``<name>_0``.
 
-    keys: Sequence[str]
-    table: DataFrame
-    fills: dict[str, int]
+    ``fills`` has what stands for a count of zero, by column and fit.
+    """
+
+    lookups: Sequence[tuple[DataFrame, Sequence[str]]]
+    fills: Mapping[str, Sequence[int]]
+    folds: int
 
     @classmethod
-    def fit(cls, train: DataFrame, name: str, keys: Sequence[str], label: str, zero_as_mean: bool) -> "LabelCounts":
-        """With ``zero_as_mean``, no rows means no evidence, and is encoded as the training rows' mean count."""
-        counts = label_counts(train.where(all_present(keys)), keys, label)
-        table = materialize(project(counts, keys, **{f"{name}_1": "positives", f"{name}_0": "negatives"}))
-        fills = dict.fromkeys(table.columns[-2:], 0)
-        if zero_as_mean:
-            rows = f"cast({' + '.join(map(quote, fills))} AS decimal(18, 0))"
-            means = {
-                column: f"coalesce(sum({rows} * {quote(column)}) div sum(IF({quote(column)} > 0, {rows}, NULL)), 0)"
-                for column in fills
-            }
-            fills = aggregate(table, [], **means).collect()[0].asDict()
-        return cls(keys, table, fills)
-
-
-def with_label_counts(df: DataFrame, encoders: Sequence[LabelCounts]) -> DataFrame:
-    """Add both columns of each encoder. A key that holds a null matches nothing."""
-    joined = attach_all(df, [(encoder.table, encoder.keys) for encoder in encoders])
-    fills = {name: fill for encoder in encoders for name, fill in encoder.fills.items()}
-    counts = {name: f"IF({quote(name)} > 0, {quote(name)}, {fill}L)" for name, fill in fills.items()}
-    return project(joined, df.columns, **counts)
+    def fit(cls, train: DataFrame, keys: Mapping[str, CountKey], label: str, folds: int = 0) -> "LabelCounts":
+        """Count for all keys, and for all ``folds``, as the grouping sets of one aggregate."""
+        columns, by = sorted({name for key in keys.values() for name in key.columns}), fit_columns(folds)
+        # A set's grouping id has a bit for each column that it leaves out, the last column's lowest.
+        ids = {
+            name: sum(2**bit for bit, column in enumerate(reversed(columns)) if column not in key.columns)
+            for name, key in keys.items()
+        }
+        sets = {ids[name]: list(map(quote, key.columns)) for name, key in keys.items()}
+        groups = train.groupingSets(list(sets.values()), *map(quote, columns))
+        counted = count_by_fit(groups, _labels(label), folds, _set="grouping_id()")
+        complete = " OR ".join(f"(_set = {ids[name]} AND {all_present(key.columns)})" for name, key in keys.items())
+        table = materialize(counted.where(complete).sortWithinPartitions("_set"))
+
+        rows = "cast(positives + negatives AS decimal(18, 0))"
+        means = {side: f"nvl(sum({rows} * {side}) div sum(IF({side} > 0, {rows}, NULL)), 0)" for side in _labels(label)}
+        averaged = aggregate(table if folds else derive(table, fit="0"), ["_set", "fit"], **means)
+        found = {row[:2]: row[2:] for row in averaged.collect()}
+        lookups, fills = [], {}
+        for name, key in keys.items():
+            on, sides = [*by, *key.columns], {f"{name}_1": "positives", f"{name}_0": "negatives"}
+            lookups.append((project(table.where(f"_set = {ids[name]}"), on, **sides), on))
+            own = [found.get((ids[name], fit), (0, 0)) if key.zero_as_mean else (0, 0) for fit in range(folds or 1)]
+            fills |= dict(zip(sides, zip(*own)))
+        return cls(lookups, fills, folds)
+
+    @property
+    def names(self) -> list[str]:
+        """The names of the count columns."""
+        return list(self.fills)
+
+    def transform(self, df: DataFrame, entity: str, also: Sequence[tuple[DataFrame, Sequence[str]]] = ()) -> DataFrame:
+        """Add all counts to stored rows, which name their ``fit`` if there are folds. A null matches nothing.
+
+        ``entity`` is the column that many of the keys share. The tables in ``also`` are looked up in the same shuffles.
+        """
+        joined, fit = attach_around(df, entity, [*self.lookups, *also]), "fit" if self.folds else "0"
+        counts = {
+            name: f"IF({quote(name)} > 0, {quote(name)}, {array(f'{fill}L' for fill in fills)}[{fit}])"
+            for name, fills in self.fills.items()
+        }
+        others = {name: quote(name) for table, on in also for name in table.columns if name not in on}
+        return project(joined, df.columns, **counts, **others)
 
 
 def with_label_rate(df: DataFrame, train: DataFrame, keys: Sequence[str], label: str, name: str) -> DataFrame:

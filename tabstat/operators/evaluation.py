@@ -13,6 +13,7 @@ from tabstat.functions.distributions import beta_quantile, binomial_upper_p, chi
 from tabstat.functions.expressions import all_present, array, count_passed, number
 from tabstat.operators.moments import Moments
 from tabstat.operators.ordering import with_running_counts
+from tabstat.operators.reshaping import pivot_long
 
 MAX_THRESHOLDS = 10_000
 CONFUSION_COUNTS = ("tp", "fp", "fn", "tn")
@@ -68,6 +69,12 @@ def f1_score(label: str, probability: str) -> str:
     return f"try_divide(2 * count_if({actual} AND {predicted}), count_if({actual}) + count_if({predicted}))"
 
 
+def over_folds(scores: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """From one row per fold, each score's number of ``folds`` with a value, its ``mean`` and its deviation ``sd``."""
+    stacked = pivot_long(scores, [], columns).withColumnRenamed("variable", "score")
+    return aggregate(stacked, ["score"], folds="count(value)", mean="avg(value)", sd="stddev(value)")
+
+
 def regression_metrics(df: DataFrame, truth: str, prediction: str, by: Sequence[str] = ()) -> DataFrame:
     """``n``, ``rmse``, ``mae`` and ``r2``, the squared correlation of prediction and truth."""
     return aggregate(

@@ -7,12 +7,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.group_ops import PandasCogroupedOps
 
 from tabstat.frames import aggregate, derive, project, shuffle_partitions, type_of
-from tabstat.functions.expressions import listed, quote
-from tabstat.scratch import check_small
+from tabstat.functions.expressions import all_present, listed, quote
+from tabstat.scratch import check_small, is_surely_small
 
 # Keys with a larger share of the rows are salted. Milder skew is left to adaptive execution.
 HOT_KEY_SHARE = 0.001
 
+# Salts are hashed to tasks, so it takes several for each to even them out.
+_SALTS_PER_TASK = 16
+
 
 def attach(
     facts: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left", skewed_like: DataFrame | None = None
@@ -49,6 +52,61 @@ def attach_all(
     return facts
 
 
+def attach_around(facts: DataFrame, entity: str, lookups: Iterable[tuple[DataFrame, Sequence[str]]]) -> DataFrame:
+    """Left-join stored facts to any number of tables with one row per key, shuffling the facts twice at most.
+
+    Keys without ``entity`` describe the fact's item. They are looked up once for each distinct item, and the facts join
+    the result. All keys with ``entity`` then share one partitioning by it.
+    """
+    small, of_items, of_entities = [], [], []
+    for table, on in lookups:
+        (small if is_surely_small(table) else of_entities if entity in on else of_items).append((table, list(on)))
+    joined = facts
+    if of_items:
+        item = sorted({name for _, on in of_items for name in on})
+        # Unlike their fields, two structs are equal even where both hold a null.
+        key = {"_item": f"struct({listed(item)})"}
+        items = attach_all(project(facts, item).distinct(), of_items, skewed_like=facts)
+        keyed = derive(facts, **key)
+        joined = attach(keyed, derive(items, **key).drop(*item), ["_item"]).drop("_item")
+    return attach_all(_look_up_in_partitions(joined, facts, entity, of_entities) if of_entities else joined, small)
+
+
+def _look_up_in_partitions(
+    joined: DataFrame, facts: DataFrame, entity: str, lookups: Sequence[tuple[DataFrame, list[str]]]
+) -> DataFrame:
+    """Partition facts and tables by entity and salt. A hot entity's entries go only to the salts that ask for them.
+
+    A join on more columns would shuffle again, so such entries are mixed in with the facts and passed on by a window.
+    """
+    is_hot = _is_among([quote(entity)], _hot_keys(facts, {(entity,)})[entity,])
+    tasks, place = shuffle_partitions(facts), [entity, "_salt"]
+    salt = f"IF({is_hot}, int(pmod(xxhash64({listed(facts.columns)}), {_SALTS_PER_TASK * tasks})), 0)"
+    mixed, by_window, by_join = derive(joined, _salt=salt), {}, []
+    for table, on in lookups:
+        table = derive(table, **{entity: f"try_cast({quote(entity)} AS {type_of(facts, entity)})"})
+        asked = project(facts.where(is_hot), on, _salt=salt).distinct().join(table.where(is_hot), on)
+        entries = derive(table.where(f"{all_present(on)} AND ({is_hot}) IS NOT TRUE"), _salt="0").unionByName(asked)
+        if on == [entity]:
+            by_join.append(entries)
+        else:
+            by_window[name := f"_entry{len(by_window)}"] = on
+            packed = project(entries, [*on, "_salt"], **{name: f"struct({listed(table.drop(*on).columns)})"})
+            mixed = mixed.unionByName(packed, allowMissingColumns=True)
+    mixed = mixed.repartition(tasks, *map(quote, place))
+    for name, on in by_window.items():
+        found = f"first({name}, true) OVER (PARTITION BY _salt, {listed(on)})"
+        mixed = derive(mixed, _is_fact=f"{name} IS NULL", **{name: found}).where("_is_fact").drop("_is_fact")
+    found = mixed.select(*map(quote, joined.columns), "_salt", *(f"{name}.*" for name in by_window))
+    for entries in by_join:
+        found = found.join(entries, place, "left")
+    return found.drop("_salt")
+
+
+def _is_among(keys: Sequence[str], hashes: Sequence[int]) -> str:
+    return f"xxhash64({', '.join(keys)}) IN ({', '.join(f'{value}L' for value in hashes) or 'NULL'})"
+
+
 def _hot_keys(facts: DataFrame, keys: set[tuple[str, ...]]) -> dict[tuple[str, ...], list[int]]:
     """Per key, the hashes of all values above ``HOT_KEY_SHARE`` and of some others, at most its inverse in number."""
     if not keys:
@@ -62,7 +120,7 @@ def _salted_join(facts: DataFrame, table: DataFrame, on: Sequence[str], how: str
         # Equal keys have equal hashes only if they have the same type.
         casts = {key: f"try_cast({quote(key)} AS {type_of(facts, key)})" for key in on}
         keys = [quote(key) if type_of(side, key) == type_of(facts, key) else casts[key] for key in on]
-        return f"xxhash64({', '.join(keys)}) IN ({', '.join(f'{value}L' for value in hot) or 'NULL'})"
+        return _is_among(keys, hot)
 
     # The partition a row comes from separates even identical rows, and is the same when a task is retried.
     salts = shuffle_partitions(facts)

@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabstat.frames import aggregate, derive, project
-from tabstat.functions.expressions import all_present, quote
+from tabstat.functions.expressions import all_present
 from tabstat.operators.encoding import label_counts
+from tabstat.operators.folds import fit_columns
 from tabstat.operators.joins import attach
 from tabstat.operators.reshaping import level_array, level_names, levels_of, pivot_wide, with_slot
 from tabstat.operators.summaries import top_levels
@@ -34,7 +35,10 @@ class Measure(Enum):
 
 @dataclass(frozen=True)
 class Profile:
-    """``counts`` has the ratings of each profiled level, and ``activity`` one row per entity with any rating."""
+    """``counts`` has the ratings of each profiled level, and ``activity`` one row per entity with any rating.
+
+    With ``folds``, every entity has a profile for each ``fit``, and the rows to be encoded name theirs.
+    """
 
     entity: str
     category: str
@@ -42,26 +46,40 @@ class Profile:
     counts: DataFrame
     activity: DataFrame
     top: int | None
+    folds: int
 
     @classmethod
     def fit(
-        cls, train: DataFrame, entity: str, category: str, label: str, measure: Measure, top: int | None = None
+        cls,
+        train: DataFrame,
+        entity: str,
+        category: str,
+        label: str,
+        measure: Measure,
+        top: int | None = None,
+        folds: int = 0,
     ) -> "Profile":
         """Profile all non-null levels, or the ``top`` most rated, which then also have their ``rank``.
 
         Activity always includes the ratings of null and dropped levels.
         """
-        counts = materialize(label_counts(train.where(all_present([entity, label])), [entity, category], label))
-        activity = aggregate(counts, [entity], activity="sum(positives + negatives)")
+        rated, by = train.where(all_present([entity, label])), fit_columns(folds)
+        counts = materialize(label_counts(rated, [entity, category], label, folds))
+        activity = aggregate(counts, [*by, entity], activity="sum(positives + negatives)")
         if top is not None:
-            leaders = materialize(top_levels(counts, category, top, "positives + negatives").drop("frequency"))
-            counts = attach(counts, leaders, [category], "inner")
-        return cls(entity, category, measure, counts.where(all_present([category])), activity, top)
+            leaders = materialize(top_levels(counts, category, top, "positives + negatives", by).drop("frequency"))
+            counts = attach(counts, leaders, [*by, category], "inner")
+        return cls(entity, category, measure, counts.where(all_present([category])), activity, top, folds)
+
+    @property
+    def owner(self) -> list[str]:
+        """The columns that identify one entity's profile."""
+        return [*fit_columns(self.folds), self.entity]
 
     @cached_property
     def weighted_cells(self) -> DataFrame:
         """One row per entity and rated level, with its ``value`` and the entity's ``activity``."""
-        return derive(attach(self.counts, self.activity, [self.entity], "inner"), value=self.measure.value)
+        return derive(attach(self.counts, self.activity, self.owner, "inner"), value=self.measure.value)
 
     @property
     def cells(self) -> DataFrame:
@@ -74,25 +92,25 @@ class Profile:
 
     def with_own_value(self, df: DataFrame, name: str) -> DataFrame:
         """Add the value of each row's entity for that row's own level; null if it never rated that level."""
-        keys = [self.entity, self.category]
+        keys = [*self.owner, self.category]
         return project(attach(df, project(self.cells, keys, **{name: "value"}), keys), [*df.columns, name])
 
     def with_columns(self, df: DataFrame, levels: Sequence, unseen: float | None = None) -> DataFrame:
         """Add one column per level: 0 if the entity never rated it, and ``unseen`` for an unknown entity."""
-        wide = pivot_wide(self._with_idle_entities(), [self.entity], self.category, "value", levels, "0D")
+        wide = pivot_wide(self._with_idle_entities(), self.owner, self.category, "value", levels, "0D")
         names = level_names(self.category, levels)
-        joined = project(attach(df, wide, [self.entity]), [*df.columns, *names])
+        joined = project(attach(df, wide, self.owner), [*df.columns, *names])
         return joined if unseen is None else joined.fillna(unseen, names)
 
     def with_rows(self, df: DataFrame, levels: Sequence, name: str) -> DataFrame:
         """The long form of ``with_columns``: every row of ``df`` once per level."""
         slotted = with_slot(self._with_idle_entities(), self.category, levels)
         values = "map_from_entries(collect_list(IF(_slot >= 0, struct(_slot, value), NULL)))"
-        joined = attach(df, aggregate(slotted, [self.entity], _values=values), [self.entity])
+        joined = attach(df, aggregate(slotted, self.owner, _values=values), self.owner)
         each_level = F.posexplode(level_array(self.counts, self.category, levels)).alias("_slot", self.category)
         value = "nvl2(_values, coalesce(try_element_at(_values, _slot), 0), NULL)"
         return project(joined.select("*", each_level), [*df.columns, self.category], **{name: value})
 
     def _with_idle_entities(self) -> DataFrame:
         """The cells and an empty row per entity, so that one who rated only null or dropped levels is known."""
-        return self.cells.unionByName(self.activity.select(quote(self.entity)), allowMissingColumns=True)
+        return self.cells.unionByName(project(self.activity, self.owner), allowMissingColumns=True)

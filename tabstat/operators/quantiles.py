@@ -9,7 +9,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from tabstat.frames import aggregate, derive, project
-from tabstat.functions.expressions import all_present, array, number, share_of, text
+from tabstat.functions.expressions import all_present, array, number, quote, share_of, text
+from tabstat.operators.folds import count_outside
 from tabstat.operators.ordering import with_running_counts
 from tabstat.operators.reshaping import pivot_long
 
@@ -70,8 +71,29 @@ def quantiles(df: DataFrame, value: str, probabilities: Mapping[str, float], by:
 def medians(df: DataFrame, values: Mapping[str, str], by: Sequence[str] = ()) -> DataFrame:
     """One row per group with the median of each named expression, all found in the same pass."""
     stacked = pivot_long(project(df, by, **values), by, list(values))
-    found = quantiles(stacked, "value", {"median": 0.5}, [*by, "variable"])
-    return aggregate(found, by, **{name: f"max(IF(variable = {text(name)}, median, NULL))" for name in values})
+    return _side_by_side(quantiles(stacked, "value", {"median": 0.5}, [*by, "variable"]), list(values), by)
+
+
+def medians_by_fit(df: DataFrame, values: Mapping[str, str], folds: int, by: Sequence[str] = ()) -> DataFrame:
+    """The ``medians`` that each ``fit`` finds outside its fold, for the groups in which it has a value.
+
+    The values are put in order once. Each carries a count for every fit, and all these run along the same order.
+    """
+    keys, counted = [*by, "variable"], {f"n{fit}": count_outside("true", fit) for fit in range(folds)}
+    stacked = pivot_long(project(df, [*by, "fold"], **values), [*by, "fold"], list(values))
+    counts = aggregate(stacked.where(all_present([*by, "value"])), [*keys, "value"], **counted)
+    spans = array(
+        f"struct({fit} AS fit, running_{n} - {n} AS _first, running_{n} - 1 AS _last, total_{n} AS total_frequency)"
+        for fit, n in enumerate(counted)
+    )
+    running = with_running_counts(counts, list(counted), "value", keys)
+    by_fit = running.selectExpr(*map(quote, keys), "value", f"inline({spans})")
+    middle = by_fit.where(f"_first <= least(_last, ceil({_position(0.5)})) AND _last >= floor({_position(0.5)})")
+    return _side_by_side(_interpolate(middle, {"median": 0.5}, ["fit", *keys]), list(values), ["fit", *by])
+
+
+def _side_by_side(found: DataFrame, names: Sequence[str], by: Sequence[str]) -> DataFrame:
+    return aggregate(found, by, **{name: f"max(IF(variable = {text(name)}, median, NULL))" for name in names})
 
 
 def approximate_quantiles(

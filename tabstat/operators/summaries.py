@@ -90,14 +90,14 @@ def flag_frequencies(df: DataFrame, flags: Sequence[str]) -> DataFrame:
     return derive(counts, percent="try_divide(100 * frequency, n)")
 
 
-def level_counts(df: DataFrame, column: str, weight: str = "1") -> DataFrame:
+def level_counts(df: DataFrame, column: str, weight: str = "1", by: Sequence[str] = ()) -> DataFrame:
     """The ``frequency`` of every non-null level of a column."""
-    return aggregate(df.where(all_present([column])), [column], frequency=f"sum({weight})")
+    return aggregate(df.where(all_present([column])), [*by, column], frequency=f"sum({weight})")
 
 
-def top_levels(df: DataFrame, column: str, n: int, weight: str = "1") -> DataFrame:
+def top_levels(df: DataFrame, column: str, n: int, weight: str = "1", by: Sequence[str] = ()) -> DataFrame:
     """The ``n`` most frequent non-null levels with their ``rank``; ties go to the smaller level."""
-    return first_rows(level_counts(df, column, weight), n, [F.desc("frequency"), quote(column)])
+    return first_rows(level_counts(df, column, weight, by), n, [F.desc("frequency"), quote(column)], by)
 
 
 def frequency_table(df: DataFrame, column: str) -> DataFrame:

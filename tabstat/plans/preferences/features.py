@@ -1,7 +1,7 @@
 """The features of the preference model. Every encoder is fitted on training rows only.
 
 A training row's own label is part of its counts and profiles, so scores on rows that were encoded together with
-the fitted ones are optimistic.
+the fitted ones are optimistic. Fitted with folds, the encoders give each fold features that none of its labels entered.
 """
 
 from collections.abc import Sequence
@@ -12,9 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tabstat.frames import derive, in_parallel, local_frame, project
 from tabstat.functions.expressions import listed
-from tabstat.models.profile_components import ProfileComponents, fit_profile_components
-from tabstat.operators.encoding import LabelCounts, OneHot, label_counts, with_label_counts
-from tabstat.operators.joins import attach
+from tabstat.models.profile_components import (
+    ComponentsByFit,
+    ProfileComponents,
+    fit_components_by_fit,
+    fit_profile_components,
+)
+from tabstat.operators.encoding import CountKey, LabelCounts, OneHot, label_counts
+from tabstat.operators.folds import for_each_fit
 from tabstat.operators.profiles import Measure, Profile
 from tabstat.operators.reshaping import level_names, numeric_columns
 from tabstat.plans.preferences.inputs import (
@@ -26,7 +31,7 @@ from tabstat.plans.preferences.inputs import (
     all_opinions,
     enrich_opinions,
 )
-from tabstat.scratch import materialize
+from tabstat.scratch import check_small, materialize
 from tabstat.sources.outputs import Outputs
 from tabstat.sources.tables import VOTE_COLUMNS
 
@@ -35,13 +40,13 @@ TOP_AUTHORS = 500
 
 # The keys of the label counts. Where a key has many levels, a count of zero is lack of evidence and takes the mean.
 COUNT_KEYS = {
-    "genre": (["genre"], False),
-    "title": (["title"], True),
-    "author": (["author"], True),
-    "reader_genre": ([READER, "genre"], False),
-    "reader_author": ([READER, "author"], True),
-    "reader_publisher": ([READER, "publisher"], True),
-    "reader_year": ([READER, "year_bin"], False),
+    "genre": CountKey(["genre"]),
+    "title": CountKey(["title"], zero_as_mean=True),
+    "author": CountKey(["author"], zero_as_mean=True),
+    "reader_genre": CountKey([READER, "genre"]),
+    "reader_author": CountKey([READER, "author"], zero_as_mean=True),
+    "reader_publisher": CountKey([READER, "publisher"], zero_as_mean=True),
+    "reader_year": CountKey([READER, "year_bin"]),
 }
 
 # The affinity profiles that are compressed: the category, how many of its levels, and how many components.
@@ -51,34 +56,32 @@ COMPRESSED_PROFILES = {
     "publisher": ("publisher", None, 1),
     "year": ("year_bin", None, 1),
 }
+COMPONENT_COLUMNS = [f"{name}_pc{i + 1}" for name, (*_, count) in COMPRESSED_PROFILES.items() for i in range(count)]
 
 _PAIR = ["subset", READER, BOOK]
-_COUNTS = [f"{name}_{label}" for name in COUNT_KEYS for label in (1, 0)]
-_NO_FEATURES = (READER, LABEL, "year", "year_bin", "copy", "fold")
-
+_NO_FEATURES = (READER, LABEL, "year", "year_bin", "copy", "fold", "fit")
 
-def _fit_counts(train: DataFrame) -> list[LabelCounts]:
-    fits = [partial(LabelCounts.fit, train, name, keys, LABEL, as_mean) for name, (keys, as_mean) in COUNT_KEYS.items()]
-    return in_parallel(train.sparkSession, fits)
+_Components = dict[str, ProfileComponents | ComponentsByFit]
 
 
 def _fit_flags(train: DataFrame) -> list[OneHot]:
     return [OneHot.fit(train, "gender", drop_first=True), OneHot.fit(train, "genre")]
 
 
-def _fit_genres(train: DataFrame) -> Profile:
-    return Profile.fit(train, READER, "genre", LABEL, Measure.AFFINITY)
+def _fit_genres(train: DataFrame, folds: int = 0) -> Profile:
+    return Profile.fit(train, READER, "genre", LABEL, Measure.AFFINITY, folds=folds)
 
 
-def _fit_components(train: DataFrame, names: Sequence[str]) -> dict[str, ProfileComponents]:
-    def fit(name: str) -> ProfileComponents:
+def _fit_components(train: DataFrame, names: Sequence[str], folds: int = 0) -> _Components:
+    def fit(name: str) -> ProfileComponents | ComponentsByFit:
         category, top, count = COMPRESSED_PROFILES[name]
-        return fit_profile_components(Profile.fit(train, READER, category, LABEL, Measure.AFFINITY, top), count)
+        profile = Profile.fit(train, READER, category, LABEL, Measure.AFFINITY, top, folds)
+        return fit_components_by_fit(profile, count) if folds else fit_profile_components(profile, count)
 
     return dict(zip(names, in_parallel(train.sparkSession, [partial(fit, name) for name in names])))
 
 
-def _with_components(readers: DataFrame, components: dict[str, ProfileComponents]) -> DataFrame:
+def _with_components(readers: DataFrame, components: _Components) -> DataFrame:
     for name, model in components.items():
         readers = model.transform(readers, f"{name}_pc", COMPRESSED_PROFILES[name][2])
     return readers
@@ -88,22 +91,50 @@ def _with_components(readers: DataFrame, components: dict[str, ProfileComponents
 class PreferenceFeatures:
     """All fitted encoders. Any enriched opinions get the same features from them, in the same order."""
 
-    counts: Sequence[LabelCounts]
+    counts: LabelCounts
     flags: Sequence[OneHot]
     genres: Profile
-    components: dict[str, ProfileComponents]
+    components: _Components
 
     @classmethod
-    def fit(cls, train: DataFrame) -> "PreferenceFeatures":
-        """Fit on stored, labelled rows of ``opinions_enriched``."""
-        fits = (_fit_counts, _fit_flags, _fit_genres, partial(_fit_components, names=list(COMPRESSED_PROFILES)))
-        return cls(*in_parallel(train.sparkSession, [partial(fit, train) for fit in fits]))
+    def fit(cls, train: DataFrame, folds: int = 0) -> "PreferenceFeatures":
+        """Fit on stored, labelled rows of ``opinions_enriched``; with ``folds``, once without each ``fold``.
+
+        The flags use no label, and have one layout for all folds.
+        """
+        fits = [
+            partial(LabelCounts.fit, train, COUNT_KEYS, LABEL, folds),
+            partial(_fit_flags, train),
+            partial(_fit_genres, train, folds),
+            partial(_fit_components, train, list(COMPRESSED_PROFILES), folds),
+        ]
+        return cls(*in_parallel(train.sparkSession, fits))
+
+    @property
+    def affinity_names(self) -> list[str]:
+        """The columns with the reader's affinity for each genre, in the order of the genre flags."""
+        return level_names("genre", self.flags[1].levels)
+
+    @property
+    def own_affinity(self) -> str:
+        """The reader's affinity for an encoded opinion's own genre, as an expression; 0 without evidence."""
+        terms = (f"nvl({affinity}, 0) * {flag}" for affinity, flag in zip(self.affinity_names, self.flags[1].names))
+        return f"aggregate(array({', '.join(['0D', *terms])}), 0D, (total, term) -> total + term)"
+
+    def with_learnt_columns(self, opinions: DataFrame, unseen: float | None) -> DataFrame:
+        """Add the counts, affinities and components to stored opinions, which come once per ``fit`` if there are folds.
+
+        A reader without training rows has the affinities ``unseen``.
+        """
+        folds = self.counts.folds
+        readers = for_each_fit(opinions.select(READER).distinct(), folds)
+        tastes = _with_components(self.genres.with_columns(readers, self.flags[1].levels, unseen), self.components)
+        tastes, _ = check_small(tastes)
+        return self.counts.transform(for_each_fit(opinions, folds), READER, [(tastes, self.genres.owner)])
 
     def transform(self, opinions: DataFrame) -> tuple[DataFrame, list[str]]:
-        """The opinions with their features in place of the book's texts, and the features' names."""
-        readers = self.genres.with_columns(opinions.select(READER).distinct(), self.flags[1].levels, unseen=0.0)
-        tastes = _with_components(readers, self.components)
-        encoded = attach(with_label_counts(opinions, self.counts), tastes, [READER])
+        """Stored opinions with their features in place of the book's texts, and the features' names."""
+        encoded = self.with_learnt_columns(opinions, unseen=0.0)
         for flags in self.flags:
             encoded = flags.transform(encoded)
         encoded = derive(encoded, **{f"votes_{i + 1}": f"votes[{i}]" for i in range(len(VOTE_COLUMNS))})
@@ -132,8 +163,9 @@ def long_and_wide(profile: Profile, readers: DataFrame, name: str, outputs: Outp
 def preference_label_counts(spark: SparkSession, input_dir: str) -> DataFrame:
     """Encode each opinion by fourteen counts of likes and dislikes, over keys of book attributes and the reader."""
     opinions, train = _stored_opinions(spark, input_dir, [BOOK, "title", "author", "publisher", "genre", "year_bin"])
-    encoded = with_label_counts(opinions.drop(LABEL).distinct(), _fit_counts(train))
-    return project(encoded, [*_PAIR, *_COUNTS])
+    steps = [lambda: materialize(opinions.drop(LABEL).distinct()), lambda: LabelCounts.fit(train, COUNT_KEYS, LABEL)]
+    pairs, counts = in_parallel(spark, steps)
+    return project(counts.transform(pairs, READER), [*_PAIR, *counts.names])
 
 
 def preference_dummies(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -173,29 +205,26 @@ def preference_feature_table(spark: SparkSession, input_dir: str, output_dir: st
     opinions, train = _stored_opinions(spark, input_dir, [BOOK, *READER_COLUMNS, *BOOK_COLUMNS])
     fitted = PreferenceFeatures.fit(train)
     genders, genres = fitted.flags
-    readers = fitted.genres.with_columns(opinions.select(READER).distinct(), genres.levels)
-    tastes = _with_components(readers, fitted.components)
     pairs = materialize(label_counts(opinions, opinions.drop(LABEL).columns, LABEL))
-    encoded = attach(with_label_counts(pairs, fitted.counts), tastes, [READER], skewed_like=pairs)
+    encoded = fitted.with_learnt_columns(pairs, unseen=None)
 
     arrays = {
-        "label_counts": (_COUNTS, "bigint"),
+        "label_counts": (fitted.counts.names, "bigint"),
         "gender_flags": (genders.names, "int"),
         "genre_flags": (genres.names, "int"),
-        "genre_affinities": (readers.columns[1:], "double"),
+        "genre_affinities": (fitted.affinity_names, "double"),
     }
     packed = derive(
         genres.transform(genders.transform(encoded)),
         likes="positives",
         dislikes="negatives",
         **{name: f"cast(array({listed(parts)}) AS array<{kind}>)" for name, (parts, kind) in arrays.items()},
-        products="zip_with(genre_affinities, genre_flags, (affinity, flag) -> nvl(affinity, 0) * flag)",
-        own_affinity="aggregate(products, 0D, (total, product) -> total + product)",
+        own_affinity=fitted.own_affinity,
     )
     plain = [*_PAIR, "likes", "dislikes", "birth_year", "rating", "votes"]
     members = {"votes": VOTE_COLUMNS} | {name: parts for name, (parts, _) in arrays.items()}
     names = [(name, index, part) for name, parts in members.items() for index, part in enumerate(parts)]
     return Outputs(spark, output_dir).tables(
-        features=project(packed, [*plain, *arrays, "own_affinity", *tastes.columns[len(readers.columns) :]]),
+        features=project(packed, [*plain, *arrays, "own_affinity", *COMPONENT_COLUMNS]),
         feature_names=local_frame(spark, names, "column string, index int, feature string"),
     )["features"]

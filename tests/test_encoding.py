@@ -6,11 +6,14 @@ import pytest
 
 from tabstat.frames import local_frame
 from tabstat.models.profile_components import fit_profile_components
-from tabstat.operators.encoding import LabelCounts, OneHot, category_codes, with_label_counts, with_label_rate
+from tabstat.operators import encoding
+from tabstat.operators.encoding import CountKey, LabelCounts, OneHot, category_codes, with_label_rate
 from tabstat.operators.profiles import Measure, Profile
 from tabstat.operators.rebalancing import oversample, with_balanced_weights
+from tabstat.plans.preferences.features import COUNT_KEYS
+from tabstat.scratch import materialize
 from tests import brute_force
-from tests.support import rows_of, to_pandas
+from tests.support import executed_nodes, plan_of, record_results, rows_of, to_pandas
 
 SCHEMA = "reader int, genre string, label int"
 TRAIN = [(1, "a", 1), (1, "a", 1), (1, "a", 0), (1, "b", 0), (2, "b", 1), (2, "b", 1), (3, "a", 0)]
@@ -39,8 +42,32 @@ def test_flags_have_the_layout_of_the_training_rows(train, asked):
 
 @pytest.mark.parametrize(("zero_as_mean", "expected"), [(True, [2, 2, 2, 2, 2]), (False, [2, 0, 2, 0, 0])])
 def test_label_counts(train, asked, zero_as_mean, expected):
-    encoder = LabelCounts.fit(train, "own", ["reader", "genre"], "label", zero_as_mean)
-    assert to_pandas(with_label_counts(asked, [encoder]), "reader", "genre").own_1.tolist() == expected
+    encoder = LabelCounts.fit(train, {"own": CountKey(["reader", "genre"], zero_as_mean)}, "label")
+    assert to_pandas(encoder.transform(asked, "reader"), "reader", "genre").own_1.tolist() == expected
+
+
+def test_seven_keys_take_one_scan_and_two_shuffles_of_the_facts(cluster, monkeypatch):
+    """A third of the opinions are one reader's and a third are on one book. Any attribute may be null."""
+    generator, n = np.random.default_rng(0), 6000
+    readers, books = (generator.integers(1, count, n) * (generator.random(n) > 1 / 3) for count in (2000, 400))
+    levels = {"genre": 5, "title": 300, "author": 70, "publisher": 23, "year_bin": 9}
+    attributes = {name: pd.Series(books % size, dtype="Int64").mask(books % size == 2) for name, size in levels.items()}
+    opinions = pd.DataFrame({"id": range(n), "id_lector": readers, "label": generator.choice(2, n), **attributes})
+    facts = materialize(cluster.createDataFrame(opinions))
+    ages = materialize(cluster.range(1500).selectExpr("id AS id_lector", "id % 90 AS age"))
+
+    plans = record_results(monkeypatch, encoding, "count_by_fit", plan_of)
+    counts = LabelCounts.fit(facts.where("id < 5000"), COUNT_KEYS, "label")
+    assert [(plan.count("FileScan"), plan.count("Exchange")) for plan in plans] == [(1, 1)]
+    encoded = counts.transform(facts, "id_lector", [(ages, ["id_lector"])]).selectExpr("*", "spark_partition_id() task")
+    found = to_pandas(encoded, "id")
+    exchanges = [node for node in executed_nodes(encoded) if node.nodeName() == "Exchange"]
+    assert sum("id" in node.schema().fieldNames() for node in exchanges) == 2
+    assert found.task.value_counts().max() < 1.25 * n / 8
+
+    expected = brute_force.label_counts(opinions[:5000], opinions, COUNT_KEYS)
+    assert found[counts.names].to_numpy().tolist() == expected.tolist()
+    assert found.age.fillna(-1).tolist() == np.where(readers < 1500, readers % 90, -1).tolist()
 
 
 def test_rates_and_affinities(train, asked):
