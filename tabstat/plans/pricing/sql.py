@@ -64,6 +64,44 @@ FROM training JOIN unit_prices USING (l3) LEFT JOIN neighbourhood_prices ON l3 =
 WHERE price / surface_covered <= 15000
 """
 
+PRICE_FEATURES_BY_FIT_SQL = f"""
+WITH {_TRAINING}, dealt AS (
+    SELECT *, (row_number() OVER (ORDER BY md5('42:' || id)) - 1) % 10 AS fold
+    FROM training LEFT JOIN neighbourhood_prices ON l3 = barrio
+), fits AS (
+    SELECT *, CASE WHEN fit != fold THEN price END AS known FROM (SELECT *, unnest(range(10)) AS fit FROM dealt)
+)
+SELECT fit, fold, {_OWN_FEATURES},
+    coalesce(precio_m2::DOUBLE, median(precio_m2) FILTER (known / surface_covered <= 15000) OVER whole, 1630)
+        AS list_price_m2,
+    coalesce(median(known / surface_covered) OVER place, median(known / surface_covered) OVER whole) AS m2_covered,
+    coalesce(median(known / surface_total) OVER place, median(known / surface_total) OVER whole) AS m2_total, price
+FROM fits WINDOW whole AS (PARTITION BY fit), place AS (PARTITION BY fit, l3)
+QUALIFY price / surface_covered <= 15000
+"""
+
+SEGMENT_COVARIANCES_SQL = """
+WITH offers AS (
+    SELECT l2, l3, operation_type, currency, date_trunc('month', created_on)::DATE AS month, property_type,
+        2 * price / (surface_total + surface_covered) AS x, price AS y
+    FROM (SELECT DISTINCT * EXCLUDE (id) FROM listings)
+    WHERE surface_total > 5 AND surface_total < 1400 AND surface_covered > 0 AND price > 1 AND price < 30000000
+), moments AS (
+    SELECT l2, l3, operation_type, currency, month, property_type, count(*) AS n, list([x, y]) AS prices,
+        var_samp(x) AS xx, covar_samp(x, y) AS xy, var_samp(y) AS yy,
+        CASE WHEN count(*) >= 3 AND stddev(x) >= 1e-6 * avg(x) AND stddev(y) >= 1e-6 * avg(y)
+            AND corr(x, y) ^ 2 <= 0.999999 THEN count(*) - 1 END AS v
+    FROM offers WHERE COLUMNS(*) IS NOT NULL GROUP BY ALL
+)
+SELECT * EXCLUDE (xx, xy, yy, v), v IS NOT NULL AS invertible, count(v) OVER segment AS types,
+    (sum(v) OVER segment * ln(
+        (sum(v * xx) OVER segment * sum(v * yy) OVER segment - sum(v * xy) OVER segment ^ 2) / sum(v) OVER segment ^ 2
+    ) - sum(CASE WHEN v > 0 THEN v * ln(xx * yy - xy * xy) END) OVER segment)
+    * (1 - 13 / (18 * nullif(count(v) OVER segment - 1, 0)) * (sum(1 / v) OVER segment - 1 / sum(v) OVER segment))
+        AS box_statistic
+FROM moments WINDOW segment AS (PARTITION BY l2, l3, operation_type, currency, month)
+"""
+
 PRICE_SCORING_FEATURES_SQL = f"""
 WITH {_TRAINING}, {_PATCHED}
 SELECT {_OWN_FEATURES}, coalesce(precio_m2::DOUBLE, 1630) AS list_price_m2,
