@@ -5,7 +5,9 @@ import pandas as pd
 import pytest
 
 from tabstat.frames import local_frame
+from tabstat.models import profile_components
 from tabstat.models.profile_components import fit_profile_components
+from tabstat.models.sparse_matrix import partitioned_matrix
 from tabstat.operators import encoding
 from tabstat.operators.encoding import CountKey, LabelCounts, OneHot, category_codes, with_label_rate
 from tabstat.operators.profiles import Measure, Profile
@@ -85,7 +87,7 @@ def test_a_reader_of_only_null_or_dropped_levels_is_known(spark):
     assert [row[-1] for row in rows_of(profile.with_rows(readers, profile.levels(), "value"))] == [0.5, 0, None, 0]
 
 
-@pytest.mark.parametrize(("top", "matrix_levels"), [(9, 9), (None, 9), (None, 1)], ids=["direct", "matrix", "joins"])
+@pytest.mark.parametrize(("top", "matrix_levels"), [(9, 9), (None, 9), (None, 1)], ids=["direct", "matrix", "sparse"])
 def test_components_weigh_readers_and_stop_at_the_rank(train, asked, top, matrix_levels):
     profile = Profile.fit(train, "reader", "genre", "label", Measure.AFFINITY, top)
     model = fit_profile_components(profile, 3, matrix_levels)
@@ -94,8 +96,9 @@ def test_components_weigh_readers_and_stop_at_the_rank(train, asked, top, matrix
     np.testing.assert_allclose(scores.pc1, [-0.790569, 1.581139, 0, -0.316228], atol=1e-6)
 
 
-@pytest.mark.parametrize("matrix_levels", [150, 10], ids=["matrix", "joins"])
-def test_iteration_finds_the_components_of_the_dense_matrix(spark, matrix_levels):
+@pytest.mark.parametrize("matrix_levels", [150, 10], ids=["matrix", "sparse"])
+def test_iteration_finds_the_components_of_the_dense_matrix(spark, monkeypatch, matrix_levels):
+    passes = record_results(monkeypatch, profile_components, "_rayleigh_ritz")
     generator, n = np.random.default_rng(0), 3000
     readers, authors = generator.zipf(1.3, n) % 300, generator.zipf(1.2, n) % 150
     opinions = pd.DataFrame({"id_lector": readers, "author": authors, "label": generator.binomial(1, 0.7, n)})
@@ -104,6 +107,19 @@ def test_iteration_finds_the_components_of_the_dense_matrix(spark, matrix_levels
     found = to_pandas(model.transform(rows.select("id_lector").distinct(), "pc"), "id_lector")
     _, expected = brute_force.profile_scores(opinions, "author", False, 2)
     np.testing.assert_allclose(found[["pc1", "pc2"]], expected, atol=1e-6)
+    assert len(passes) <= 8
+
+
+def test_products_with_a_partitioned_matrix_shuffle_no_cell(cluster):
+    generator = np.random.default_rng(1)
+    dense, vector = generator.normal(size=(60, 40)) * (generator.random((60, 40)) < 0.03), generator.normal(size=40)
+    dense[7] = dense[:, 3] = 1
+    cells = pd.DataFrame({"a": dense.nonzero()[0], "b": dense.nonzero()[1], "value": dense[dense != 0]})
+    with partitioned_matrix(cluster.createDataFrame(cells), "a", "b") as matrix:
+        product = matrix.times(matrix.times(local_frame(cluster, enumerate(vector), "b bigint, x double")))
+        np.testing.assert_allclose(to_pandas(product, "b").x, dense.T @ dense @ vector)
+    moved = [set(node.schema().fieldNames()) for node in executed_nodes(product) if node.nodeName() == "Exchange"]
+    assert len(moved) == 5 and all(names & {"x", "sum"} and "value" not in names for names in moved)
 
 
 @pytest.mark.parametrize("kept", ["false", "reader = 1"], ids=["no readers", "one reader"])
