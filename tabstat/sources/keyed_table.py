@@ -4,6 +4,9 @@ The table is a stack of layers, and a key's rows are those in the newest layer t
 layer with just the keys it changes. When the stack gets high, the newest layers of like size are folded into one, so a
 row is rewritten only a logarithmic number of times.
 
+A layer's files have a bounded number of rows and are cut by ranges of the key, which the manifest lists. A merge opens
+only the files whose range holds one of its keys: for a single key, about one per layer at any size of the table.
+
 Parquet has no transactions. A layer is written where no current one lies, and counts once a manifest lists it. The two
 latest manifests are kept, so a run may stop at any moment. One job writes to a table at a time.
 """
@@ -15,34 +18,40 @@ from dataclasses import dataclass
 from functools import reduce
 from itertools import count
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType, StructType
 
-from tabstat.frames import aggregate, derive, project
+from tabstat.frames import aggregate, derive, local_frame, project
 from tabstat.functions.expressions import quote
 from tabstat.operators.joins import attach
 from tabstat.scratch import materialize, release
 from tabstat.sources.files import read_note, write_note
 
 MAX_LAYERS = 8
+FILE_ROWS = 250_000
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """The table with columns ``schema`` in ``folder``, bucketed by the column ``key``, which is never null."""
+    """The table with columns ``schema`` in ``folder``, ordered by the column ``key``, which is never null."""
 
     spark: SparkSession
     folder: str
     schema: str
     key: str
     max_layers: int = MAX_LAYERS
+    file_rows: int = FILE_ROWS
 
     def exists(self) -> bool:
         """Whether the table has been created completely."""
         return bool(self._manifest()["layers"])
 
-    def create(self, rows: DataFrame, buckets: int | None = None) -> None:
-        """Store ``rows`` as the whole table, by default in one bucket per core of the cluster."""
-        self._add_layer(self._manifest() | {"buckets": buckets or self.spark.sparkContext.defaultParallelism}, 0, rows)
+    def create(self, rows: DataFrame) -> None:
+        """Store ``rows`` as the whole table."""
+        self._add_layer(self._manifest(), 0, rows)
 
     def read(self) -> DataFrame:
         """The current rows, valid until the next merge."""
@@ -50,7 +59,7 @@ class KeyedTable:
 
     def layer_sizes(self) -> list[int]:
         """The number of rows in each layer, oldest first."""
-        return [layer["rows"] for layer in self._manifest()["layers"]]
+        return [sum(file["rows"] for file in layer["files"]) for layer in self._manifest()["layers"]]
 
     def merge(self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
         """Replace the rows of the keys in ``changes`` by ``combine(those rows, changes)``.
@@ -59,9 +68,9 @@ class KeyedTable:
         already applied, because a stopped merge is run again.
         """
         manifest, batch = self._manifest(), materialize(changes.select("*"))
-        keys = materialize(self._bucketed(project(batch, [self.key]).distinct(), manifest["buckets"]))
-        if touched := [str(row.bucket) for row in keys.select("bucket").distinct().collect()]:
-            current = self._resolve(manifest["layers"], f"bucket IN ({', '.join(touched)})", keys)
+        keys = materialize(project(batch, [self.key]).distinct())
+        if not keys.isEmpty():
+            current = self._resolve(self._touched(manifest["layers"], keys), keys)
             self._add_layer(manifest, len(manifest["layers"]), combine(current, batch))
             self._fold_if_high()
         release(batch, keys)
@@ -74,22 +83,45 @@ class KeyedTable:
                 kept -= 1
             self._add_layer(manifest, kept, self._resolve(manifest["layers"][kept:]))
 
-    def _resolve(self, layers: Sequence[dict], buckets: str = "true", keys: DataFrame | None = None) -> DataFrame:
-        scans = [derive(self._scan(layer["slot"]).where(buckets), _age=str(age)) for age, layer in enumerate(layers)]
+    def _touched(self, layers: Sequence[dict], keys: DataFrame) -> list[dict]:
+        """The layers with only those files whose range holds one of the keys. The keys stay on the cluster."""
+        ends = np.unique([file[end] for layer in layers for file in layer["files"] for end in ("low", "high")])
+
+        def section(places: np.ndarray | int) -> np.ndarray:
+            """Every end of a range, and every stretch between two, is a section of its own."""
+            return np.searchsorted(ends, places, "left") + np.searchsorted(ends, places, "right")
+
+        @F.arrow_udf("bigint")
+        def sections(places: pa.Array) -> pa.Array:
+            return pa.array(section(places.to_numpy()))
+
+        hit = np.sort(keys.dropna().select(sections(F.expr(self._place))).distinct().toArrow()[0].to_numpy())
+
+        def is_hit(file: dict) -> bool:
+            return np.searchsorted(hit, section(file["low"])) < np.searchsorted(hit, section(file["high"]), "right")
+
+        return [layer | {"files": list(filter(is_hit, layer["files"]))} for layer in layers]
+
+    def _resolve(self, layers: Sequence[dict], keys: DataFrame | None = None) -> DataFrame:
+        scans = [derive(self._scan(layer), _age=str(age)) for age, layer in enumerate(layers)]
         rows = reduce(DataFrame.union, scans)
         if keys is not None:
             rows = attach(rows, keys, [self.key], "left_semi", skewed_like=keys)
         if len(layers) > 1:
             newest = aggregate(rows.where("_age > 0"), [self.key], _newest="max(_age)")
             rows = rows.join(newest, self.key, "left").where("_age = coalesce(_newest, 0)")
-        return project(rows, scans[0].drop("bucket", "_age").columns)
+        return project(rows, scans[0].drop("_age").columns)
 
     def _add_layer(self, manifest: dict, kept: int, rows: DataFrame) -> None:
         """Make the table its oldest ``kept`` layers and ``rows``."""
         slot = next(slot for slot in count() if all(layer["slot"] != slot for layer in manifest["layers"]))
-        writer = self._bucketed(rows, manifest["buckets"]).hint("rebalance", "bucket").write.partitionBy("bucket")
-        writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(f"{self.folder}/layer-{slot}")
-        layers = [*manifest["layers"][:kept], {"slot": slot, "rows": self._scan(slot).count()}]
+        path, place = f"{self.folder}/layer-{slot}", F.expr(self._place)
+        writer = rows.repartitionByRange(place).sortWithinPartitions(place).write
+        writer.mode("overwrite").option("maxRecordsPerFile", self.file_rows).parquet(path)
+        written = derive(self.spark.read.schema(self.schema).parquet(path), _file="_metadata.file_name")
+        files = aggregate(written, ["_file"], rows="count(*)", low=f"min({self._place})", high=f"max({self._place})")
+        files = files.withColumnRenamed("_file", "name").toArrow().to_pylist()
+        layers = [*manifest["layers"][:kept], {"slot": slot, "files": files}]
         updated = manifest | {"version": manifest["version"] + 1, "layers": layers}
         write_note(self.spark, f"{self.folder}/manifest-{updated['version'] % 2}", json.dumps(updated))
 
@@ -100,8 +132,14 @@ class KeyedTable:
                 manifests.append(json.loads(read_note(self.spark, f"{self.folder}/manifest-{copy}") or ""))
         return max(manifests, key=lambda manifest: manifest["version"])
 
-    def _bucketed(self, rows: DataFrame, buckets: int) -> DataFrame:
-        return derive(rows, bucket=f"int(pmod(xxhash64({quote(self.key)}), {buckets}))")
-
-    def _scan(self, slot: int) -> DataFrame:
-        return self.spark.read.schema(f"{self.schema}, bucket int").parquet(f"{self.folder}/layer-{slot}")
+    @property
+    def _place(self) -> str:
+        """Whole numbers keep their order, so that a batch of recent ids meets few files. Other keys are hashed."""
+        is_whole = isinstance(StructType.fromDDL(self.schema)[self.key].dataType, IntegralType)
+        return f"{'bigint' if is_whole else 'xxhash64'}({quote(self.key)})"
+
+    def _scan(self, layer: dict) -> DataFrame:
+        paths = [f"{self.folder}/layer-{layer['slot']}/{file['name']}" for file in layer["files"]]
+        if not paths:
+            return local_frame(self.spark, [], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*paths)

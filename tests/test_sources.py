@@ -150,3 +150,21 @@ def test_a_merge_writes_only_its_own_keys_and_small_layers_are_folded(spark, sto
         sizes.append(table.layer_sizes())
     assert sizes == [[20, 1], [20, 1, 1], [20, 2]]
     assert_patched(table)
+
+
+@pytest.mark.parametrize("key_type", ["bigint", "string"])
+def test_a_merge_opens_only_the_files_that_can_hold_its_keys(spark, tmp_path, key_type):
+    def counts(keys):
+        return keys.selectExpr(f"cast(id AS {key_type}) AS id", "1L AS n")
+
+    def add(stored, changes):
+        opened.append(sum("/layer-" in path for path in stored.inputFiles()))
+        return stored.union(changes).groupBy("id").sum("n").toDF("id", "n")
+
+    table, opened = KeyedTable(spark, str(tmp_path), f"id {key_type}, n bigint", "id", file_rows=40), []
+    table.create(counts(spark.range(1000)))
+    assert len(table.read().inputFiles()) >= 25
+    for key in (520, 520, 5000):
+        table.merge(counts(spark.range(key, key + 1)), add)
+    assert opened[:2] == [1, 2] and opened[2] <= 1
+    assert {int(key): n for key, n in table.read().collect()} == dict.fromkeys([*range(1000), 5000], 1) | {520: 3}
