@@ -1,4 +1,4 @@
-"""A bounded summary of any number of points: the size, mean and spread of each occupied cell of a grid.
+"""A summary of any number of points: the size, mean and spread of each occupied cell of a grid.
 
 Every row counts in exactly one cell. A grid keeps remote points apart and bounds how far any point is from its
 cell's mean, which is what clustering needs. If there are few distinct points, each is a cell of its own and the
@@ -6,14 +6,12 @@ summary is exact.
 """
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
-from itertools import groupby
 
 import numpy as np
 from pyspark.sql import DataFrame
 
-from tabstat.frames import aggregate, collect_bounded, derive, project
-from tabstat.functions.expressions import all_present, array, number, quote
+from tabstat.frames import aggregate, collect_bounded, derive
+from tabstat.functions.expressions import array, number, quote
 
 MAX_GROUPS = 100
 
@@ -22,18 +20,6 @@ _FIRST_WIDTHS = (0.0, *(2.0**power for power in (-24, -8, -3, -1.5, 0, 1.5, 3, 8
 _CLOSE_ENOUGH = 1.25
 
 
-@dataclass(frozen=True)
-class Cells:
-    """One entry per cell, in the order of the cells' smallest keys. ``spreads`` are mean squared radii."""
-
-    columns: Sequence[str]
-    width: float
-    ids: np.ndarray
-    sizes: np.ndarray
-    means: np.ndarray
-    spreads: np.ndarray
-
-
 def mean_distance(centre_squares: np.ndarray, spreads: np.ndarray, dimensions: int) -> np.ndarray:
     """The mean distance between two clouds, from the squared distance of their means and their summed spreads.
 
@@ -44,29 +30,19 @@ def mean_distance(centre_squares: np.ndarray, spreads: np.ndarray, dimensions: i
     return np.sqrt(squares) * (1 - blur * (2 - blur) / (4 * dimensions))
 
 
-def summarize_cells(df: DataFrame, columns: Sequence[str], key: str, cells: int, group: str = "0") -> dict[int, Cells]:
-    """Summarize each of a few groups, numbered by the expression ``group``, on the finest grid of about ``cells``."""
-    points = project(df.where(all_present(columns)), columns, _key=quote(key), _group=f"int({group})")
-    widths = _finest_widths(points, columns, cells)
-    if not widths:
-        return {}
+def grid_cells(points: DataFrame, columns: Sequence[str], cells: int) -> DataFrame:
+    """For each of a few values of the int ``group``, every occupied ``cell`` of the finest grid with about ``cells``.
 
-    values = [f"double({quote(name)})" for name in columns]
-    gridded = _with_widths(points, {index: [width] for index, width in widths.items()})
-    summary = aggregate(
-        derive(gridded, _cell=_cell_id(columns, "_width")),
-        ["_group", "_cell"],
+    A cell has its ``size``, its mean in the ``columns``, and its ``spread``, the mean squared distance from there.
+    """
+    gridded = _with_widths(points, {index: [width] for index, width in _finest_widths(points, columns, cells).items()})
+    return aggregate(
+        derive(gridded, cell=_cell_id(columns, "_width")),
+        ["group", "cell"],
         size="count(*)",
-        mean=array(f"avg({value})" for value in values),
-        spread=" + ".join(f"var_pop({value})" for value in values),
-        first="min(_key)",
+        spread=" + ".join(f"var_pop({quote(name)})" for name in columns),
+        **{name: f"avg({quote(name)})" for name in columns},
     )
-    rows = sorted(collect_bounded(summary, 2 * cells * len(widths), "cells"), key=lambda row: (row[0], row.first))
-    found = {}
-    for index, members in groupby(rows, key=lambda row: row[0]):
-        _, *fields, _ = zip(*members)
-        found[index] = Cells(columns, widths[index], *map(np.array, fields))
-    return found
 
 
 def _cell_id(columns: Sequence[str], width: str) -> str:
@@ -77,7 +53,7 @@ def _cell_id(columns: Sequence[str], width: str) -> str:
 def _with_widths(points: DataFrame, widths: Mapping[int, Sequence[float]]) -> DataFrame:
     options = array(array(map(number, of_group)) for of_group in widths.values())
     by_group = f"map_from_arrays({array(map(str, widths))}, {options})"
-    return derive(points, _width=f"explode(try_element_at({by_group}, _group))")
+    return derive(points, _width=f"explode(try_element_at({by_group}, `group`))")
 
 
 def _finest_widths(points: DataFrame, columns: Sequence[str], cells: int) -> dict[int, float]:
@@ -86,7 +62,7 @@ def _finest_widths(points: DataFrame, columns: Sequence[str], cells: int) -> dic
     while True:
         # Sketches interpret their argument. As a generator's output, the cell id comes from compiled code instead.
         placed = derive(trials, _cell=f"explode(array({_cell_id(columns, '_width')}))")
-        counts = aggregate(placed, ["_group", "_width"], occupied="hll_sketch_estimate(hll_sketch_agg(_cell))")
+        counts = aggregate(placed, ["group", "_width"], occupied="hll_sketch_estimate(hll_sketch_agg(_cell))")
         for index, width, occupied in collect_bounded(counts, MAX_GROUPS * len(_FIRST_WIDTHS), "grids"):
             if occupied > cells and width < _FIRST_WIDTHS[-1]:
                 too_fine[index] = max(width, too_fine.get(index, width))

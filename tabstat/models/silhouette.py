@@ -1,24 +1,34 @@
 """Silhouette widths: how much closer a row is to its own cluster than to the next one.
 
-Mean distances are taken cell by cell from a grid summary of each cluster. A row's mean distance to the rows of a cell
-is at least its distance to their mean, and at most the root of its mean squared distance to them. These limits bound
-the error of every width, and the grid is refined until that bound is within the tolerance. How many cells this takes
-depends on the shape of the clusters, not on the number of their rows.
+Mean distances are taken cell by cell from a grid over each cluster. A row's mean distance to the rows of a cell is at
+least its distance to their mean, and at most the root of its mean squared distance to them. These limits bound the
+error of every width. Only the rows whose bound is too wide go on to the next finer grid.
+
+The grids are tables. Slices of the rows meet them in chunks, so nothing is collected however fine they get. How fine
+that is depends on the shape of the clusters, not on the number of their rows.
 """
 
-from collections.abc import Iterator, Mapping, Sequence
+import math
+from collections.abc import Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tabstat.frames import aggregate, derive, shuffle_partitions
-from tabstat.functions.expressions import all_present, quote
-from tabstat.models.cells import Cells, mean_distance, summarize_cells
+from tabstat.frames import aggregate, collect_bounded, derive, project, shuffle_partitions
+from tabstat.functions.expressions import all_present, array, number, quote
+from tabstat.models.cells import MAX_GROUPS, grid_cells, mean_distance
 from tabstat.models.matrices import to_matrix
-from tabstat.scratch import supersede
+from tabstat.operators.joins import cogroup
+from tabstat.operators.spatial_index import coordinates
+from tabstat.scratch import materialize, release, supersede
+
+TILE_ROWS = 50_000
+TILE_CELLS = 2**16
 
 _REFINEMENT = 3
+_SLICES_PER_TASK = 4
 _DISTANCES_AT_ONCE = 2**16
 
 
@@ -30,38 +40,60 @@ def with_silhouette(
     cells: int = 2048,
     tolerance: float = 0.05,
     mean_tolerance: float = 0.01,
+    tile_cells: int = TILE_CELLS,
 ) -> DataFrame:
     """Add every row's ``silhouette`` width under plain Euclidean distance; 0 for a row alone in its cluster.
 
     The true width is within ``error_bound`` of it. No bound exceeds ``tolerance``, and their mean doesn't exceed
-    ``mean_tolerance``. ``cells`` is only the size of the first grid that is tried for each cluster.
+    ``mean_tolerance``. ``cells`` is only the size of the first grid that is tried for each cluster. ``key`` is unique.
     """
     if min(tolerance, mean_tolerance) <= 0:
         raise ValueError("Tolerances must be positive.")
-    df, measured = df.where(all_present([*columns, cluster])), None
-    spread = df.repartition(shuffle_partitions(df), quote(key))
-    while True:
-        summaries = summarize_cells(df, columns, key, cells, quote(cluster))
-        measured = supersede(measured, _with_widths(spread, columns, cluster, summaries))
-        bounds = aggregate(measured, [], worst="nvl(max(error_bound), 0)", mean="nvl(avg(error_bound), 0)").first()
-        if bounds.worst <= tolerance and bounds.mean <= mean_tolerance:
-            return measured
+    df, axes = df.where(all_present([*columns, cluster])), coordinates(columns)
+    points = materialize(project(df, [], key=quote(key), group=f"int({quote(cluster)})", **axes))
+    sizes = dict(collect_bounded(points.groupBy("group").count(), MAX_GROUPS, "clusters"))
+    measured, too_wide, waiting = derive(points, silhouette="0D", error_bound="2D"), "true", sum(sizes.values())
+    beyond, above_mean = (f"(error_bound > {number(limit)})" for limit in (tolerance, min(tolerance, mean_tolerance)))
+    while waiting:
+        grid = materialize(grid_cells(points, list(axes), cells))
+        opened = _measure(measured.where(too_wide).select(*points.columns), waiting, grid, sizes, tile_cells)
+        measured = supersede(measured, measured.where(f"NOT {too_wide}").unionByName(opened))
+        release(grid)
+        figures = {"mean": "avg(error_bound)", "beyond": f"count_if{beyond}", "above_mean": f"count_if{above_mean}"}
+        (found,) = aggregate(measured, [], **figures).collect()
+        too_wide, waiting = (above_mean, found.above_mean) if found.mean > mean_tolerance else (beyond, found.beyond)
         cells *= _REFINEMENT
+    results = ["silhouette", "error_bound"]
+    return project(df.join(project(measured, results, **{key: "key"}), key), [*df.columns, *results])
+
+
+def _measure(rows: DataFrame, count: int, grid: DataFrame, sizes: Mapping[int, int], tile_cells: int) -> DataFrame:
+    """The widths of ``count`` rows by one grid. Spark adds up each row's distances over the chunks of the grid."""
+    axes, names = rows.columns[2:], [f"total{i}" for i in range(3 * len(sizes))]
 
+    def totals(some: pa.Table, cells: pa.Table) -> pa.Table:
+        points, shapes = to_matrix(some.select(axes)), to_matrix(cells.select(["size", "spread", *axes]))
+        found = np.stack([_total_distances(points, shapes[cells["group"].to_numpy() == g]) for g in sizes], axis=1)
+        own = some.drop_columns(["slice", "chunk"])
+        return pa.table([*own.columns, *found.reshape(len(names), len(own))], [*own.column_names, *names])
 
-def _with_widths(df: DataFrame, columns: Sequence[str], cluster: str, summaries: Mapping[int, Cells]) -> DataFrame:
-    def add_widths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sizes = np.array([summary.sizes.sum() for summary in summaries.values()])
-        for batch in batches:
-            points = to_matrix(batch.select(columns))
-            own = batch[cluster].to_numpy()[:, None] == list(summaries)
-            low, likely, high = np.stack([_total_distances(points, cells) for cells in summaries.values()], axis=-1)
-            widths = _widths(likely, own, sizes)
-            least, most = _widths(np.where(own, high, low), own, sizes), _widths(np.where(own, low, high), own, sizes)
-            errors = np.maximum(widths - least, most - widths)
-            yield batch.append_column("silhouette", pa.array(widths)).append_column("error_bound", pa.array(errors))
+    @F.arrow_udf("struct<silhouette: double, error_bound: double>")
+    def judged(groups: pa.Array, sums: pa.Array) -> pa.Array:
+        own, counts = groups.to_numpy()[:, None] == list(sizes), np.array(list(sizes.values()))
+        low, likely, high = sums.flatten().to_numpy().reshape(len(own), 3, -1).transpose(1, 0, 2)
+        widths = _widths(likely, own, counts)
+        least, most = _widths(np.where(own, high, low), own, counts), _widths(np.where(own, low, high), own, counts)
+        errors = np.maximum(widths - least, most - widths)
+        return pa.record_batch({"silhouette": widths, "error_bound": errors}).to_struct_array()
 
-    return df.mapInArrow(add_widths, derive(df, silhouette="0D", error_bound="0D").schema)
+    slices = max(math.ceil(count / TILE_ROWS), min(count, _SLICES_PER_TASK * shuffle_partitions(rows)))
+    chunks = math.ceil(grid.count() / tile_cells)
+    asking = derive(rows, slice=f"int(pmod(xxhash64(key), {slices}))", chunk=f"explode(sequence(0, {chunks - 1}))")
+    offered = derive(grid, slice=f"explode(sequence(0, {slices - 1}))", chunk=f"int(pmod(cell, {chunks}))")
+    schema = derive(rows, **dict.fromkeys(names, "0D")).schema
+    partial = cogroup(asking, offered, ["slice", "chunk"], min_tasks=slices).applyInArrow(totals, schema)
+    summed = aggregate(partial, rows.columns, sums=array(f"sum({name})" for name in names))
+    return summed.select(*rows.columns, judged("group", "sums").alias("found")).select(*rows.columns, "found.*")
 
 
 def _widths(totals: np.ndarray, own: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -73,13 +105,13 @@ def _widths(totals: np.ndarray, own: np.ndarray, sizes: np.ndarray) -> np.ndarra
     return np.divide(outside - inside, larger, out=np.zeros(len(totals)), where=defined)
 
 
-def _total_distances(points: np.ndarray, cells: Cells) -> np.ndarray:
+def _total_distances(points: np.ndarray, cells: np.ndarray) -> np.ndarray:
     """A lower limit, an estimate and an upper limit of each point's summed distances to all rows of the cells."""
-    origin = cells.means.mean(axis=0)
-    means, totals = cells.means - origin, []
+    origin = cells[:1, 2:].sum(axis=0)
+    (sizes, spreads), means, totals = cells[:, :2].T.copy(), cells[:, 2:] - origin, []
     constant = np.square(means).sum(axis=1)
     for chunk in np.array_split(points - origin, 1 + len(points) * len(means) // _DISTANCES_AT_ONCE):
         squares = np.maximum(np.square(chunk).sum(axis=1)[:, None] + constant - 2 * chunk @ means.T, 0)
-        likely = mean_distance(squares, cells.spreads, points.shape[1])
-        totals.append([each @ cells.sizes for each in (np.sqrt(squares), likely, np.sqrt(squares + cells.spreads))])
+        likely = mean_distance(squares, spreads, points.shape[1])
+        totals.append([each @ sizes for each in (np.sqrt(squares), likely, np.sqrt(squares + spreads))])
     return np.concatenate(totals, axis=1)
