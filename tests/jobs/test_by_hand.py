@@ -7,8 +7,13 @@ import pytest
 from tabstat.plans.market.description import keyword_flag_frequencies, pair_density_grid
 from tabstat.plans.preferences.preparation import books_clean, opinions_enriched
 from tabstat.plans.preferences.ratings import rating_roc_curve
-from tabstat.plans.pricing.adverts import listing_folds, listing_price_ranks
-from tabstat.plans.pricing.features import price_scoring_features, price_training_features, price_training_listings
+from tabstat.plans.pricing.adverts import listing_folds, listing_price_ranks, ph_listings_extract
+from tabstat.plans.pricing.features import (
+    advert_quarantine,
+    price_scoring_features,
+    price_training_features,
+    price_training_listings,
+)
 from tests.support import rows_of, to_pandas, write_tables
 
 SALE = {"ad_type": "Propiedad", "currency": "USD", "l2": "Capital Federal", "operation_type": "Venta"}
@@ -168,3 +173,37 @@ def test_listings_to_price_are_patched_first_and_all_stay(spark, adverts):
         (15, -34.7, -58.7, 12, 12, *GARAGE, 5100, 1000, 1000),
     ]
     assert_close(price_scoring_features(spark, adverts), expected)
+
+
+def test_quarantine_names_the_first_rule_that_an_advert_fails(spark, tmp_path):
+    # Each advert also fails a later rule.
+    cases = {
+        "segment": ("Z", "PH", 0, 0, None),
+        "repost": ("Z", "PH", 0, 0, None),
+        "excluded_neighbourhood": ("Z", "Casa", 0, 0, None),
+        "no_neighbourhood": (None, "Casa", 0, 0, None),
+        "no_price": ("A", "Casa", 0, 0, None),
+        "zero_area": ("A", "Casa", 0, 2000, 1),
+        "area_range": ("A", "Casa", 50, 1400, 1),
+        "price_range": ("A", "Casa", None, 50, 30_000_000),
+        "unit_price": ("A", "Casa", 10, 100, 150_001),
+    }
+    rows = [(key, *row) for key, row in enumerate([*cases.values(), ("A", "Casa", 10, 100, 150_000)])]
+    listings = table("id l3 property_type surface_total surface_covered price", *rows, **SALE)
+    folder = write_tables(tmp_path, listings=listings, listings_to_price=table("id l3", (1, "A"), (2,)))
+    expected = [(key, reason, *row) for key, (reason, row) in enumerate(cases.items())]
+    assert rows_of(advert_quarantine(spark, folder)) == expected
+
+
+def test_extract_keeps_the_citys_low_rise_sales_as_advertised(spark, tmp_path):
+    listings = table(
+        "id description currency property_type l1",
+        (1, "Muy LUMINOSO, con terrazas y galería", "ARS"),
+        (2, None, None),
+        (3, "quincho", "USD", "Casa"),
+        (4, "quincho", "USD", "PH", None),
+        **SALE | {"l1": "Argentina", "property_type": "PH", "lat": -58.0, "surface_total": 0.0},
+    )
+    found = ph_listings_extract(spark, write_tables(tmp_path, listings=listings))
+    shown = found.select("id", "currency", "lat", "surface_total", "luminoso", "terraza", "galeria", "quincho")
+    assert rows_of(shown) == [(1, "ARS", -58, 0, 1, 1, 0, 0), (2, None, -58, 0, None, None, None, None)]
