@@ -9,6 +9,7 @@ import re
 import zlib
 from collections import Counter
 from collections.abc import Iterable
+from typing import NamedTuple
 
 import numpy as np
 
@@ -49,6 +50,10 @@ CUE_WORDS = {
 
 KINDS = {kind: number for number, kind in enumerate(KIND_TAGS)}
 CUES = {cue: 1 << bit for bit, cue in enumerate(CUE_WORDS)}
+
+# Among the cues of an id, this stands for any word that is no cue.
+OTHER_WORD = 1 << len(CUES)
+
 _KIND_OF = {tag: KINDS[kind] for kind, tags in KIND_TAGS.items() for tag in tags.split()}
 _CUE_OF = {word: CUES[cue] for cue, words in CUE_WORDS.items() for word in words.split()}
 
@@ -68,7 +73,7 @@ _ATTRIBUTES = r"""(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+"""
 _TOKEN = re.compile(
     r"((?:[^<]++|<(?![a-z!?/]))++)"
     r"|<!--.*?(?:-->|\Z)"
-    rf"|<(script|style|title|textarea)(?=[\s>]){_ATTRIBUTES}(?<!/)>(.*?)(?:</\2\b[^>]*+>?|\Z)"
+    rf"""|<(script|style|title|textarea)(?=[\s>]){_ATTRIBUTES}(?<![\s"']/)>(.*?)(?:</\2\b[^>]*+>?|\Z)"""
     rf"|<(/?)([a-z][^\s/>]*+)({_ATTRIBUTES})>?"
     r"|<[^>]*+>?",
     re.IGNORECASE | re.DOTALL | re.ASCII,
@@ -78,43 +83,62 @@ _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _OVERLONG_REFERENCE = re.compile(r"&#\d{100,};?")
 
-# The two fields of a node that are looked up or set while its page is being read.
-_END, _MARKED = 0, 1
+# The fields of a node that are looked up or set while its page is being read.
+_END, _MARKED, _SLUGGED = 0, 1, -1
+
+# An id is compared with a text of at most this many characters.
+_LONGEST_SLUG = 200
+
+
+class _Description(NamedTuple):
+    """An element shares its ``signature`` with those of the same tag and class."""
+
+    cues: int
+    signature: int
+    id_cues: int
+    id_words: frozenset[str]
+
+
+def _name_words(name: str) -> frozenset[str]:
+    return frozenset(map(str.lower, _NAME_WORD.findall(name)))
 
 
-def _describe(tag: str, attributes: str) -> tuple[int, int]:
-    """The cues of an element, and a signature that it shares with elements of the same tag and class."""
+def _describe(tag: str, attributes: str) -> _Description:
     values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
-    names = " ".join(values.get(name, "") for name in ("class", "id", "role", "itemprop"))
-    cues = {_CUE_OF.get(word.lower(), 0) for word in _NAME_WORD.findall(names)}
+    names = " ".join(values.get(name, "") for name in ("class", "role", "itemprop"))
+    cues, id_words = {_CUE_OF.get(word, 0) for word in _name_words(names)}, _name_words(values.get("id", ""))
     if "hidden" in values or values.get("aria-hidden") == "true" or _INVISIBLE.search(values.get("style", "")):
         cues.add(CUES["hidden"])
-    return sum(cues), zlib.crc32(f"{tag} {values.get('class', '')}".encode())
+    id_cues = {_CUE_OF.get(word, OTHER_WORD) for word in id_words}
+    return _Description(sum(cues), zlib.crc32(f"{tag} {values.get('class', '')}".encode()), sum(id_cues), id_words)
 
 
 class Forest:
     """The nodes of some pages as arrays. A page's root is its own ``parent``, and a subtree stops before its ``end``.
 
     Runs of text have their ``chars``, those in ``links``, their ``stops`` and whether the page's title ``echoes`` them.
+    Elements have the ``cues`` of their class and role, and apart from them their ``id_cues``: an id is often just the
+    words of a heading. It is ``slugged`` if the element's first run has all its words.
     """
 
     def __init__(self, pages: Iterable[str], marker: str | None = None):
         """With a ``marker``, ``marked`` says which nodes lie under ``marker=1`` with no nearer ``marker=0``."""
         self._marker = re.compile(rf"""{re.escape(marker)}=["']?([01])""") if marker else None
-        self._described: dict[tuple[str, str], tuple[int, int]] = {}
+        self._described: dict[tuple[str, str], _Description] = {}
         self._nodes: list[list[int]] = []
         self.texts: list[str] = []
         for page in pages:
             self._read(page)
-        columns = np.array(self._nodes, np.int64).reshape(-1, 10).T.copy()
+        columns = np.array(self._nodes, np.int64).reshape(-1, 12).T.copy()
         self.end, self.marked, self.parent, self.kind, self.cues, self.signature = columns[:6]
-        self.chars, self.links, self.stops, self.echoes = columns[6:]
+        self.chars, self.links, self.stops, self.echoes, self.id_cues, self.slugged = columns[6:]
         self.roots = np.flatnonzero(self.parent == np.arange(len(self.parent)))
 
     def _read(self, page: str) -> None:
         self._open, self._open_tags = [("", len(self._nodes))], Counter()
         self._run, self._linked, self._link_depth, self._title = [], 0, 0, ""
-        self._nodes.append([0, 0, len(self._nodes), KINDS["box"], 0, 0, 0, 0, 0, 0])
+        self._unread_ids: list[tuple[int, frozenset[str]]] = []
+        self._nodes.append([0, 0, len(self._nodes), KINDS["box"], 0, 0, 0, 0, 0, 0, 0, 0])
         self.texts.append("")
         for text, raw_tag, raw_text, closing, tag, attributes in _TOKEN.findall(_OVERLONG_REFERENCE.sub("�", page)):
             if text:
@@ -144,7 +168,7 @@ class Forest:
             return
         if (tag, attributes) not in self._described:
             self._described[tag, attributes] = _describe(tag, attributes)
-        cues, signature = self._described[tag, attributes]
+        cues, signature, id_cues, id_words = self._described[tag, attributes]
         if not kind and not cues & (CUES["hidden"] | CUES["advert"]):
             return
         self._end_run(" " if kind else "")
@@ -157,7 +181,8 @@ class Forest:
         self._open.append((tag, len(self._nodes)))
         self._open_tags[tag] += 1
         marked = int(mark[1]) if mark else self._nodes[parent][_MARKED]
-        self._nodes.append([0, marked, parent, kind or KINDS["box"], cues, signature, 0, 0, 0, 0])
+        self._unread_ids += [(len(self._nodes), id_words)] * bool(id_words)
+        self._nodes.append([0, marked, parent, kind or KINDS["box"], cues, signature, 0, 0, 0, 0, id_cues, 0])
         self.texts.append("")
 
     def _end_tag(self, tag: str) -> None:
@@ -189,7 +214,11 @@ class Forest:
             return
         parent = self._open[-1][1]
         stops = words.count(".") + words.count(",") + words.count("。")
-        counts = [len(words), min(self._linked, len(words)), stops, words in self._title]
+        counts = [len(words), min(self._linked, len(words)), stops, words in self._title, 0, 0]
+        while self._unread_ids:
+            node, id_words = self._unread_ids.pop()
+            is_open = not self._nodes[node][_END]
+            self._nodes[node][_SLUGGED] = is_open and len(words) <= _LONGEST_SLUG and id_words <= _name_words(words)
         self._nodes.append([len(self._nodes) + 1, self._nodes[parent][_MARKED], parent, KINDS["text"], 0, 0, *counts])
         self.texts.append(text + gap)
         self._run, self._linked = [gap], 0

@@ -2,7 +2,7 @@
 
 Each page is drawn from a grammar of common layouts and filled with made-up words; the extractor never looks at words,
 only at their amount. A page may use semantic tags, telling class names, both or neither, so the model has to learn
-the structure as well as the names.
+the structure as well as the names. Sections may have ids made from their headings, whose words can mislead.
 """
 
 from collections.abc import Callable, Iterable, Iterator
@@ -40,6 +40,7 @@ class _Layout:
         self.paragraph_words = self.pick([6, 20, 40, 40, 80])
         self.paragraph_tag = self.pick(["p"] * 6 + ["div", "div class=para", "br"])
         self.link_chance = self.pick([0, 0, 0.2, 0.6])
+        self.anchors, self.lone_links = self.pick([0, 0, 0.5, 1]), self.pick([0, 0, 0, 0.2])
         self.stop = self.pick([". "] * 9 + [" "])
         self.openings: dict[str, str] = {}
 
@@ -70,13 +71,35 @@ class _Layout:
     def heading(self) -> str:
         return self.line(self.words(1, 5), "h2 h3 h4")
 
+    def name_with(self, cue: str, other_word: float) -> str:
+        words = [self.pick(CUE_WORDS[cue].split()), *self.maybe(other_word, lambda: self.words(1, 1)).split()]
+        return "-".join(self.random.sample(words, len(words)))
+
+    def anchored(self, inner: str = "") -> str:
+        """A heading and what follows it, with an id for their topic on the heading or on a section around both."""
+        name = self.name_with(self.pick(list(CUE_WORDS)), 0.85)
+        title = name.replace("-", " ") if "-" not in name or self.chance(0.7) else self.words(1, 5)
+        tag, around = self.pick(["h2", "h3"]), self.pick(["section", "section", "div" if self.chance(0.5) else ""])
+        if inner and around:
+            return f"<{around} id={name}><{tag}>{title}</{tag}>{inner}</{around}>"
+        return f"<{tag} id={name}>{title}</{tag}>{inner}"
+
+    def headed_box(self, cue: str, inner: str, tags: str) -> str:
+        """Boilerplate under a heading. Its id, too, may repeat that heading."""
+        if self.chance(0.2 * self.telling):
+            name, tag = self.name_with(cue, 0.3), self.pick(tags.split())
+            return f"<{tag} id={name} {MARKER}=0><h3>{name}</h3>{inner}</{tag}>"
+        return self.box(f"headed {cue}", self.maybe(0.7, self.heading) + inner, cue, tags, 0)
+
     def box(self, role: str, inner: str, cue: str = "", tags: str = "div", main: int | None = None) -> str:
         """An element around ``inner``. All boxes of a role look alike on one page."""
         if role not in self.openings:
             tag = self.pick(tags.split()) if self.chance(self.semantic) else "div"
             name = f"c{self.count(0, 999)}" if self.classes else ""
-            name = self.pick(CUE_WORDS[cue].split()) if cue and self.chance(self.telling) else name
-            self.openings[role] = f"{tag} class={name}" if name and (tag == "div" or self.chance(0.5)) else tag
+            attribute = "class"
+            if cue and self.chance(self.telling):
+                name, attribute = self.name_with(cue, 0.4), self.pick(["class", "class", "id"])
+            self.openings[role] = f"{tag} {attribute}={name}" if name and (tag == "div" or self.chance(0.5)) else tag
         opening = self.openings[role] + ("" if main is None else f" {MARKER}={main}")
         return f"<{opening}>{inner}</{opening.split()[0]}>"
 
@@ -129,7 +152,7 @@ class _Layout:
 
         tag = self.pick(["h3", "h4", "div", "span"])
         items = self.links(8) if self.chance(0.6) else self.some(1, 5, teaser)
-        return self.box("related", self.maybe(0.7, self.heading) + items, "inset", "div section aside", 0)
+        return self.headed_box("inset", items, "div section aside")
 
     def sidebar(self) -> str:
         def about() -> str:
@@ -150,8 +173,8 @@ class _Layout:
         name_tag, text_tag = self.pick(["div", "p", "span", "b", "h4", ""]), self.pick(["p", "p", "p", "div", "span"])
         words = self.pick([10, 25, 50, 90])
         thread = self.some(1, 9, comment)
-        inner = self.maybe(0.7, self.heading) + (f"<ol>{thread}</ol>" if listed else thread)
-        return self.box("comments", inner + self.maybe(0.3, self.form), "comments", "div section", 0)
+        inner = (f"<ol>{thread}</ol>" if listed else thread) + self.maybe(0.3, self.form)
+        return self.headed_box("comments", inner, "div section")
 
     def footer(self) -> str:
         inner = self.maybe(0.4, self.links) + self.some(1, 2, lambda: self.blurb(self.pick([8, 16, 40])))
@@ -167,8 +190,7 @@ class _Layout:
             return f"<tr>{self.some(2, 3, lambda: self.line(self.words(1, 5), 'td'))}</tr>"
 
         choices = [
-            self.heading,
-            self.heading,
+            *[self.anchored if self.chance(self.anchors) else self.heading] * 2,
             lambda: self.line(self.some(1, 5, lambda: self.line(self.prose(self.pick([4, 20])), "li")), "ul ol"),
             lambda: self.line(self.blurb(30), "blockquote pre"),
             lambda: f"<figure><img>{self.line(self.prose(8), 'figcaption')}</figure>",
@@ -179,14 +201,22 @@ class _Layout:
     def article(self, headline: str) -> str:
         def block() -> str:
             inset = self.pick([self.advert] * 2 + [self.related, self.unseen, self.form, self.notice, self.sidebar])
-            return self.paragraph() + self.maybe(displays, self.display) + self.maybe(insets, inset)
+            linked = self.maybe(self.lone_links * (self.paragraph_tag == "p"), lambda: f"<p>{self.link(24)}</p>")
+            paragraphs = self.paragraph() + (linked and linked + self.paragraph())
+            return paragraphs + self.maybe(displays, self.display) + self.maybe(insets, inset)
 
         def section() -> str:
+            if self.chance(self.anchors):
+                return self.anchored(self.some(1, self.pick([1, 3]), block))
             inner = self.maybe(headed, self.heading) + self.some(1, 4, block)
             return self.box("section", inner, "content", "section") + self.maybe(insets, self.advert)
 
         displays, insets, headed = self.pick([0, 0.15, 0.5]), self.pick([0, 0, 0.1, 0.3]), self.pick([0, 0.8, 1])
-        body = self.some(2, 4, section) if self.chance(0.2) else self.some(1, self.pick([1, 3, 8, 8, 20]), block)
+        if self.chance(0.3):
+            opening = self.some(0, 2, block)
+            body = opening + self.some(1 if opening else 2, 4, section) + self.maybe(0.2, block)
+        else:
+            body = self.some(1, self.pick([1, 3, 8, 8, 20]), block)
         body = self.maybe(displays / 3, self.display) + body
         body = self.wrapped(self.box("body", body, "content", "div section")) if self.chance(0.4) else body
         title = self.maybe(0.9, lambda: self.line(headline, "h1 h1 h1 h1 h2").replace(">", f" {MARKER}=1>", 1))

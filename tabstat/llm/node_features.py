@@ -3,7 +3,7 @@
 import numpy as np
 
 from tabstat.llm.arrays import offsets_of
-from tabstat.llm.dom import CUES, KINDS, Forest
+from tabstat.llm.dom import CUES, KINDS, OTHER_WORD, Forest
 
 # The first run of this many characters outside links after the headline is taken for the start of the article.
 LEAD_CHARS = 80
@@ -53,8 +53,11 @@ def node_features(forest: Forest) -> np.ndarray:
     """A matrix with one row per feature and one column per node. No feature looks beyond the node's own page."""
     tree = _Relations(forest)
     kind = {name: forest.kind == number for name, number in KINDS.items()}
-    cue = {name: forest.cues & bit > 0 for name, bit in CUES.items()}
     is_run, is_heading = kind["text"], kind["title"] | kind["heading"]
+    # An id like 'sidebar' names a part of the page. One like 'related-work' may as well name a topic.
+    is_topical = (forest.id_cues & OTHER_WORD > 0) | (forest.slugged > 0) | is_heading
+    cue = {name: (forest.cues | forest.id_cues * ~is_topical) & bit > 0 for name, bit in CUES.items()}
+    hints = [forest.id_cues * is_topical & bit > 0 for name, bit in CUES.items() if name != "content"]
     element = np.where(is_run, tree.parent, tree.nodes)
     depth = tree.above(np.ones(len(element)))
 
@@ -90,7 +93,8 @@ def node_features(forest: Forest) -> np.ndarray:
 
     link_runs = tree.below(forest.links > own_prose) / np.maximum(runs, 1)
     shape = [chars, link_density, link_runs, prose_share, chars / np.maximum(runs, 1), tags, twins]
-    opening = [forest.chars[first_run], forest.links[first_run] > 0, is_heading[tree.parent[first_run]], twins_prose]
+    is_headed = is_heading[tree.parent[first_run]]
+    opening = [forest.chars[first_run], forest.links[first_run] > 0, is_headed, twins_prose]
     record = tree.nearest((twins > 1) & (tags > 1))
     branch = tree.nearest(tree.holds(lead)[tree.parent])
     beside_lead = np.zeros(len(element), np.int64)
@@ -109,6 +113,10 @@ def node_features(forest: Forest) -> np.ndarray:
     features += [siblings[element], (chars * siblings / np.maximum(chars[tree.parent], 1))[element], has_next[element]]
     features += [like_lead[branch], plain[branch], plain[tree.parent[branch]], plain[record], tree.holds(lead)[record]]
     features += [(direct_prose / np.maximum(direct_prose[densest], 1))[tree.parent[element]]]
+    is_hinted = np.any(hints, axis=0)
+    hinted, is_anchor = tree.nearest(is_hinted), is_heading | kind["section"] | (forest.slugged > 0)
+    features += [tree.above(flags) for flags in (*hints, is_hinted & is_anchor, is_hinted & ~is_anchor, forest.slugged)]
+    features += [np.where(is_hinted, values, -1)[hinted] for values in (link_density, is_headed)]
     for relative in (element, tree.parent[element], record, branch):
         features += [values[relative] for values in (*shape, *opening)]
     for relative in (previous_sibling[element], next_sibling[element], tree.parent[branch]):

@@ -1,6 +1,7 @@
 """Texts and web pages that are made up for the tests."""
 
 import html
+import re
 from collections.abc import Sequence
 from random import Random
 
@@ -47,6 +48,7 @@ _MENU = "<ul><li><a href='/'>Home</a><li><a href='/news'>News</a><li><a href='/a
 
 # Written by hand, apart from the grammar that the extractor is trained on. Numbered fields are boilerplate.
 LAYOUTS = {
+    "plain": "<article><h1>{title}</h1>{body}</article>",
     "semantic": "<header><h2>Site</h2><p>{0}</p></header><nav>{menu}</nav><main><article><h1>{title}</h1>{body}"
     "</article><section id=comments><h3>Comments</h3><article><b>ann</b><p>{4}</p></article><article><b>bo</b>"
     "<p>{5}</p></article></section></main><aside><p>{3}</p></aside><footer>&copy; {1}</footer>",
@@ -65,12 +67,14 @@ LAYOUTS = {
 }
 
 
-def page(layout: str, seed: int) -> tuple[str, str]:
-    """A page and its main text."""
+def page(layout: str, seed: int, passage: str = "") -> tuple[str, str]:
+    """A page and its main text. The markup of a ``passage`` follows the first paragraph."""
     random = Random(seed)
     title = prose(seed, 6)
     texts = [prose(seed * 100 + i, random.choice([20, 40, 90] + [3] * i)) for i in range(random.randint(2, 6))]
     blocks = [f"<p>{html.escape(text)}</p>" for text in texts]
+    blocks[0] += passage
+    texts[1:1] = re.sub("<[^>]*>", " ", passage).split()
     body = LAYOUTS[layout].format(
         *(prose(-seed * 10 - i, 12 if i < 3 else 50) for i in range(6)),
         menu=_MENU,

@@ -32,6 +32,7 @@ def extractor(spark):
     [
         ("<p>a<b>c</b><br>d&nbsp;&#x41; &lt;p&gt;<p>1 < 2", ["ac d A <p>", "1 < 2"]),
         ("<script>x='</p>'</script><STYLE>p{}</STYLE><!-- <p>no --><div title='a>b'>yes</div>", ["yes"]),
+        ("<script src=/js/>var a = 1;</script><script src='b' />kept<svg><title/></svg>", ["kept"]),
         ("<ul><li>one<li>two</ul></div></p>three<!-- open", ["one", "two", "three"]),
         ("<table><tr><td>a<td>b<tr><td>c</table>&#" + "9" * 5000 + ";<a href='", ["a", "b", "c", "�"]),
     ],
@@ -76,6 +77,26 @@ def test_main_text_of_other_layouts(extractor, layout):
     assert np.mean(np.array(extractor.extract(pa.array(pages)).to_pylist()) == texts) >= 0.9
 
 
+@pytest.mark.parametrize("layout", ["semantic", "named", "plain"])
+@pytest.mark.parametrize(
+    "passage",
+    [
+        "<section id=related-work><h2>Related work</h2><p>{0}</p></section>"
+        "<section id=binary-search><h2>Binary search</h2><p>{1}</p></section>",
+        "<h2 id=social-impact>Social impact</h2><p>{0}</p>",
+        "<p><a href=/report>{1}</a></p><p>{0}</p>",
+        "<section id=hidden-markov-models><h2>2. Sequence models</h2><p>{0}</p><p>{1}</p></section>",
+        "<h3 id=discussion>Discussion</h3><p>{0}</p><h3 id=Share_prices>Share prices</h3><p>{1}</p>",
+        "<div id=thread-safety><h2>Thread safety</h2><p>{0}</p><ul><li>{1}</li></ul></div>",
+    ],
+    ids=range(6),
+)
+def test_misleading_ids_and_linked_paragraphs_stay_in_the_article(extractor, layout, passage):
+    passages = {seed: passage.format(prose(-seed, 25), prose(seed + 1, 15)) for seed in range(200, 240)}
+    pages, texts = zip(*(page(layout, seed, passage) for seed, passage in passages.items()))
+    assert np.mean(np.array(extractor.extract(pa.array(pages)).to_pylist()) == texts) >= 0.9
+
+
 def test_odd_pages(spark, extractor):
     long = [prose(seed, 60) for seed in range(3000)]
     cases = [
