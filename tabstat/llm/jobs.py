@@ -80,7 +80,8 @@ def document_shards(spark: SparkSession, input_dir: str, shards: int = SHARDS) -
     """A shard and a slot for every document. Row counts differ by one at most, and equal texts travel together.
 
     ``law`` names that promise, 'rows'. Under it, one more shard moves some rows between the old shards too, so there
-    is no ``grown_shard`` that a row could be promised.
+    is no ``grown_shard`` that a row could be promised. ``size`` is the whole text's UTF-8 bytes plus one, and
+    ``text_crc32`` their checksum; a null text counts as empty.
     """
     text = text_or_empty()
     listed = read_corpus_table(spark, input_dir, "documents").select(

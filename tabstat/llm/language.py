@@ -7,6 +7,8 @@ rejected if it lies much farther from it than that language's own texts of its s
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field, replace
+from functools import reduce
+from operator import add
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +21,7 @@ from tabstat.frames import aggregate, collect_bounded, constant, project, shuffl
 from tabstat.llm.arrays import offsets_of
 from tabstat.llm.sparse import SparseRows
 from tabstat.llm.tables import carried
-from tabstat.llm.tasks import text_function, text_slices
+from tabstat.llm.tasks import SLICE_BYTES, text_function, text_slices
 from tabstat.operators.ordering import first_rows
 from tabstat.scratch import materialize, release
 
@@ -27,15 +29,15 @@ UNDETERMINED = "und"
 FEATURE_BITS = 16
 NGRAM_LENGTH = 3
 
-# Bounds the model, which travels to every task: a centroid takes 256 kB.
-MAX_LANGUAGES = 256
-
 # A lesser centroid with a higher cosine to another language's main one holds texts of that language.
 _SAME_LANGUAGE = 0.8
 
 # Keys, digests and mail addresses are in no language. Only ASCII extends one, so scripts without spaces are safe.
 _IDENTIFIER = r"[!-~]*[0-9@][!-~]*"
 
+# Texts drawn beyond twice the wanted number, so that a small sample doesn't fall short by chance.
+_SPARE_EXAMPLES = 50
+
 _MIXER = np.uint32(0x9E3779B1)
 _LETTER = regex.compile(r"\p{L}")
 _LETTER_OR_MARK = regex.compile(r"[\p{L}\p{M}]")
@@ -46,43 +48,59 @@ _VERDICT = "struct<lang_pred: string, score: double, rejected: boolean, centroid
 class LanguageSettings:
     """How the model is fitted.
 
-    ``examples_per_language`` bounds the labelled texts learned from; those with the lowest hashes are taken. A text
+    ``examples_per_language`` bounds the distinct texts learned from; those with the lowest hashes are taken. A text
     is rejected below ``rejection_share`` of the cosine that nine in ten examples of its language and size reach.
+
+    ``max_languages`` bounds the model, which travels to every task at 256 kB a centroid. With more labels than that,
+    fitting fails: leaving some out would have their texts rejected.
     """
 
     examples_per_language: int = 1000
     centroids_per_language: int = 4
     iterations: int = 8
     rejection_share: float = 0.5
+    max_languages: int = 256
 
 
-def _spelling(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The lower-case code points of all words, with a zero for whatever lies between two, and each text's bounds."""
+def _spelling(texts: pa.Array, chunk: int) -> Iterator[tuple[np.ndarray, np.ndarray, int]]:
+    """The lower-case code points of all words, with a zero for whatever lies between two, and the row of each.
+
+    They come in chunks, each of which begins with as many of the last ones again as its third value says.
+    """
     padded = [f" {text} " for text in pc.replace_substring_regex(texts, _IDENTIFIER, " ").to_pylist()]
-    offsets = offsets_of(list(map(len, padded)))
-    points = np.frombuffer("".join(padded).encode("utf-32-le"), np.uint32).astype(np.intp)
-    present = np.flatnonzero(np.bincount(points))
-    folded = np.zeros(present[-1] + 1, np.uint32)
-    folded[present] = [ord(char.lower()[0]) if _LETTER_OR_MARK.match(char) else 0 for char in map(chr, present)]
-    letters = folded[points]
-    kept = letters > 0
-    kept[1:] |= letters[:-1] > 0
-    kept[offsets[:-1]] = True
-    return letters[kept], offsets - np.searchsorted(np.flatnonzero(~kept), offsets)
-
-
-def ngram_counts(texts: pa.Array) -> SparseRows:
-    """Counts of the hashed character n-grams of a slice of texts, from one up to ``NGRAM_LENGTH`` long."""
-    letters, offsets = _spelling(texts)
-    rows = np.repeat(np.arange(len(texts), dtype=np.uint32) << FEATURE_BITS, np.diff(offsets))
+    joined, offsets = "".join(padded), offsets_of(list(map(len, padded)))
+    letters = rows = np.empty(0, np.uint32)
+    for start in range(0, len(joined), chunk):
+        points = np.frombuffer(joined[start : start + chunk].encode("utf-32-le"), np.uint32).astype(np.intp)
+        present = np.flatnonzero(np.bincount(points))
+        folded = np.zeros(present[-1] + 1, np.uint32)
+        folded[present] = [ord(char.lower()[0]) if _LETTER_OR_MARK.match(char) else 0 for char in map(chr, present)]
+        owners = np.repeat(np.arange(len(texts), dtype=np.uint32), np.diff(offsets.clip(start, start + chunk)))
+        letters = np.concatenate([letters[1 - NGRAM_LENGTH :], folded[points]])
+        rows = np.concatenate([rows[1 - NGRAM_LENGTH :], owners])
+        overlap, kept = len(letters) - len(points), np.ones(len(letters), bool)
+        kept[1:] = (letters[1:] > 0) | (letters[:-1] > 0) | (rows[1:] != rows[:-1])
+        letters, rows = letters[kept], rows[kept]
+        yield letters, rows, overlap
+
+
+def ngram_counts(texts: pa.Array, chunk: int = 2 * SLICE_BYTES) -> SparseRows:
+    """Counts of the hashed character n-grams of a slice of texts, from one up to ``NGRAM_LENGTH`` long.
+
+    Only ``chunk`` characters are spelled out at a time, however long a text is.
+    """
+
+    def cells(letters: np.ndarray, rows: np.ndarray, overlap: int) -> Iterator[np.ndarray]:
+        hashes, rows = np.ones(len(letters) + 1, np.uint32), rows << FEATURE_BITS
+        for reach in range(NGRAM_LENGTH):
+            hashes = (hashes[:-1] + letters[reach:]) * _MIXER
+            found = rows[reach:] | hashes >> (32 - FEATURE_BITS)
+            np.putmask(found, rows[reach:] != rows[:-reach] if reach else letters == 0, no_row)
+            yield found[max(overlap - reach, 0) :]
+
     no_row = np.uint32(len(texts) << FEATURE_BITS)
-    hashes, cells = np.ones(len(letters) + 1, np.uint32), []
-    for reach in range(NGRAM_LENGTH):
-        hashes = (hashes[:-1] + letters[reach:]) * _MIXER
-        found = rows[reach:] | hashes >> (32 - FEATURE_BITS)
-        np.putmask(found, rows[reach:] != rows[:-reach] if reach else letters == 0, no_row)
-        cells.append(found)
-    return SparseRows.count(np.concatenate(cells), len(texts), FEATURE_BITS)
+    chunks = (np.concatenate(list(cells(*spelled))) for spelled in _spelling(texts, chunk))
+    return reduce(add, (SparseRows.count(found, len(texts), FEATURE_BITS) for found in chunks))
 
 
 def _vectors(texts: pa.Array, idf: np.ndarray) -> SparseRows:
@@ -139,7 +157,7 @@ class LanguageModel:
 
 def fit_language_model(docs: DataFrame, settings: LanguageSettings = LanguageSettings()) -> LanguageModel:
     """Learn ``lang`` from ``text``. Rows without a language or a letter teach nothing, and copies count once."""
-    examples = _sample(docs, settings.examples_per_language)
+    examples = _sample(docs, settings.examples_per_language, settings.max_languages)
     idf, total = np.ones(2**FEATURE_BITS, np.float32), examples.count()
     model = LanguageModel(idf, np.zeros((len(idf), 1), np.float32), (UNDETERMINED,))
     if total:
@@ -149,13 +167,16 @@ def fit_language_model(docs: DataFrame, settings: LanguageSettings = LanguageSet
     return model
 
 
-def _sample(docs: DataFrame, limit: int) -> DataFrame:
-    """A cut on the hash first thins each language to about twice its share, so few texts are shuffled."""
-    labelled = docs.where("lang IS NOT NULL")
-    sizes = collect_bounded(labelled.groupBy("lang").count(), MAX_LANGUAGES, "languages")
-    shares = constant({language: 2 * limit / size for language, size in sizes}, "map<string, double>")
-    drawn = project(labelled, ["lang", "text"], draw="xxhash64(doc_id, text) / pow(2, 64) + 0.5")
-    thinned = drawn.where((F.col("draw") <= shares[F.col("lang")]) & F.col("text").rlike(r"\p{L}"))
+def _sample(docs: DataFrame, limit: int, max_languages: int) -> DataFrame:
+    """A cut on the hash first thins each language to about twice its share, so few texts are shuffled.
+
+    Both the hash and the count behind the cut are of the text alone. No number of copies can crowd out other texts.
+    """
+    labelled = docs.where(F.isnotnull("lang") & F.col("text").rlike(r"\p{L}"))
+    drawn = project(labelled, ["lang", "text"], draw="xxhash64(text) / pow(2, 64) + 0.5")
+    sizes = collect_bounded(aggregate(drawn, ["lang"], size="approx_count_distinct(draw)"), max_languages, "languages")
+    shares = {language: (2 * limit + _SPARE_EXAMPLES) / size for language, size in sizes}
+    thinned = drawn.where(F.col("draw") <= constant(shares, "map<string, double>")[F.col("lang")])
     chosen = first_rows(aggregate(thinned, ["lang", "text"], draw="min(draw)"), limit, ["draw", "text"], ["lang"])
     return materialize(chosen.repartition(max(len(sizes), 1) * 2, "lang", "rank"))
 
@@ -194,7 +215,8 @@ def _cluster(examples: DataFrame, idf: np.ndarray, settings: LanguageSettings) -
         centroids = spherical_kmeans(vectors, settings.centroids_per_language, settings.iterations)
         return pa.table({"lang": language["lang"][:1], "centroids": [centroids.tobytes()]})
 
-    by_language = examples.repartition(min(shuffle_partitions(examples), MAX_LANGUAGES), "lang").groupBy("lang")
+    tasks = min(shuffle_partitions(examples), settings.max_languages)
+    by_language = examples.repartition(tasks, "lang").groupBy("lang")
     fitted = sorted(by_language.applyInArrow(cluster, "lang string, centroids binary").collect())
     centroids = [np.frombuffer(row.centroids, np.float32).reshape(len(idf), -1) for row in fitted]
     languages = tuple(row.lang for row, own in zip(fitted, centroids) for _ in own.T)

@@ -17,12 +17,14 @@ from tabstat.frames import aggregate, derive
 from tabstat.functions.expressions import quote
 from tabstat.llm.arrays import MIXER, bytes_and_offsets
 from tabstat.llm.sparse import SparseRows
-from tabstat.llm.tasks import text_function, text_slices
+from tabstat.llm.tasks import SLICE_BYTES, text_function, text_slices
 from tabstat.scratch import materialize, release
 
 FEATURE_BITS = 18
 EXAMPLES_PER_SHARD = 2048
 
+_CHUNK_BYTES = 2 * SLICE_BYTES
+
 # Features that no n-gram hashes to: the intercept, any word said twice in a row, and any n-gram used before.
 _INTERCEPT, _STUTTER, _REPEATED, _RESERVED = range(4)
 
@@ -54,9 +56,17 @@ def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     begins[1:-1] = kinds[1:] != kinds[:-1]
     begins[offsets] = True
     starts = np.flatnonzero(begins[:-1])
-    powers = np.cumprod(np.full(len(data), MIXER))
-    inverse_powers = np.cumprod(np.full(len(data), np.uint64(pow(int(MIXER), -1, 2**64))))
-    hashes = np.add.reduceat(data * powers, starts) * inverse_powers[starts] * MIXER
+    hashes = np.zeros(len(starts), np.uint64)
+    # A token's hash is the polynomial of its bytes. Each chunk adds its terms to the tokens that reach into it.
+    size = max(min(len(data), _CHUNK_BYTES), 1)
+    powers, inverse_powers = (np.cumprod(np.full(size, np.uint64(pow(int(MIXER), sign, 2**64)))) for sign in (1, -1))
+    for start in range(0, len(data), size):
+        chunk = data[start : start + size]
+        tokens = slice(np.searchsorted(starts, start, "right") - 1, np.searchsorted(starts, start + size))
+        places = np.maximum(starts[tokens] - start, 0)
+        terms = np.add.reduceat(chunk * powers[: len(chunk)], places) * inverse_powers[places] * MIXER
+        terms[:1] *= np.uint64(pow(int(MIXER), int(start - starts[tokens.start]), 2**64))
+        hashes[tokens] += terms
     rows = np.repeat(np.arange(len(texts), dtype=np.uint64), np.diff(np.searchsorted(starts, offsets)))
     visible = kinds[starts] != _SPACE
     return (hashes ^ (hashes >> 32))[visible], rows[visible]

@@ -27,6 +27,13 @@ class SparseRows:
         columns = (distinct[: offsets[-1]] & (2**bits - 1)).astype(np.int32)
         return cls(offsets, columns, np.diff(bounds)[: offsets[-1]].astype(np.float32))
 
+    def __add__(self, other: "SparseRows") -> "SparseRows":
+        rows = np.arange(len(self) + 1) << 32
+        cells = np.concatenate([np.repeat(rows[:-1], side.sizes) | side.columns for side in (self, other)])
+        distinct, places = np.unique(cells, return_inverse=True)
+        values = np.bincount(places, np.concatenate([self.values, other.values])).astype(np.float32)
+        return SparseRows(np.searchsorted(distinct, rows), distinct.astype(np.int32), values)
+
     def __len__(self) -> int:
         return len(self.offsets) - 1
 

@@ -1,11 +1,14 @@
 """Plain, slow versions of what the corpus operators compute."""
 
 import hashlib
+import math
 import re
 import string
 from collections import Counter
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from fractions import Fraction
+from functools import reduce
+from itertools import pairwise
 from types import SimpleNamespace
 
 import numpy as np
@@ -175,3 +178,66 @@ def certain_personal_data(text: str | None) -> list[tuple[str, int, int]]:
         if confirms(match[0], re.sub("[^0-9]", "", match[0]))
     ]
     return sorted(found, key=lambda span: span[1])
+
+
+def _mixed(values: Iterable[int], start: int, multiplier: int, bits: int) -> int:
+    return reduce(lambda state, value: (state + value) * multiplier % 2**bits, values, start)
+
+
+def _unit(vector: dict) -> dict:
+    length = math.hypot(*vector.values())
+    return {key: value / length for key, value in vector.items()}
+
+
+def character_ngrams(text: str) -> Counter:
+    """Counts by hash of one to three lower-case letters, where all that lies between two words is one blank."""
+    spelled = re.sub(r"[\W\d_]+", "\0", f" {text.lower()} ")
+    ngrams = (spelled[i : i + n] for n in (1, 2, 3) for i in range(len(spelled) - n + 1))
+    return Counter(_mixed(map(ord, ngram), 1, 0x9E3779B1, 32) >> 16 for ngram in ngrams if ngram != "\0")
+
+
+def train_centroids(examples: dict[str, list[str]]) -> Callable[[str], tuple[float, str]]:
+    """From texts by language, a function for a text's highest cosine with a language's mean TF-IDF vector."""
+    texts = [text for own in examples.values() for text in own]
+    frequencies = Counter(ngram for text in texts for ngram in character_ngrams(text))
+
+    def vector(text: str) -> Counter:
+        idf = {ngram: 1 + math.log((1 + len(texts)) / (1 + frequencies[ngram])) for ngram in character_ngrams(text)}
+        return Counter(_unit({ngram: (1 + math.log(n)) * idf[ngram] for ngram, n in character_ngrams(text).items()}))
+
+    def cosine(text: str, centroid: dict) -> float:
+        return sum(value * centroid.get(ngram, 0) for ngram, value in vector(text).items())
+
+    centroids = {language: _unit(sum(map(vector, own), Counter())) for language, own in examples.items()}
+    return lambda text: max((cosine(text, centroid), language) for language, centroid in centroids.items())
+
+
+def word_features(text: str) -> dict[int, float]:
+    """The intercept, and the scaled roots of the counts of hashed tokens, pairs, stutters and repeated pairs."""
+    mixer, tokens = 0x9E3779B97F4A7C15, []
+    for token in re.findall(rb"[A-Za-z0-9\x80-\xff]+|\n+|[^A-Za-z0-9\x80-\xff\s]+", text.encode()):
+        hashed = _mixed(reversed(token), 0, mixer, 64)
+        tokens.append(hashed ^ hashed >> 32)
+    pairs = list(pairwise(tokens))
+    counts = Counter(max(_mixed(ngram, 0, mixer, 64) >> 46, 3) for ngram in [*zip(tokens), *pairs])
+    counts += Counter({0: 1, 1: sum(a == b for a, b in pairs), 2: len(pairs) - len(set(pairs))})
+    return _unit({feature: math.sqrt(n) for feature, n in counts.items()}) | {0: 1}
+
+
+def train_ftrl(examples: Iterable[tuple[dict, int]], settings) -> Callable[[dict], float]:
+    """The scoring function after one FTRL-Proximal update (McMahan et al. 2013) for each example."""
+    z, n = Counter(), Counter()
+
+    def weight(i: int) -> float:
+        shrunk = math.copysign(max(abs(z[i]) - settings.l1, 0), z[i])
+        return -shrunk / ((settings.beta + math.sqrt(n[i])) / settings.alpha + settings.l2)
+
+    def score(features: dict) -> float:
+        return 1 / (1 + math.exp(-sum(weight(i) * value for i, value in features.items())))
+
+    for features, label in examples:
+        error = score(features) - label
+        for i, gradient in ((i, error * value) for i, value in features.items()):
+            z[i] += gradient - (math.sqrt(n[i] + gradient**2) - math.sqrt(n[i])) / settings.alpha * weight(i)
+            n[i] += gradient**2
+    return score

@@ -8,12 +8,16 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+import xxhash
+from hypothesis import given
+from hypothesis import strategies as st
 
-from tabstat.frames import local_frame
+from tabstat.frames import TooManyValuesError, local_frame
 from tabstat.llm.jobs import document_languages, quality_scores
-from tabstat.llm.language import LanguageSettings, fit_language_model, ngram_counts
+from tabstat.llm.language import LanguageModel, LanguageSettings, fit_language_model, ngram_counts
 from tabstat.llm.quality import TrainingSettings, fit_quality_model, follow_the_leader, ngram_features
 from tabstat.llm.tables import read_corpus_table
+from tests.llm import brute_force
 from tests.llm.made_up import documents, keeps_extra_columns, prose, spam
 from tests.support import to_pandas
 
@@ -41,6 +45,54 @@ def test_identifiers_are_left_out_but_not_the_script_around_them():
     assert np.array_equal(with_them.columns, without.columns) and np.array_equal(with_them.values, without.values)
 
 
+@given(st.lists(st.text("abÉ ,\n章", max_size=30), min_size=1, max_size=4), st.integers(1, 12))
+def test_character_ngrams_are_the_same_in_chunks_of_any_size(texts, chunk):
+    found = [dict(zip(*row)) for row in ngram_counts(pa.array(texts), chunk)]
+    assert found == list(map(brute_force.character_ngrams, texts))
+
+
+@pytest.mark.parametrize("chunk", [1, 5, 1000])
+def test_word_features_are_the_same_in_chunks_of_any_size(monkeypatch, chunk):
+    monkeypatch.setattr("tabstat.llm.quality._CHUNK_BYTES", chunk)
+    texts = ["", "a a a, überlangeswort!?\n\n", spam(3), ""]
+    for text, row in zip(texts, ngram_features(pa.array(texts), 2), strict=True):
+        assert dict(zip(*row)) == pytest.approx(brute_force.word_features(text), rel=1e-5)
+
+
+def test_quality_scores_equal_those_of_a_plain_trainer(spark):
+    rows = [(key, prose(key, 30) if key % 3 else spam(key), int(key % 3 > 0)) for key in range(60)]
+    docs, settings = local_frame(spark, rows, "doc_id bigint, text string, good int"), TrainingSettings()
+    in_turn = docs.selectExpr("xxhash64(doc_id, 1)", "text", "good").collect()
+    examples = [(brute_force.word_features(text), good) for _, text, good in sorted(in_turn)]
+    score = brute_force.train_ftrl(examples * settings.passes * settings.epochs_per_pass, settings)
+    asked = documents(spark, [(key, prose(-key, 30) + spam(key)[: 20 * key]) for key in range(20)])
+    for row in fit_quality_model(docs, docs, "good").transform(asked).collect():
+        assert row.score == pytest.approx(score(brute_force.word_features(row.text)), abs=1e-4)
+
+
+def test_copies_do_not_crowd_out_examples_and_scores_are_plain_cosines(spark):
+    rows = [(key, prose(key, 30, lang), lang) for lang in ("de", "es") for key in range(400)]
+    copies = spark.range(1_000_000).selectExpr("id", f"'{rows[-1][1]}'", "'es'")
+    letterless = spark.range(50_000).selectExpr("id", "string(id)", "'de'")
+    settings = LanguageSettings(examples_per_language=100, centroids_per_language=1)
+    model = fit_language_model(local_frame(spark, rows, LABELLED).union(copies).union(letterless), settings)
+
+    drawn = sorted(rows, key=lambda row: xxhash.xxh64_intdigest(row[1].encode(), 42) ^ 2**63)
+    examples = {own: [text for _, text, lang in drawn if lang == own][:100] for own in ("de", "es")}
+    nearest = brute_force.train_centroids(examples)
+    asked = documents(spark, [(key, prose(-key, 5 * key, lang)) for lang in ("de", "es", "en") for key in (1, 9)])
+    for row in model.transform(asked).collect():
+        assert (row.score, row.lang_pred) == pytest.approx(nearest(row.text), abs=1e-5)
+
+
+def test_too_many_languages_are_refused_and_ties_go_to_the_first(spark):
+    docs = documents(spark, [(key, prose(key), f"label {key}") for key in range(3)], LABELLED)
+    with pytest.raises(TooManyValuesError, match="more than 2 languages"):
+        fit_language_model(docs, LanguageSettings(max_languages=2))
+    twins = LanguageModel(np.ones(2**16, np.float32), np.full((2**16, 2), 2**-8, np.float32), ("aa", "bb"))
+    assert {row.lang_pred for row in twins.transform(docs).collect()} == {"aa"}
+
+
 def test_two_updates_by_hand():
     state, example = np.zeros((2, 2)), ((np.array([1]), np.array([1.0])), 1)
     follow_the_leader(state, [example, example], TrainingSettings(alpha=1, beta=1, l1=0.2, l2=0))

@@ -21,7 +21,7 @@ def write_corpus(spark, folder, rows, labels):
 
 
 def test_each_stage_removes_what_it_is_for(spark, tmp_path):
-    clean = {key: prose(key, 1500 if key == 1 else 120) for key in range(200)}
+    clean = {key: prose(key, {1: 1500, 9: 150_000}.get(key, 120)) for key in range(200)}
     texts = clean | {key: spam(key) for key in range(200, 260)}
     texts |= {301: clean[0], 302: f"{clean[1]} and", 303: f"{prose(303)}\n{clean[2][50:300]}\nend"}
     rows = [(key, text, "en") for key, text in texts.items()]
