@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tabstat.frames import aggregate, derive, project
+from tabstat.frames import aggregate, derive, project, shuffle_partitions
 from tabstat.llm.arrays import MIXER, binaries, bytes_and_offsets, offsets_of, ranges
 from tabstat.llm.minimizers import anchored_runs
 from tabstat.llm.runs import PACKED_RUNS, Addressing, map_documents, merge_runs
@@ -26,12 +26,16 @@ from tabstat.scratch import materialize, supersede
 
 SEED_BYTES = 32
 
-# A group of a sort with more rows than this is hot, and is spread over tasks.
+# A group of a sort is hot, and is spread over tasks, if it has more rows than this or than this share of a task's.
 HOT_ROWS = 2**16
+_HOT_SHARE = 0.25
 
 # Hot groups are recognised in a sample that has about this many rows of the smallest of them.
 _SAMPLED_ROWS = 64
 
+# About this many seeds in a row share their anchor.
+_SEEDS_PER_SEGMENT = 12
+
 
 def repeated_prefixes(passages: DataFrame, length: int, addressing: Addressing, hot_rows: int) -> DataFrame:
     """Packed runs of the positions whose next ``length`` bytes first occur ``shift`` positions earlier.
@@ -89,7 +93,8 @@ def _rank_seeds(passages: DataFrame, seed: int, addressing: Addressing, hot_rows
         coded = pa.Array.from_buffers(pa.binary(seed), len(seeds), [None, pa.py_buffer(seeds)]).dictionary_encode()
         return _as_runs(positions, _first_positions(positions, coded.indices.to_numpy()), addressing)
 
-    one_in = max(hot_rows // _SAMPLED_ROWS, 1)
+    ((size,),) = aggregate(passages, [], size="nvl(sum(length(bytes)), 0)").collect()
+    hot_rows, one_in = _hot_limit(passages, size // _SEEDS_PER_SEGMENT, hot_rows)
     hot, segments = _hot_keys(_segments(passages, seed, one_in), hot_rows / one_in), _segments(passages, seed)
     if hot.isEmpty():
         return map_sorted_groups(segments, "key", [], rank, PACKED_RUNS)
@@ -97,6 +102,12 @@ def _rank_seeds(passages: DataFrame, seed: int, addressing: Addressing, hot_rows
     return ordinary.union(_rank_hot_seeds(materialize(attach(segments, hot, ["key"], "left_semi")), seed, addressing))
 
 
+def _hot_limit(df: DataFrame, rows: int, hot_rows: int) -> tuple[int, int]:
+    """The size from which a group is hot in a sort of so many ``rows``, and one in how many rows to sample for it."""
+    limit = min(max(int(_HOT_SHARE * rows / shuffle_partitions(df)), 4 * _SAMPLED_ROWS), hot_rows)
+    return limit, max(limit // _SAMPLED_ROWS, 1)
+
+
 def _hot_keys(sample: DataFrame, limit: float) -> DataFrame:
     """Each ``key`` with more than ``limit`` rows in the sample, and the number of ``slices`` of that size it needs."""
     return materialize(aggregate(sample, ["key"], slices=f"ceil(count(*) / {limit}D)").where("slices > 1"))
@@ -166,13 +177,18 @@ def _rerank(pairs: DataFrame, addressing: Addressing, hot_rows: int) -> DataFram
 
 
 def _spread_hot_pairs(contested: DataFrame, hot_rows: int) -> DataFrame:
-    """Cut hot groups into slices. Each also gets the group's earliest run of every kind, which decide the ranks."""
-    one_in = max(hot_rows // _SAMPLED_ROWS, 1)
+    """Cut hot groups into slices. Each also gets the group's earliest run of every kind, which decide the ranks.
+
+    A slice is no smaller than these runs together, so that repeating them at most doubles the group.
+    """
+    hot_rows, one_in = _hot_limit(contested, contested.count(), hot_rows)
     hot = _hot_keys(contested.where(f"xxhash64(start) % {one_in} = 0"), hot_rows / one_in)
     if hot.isEmpty():
         return contested
-    sized = attach(contested, hot, ["key"])
-    earliest = aggregate(sized.where("slices > 1"), ["key", "slices", "gap", "rank", "length"], start="min(start)")
-    sliced = derive(sized, slice="pmod(xxhash64(start), slices)")
+    kind = ["key", "slices", "gap", "rank", "length"]
+    kinds = supersede(hot, aggregate(attach(contested, hot, ["key"], "inner"), kind, start="min(start)", n="count(*)"))
+    sizes = aggregate(kinds, ["key"], slices="least(min(slices), sum(n) div count(*))")
+    earliest = attach(kinds.drop("slices", "n"), sizes, ["key"], "inner")
+    sliced = derive(attach(contested, sizes, ["key"]), slice="pmod(xxhash64(start), slices)")
     both = sliced.unionByName(derive(earliest, slice="explode(sequence(0L, slices - 1))"))
     return derive(both, key="xxhash64(key, slice)").select(*contested.columns)
