@@ -10,8 +10,9 @@ import threading
 import uuid
 import weakref
 from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,6 +21,7 @@ from tabstat.sources.files import TemporaryFolder
 _lock = threading.RLock()
 _scratch_folders: dict[tuple[str, str], TemporaryFolder] = {}
 _stored: weakref.WeakKeyDictionary[DataFrame, tuple[TemporaryFolder, uuid.UUID]] = weakref.WeakKeyDictionary()
+_on_the_way: ContextVar[list[DataFrame]] = ContextVar("on_the_way")
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _cleaning: Counter[SparkSession] = Counter()
@@ -62,9 +64,23 @@ def materialize(df: DataFrame) -> DataFrame:
     df.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(folder.path_of(entry))
     stored = spark.read.schema(df.schema).parquet(folder.path_of(entry))
     _stored[stored] = (folder, entry)
+    _on_the_way.get([]).append(stored)
     return stored
 
 
+def materialize_only(build: Callable[[], DataFrame]) -> DataFrame:
+    """Store what ``build`` returns, and free all other tables that it stored on the way, such as those of orderings."""
+    made: list[DataFrame] = []
+    token = _on_the_way.set(made)
+    try:
+        result = materialize(build())
+    finally:
+        _on_the_way.reset(token)
+    release(*(table for table in made if table is not result))
+    _on_the_way.get([]).extend(table for table in made if table is result)
+    return result
+
+
 def release(*tables: DataFrame) -> None:
     """Free tables that ``materialize`` stored and that nothing will read again. Other frames are left alone."""
     for table in tables:

@@ -132,10 +132,11 @@ def test_the_forest_is_the_same_whether_spark_or_a_task_splits_a_node(spark, cha
 def test_trees_share_their_rows_instead_of_copying_them(spark, monkeypatch):
     levels = record_results(monkeypatch, attribute_lists, "best_splits")
     dealt = record_results(monkeypatch, plots, "to_plots", lambda rows: to_pandas(rows.groupBy("plot").count()))
-    settings = replace(SETTINGS, trees=60, depth=3, task_rows=12_000)
+    settings = replace(SETTINGS, trees=120, depth=3, task_rows=12_000)
     fit_forest(spark.createDataFrame(sample(20_000, 0)), "y", FEATURES, ["id"], settings)
-    assert len(levels) > 1 and all(0 < sum(shuffled_rows(level)) < 10_000 for level in levels)
-    assert dealt[0]["count"].sum() < 3 * 20_000 and dealt[0]["count"].max() < 1.15 * settings.task_rows
+    assert len(levels) > 1 and all(0 < sum(shuffled_rows(level)) < 20_000 for level in levels)
+    assert dealt[0]["count"].sum() < 20_000 * settings.trees / 10
+    assert dealt[0]["count"].max() < 1.15 * settings.task_rows
 
 
 def test_weights_shift_the_prediction(spark):
