@@ -110,6 +110,16 @@ def test_iteration_finds_the_components_of_the_dense_matrix(spark, monkeypatch,
     assert len(passes) <= 8
 
 
+def test_faint_components_converge_beside_a_dominant_mean(spark):
+    counts = {(0, 0): 3000, (1, 0): 2990, (1, 1): 40, (2, 0): 3010, (2, 2): 70, **{(3, i): 1 for i in range(3, 30)}}
+    opinions = pd.DataFrame([pair for pair, n in counts.items() for _ in range(n)], columns=["id_lector", "author"])
+    rows = spark.createDataFrame(opinions.assign(label=1))
+    model = fit_profile_components(Profile.fit(rows, "id_lector", "author", "label", Measure.AFFINITY), 2)
+    found = to_pandas(model.transform(rows.select("id_lector").distinct(), "pc"), "id_lector")
+    _, expected = brute_force.profile_scores(opinions.assign(label=1), "author", True, 2)
+    np.testing.assert_allclose(found[["pc1", "pc2"]], expected, atol=1e-6)
+
+
 def test_products_with_a_partitioned_matrix_shuffle_no_cell(cluster):
     generator = np.random.default_rng(1)
     dense, vector = generator.normal(size=(60, 40)) * (generator.random((60, 40)) < 0.03), generator.normal(size=40)
