@@ -173,4 +173,5 @@ def pairwise_box_m(df: DataFrame, columns: Sequence[str], group: str) -> DataFra
     rows = [(a, b, own, n_a, n_b) for (a, n_a), (b, n_b) in combinations(sizes, 2) for own in (a, b)]
     levels = ", ".join(f"{quote(name)} {type_of(df, group)}" for name in (f"{group}_a", f"{group}_b", group))
     pairs = local_frame(df.sparkSession, rows, f"{levels}, n_a bigint, n_b bigint")
-    return box_m_of_groups(attach(pairs, groups, [group], "inner"), len(columns), pairs.drop(group).columns)
+    sides = attach(pairs, groups, [group], "inner")
+    return box_m_of_groups(sides, len(columns), pairs.drop(group).columns).drop("groups")
