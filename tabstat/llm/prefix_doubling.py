@@ -99,7 +99,8 @@ def _rank_seeds(passages: DataFrame, seed: int, addressing: Addressing, hot_rows
     if hot.isEmpty():
         return map_sorted_groups(segments, "key", [], rank, PACKED_RUNS)
     ordinary = map_sorted_groups(attach(segments, hot, ["key"], "left_anti"), "key", [], rank, PACKED_RUNS)
-    return ordinary.union(_rank_hot_seeds(materialize(attach(segments, hot, ["key"], "left_semi")), seed, addressing))
+    sliced = project(attach(segments, hot, ["key"], "inner"), ["start", "bytes"], slice="pmod(xxhash64(start), slices)")
+    return ordinary.union(_rank_hot_seeds(materialize(sliced), seed, addressing))
 
 
 def _hot_limit(df: DataFrame, rows: int, hot_rows: int) -> tuple[int, int]:
@@ -114,7 +115,10 @@ def _hot_keys(sample: DataFrame, limit: float) -> DataFrame:
 
 
 def _rank_hot_seeds(segments: DataFrame, seed: int, addressing: Addressing) -> DataFrame:
-    """Equal segments are merged before any shuffle, and the seeds of the distinct ones are spread one by one."""
+    """Equal segments are merged before any shuffle, and the seeds of the distinct ones are spread one by one.
+
+    A segment's ranks then go to each ``slice`` that has a copy of it.
+    """
 
     def as_runs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -126,7 +130,8 @@ def _rank_hot_seeds(segments: DataFrame, seed: int, addressing: Addressing) -> D
     seeds = derive(places, seed=f"substring(bytes, place + 1, {seed})")
     ranked = attach_aggregates(seeds, ["seed"], rank="min(start + place)")
     ranks = aggregate(ranked, ["bytes"], ranks="sort_array(collect_list(struct(place, rank))).rank")
-    return attach(segments, ranks, ["bytes"], "inner").select("start", "ranks").mapInArrow(as_runs, PACKED_RUNS)
+    dealt = segments.select("bytes", "slice").distinct().join(ranks, "bytes")
+    return segments.join(dealt, ["bytes", "slice"]).select("start", "ranks").mapInArrow(as_runs, PACKED_RUNS)
 
 
 def _pair_ranks(runs: DataFrame, offset: int) -> DataFrame:
