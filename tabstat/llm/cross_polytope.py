@@ -74,6 +74,22 @@ class CrossPolytopeHash:
             buckets.append(codes)
         return np.stack(buckets, axis=1)
 
+    def cosines(self, vectors: np.ndarray, tables: int) -> np.ndarray:
+        """For each vector, its cosines with the signed axes of all hashes of the first ``tables``, end to end."""
+        units = self._on_sphere(vectors)
+        return np.hstack([closeness for table in range(tables) for closeness in self._vertices(units, table)])
+
+    def axes_of(self, buckets: np.ndarray) -> list[np.ndarray]:
+        """For each hash, where a bucket's signed axis stands in ``cosines``. Probes go by the sum of these cosines."""
+        whole = self.signs.shape[3].bit_length()
+        widths = [min(whole, self.bits - used) for used in range(0, self.bits, whole)]
+        start, left, places = (buckets >> self.bits) * sum(1 << width for width in widths), self.bits, []
+        for width in widths:
+            left -= width
+            places.append(start + (buckets >> left) % (1 << width))
+            start = start + (1 << width)
+        return places
+
     def _on_sphere(self, vectors: np.ndarray) -> np.ndarray:
         scaled = (vectors - self.centre) / self.radius
         squares = (scaled * scaled).sum(axis=1)

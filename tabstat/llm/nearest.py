@@ -3,12 +3,16 @@
 Every row is entered into each table. A query visits its likeliest buckets, and all rows found there are reranked by
 their exact distance. How many buckets it visits isn't guessed: the index measures its recall against brute force on a
 sample of rows, and probes as far as the wanted recall needs.
+
+The tables are searched one after the other, so the disks hold one shuffled copy of the vectors at a time. A query and
+a row are compared only in the first table that brings them together. Vectors travel in their input's width.
 """
 
 import logging
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -16,13 +20,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.group_ops import PandasCogroupedOps
 
-from tabstat.frames import aggregate, derive, project
+from tabstat.frames import aggregate, derive, project, stacked, type_of
 from tabstat.functions.expressions import quote
-from tabstat.llm.arrays import ranges, run_bounds
+from tabstat.llm.arrays import offsets_of, ranges, run_bounds
 from tabstat.llm.cross_polytope import CrossPolytopeHash
 from tabstat.operators.joins import attach, cogroup, key_overlap
 from tabstat.operators.ordering import first_rows
-from tabstat.scratch import materialize, supersede
+from tabstat.scratch import materialize, materialize_only, short_lived_shuffles, supersede
 
 log = logging.getLogger(__name__)
 
@@ -32,6 +36,7 @@ CELL_BITS = 10
 _VECTORS_AT_ONCE = 256
 _PROBES_AT_ONCE = 2**16
 _CANDIDATES = "query_id bigint, id bigint, score double"
+_VISITS = "floors array<float>, at_floor array<bigint>, cell bigint, buckets array<bigint>"
 
 
 @dataclass(frozen=True)
@@ -66,13 +71,27 @@ class VectorIndex:
         A row with the query's own id is no neighbour, and ties go to the smaller id. Queries that couldn't be indexed
         get no rows. Rows that share an id count as one, at their nearest, on either side.
         """
-        neighbours, cell_bits = self.settings.neighbours, min(CELL_BITS, self.hashing.bits)
-        asked = materialize(_probe(_usable(queries, key, vector).distinct(), self.hashing, self.probes, cell_bits))
-        entered = self.entries.selectExpr("id", "vector", "explode(buckets) AS bucket")
-        tiles = _tiles(derive(entered, cell=f"bucket >> {cell_bits}"), asked, self.settings.tile_rows)
-        found = tiles.applyInArrow(lambda rows, visitors: _rerank(rows, visitors, neighbours), _CANDIDATES)
-        distinct = aggregate(found, ["query_id", "id"], score="min(score)")
-        return first_rows(distinct, neighbours, ["score", "id"], ["query_id"]).select("query_id", "rank", "id", "score")
+        with short_lived_shuffles(self.entries.sparkSession):
+            return materialize_only(partial(self._search, _usable(queries, key, vector).distinct()))
+
+    def _search(self, queries: DataFrame) -> DataFrame:
+        hashing, settings, cell_bits = self.hashing, self.settings, min(CELL_BITS, self.hashing.bits)
+        visit = partial(plan_visits, hashing, self.probes, cell_bits)
+        asked = materialize(queries.mapInArrow(visit, f"{queries.schema.toDDL()}, {_VISITS}"))
+        cells = project(self.entries, [], cell=f"explode(transform(buckets, bucket -> bucket >> {cell_bits}))")
+        grid, found = _grid(cells, asked, settings.tile_rows), []
+
+        def rerank(rows: pa.Table, visits: pa.Table) -> pa.Table:
+            return stacked(_rerank(hashing, rows, visits, settings.neighbours), _CANDIDATES)
+
+        for table in range(settings.tables):
+            places = {"bucket": f"buckets[{table}]", "earlier": f"slice(buckets, 1, {table})"}
+            entered = project(self.entries, ["id", "vector"], **places, cell=f"buckets[{table}] >> {cell_bits}")
+            tiles = _tiles(entered, asked.where(f"cell >> {hashing.bits - cell_bits} = {table}"), grid)
+            found.append(materialize(tiles.applyInArrow(rerank, _CANDIDATES)))
+        distinct = aggregate(reduce(DataFrame.union, found), ["query_id", "id"], score="min(score)")
+        nearest = first_rows(distinct, settings.neighbours, ["score", "id"], ["query_id"])
+        return nearest.select("query_id", "rank", "id", "score")
 
 
 def build_index(df: DataFrame, key: str, vector: str, settings: SearchSettings = SearchSettings()) -> VectorIndex:
@@ -83,7 +102,8 @@ def build_index(df: DataFrame, key: str, vector: str, settings: SearchSettings =
     """
     # Ties go to the smaller id, so no query's answer holds more than the first few rows with any one vector.
     usable = _usable(df, key, vector).distinct()
-    rows = materialize(first_rows(usable, settings.neighbours + 1, ["id"], ["vector"]).drop("rank"))
+    with short_lived_shuffles(df.sparkSession):
+        rows = materialize(first_rows(usable, settings.neighbours + 1, ["id"], ["vector"]).drop("rank"))
     count, dimensions = rows.selectExpr("count(*)", "nvl(max(size(vector)), 1)").first()
     sample = rows.orderBy(F.xxhash64("id"), "vector").limit(settings.sample_rows).toArrow()
     points = _matrix(sample["vector"], dimensions) if count else np.zeros((1, dimensions))
@@ -95,15 +115,15 @@ def build_index(df: DataFrame, key: str, vector: str, settings: SearchSettings =
     def enter(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in _parts(batches, _VECTORS_AT_ONCE):
             buckets = hashing.buckets(_matrix(part["vector"], dimensions))
-            bounds = np.arange(len(part) + 1) * settings.tables
-            yield part.append_column("buckets", pa.ListArray.from_arrays(bounds, buckets.ravel()))
+            yield part.append_column("buckets", _lists(buckets.ravel(), np.full(len(part), settings.tables)))
 
-    entries = supersede(rows, rows.mapInArrow(enter, "id bigint, vector array<double>, buckets array<bigint>"))
+    entries = supersede(rows, rows.mapInArrow(enter, f"{rows.schema.toDDL()}, buckets array<bigint>"))
     return VectorIndex(entries, hashing, probes, recall, settings)
 
 
 def _usable(df: DataFrame, key: str, vector: str) -> DataFrame:
-    rows = project(df, [], id=f"bigint({quote(key)})", vector=f"cast({quote(vector)} AS array<double>)")
+    width = "float" if type_of(df, vector) == "array<float>" else "double"
+    rows = project(df, [], id=f"bigint({quote(key)})", vector=f"cast({quote(vector)} AS array<{width}>)")
     return rows.where("id IS NOT NULL AND forall(vector, x -> abs(x) < double('inf')) AND exists(vector, x -> x != 0)")
 
 
@@ -112,7 +132,7 @@ def _parts(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBa
 
 
 def _matrix(vectors: pa.Array | pa.ChunkedArray, dimensions: int = 0) -> np.ndarray:
-    """Vectors as rows, padded with zeros to the longest of them and to at least ``dimensions``."""
+    """Vectors as rows of doubles, padded with zeros to the longest of them and to at least ``dimensions``."""
     vectors = vectors.combine_chunks() if isinstance(vectors, pa.ChunkedArray) else vectors
     lengths = vectors.value_lengths().to_numpy()
     matrix = np.zeros((len(vectors), lengths.max(initial=dimensions)))
@@ -143,7 +163,7 @@ def _exact_neighbours(rows: DataFrame, sample: pa.Table, count: int) -> pa.Table
             nearest = batch.take(np.concatenate(found)).append_column("query", pa.array(queries))
             yield nearest.append_column("score", pa.array(np.concatenate(scores)))
 
-    scanned = rows.mapInArrow(scan, "id bigint, vector array<double>, query bigint, score double")
+    scanned = rows.mapInArrow(scan, f"{rows.schema.toDDL()}, query bigint, score double")
     return first_rows(scanned, count, ["score", "id"], ["query"]).toArrow()
 
 
@@ -164,42 +184,79 @@ def _tune(hashing: CrossPolytopeHash, points: np.ndarray, truth: pa.Table, recal
     return probes, float((needed <= probes).mean())
 
 
-def _probe(queries: DataFrame, hashing: CrossPolytopeHash, probes: int, cell_bits: int) -> DataFrame:
-    """One row for each query and cell that it visits, with the ``buckets`` to look into there."""
-    dimensions = len(hashing.centre)
-
-    def visit(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in _parts(batches, min(_PROBES_AT_ONCE // probes + 1, _VECTORS_AT_ONCE)):
-            likeliest = hashing.probes(_matrix(part["vector"], dimensions)[:, :dimensions], probes)
-            buckets = np.sort(likeliest.reshape(len(part), -1), axis=1)
-            each, cells = buckets.shape[1], buckets.ravel() >> cell_bits
-            bounds = np.union1d(run_bounds(cells), np.arange(len(part)) * each)
-            visits = part.take(bounds[:-1] // each).append_column("cell", pa.array(cells[bounds[:-1]]))
-            yield visits.append_column("buckets", pa.ListArray.from_arrays(bounds, buckets.ravel()))
+def plan_visits(
+    hashing: CrossPolytopeHash, probes: int, cell_bits: int, queries: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """One row for each query and ``cell`` that it visits, with the ``buckets`` to look into there.
 
-    return queries.mapInArrow(visit, "id bigint, vector array<double>, cell bigint, buckets array<bigint>")
+    Every visit also tells in a few numbers what its query probes elsewhere: the buckets that score above their table's
+    entry in ``floors``, and those listed in ``at_floor``.
+    """
+    dimensions = len(hashing.centre)
+    for part in _parts(queries, min(_PROBES_AT_ONCE // probes + 1, _VECTORS_AT_ONCE)):
+        points = _matrix(part["vector"], dimensions)[:, :dimensions]
+        likeliest = hashing.probes(points, probes)
+        cosines, owners = hashing.cosines(points, likeliest.shape[1]), np.arange(len(part))
+        scores = sum(cosines[owners[:, None, None], places] for places in hashing.axes_of(likeliest))
+        floors = scores.min(axis=2)
+        is_last = scores == floors[:, :, None]
+        part = part.append_column("floors", _lists(floors.ravel(), np.full(len(part), floors.shape[1])))
+        part = part.append_column("at_floor", _lists(likeliest[is_last], is_last.sum(axis=(1, 2))))
+
+        buckets = np.sort(likeliest.reshape(len(part), -1), axis=1)
+        each, cells = buckets.shape[1], buckets.ravel() >> cell_bits
+        bounds = np.union1d(run_bounds(cells), owners * each)
+        visits = part.take(bounds[:-1] // each).append_column("cell", pa.array(cells[bounds[:-1]]))
+        yield visits.append_column("buckets", _lists(buckets.ravel(), np.diff(bounds)))
+
+
+def _lists(values: np.ndarray, lengths: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(offsets_of(lengths), values)
+
+
+def _grid(rows: DataFrame, visits: DataFrame, tile_rows: int) -> DataFrame:
+    """Each visited cell's ``height`` and ``width`` in tiles that have about ``tile_rows`` of either side at most."""
+    sizes = key_overlap(rows, visits, ["cell"]).where("n_left > 0 AND n_right > 0")
+    sides = {"height": f"ceil(n_left / {tile_rows})", "width": f"ceil(n_right / {tile_rows})"}
+    return materialize(project(sizes, ["cell"], **sides))
 
 
-def _tiles(rows: DataFrame, queries: DataFrame, tile_rows: int) -> PandasCogroupedOps:
-    """Cogroup by cell, on a grid that is fine enough for every tile to have about ``tile_rows`` of each at most."""
-    sizes = key_overlap(rows, queries, ["cell"]).where("n_left > 0 AND n_right > 0")
-    sides = {"height": f"ceil(n_left / {tile_rows})", "width": f"ceil(n_right / {tile_rows})"}
-    grid = materialize(project(sizes, ["cell"], **sides))
-    rows, queries = (attach(side, grid, ["cell"], "inner") for side in (rows, queries))
+def _tiles(rows: DataFrame, visits: DataFrame, grid: DataFrame) -> PandasCogroupedOps:
+    rows, visits = (attach(side, grid, ["cell"], "inner") for side in (rows, visits))
     rows = derive(rows, line="pmod(xxhash64(id), height)", stripe="explode(sequence(0L, width - 1))")
-    queries = derive(queries, line="explode(sequence(0L, height - 1))", stripe="pmod(xxhash64(id), width)")
-    return cogroup(rows.drop("height", "width"), queries.drop("height", "width"), ["cell", "line", "stripe"])
+    visits = derive(visits, line="explode(sequence(0L, height - 1))", stripe="pmod(xxhash64(id), width)")
+    return cogroup(rows.drop("height", "width"), visits.drop("height", "width"), ["cell", "line", "stripe"])
+
 
+def new_candidates(hashing: CrossPolytopeHash, rows: pa.Table, visits: pa.Table) -> Iterator[np.ndarray]:
+    """For each visit to a table, the numbers of the rows in its buckets that no earlier table showed to its query.
 
-def _rerank(rows: pa.Table, queries: pa.Table, count: int) -> pa.Table:
-    results = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
-    if len(rows) and len(queries):
-        rows = rows.sort_by("bucket")
-        ids, buckets = rows["id"].to_numpy(), rows["bucket"].to_numpy()
-        both = _matrix(pa.chunked_array([*rows["vector"].chunks, *queries["vector"].chunks]))
-        for own_id, point, visited in zip(queries["id"].to_pylist(), both[len(rows) :], queries["buckets"].to_numpy()):
+    The ``rows`` are sorted by ``bucket``, and list their buckets in the tables before as ``earlier``.
+    """
+    buckets, dimensions = rows["bucket"].to_numpy(), len(hashing.centre)
+    table = int(buckets[0] >> hashing.bits)
+    earlier = rows["earlier"].combine_chunks().flatten().to_numpy().reshape(len(rows), table).T
+    axes = [np.ascontiguousarray(places) for places in hashing.axes_of(earlier)]
+    for part in _parts(visits.to_batches(), _VECTORS_AT_ONCE):
+        cosines = hashing.cosines(_matrix(part["vector"], dimensions)[:, :dimensions], max(table, 1))
+        lists = (part[name].to_numpy(zero_copy_only=False) for name in ("buckets", "floors", "at_floor"))
+        for own_cosines, visited, floors, at_floor in zip(cosines, *lists):
             starts = np.searchsorted(buckets, visited)
             met = ranges(starts, np.searchsorted(buckets, visited, "right") - starts)
-            nearest, distances = _nearest(ids[met], both[met] - point, own_id, count)
-            results.append((np.full(len(nearest), own_id), ids[met[nearest]], distances))
-    return pa.table(list(map(np.concatenate, zip(*results))), names=["query_id", "id", "score"])
+            scores = sum(own_cosines[places.take(met, axis=1)] for places in axes)
+            was_probed = scores > floors[:table, None]
+            tables, level = np.nonzero(scores == floors[:table, None])
+            was_probed[tables, level] = np.isin(earlier[tables, met[level]], at_floor)
+            yield met[~was_probed.any(axis=0)]
+
+
+def _rerank(hashing: CrossPolytopeHash, rows: pa.Table, visits: pa.Table, count: int) -> Iterator[dict]:
+    if not len(rows) or not len(visits):
+        return
+    rows = rows.sort_by("bucket")
+    ids, vectors = rows["id"].to_numpy(), _matrix(rows["vector"], _matrix(visits["vector"]).shape[1])
+    points = _matrix(visits["vector"], vectors.shape[1])
+    for own_id, point, met in zip(visits["id"].to_pylist(), points, new_candidates(hashing, rows, visits)):
+        differences = vectors.take(met, axis=0)
+        nearest, distances = _nearest(ids[met], np.subtract(differences, point, out=differences), own_id, count)
+        yield {"query_id": own_id, "id": ids[met[nearest]], "score": distances}
