@@ -53,6 +53,12 @@ def test_merge_model_gives_the_ids_of_its_library(model, texts):
     assert decoder.decode(ids).to_pylist() == [text.replace("▁", " ") for text in texts]
 
 
+def test_a_very_long_word_is_encoded_whole(model):
+    library, encoder, _ = model
+    word = "".join(prose(1, 20_000).split())[:50_000]
+    assert len(word) == 50_000 and encoder.encode(pa.array([word])).to_pylist() == library.encode([word])
+
+
 def test_round_trip_of_odd_rows(spark, model):
     texts = [None, "", " ", " " * 47 + "x\t\r\n", "<s> 🦊 ﬁ\x00", "a" * 3000, prose(0, 50_000, "ru"), "twice", "twice"]
     codec, docs = PieceCodec(spark, vocabulary_path(PIECE_MODEL)), documents(spark, [(None, text) for text in texts])
