@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tabstat.frames import aggregate, collect_bounded, derive, local_frame, project
 from tabstat.functions.expressions import all_present, array, linear, number, quote, sum_of_squares
+from tabstat.scratch import materialize_measured
 
 MAX_GROUPS = 10_000
 
@@ -60,6 +61,12 @@ def moments(df: DataFrame, columns: Sequence[str]) -> Moments:
     return _from_row(_moment_rows(df, columns, []).collect()[0], columns)
 
 
+def store_with_moments(df: DataFrame, columns: Sequence[str]) -> tuple[DataFrame, Moments]:
+    """Store the rows that have all of ``columns``, and take their moments in the same pass."""
+    stored, figures = materialize_measured(lambda: df.where(all_present(columns)), **_moment_aggregates(columns))
+    return stored, _from_row(figures, columns)
+
+
 def moments_by(df: DataFrame, columns: Sequence[str], group: str, limit: int = MAX_GROUPS) -> dict:
     """The moments of every non-null level of ``group``, in sorted order."""
     return moments_within(df, columns, group, [], limit).get((), {})
@@ -120,16 +127,18 @@ def decomposed(upper: Column, size: int, tolerance: float = 0.0) -> Column:
 
 
 def _moment_rows(df: DataFrame, columns: Sequence[str], by: Sequence[str]) -> DataFrame:
+    return aggregate(df.where(all_present([*by, *columns])), by, **_moment_aggregates(columns))
+
+
+def _moment_aggregates(columns: Sequence[str]) -> dict[str, str]:
     values = [f"double({quote(name)})" for name in columns]
-    return aggregate(
-        df.where(all_present([*by, *columns])),
-        by,
-        n="count(*)",
-        minimum=array(f"min({value})" for value in values),
-        maximum=array(f"max({value})" for value in values),
-        mean=array(f"avg({value})" for value in values),
-        upper=array(f"covar_samp({a}, {b})" for i, a in enumerate(values) for b in values[i:]),
-    )
+    return {
+        "n": "count(*)",
+        "minimum": array(f"min({value})" for value in values),
+        "maximum": array(f"max({value})" for value in values),
+        "mean": array(f"avg({value})" for value in values),
+        "upper": array(f"covar_samp({a}, {b})" for i, a in enumerate(values) for b in values[i:]),
+    }
 
 
 def _from_row(row: Row, columns: Sequence[str]) -> Moments:

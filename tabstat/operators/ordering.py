@@ -40,6 +40,12 @@ def _cut_into_ranges(df: DataFrame, order_by: Order, by: Sequence[str], drop: Se
     return materialize(numbered.drop("_source", *drop))
 
 
+def _per_range(ranged: DataFrame, by: Sequence[str], /, **expressions: str) -> DataFrame:
+    """One row per range. Those of a single order go straight to the task of their window, without another shuffle."""
+    ranges = aggregate(ranged, ["_range"], **expressions)
+    return ranges if by else ranges.coalesce(1)
+
+
 def with_positions(df: DataFrame, order_by: Order, by: Sequence[str] = (), drop: Sequence[str] = ()) -> DataFrame:
     """Add ``position``, which numbers each group's rows from 1, and ``group_size``.
 
@@ -47,7 +53,7 @@ def with_positions(df: DataFrame, order_by: Order, by: Sequence[str] = (), drop:
     """
     ranged = _cut_into_ranges(df, order_by, by, drop)
     shifts = project(
-        aggregate(ranged, ["_range"], size="count(*)", start="min(_serial)"),
+        _per_range(ranged, by, size="count(*)", start="min(_serial)"),
         ["_range"],
         _shift=f"coalesce(sum(size) OVER {_EARLIER_RANGES}, 0) - start + 1",
         group_size=f"sum(size) OVER {_ALL_RANGES}",
@@ -73,7 +79,7 @@ def with_running_totals(
         shifts[total] = f"sum({quote(within)}) OVER {_ALL_RANGES}"
         results[f"running_{name}"] = f"{quote(before)} + {sums[within]} OVER {_RANGE_SO_FAR}"
         results[total] = quote(total)
-    offsets = derive(aggregate(ranged, ["_range"], **sums), **shifts).where(wanted_ranges)
+    offsets = derive(_per_range(ranged, by, **sums), **shifts).where(wanted_ranges)
     return project(attach(ranged, offsets, ["_range"], "inner"), df.columns, **results)
 
 

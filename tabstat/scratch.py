@@ -14,7 +14,8 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, Row, SparkSession
+from pyspark.sql import functions as F
 
 from tabstat.sources.files import TemporaryFolder
 
@@ -81,6 +82,16 @@ def materialize_only(build: Callable[[], DataFrame]) -> DataFrame:
     return result
 
 
+def materialize_measured(build: Callable[[], DataFrame], /, **aggregates: str) -> tuple[DataFrame, Row]:
+    """``materialize_only``, and aggregates of all stored rows that are taken while they are written.
+
+    They are gathered in the last stage, of which Spark counts every task once however often it has to be run.
+    """
+    figures, columns = Observation(), [F.expr(sql).alias(name) for name, sql in aggregates.items()]
+    stored = materialize_only(lambda: build().observe(figures, *columns))
+    return stored, Row(**figures.get)
+
+
 def release(*tables: DataFrame) -> None:
     """Free tables that ``materialize`` stored and that nothing will read again. Other frames are left alone."""
     for table in tables:
