@@ -36,9 +36,14 @@ def grid_cells(points: DataFrame, columns: Sequence[str], cells: int) -> DataFra
     A cell has its ``size``, its mean in the ``columns``, and its ``spread``, the mean squared distance from there.
     """
     gridded = _with_widths(points, {index: [width] for index, width in _finest_widths(points, columns, cells).items()})
+    return summarized(derive(gridded, cell=_cell_id(columns, "_width")), ["group", "cell"], columns)
+
+
+def summarized(points: DataFrame, by: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """Each group as a single cell."""
     return aggregate(
-        derive(gridded, cell=_cell_id(columns, "_width")),
-        ["group", "cell"],
+        points,
+        by,
         size="count(*)",
         spread=" + ".join(f"var_pop({quote(name)})" for name in columns),
         **{name: f"avg({quote(name)})" for name in columns},

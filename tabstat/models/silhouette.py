@@ -4,6 +4,9 @@ Mean distances are taken cell by cell from a grid over each cluster. A row's mea
 least its distance to their mean, and at most the root of its mean squared distance to them. These limits bound the
 error of every width. Only the rows whose bound is too wide go on to the next finer grid.
 
+Each cluster starts as a single cell, and every row keeps its limits for each. A row opens only its own cluster and
+those that may still be the next one, so its work hardly grows with the number of clusters.
+
 The grids are tables. Slices of the rows meet them in chunks, so nothing is collected however fine they get. How fine
 that is depends on the shape of the clusters, not on the number of their rows.
 """
@@ -13,12 +16,13 @@ from collections.abc import Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tabstat.frames import aggregate, collect_bounded, derive, project, shuffle_partitions
-from tabstat.functions.expressions import all_present, array, number, quote
-from tabstat.models.cells import MAX_GROUPS, grid_cells, mean_distance
+from tabstat.functions.expressions import all_present, array, number, quote, sum_of_squares
+from tabstat.models.cells import MAX_GROUPS, grid_cells, mean_distance, summarized
 from tabstat.models.matrices import to_matrix
 from tabstat.operators.joins import cogroup
 from tabstat.operators.spatial_index import coordinates
@@ -51,36 +55,58 @@ def with_silhouette(
         raise ValueError("Tolerances must be positive.")
     df, axes = df.where(all_present([*columns, cluster])), coordinates(columns)
     points = materialize(project(df, [], key=quote(key), group=f"int({quote(cluster)})", **axes))
-    sizes = dict(collect_bounded(points.groupBy("group").count(), MAX_GROUPS, "clusters"))
-    measured, too_wide, waiting = derive(points, silhouette="0D", error_bound="2D"), "true", sum(sizes.values())
+    roots = collect_bounded(summarized(points, ["group"], list(axes)), MAX_GROUPS, "clusters")
+    sizes = {root.group: root.size for root in roots}
+    measured = derive(points, sums=_sums_by_roots(roots, list(axes)), silhouette="0D", error_bound="2D")
+    results, too_wide, waiting = ["silhouette", "error_bound"], "true", sum(sizes.values())
     beyond, above_mean = (f"(error_bound > {number(limit)})" for limit in (tolerance, min(tolerance, mean_tolerance)))
     while waiting:
         grid = materialize(grid_cells(points, list(axes), cells))
-        opened = _measure(measured.where(too_wide).select(*points.columns), waiting, grid, sizes, tile_cells)
+        opened = _measure(measured.where(too_wide).drop(*results), waiting, grid, sizes, tile_cells)
         measured = supersede(measured, measured.where(f"NOT {too_wide}").unionByName(opened))
         release(grid)
         figures = {"mean": "avg(error_bound)", "beyond": f"count_if{beyond}", "above_mean": f"count_if{above_mean}"}
         (found,) = aggregate(measured, [], **figures).collect()
         too_wide, waiting = (above_mean, found.above_mean) if found.mean > mean_tolerance else (beyond, found.beyond)
         cells *= _REFINEMENT
-    results = ["silhouette", "error_bound"]
     return project(df.join(project(measured, results, **{key: "key"}), key), [*df.columns, *results])
 
 
+def _sums_by_roots(roots: Sequence[Row], axes: Sequence[str]) -> str:
+    """A row's summed distances to each cluster as a single cell: all lower limits, estimates and upper limits."""
+    shapes = f"cast({array(array(map(number, root[1:])) for root in roots)} AS array<array<double>>)"
+    gap = sum_of_squares(f"{axis} - shape[{i}]" for i, axis in enumerate(axes, 2))
+    by_root = f"transform({shapes}, shape -> shape[0] * sqrt({gap} + share * shape[1]))"
+    return f"flatten(transform(array(0, 1, 1), share -> {by_root}))"
+
+
+def clusters_to_open(low: np.ndarray, high: np.ndarray, own: np.ndarray) -> np.ndarray:
+    """From limits of each row's mean distance to every cluster, those that its width may depend on."""
+    return own | (low <= np.where(own, np.inf, high).min(axis=1, keepdims=True))
+
+
 def _measure(rows: DataFrame, count: int, grid: DataFrame, sizes: Mapping[int, int], tile_cells: int) -> DataFrame:
     """The widths of ``count`` rows by one grid. Spark adds up each row's distances over the chunks of the grid."""
-    axes, names = rows.columns[2:], [f"total{i}" for i in range(3 * len(sizes))]
+    fixed, names = rows.drop("sums").columns, [f"total{i}" for i in range(3 * len(sizes))]
+    axes, counts = fixed[2:], np.array(list(sizes.values()))
+
+    def unpacked(groups: pa.Array, sums: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        limits = pc.list_flatten(sums).to_numpy().reshape(len(groups), 3, len(sizes)).transpose(1, 0, 2)
+        return groups.to_numpy()[:, None] == list(sizes), limits
 
     def totals(some: pa.Table, cells: pa.Table) -> pa.Table:
         points, shapes = to_matrix(some.select(axes)), to_matrix(cells.select(["size", "spread", *axes]))
-        found = np.stack([_total_distances(points, shapes[cells["group"].to_numpy() == g]) for g in sizes], axis=1)
-        own = some.drop_columns(["slice", "chunk"])
-        return pa.table([*own.columns, *found.reshape(len(names), len(own))], [*own.column_names, *names])
+        own, sums = unpacked(some["group"], some["sums"])
+        means, found = sums / counts, np.empty((3, len(sizes), len(some)))
+        for i, (group, opening) in enumerate(zip(sizes, clusters_to_open(means[0], means[2], own).T)):
+            branch = shapes[cells["group"].to_numpy() == group]
+            found[:, i] = means[:, :, i] * branch[:, 0].sum()
+            found[:, i, opening] = _total_distances(points[opening], branch)
+        return pa.table([*some.select(fixed).columns, *found.reshape(len(names), len(some))], [*fixed, *names])
 
     @F.arrow_udf("struct<silhouette: double, error_bound: double>")
     def judged(groups: pa.Array, sums: pa.Array) -> pa.Array:
-        own, counts = groups.to_numpy()[:, None] == list(sizes), np.array(list(sizes.values()))
-        low, likely, high = sums.flatten().to_numpy().reshape(len(own), 3, -1).transpose(1, 0, 2)
+        own, (low, likely, high) = unpacked(groups, sums)
         widths = _widths(likely, own, counts)
         least, most = _widths(np.where(own, high, low), own, counts), _widths(np.where(own, low, high), own, counts)
         errors = np.maximum(widths - least, most - widths)
@@ -90,9 +116,9 @@ def _measure(rows: DataFrame, count: int, grid: DataFrame, sizes: Mapping[int, i
     chunks = math.ceil(grid.count() / tile_cells)
     asking = derive(rows, slice=f"int(pmod(xxhash64(key), {slices}))", chunk=f"explode(sequence(0, {chunks - 1}))")
     offered = derive(grid, slice=f"explode(sequence(0, {slices - 1}))", chunk=f"int(pmod(cell, {chunks}))")
-    schema = derive(rows, **dict.fromkeys(names, "0D")).schema
+    schema = project(rows, fixed, **dict.fromkeys(names, "0D")).schema
     partial = cogroup(asking, offered, ["slice", "chunk"], min_tasks=slices).applyInArrow(totals, schema)
-    summed = aggregate(partial, rows.columns, sums=array(f"sum({name})" for name in names))
+    summed = aggregate(partial, fixed, sums=array(f"sum({name})" for name in names))
     return summed.select(*rows.columns, judged("group", "sums").alias("found")).select(*rows.columns, "found.*")
 
 
