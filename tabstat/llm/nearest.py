@@ -33,6 +33,9 @@ log = logging.getLogger(__name__)
 # Buckets of a table that agree on all but this many low bits form a cell, which is searched in one place.
 CELL_BITS = 10
 
+# A squared distance from a dot product is off by far less than this share of the two squared lengths.
+_ROUNDING = 1e-9
+
 _VECTORS_AT_ONCE = 256
 _PROBES_AT_ONCE = 2**16
 _CANDIDATES = "query_id bigint, id bigint, score double"
@@ -101,9 +104,11 @@ def build_index(df: DataFrame, key: str, vector: str, settings: SearchSettings =
     Vectors shorter than others count as padded with zeros.
     """
     # Ties go to the smaller id, so no query's answer holds more than the first few rows with any one vector.
-    usable = _usable(df, key, vector).distinct()
+    # Sorting by a hash first spares comparing whole vectors, unless they are equal.
+    usable = derive(_usable(df, key, vector).distinct(), digest="xxhash64(vector)")
+    leading = first_rows(usable, settings.neighbours + 1, ["id"], ["digest", "vector"])
     with short_lived_shuffles(df.sparkSession):
-        rows = materialize(first_rows(usable, settings.neighbours + 1, ["id"], ["vector"]).drop("rank"))
+        rows = materialize(leading.select("id", "vector"))
     count, dimensions = rows.selectExpr("count(*)", "nvl(max(size(vector)), 1)").first()
     sample = rows.orderBy(F.xxhash64("id"), "vector").limit(settings.sample_rows).toArrow()
     points = _matrix(sample["vector"], dimensions) if count else np.zeros((1, dimensions))
@@ -140,14 +145,31 @@ def _matrix(vectors: pa.Array | pa.ChunkedArray, dimensions: int = 0) -> np.ndar
     return matrix
 
 
-def _nearest(ids: np.ndarray, differences: np.ndarray, own_id: int, count: int) -> tuple[np.ndarray, np.ndarray]:
-    """The indexes and distances of the ``count`` nearest rows other than the query's own."""
-    distances = np.sqrt(np.square(differences, out=differences).sum(axis=1))
-    close = np.flatnonzero(ids != own_id)
-    if len(close) > count:
-        close = close[distances[close] <= np.partition(distances[close], count - 1)[count - 1]]
-    nearest = close[np.lexsort((ids[close], distances[close]))[:count]]
-    return nearest, distances[nearest]
+class Ranker:
+    """Within a task, ranks some of the rows with these ``ids`` and ``vectors`` by their exact distance from a query."""
+
+    def __init__(self, ids: np.ndarray, vectors: np.ndarray):
+        self.ids, self.vectors, self.squares = ids, vectors, np.einsum("ij,ij->i", vectors, vectors)
+
+    def nearest(
+        self, point: np.ndarray, own_id: int, count: int, among: np.ndarray | None = None
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The numbers and distances of the ``count`` nearest rows other than the query's own.
+
+        Dot products rule out the rows that can't be among them whatever the rounding. The rest are subtracted.
+        """
+        rows = np.arange(len(self.ids)) if among is None else among
+        is_other = self.ids[rows] != own_id
+        if is_other.sum() > count:
+            with np.errstate(over="ignore", invalid="ignore"):
+                lengths = self.squares[rows] + point @ point
+                rough = lengths - 2 * ((self.vectors if among is None else self.vectors.take(among, axis=0)) @ point)
+                slack = lengths * _ROUNDING + np.finfo(float).tiny
+                is_other &= ~(rough - slack > np.partition((rough + slack)[is_other], count - 1)[count - 1])
+        close = rows[is_other]
+        distances = np.sqrt(np.square(self.vectors[close] - point).sum(axis=1))
+        best = np.lexsort((self.ids[close], distances))[:count]
+        return close[best], distances[best]
 
 
 def _exact_neighbours(rows: DataFrame, sample: pa.Table, count: int) -> pa.Table:
@@ -157,8 +179,8 @@ def _exact_neighbours(rows: DataFrame, sample: pa.Table, count: int) -> pa.Table
         for batch in filter(len, batches):
             vectors = _matrix(batch["vector"], _matrix(sample["vector"]).shape[1])
             points = zip(sample["id"].to_pylist(), _matrix(sample["vector"], vectors.shape[1]))
-            ids = batch["id"].to_numpy()
-            found, scores = zip(*(_nearest(ids, vectors - point, own_id, count) for own_id, point in points))
+            ranker = Ranker(batch["id"].to_numpy(), vectors)
+            found, scores = zip(*(ranker.nearest(point, own_id, count) for own_id, point in points))
             queries = np.repeat(np.arange(len(sample)), list(map(len, found)))
             nearest = batch.take(np.concatenate(found)).append_column("query", pa.array(queries))
             yield nearest.append_column("score", pa.array(np.concatenate(scores)))
@@ -255,8 +277,7 @@ def _rerank(hashing: CrossPolytopeHash, rows: pa.Table, visits: pa.Table, count:
         return
     rows = rows.sort_by("bucket")
     ids, vectors = rows["id"].to_numpy(), _matrix(rows["vector"], _matrix(visits["vector"]).shape[1])
-    points = _matrix(visits["vector"], vectors.shape[1])
+    points, ranker = _matrix(visits["vector"], vectors.shape[1]), Ranker(ids, vectors)
     for own_id, point, met in zip(visits["id"].to_pylist(), points, new_candidates(hashing, rows, visits)):
-        differences = vectors.take(met, axis=0)
-        nearest, distances = _nearest(ids[met], np.subtract(differences, point, out=differences), own_id, count)
-        yield {"query_id": own_id, "id": ids[met[nearest]], "score": distances}
+        nearest, distances = ranker.nearest(point, own_id, count, met)
+        yield {"query_id": own_id, "id": ids[nearest], "score": distances}

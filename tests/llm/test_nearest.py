@@ -8,7 +8,7 @@ import pytest
 
 from tabstat.llm.cross_polytope import CrossPolytopeHash, hadamard
 from tabstat.llm.jobs import embedding_neighbours
-from tabstat.llm.nearest import SearchSettings, build_index, new_candidates, plan_visits
+from tabstat.llm.nearest import Ranker, SearchSettings, build_index, new_candidates, plan_visits
 from tabstat.llm.tables import read_corpus_table
 from tests.llm.brute_force import nearest
 from tests.llm.made_up import documents
@@ -62,6 +62,17 @@ def test_a_query_meets_each_row_of_its_buckets_exactly_once(dimensions, bits, pr
         assert sorted(found) == np.flatnonzero(np.isin(buckets, probed).any(axis=1)).tolist()
 
 
+@pytest.mark.parametrize("offset, scale", [(0, 1), (1e9, 1), (0, 1e-162), (1e160, 1e150)])
+def test_ranking_is_exact_where_dot_products_cancel_underflow_or_overflow(offset, scale):
+    generator = np.random.default_rng(4)
+    ids, points = generator.permutation(500), offset + scale * generator.integers(-3, 4, (500, 5)).astype(float)
+    for among in (None, np.arange(0, 500, 3), np.arange(4)):
+        distances = np.sqrt(np.square(points - points[0]).sum(axis=1))
+        expected = sorted((distances[row], ids[row]) for row in (range(500) if among is None else among) if row)
+        rows, scores = Ranker(ids, points).nearest(points[0], ids[0], 10, among)
+        assert list(zip(scores, ids[rows])) == expected[:10]
+
+
 def test_floats_are_stored_as_floats_and_measured_as_doubles(spark):
     points = np.random.default_rng(3).normal(size=(200, 6)).astype(np.float32).astype(float)
     table = documents(spark, list(enumerate(points.tolist())), VECTORS)
