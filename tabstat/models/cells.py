@@ -20,16 +20,6 @@ _FIRST_WIDTHS = (0.0, *(2.0**power for power in (-24, -8, -3, -1.5, 0, 1.5, 3, 8
 _CLOSE_ENOUGH = 1.25
 
 
-def mean_distance(centre_squares: np.ndarray, spreads: np.ndarray, dimensions: int) -> np.ndarray:
-    """The mean distance between two clouds, from the squared distance of their means and their summed spreads.
-
-    It is the root of the exact mean squared distance, less a second-order term for taking the root.
-    """
-    squares = np.maximum(centre_squares, 0) + spreads
-    blur = spreads / np.maximum(squares, 1e-300)
-    return np.sqrt(squares) * (1 - blur * (2 - blur) / (4 * dimensions))
-
-
 def grid_cells(points: DataFrame, columns: Sequence[str], cells: int) -> DataFrame:
     """For each of a few values of the int ``group``, every occupied ``cell`` of the finest grid with about ``cells``.
 

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from tabstat.frames import aggregate, collect_bounded, derive, project, shuffle_partitions
 from tabstat.functions.expressions import all_present, array, number, quote, sum_of_squares
-from tabstat.models.cells import MAX_GROUPS, grid_cells, mean_distance, summarized
+from tabstat.models.cells import MAX_GROUPS, grid_cells, summarized
 from tabstat.models.matrices import to_matrix
 from tabstat.operators.joins import cogroup
 from tabstat.operators.spatial_index import coordinates
@@ -33,7 +33,9 @@ TILE_CELLS = 2**16
 
 _REFINEMENT = 3
 _SLICES_PER_TASK = 4
-_DISTANCES_AT_ONCE = 2**16
+
+# Three arrays of this length stay within the processor's cache.
+_DISTANCES_AT_ONCE = 2**14
 
 
 def with_silhouette(
@@ -132,12 +134,22 @@ def _widths(totals: np.ndarray, own: np.ndarray, sizes: np.ndarray) -> np.ndarra
 
 
 def _total_distances(points: np.ndarray, cells: np.ndarray) -> np.ndarray:
-    """A lower limit, an estimate and an upper limit of each point's summed distances to all rows of the cells."""
+    """A lower limit, an estimate and an upper limit of each point's summed distances to all rows of the cells.
+
+    The estimate is the root of the exact mean squared distance, less a second-order term for taking the root.
+    """
     origin = cells[:1, 2:].sum(axis=0)
-    (sizes, spreads), means, totals = cells[:, :2].T.copy(), cells[:, 2:] - origin, []
-    constant = np.square(means).sum(axis=1)
-    for chunk in np.array_split(points - origin, 1 + len(points) * len(means) // _DISTANCES_AT_ONCE):
-        squares = np.maximum(np.square(chunk).sum(axis=1)[:, None] + constant - 2 * chunk @ means.T, 0)
-        likely = mean_distance(squares, spreads, points.shape[1])
-        totals.append([each @ sizes for each in (np.sqrt(squares), likely, np.sqrt(squares + spreads))])
-    return np.concatenate(totals, axis=1)
+    (sizes, spreads), means, points = cells[:, :2].T.copy(), cells[:, 2:] - origin, points - origin
+    left = np.column_stack([-2 * points, np.square(points).sum(axis=1), np.ones(len(points))])
+    right = np.vstack([means.T, np.ones(len(means)), np.square(means).sum(axis=1)])
+    step, spreads = max(_DISTANCES_AT_ONCE // max(len(means), 1), 1), np.maximum(spreads, 1e-300)
+    buffers, (low, sharp, high) = np.empty((3, step, len(means))), np.empty((3, len(points)))
+    for rows in (slice(start, start + step) for start in range(0, len(points), step)):
+        to_mean, to_rows, share = buffers[:, : len(left[rows])]
+        np.abs(np.matmul(left[rows], right, out=to_mean), out=to_mean)
+        np.divide(to_mean, np.add(to_mean, spreads, out=to_rows), out=share)
+        low[rows], high[rows] = np.sqrt(to_mean, out=to_mean) @ sizes, np.sqrt(to_rows, out=to_rows) @ sizes
+        sharp[rows] = np.multiply(np.square(share, out=share), to_rows, out=share) @ sizes
+    # The floor under the spreads only keeps the division defined; where all rows coincide, the sum is 0.
+    high[high < 1e-130] = 0
+    return np.array([low, high - (high - sharp) / (4 * points.shape[1]), high])
