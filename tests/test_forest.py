@@ -156,3 +156,11 @@ def test_cross_validation_reads_every_setting_off_one_forest(spark, task_size):
     assert found.test_score[4, 0] == pytest.approx(rows.y.std(), rel=0.02)
     assert found.test_score[4, 1] == pytest.approx((rows.y - 10 * (rows.a > 0)).std(), rel=0.1)
     assert found.train_score[4, 12] < min(found.test_score[4, 12], found.train_score[1, 12])
+
+
+def test_many_rows_are_copied_to_as_few_parts_as_hold_the_trees(spark):
+    rows = spark.range(0, 640, 1, 2).selectExpr("id", "id % 5 AS a", "id % 5 * 3 AS y")
+    forest = fit_forest(rows, "y", ["a"], ["id"], SETTINGS)
+    scored = replace(forest, settings=replace(SETTINGS, task_rows=40, task_nodes=100)).transform(rows)
+    assert to_pandas(scored, "id").equals(to_pandas(forest.transform(rows), "id"))
+    assert forest.layout.parts == 8 and max(shuffled_rows(scored)) == 2 * 640
