@@ -156,3 +156,12 @@ def test_oversampling_fills_up_every_smaller_class(spark):
     found = to_pandas(oversample(rows, "label", ["reader"], 0.1, 1))
     assert found.groupby("label").synthetic.agg(["size", "sum"]).to_numpy().tolist() == [[4, 0], [4, 0], [4, 3]]
     assert set(found[found.label == 2].reader) == {7}
+
+
+def test_own_values_shuffle_rows_and_counts_together_once(cluster):
+    rows = materialize(local_frame(cluster, TRAIN, SCHEMA).selectExpr("*", "7 AS activity"))
+    encoded = Profile.fit(rows, "reader", "genre", "label", Measure.AFFINITY).with_own_value(rows, "own")
+    found = to_pandas(encoded, "reader", "genre")
+    assert found.own.tolist() == [0.75, 0.75, 0.75, -0.25, 2, 2, -1] and set(found.activity) == {7}
+    nodes = [node.nodeName() for node in executed_nodes(encoded)]
+    assert nodes.count("Window") == 1
