@@ -1,7 +1,7 @@
 """Rows that lie close together, by exact Euclidean distance.
 
-Rows with equal values are first collapsed into one point, so a large group of copies costs no more to search
-than a single row.
+Rows with equal values search once for all of them, and only as many of them as can be anybody's neighbours are
+searched. So a large group of copies costs no more than a few rows.
 """
 
 from collections.abc import Sequence
@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from tabstat.frames import aggregate, derive, project, shuffle_partitions
 from tabstat.functions.expressions import all_present, listed, number, quote, sum_of_squares
 from tabstat.operators.joins import attach, slice_groups
-from tabstat.operators.ordering import first_rows, with_positions
+from tabstat.operators.ordering import first_rows
 from tabstat.operators.spatial_index import BLOCK_ROWS, SpatialIndex, coordinates
 from tabstat.scratch import materialize
 
@@ -31,18 +31,14 @@ def with_nearest_neighbours(
     axes = list(coordinates(columns))
     rows = derive(df, **coordinates(columns), _key=f"struct({listed(keys)})")
     # Of the rows at one point, only the first k + 1 can be anybody's neighbours.
-    leaders = first_rows(project(rows.where(all_present(axes)), [*axes, "_key"]), k + 1, ["_key"], axes)
-    grouped = aggregate(leaders, axes, _members="sort_array(collect_list(_key))", _first="min(_key)")
-    points = materialize(project(with_positions(grouped, ["_first"]), [*axes, "_members"], point="position"))
-
-    index = SpatialIndex.build(points.drop("_members"), axes, block_rows)
-    found = index.search(materialize(index.search_own_block(index.points, k + 1)), index.points, k + 1)
-    nearest = materialize(first_rows(found, k + 1, ["distance", "neighbour"], ["point"]))
-    candidates = attach(nearest, project(points, ["_members"], neighbour="point"), ["neighbour"], "inner")
-    ranking = "sort_array(flatten(collect_list(transform(_members, member -> struct(distance, member)))))"
-    closest = aggregate(candidates, ["point"], _closest=f"slice({ranking}, 1, {k + 1}).member")
-
-    described = attach(rows, project(points.join(closest, "point"), [*axes, "_closest"]), axes)
+    leaders = first_rows(project(rows.where(all_present(axes)), axes, point="_key"), k + 1, ["point"], axes)
+    index = SpatialIndex.build(materialize(leaders), axes, block_rows)
+
+    # Keys travel only with the points that are searched. Those that search are known by their coordinates.
+    queries = materialize(index.search_own_block(index.points.drop("point"), k + 1).where("rank = 1").drop("rank"))
+    found = index.search(queries, index.points, k + 1, by=axes)
+    ranking = "sort_array(collect_list(struct(distance, neighbour)))"
+    described = attach(rows, aggregate(found, axes, _closest=f"slice({ranking}, 1, {k + 1}).neighbour"), axes)
     return project(described, df.columns, neighbours=f"slice(filter(_closest, other -> other != _key), 1, {k})")
 
 

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tabstat.frames import aggregate, project
 from tabstat.operators.encoding import label_counts
-from tabstat.operators.joins import attach_all
+from tabstat.operators.joins import attach, attach_all
+from tabstat.operators.ordering import with_positions
 from tabstat.operators.rebalancing import edit_by_neighbours, oversample, with_balanced_weights
 from tabstat.operators.reshaping import number_copies
 from tabstat.operators.sampling import with_split
@@ -45,11 +46,16 @@ def opinion_edited_neighbours(spark: SparkSession, input_dir: str) -> DataFrame:
 
     Nearness is by the numbers of likes and dislikes of the row's reader and of its book.
     """
-    opinions = materialize(read_table(spark, input_dir, "opinions").distinct())
-    counts = [
-        (label_counts(opinions, [key], LABEL).toDF(key, f"{side}_likes", f"{side}_dislikes"), [key])
+    # Slugs outweigh the rest of a row. In order they compress well, and further on their positions stand in for them.
+    by_book = read_table(spark, input_dir, "opinions").repartitionByRange(BOOK, READER, LABEL)
+    opinions = materialize(by_book.distinct().sortWithinPartitions(BOOK, READER))
+    readers, books = (
+        label_counts(opinions, [key], LABEL).toDF(key, f"{side}_likes", f"{side}_dislikes")
         for side, key in (("reader", READER), ("book", BOOK))
-    ]
-    described = materialize(attach_all(opinions, counts))
-    features = [name for name in described.columns if name not in _OPINION]
-    return project(edit_by_neighbours(described, LABEL, features, _OPINION, NEIGHBOURS), [*_OPINION, "kept"])
+    )
+    features = [*readers.columns[1:], *books.columns[1:]]
+    books = materialize(project(with_positions(books, [BOOK]), books.columns, book="position"))
+    numbered = attach(opinions, books, [BOOK]).drop(BOOK)
+    described = materialize(attach(numbered, readers, [READER], skewed_like=opinions))
+    edited = edit_by_neighbours(described, LABEL, features, [READER, "book", LABEL], NEIGHBOURS)
+    return project(attach(edited, books, ["book"], skewed_like=described), [*_OPINION, "kept"])
